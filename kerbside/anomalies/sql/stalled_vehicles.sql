@@ -8,7 +8,8 @@ WITH marked AS (
     WINDOW in_order AS (PARTITION BY id ORDER BY read_time, reading_key)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY id ORDER BY read_time, reading_key) AS spell
+    SELECT *,
+           count(*) FILTER (opens) OVER (PARTITION BY id ORDER BY read_time, reading_key) AS spell
     FROM marked
 )
 SELECT id AS vehicle_id, min(read_time) AS start_time, max(read_time) AS end_time,

@@ -92,7 +92,8 @@ def score_trips(measured: DataFrame) -> DataFrame:
     compared = look_up(compared, _norms(values, ["measure"], "overall"), "measure")
 
     norm = F.coalesce("own", "overall")
-    z = F.abs(F.col("value") - norm["median"]) / F.hypot(_SIGMA_PER_MAD * norm["mad"], F.lit(_STEPS))
+    sigma = F.hypot(_SIGMA_PER_MAD * norm["mad"], F.lit(_STEPS))
+    z = F.abs(F.col("value") - norm["median"]) / sigma
     scores = compared.groupBy(*_TRIP).agg(
         *(F.max(F.when(F.col("aspect") == name, z)).alias(f"{name}_score") for name in ASPECTS),
         F.max(z).alias("score"),

@@ -1,7 +1,6 @@
 """One-off migration of data that older loaders wrote."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbside.functions.tags import null_if_missing
 from kerbside.operators.merge import keep_greatest

@@ -2,7 +2,8 @@
 -- uses: well_formed_responses
 SELECT well_formed_responses.*, (n - 1)::INT AS direction_index, direction
 FROM well_formed_responses,
-     unnest(if(json_type(payload, '$.route.direction') = 'ARRAY',
-               payload -> '$.route.direction[*]', [payload -> '$.route.direction']))
-         WITH ORDINALITY AS entries (direction, n)
+     unnest(CASE json_type(payload, '$.route.direction')
+         WHEN 'ARRAY' THEN payload -> '$.route.direction[*]'
+         WHEN 'OBJECT' THEN [payload -> '$.route.direction']
+     END) WITH ORDINALITY AS entries (direction, n)
 WHERE endpoint = 'routeConfig' AND (direction ->> 'tag') IS NOT NULL

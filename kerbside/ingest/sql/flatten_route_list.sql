@@ -5,7 +5,8 @@ SELECT response_id, (n - 1)::INT AS entry_index, fetched_at,
        NULL::DOUBLE AS latmin, NULL::DOUBLE AS latmax,
        NULL::DOUBLE AS lonmin, NULL::DOUBLE AS lonmax, agency_tag
 FROM well_formed_responses,
-     unnest(if(json_type(payload, '$.route') = 'ARRAY',
-               payload -> '$.route[*]', [payload -> '$.route']))
-         WITH ORDINALITY AS entries (route, n)
+     unnest(CASE json_type(payload, '$.route')
+         WHEN 'ARRAY' THEN payload -> '$.route[*]'
+         WHEN 'OBJECT' THEN [payload -> '$.route']
+     END) WITH ORDINALITY AS entries (route, n)
 WHERE endpoint = 'routeList' AND (route ->> 'tag') IS NOT NULL

@@ -5,24 +5,27 @@ WITH sheets AS MATERIALIZED (
            sheet ->> 'scheduleClass' AS schedule_class, sheet ->> 'serviceClass' AS service_class,
            sheet ->> 'title' AS route_title, sheet ->> 'direction' AS direction_name
     FROM well_formed_responses,
-         unnest(if(json_type(payload, '$.route') = 'ARRAY',
-                   payload -> '$.route[*]', [payload -> '$.route']))
-             WITH ORDINALITY AS entries (sheet, i)
+         unnest(CASE json_type(payload, '$.route')
+             WHEN 'ARRAY' THEN payload -> '$.route[*]'
+             WHEN 'OBJECT' THEN [payload -> '$.route']
+         END) WITH ORDINALITY AS entries (sheet, i)
     WHERE endpoint = 'schedule'
 ),
 runs AS MATERIALIZED (
     SELECT * EXCLUDE (sheet)
     FROM sheets,
-         unnest(if(json_type(sheet, '$.tr') = 'ARRAY',
-                   sheet -> '$.tr[*]', [sheet -> '$.tr']))
-             WITH ORDINALITY AS entries (run, j)
+         unnest(CASE json_type(sheet, '$.tr')
+             WHEN 'ARRAY' THEN sheet -> '$.tr[*]'
+             WHEN 'OBJECT' THEN [sheet -> '$.tr']
+         END) WITH ORDINALITY AS entries (run, j)
 ),
 cells AS (
     SELECT *, row_number() OVER (PARTITION BY response_id ORDER BY i, j, k) - 1 AS n
     FROM runs,
-         unnest(if(json_type(run, '$.stop') = 'ARRAY',
-                   run -> '$.stop[*]', [run -> '$.stop']))
-             WITH ORDINALITY AS entries (cell, k)
+         unnest(CASE json_type(run, '$.stop')
+             WHEN 'ARRAY' THEN run -> '$.stop[*]'
+             WHEN 'OBJECT' THEN [run -> '$.stop']
+         END) WITH ORDINALITY AS entries (cell, k)
 )
 SELECT response_id, n::INT AS cell_index,
        route_tag || '_' || schedule_class || '_' || printf('%08d', n) AS schedule_key,

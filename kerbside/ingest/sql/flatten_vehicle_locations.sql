@@ -7,9 +7,10 @@ WITH reports AS (
            TRY_CAST(vehicle ->> 'lat' AS DOUBLE) AS lat,
            TRY_CAST(vehicle ->> 'lon' AS DOUBLE) AS lon
     FROM well_formed_responses,
-         unnest(if(json_type(payload, '$.vehicle') = 'ARRAY',
-                   payload -> '$.vehicle[*]', [payload -> '$.vehicle']))
-             WITH ORDINALITY AS entries (vehicle, n)
+         unnest(CASE json_type(payload, '$.vehicle')
+             WHEN 'ARRAY' THEN payload -> '$.vehicle[*]'
+             WHEN 'OBJECT' THEN [payload -> '$.vehicle']
+         END) WITH ORDINALITY AS entries (vehicle, n)
     WHERE endpoint IN ('vehicleLocation', 'vehicleLocations')
 )
 SELECT response_id, (n - 1)::INT AS entry_index, endpoint, fetched_at,

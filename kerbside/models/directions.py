@@ -28,7 +28,7 @@ def infer_directions(readings: DataFrame, directions: DataFrame, cutoff: datetim
     """
     choices = direction_routes(directions).withColumn("known_tag", F.col("direction_tag"))
     heading = F.when(F.col("heading") >= 0, F.col("heading") % 360)
-    cell = F.struct(*(F.floor(F.col(axis) * CELLS_PER_DEGREE).alias(axis) for axis in ("lat", "lon")))
+    cell = F.array(*(F.floor(F.col(axis) * CELLS_PER_DEGREE) for axis in ("lat", "lon")))
     rows = (
         readings.where(valid_position() & F.col("read_time").isNotNull())
         .join(choices, ["route_tag", "direction_tag"], "left")

@@ -76,6 +76,7 @@ def improve_service_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = of_agency(source.read(VEHICLES), agency)
     cells = current_cells(source.read(SCHEDULES)).where(F.col("service_class") == "wkd")
 
-    service = service_plan.current_service(summarise_trips(source.read(READINGS)), directions, fleet)
+    trips = summarise_trips(source.read(READINGS))
+    service = service_plan.current_service(trips, directions, fleet)
     stops = service_plan.route_stops(directions, source.read(STOPS))
     return service_plan.improve(service, service_plan.estimate_demand(stops, cells), stops)

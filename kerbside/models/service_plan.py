@@ -87,7 +87,8 @@ def estimate_demand(stops: DataFrame, weekday_cells: DataFrame) -> DataFrame:
     It grows with the route's stops, with the routes that meet them there, and with how often
     the agency's own timetable serves the route in that period.
     """
-    periods = F.create_map(*(F.lit(x) for p, hours in PERIOD_HOURS.items() for x in (p, len(hours))))
+    lengths = [len(hours) for hours in PERIOD_HOURS.values()]
+    periods = F.map_from_arrays(F.lit(list(PERIOD_HOURS)), F.lit(lengths))
     reach = stops.groupBy("route_tag").agg(F.sum("routes_here").alias("reach"))
     timetabled = weekday_cells.groupBy(
         period_of_day(F.timestamp_millis("epoch_time")).alias("period"), "route_tag"
@@ -101,7 +102,7 @@ def estimate_demand(stops: DataFrame, weekday_cells: DataFrame) -> DataFrame:
 
 
 def improve(service: DataFrame, demand: DataFrame, stops: DataFrame) -> DataFrame:
-    """Per period and route: vehicles, headway and journey time now and planned, and stops to skip."""
+    """Per period and route: the stops to skip; vehicles, headway and journey now and planned."""
     stops = materialize(stops)
     size = stops.groupBy("route_tag").agg(
         F.count("*").alias("stops"), F.count_distinct("direction_tag").alias("directions")

@@ -24,6 +24,7 @@ from kerbside.schemas import (
     TRANSIT_GRAPH,
 )
 from kerbside.service.timetable import current_cells
+from kerbside.session import concurrently
 from kerbside.settings import WALKING_DISTANCE_M
 from kerbside.sources.database import Database
 from kerbside.sources.scratch import materialize
@@ -75,7 +76,8 @@ def stops_on_direction(
     """The numbered stops of one or all directions of the agency's routes."""
     source = Database(spark, data_dir)
     routes = of_agency(source.read(ROUTES), source.agency())
-    return lookups.numbered_stops(routes, source.read(DIRECTIONS), source.read(STOPS), direction_tag)
+    directions, stops = source.read(DIRECTIONS), source.read(STOPS)
+    return lookups.numbered_stops(routes, directions, stops, direction_tag)
 
 
 def normalize_stop_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +178,10 @@ def fastest_routes(
 ) -> DataFrame:
     """The fastest way from an origin to each stop in each period of the day, as observed."""
     source = Database(spark, data_dir)
-    return routing.fastest_by_period(Network.from_stops(source), read_legs(source), origin)
+    network, legs = concurrently(
+        spark, [lambda: Network.from_stops(source), lambda: read_legs(source)]
+    )
+    return routing.fastest_by_period(network, legs, origin)
 
 
 def reroute_around_anomalies(
@@ -184,9 +189,10 @@ def reroute_around_anomalies(
 ) -> DataFrame:
     """The best detours from an origin, and their cost, avoiding links that are now slow."""
     source = Database(spark, data_dir)
-    legs = materialize(read_legs(source))
-    closed = routing.blocked_links(legs, slow_legs(legs))
-    return routing.detours(Network.from_stops(source), legs, closed, origin)
+    network, legs = concurrently(
+        spark, [lambda: Network.from_stops(source), lambda: materialize(read_legs(source))]
+    )
+    return routing.detours(network, legs, routing.blocked_links(legs, slow_legs(legs)), origin)
 
 
 def earliest_arrival(

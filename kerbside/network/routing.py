@@ -41,12 +41,10 @@ def least_boardings(network: Network, origin: str) -> DataFrame:
         _edge(aboard_there, there, 0),
     )
     edges = with_place(network.edges, "node1", network.positions).select(
-        F.lit(origin).alias("scenario"),
-        F.inline(F.when(F.col("is_connection"), walk).otherwise(ride)),
-        "place",
+        F.inline(F.when(F.col("is_connection"), walk).otherwise(ride)), "place"
     )
     start = _start(network, origin, [origin]).withColumn("node", _state("node"))
-    reached = _at_stops(least_labels(edges, start))
+    reached = _at_stops(least_labels(materialize(edges), start))
     return reached.select("node", F.col("label").cast("int").alias("boardings"))
 
 
@@ -125,11 +123,15 @@ def timetable_arrivals(
         .select("node", F.inline(F.array(_edge(at_stop, _state("other"), TIMETABLE_WALK_MS))))
     )
 
-    scenario = F.explode(F.lit(sorted(set(departures_ms))).cast("array<long>")).alias("scenario")
-    edges = with_place(rides.unionByName(walks), "node", positions).select("*", scenario)
-    start = cells.sparkSession.range(1).select(scenario, _state(F.lit(origin)).alias("node"))
-    reached = least_labels(edges.drop("node"), start.withColumn("label", F.col("scenario")))
-    return _at_stops(reached).toDF("depart_ms", "node", "arrival_ms")
+    edges = materialize(with_place(rides.unionByName(walks), "node", positions).drop("node"))
+    departure = F.explode(F.lit(sorted(set(departures_ms)))).alias("label")
+    start = cells.sparkSession.range(1).select(_state(F.lit(origin)).alias("node"), departure)
+    reached = least_labels(edges, start.withColumn("scenario", F.col("label").cast("string")))
+    return _at_stops(reached).select(
+        F.col("scenario").cast("long").alias("depart_ms"),
+        "node",
+        F.col("label").alias("arrival_ms"),
+    )
 
 
 def _timed_edges(network: Network, legs: DataFrame, scenarios: list[str]) -> DataFrame:
@@ -151,7 +153,7 @@ def _timed_edges(network: Network, legs: DataFrame, scenarios: list[str]) -> Dat
 
 
 def _fastest_tree(edges: DataFrame, start: DataFrame) -> DataFrame:
-    """Least ``travel_s`` per scenario and node, and the smallest ``previous_node`` that gives it."""
+    """Least ``travel_s`` per scenario and node, and the smallest ``previous_node`` giving it."""
     edges = materialize(edges.select("scenario", "src", "dst", "cost", "place"))
     times = materialize(least_labels(edges, start).toDF("scenario", "node", "travel_s"))
     approaches = edges.join(times.toDF("scenario", "src", "at_src"), ["scenario", "src"])

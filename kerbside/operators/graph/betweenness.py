@@ -105,7 +105,8 @@ def _search_in_tasks(links: DataFrame, pivots: DataFrame) -> DataFrame:
         return pd.DataFrame({"node": names, "dependency": totals})
 
     batch = F.pmod(F.hash("node"), F.lit(_PIVOT_BATCHES)).alias("batch")
-    spread = pivots.select("node", batch).repartition(spark.sparkContext.defaultParallelism, "batch")
+    tasks = min(spark.sparkContext.defaultParallelism, _PIVOT_BATCHES)
+    spread = pivots.select("node", batch).repartition(tasks, "batch")
     return spread.groupBy("batch").applyInPandas(search, "node string, dependency double")
 
 

@@ -20,7 +20,7 @@ from kerbside.sources.scratch import ScratchTable, materialize, materialize_and_
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Components of a graph whose links are given in both directions."""
     nodes = _with_random_ranks(nodes)
-    lowest = least_labels(_free_edges(nodes, links, "along"), _seeds(nodes, "along"))
+    lowest = least_labels(materialize(_free_edges(nodes, links, "along")), _seeds(nodes, "along"))
     return _name_components(materialize(lowest.select("node", F.col("label").alias("component"))))
 
 
@@ -54,7 +54,8 @@ def strong_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     # A node that was left without links is a component of its own.
     everyone = nodes.join(solved.read(), "node", "left")
-    return _name_components(everyone.select("node", F.coalesce("component", "rank").alias("component")))
+    component = F.coalesce("component", "rank").alias("component")
+    return _name_components(everyone.select("node", component))
 
 
 def _with_random_ranks(nodes: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def _with_random_ranks(nodes: DataFrame) -> DataFrame:
 
 def _free_edges(nodes: DataFrame, links: DataFrame, scenario: str) -> DataFrame:
     placed = links.join(nodes.select(F.col("node").alias("src"), "place"), "src")
-    return placed.select(F.lit(scenario).alias("scenario"), "src", "dst", F.lit(0).alias("cost"), "place")
+    return placed.withColumns({"scenario": F.lit(scenario), "cost": F.lit(0)})
 
 
 def _seeds(nodes: DataFrame, *scenarios: str) -> DataFrame:
@@ -81,7 +82,7 @@ def _lowest_ranks(nodes: DataFrame, links: DataFrame) -> DataFrame:
         F.min(F.when(F.col("scenario") == scenario, F.col("label"))).alias(scenario)
         for scenario in ("along", "against")
     ]
-    labels = least_labels(edges, _seeds(nodes, "along", "against"))
+    labels = least_labels(materialize(edges), _seeds(nodes, "along", "against"))
     return materialize(labels.groupBy("node").agg(F.struct(*lowest).alias("part")))
 
 
@@ -89,7 +90,7 @@ def _links_inside_parts(links: DataFrame, members: DataFrame) -> tuple[DataFrame
     """The links whose ends share a part, with the ranks of the ends and the part's size."""
 
     def end(name: str) -> DataFrame:
-        return members.select(F.col("node").alias(name), F.col("rank").alias(f"{name}_rank"), "part")
+        return members.select("node", "rank", "part").toDF(name, f"{name}_rank", "part")
 
     inside = look_up(look_up(links, end("src"), "src"), end("dst"), ["dst", "part"])
     sizes = inside.groupBy("part").agg(F.count("*").alias("part_links"))

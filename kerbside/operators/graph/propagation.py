@@ -17,30 +17,30 @@ from pyspark.sql import functions as F
 from kerbside.operators.graph.adjacency import Adjacency
 from kerbside.operators.joins import look_up
 from kerbside.session import group_limit
-from kerbside.sources.scratch import ScratchTable, materialize, materialize_and_measure
+from kerbside.sources.scratch import ScratchTable, materialize
 
 _MIN_BLOCKS = 4
 _UNREACHED = np.iinfo(np.int64).max
-_BLOCK = ["scenario", "block"]
 
 
 def least_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """The least ``label`` with which each ``node`` can be reached, per ``scenario``.
 
     Args:
-        edges: ``scenario``, ``src``, ``dst``, a whole ``cost`` of at least 0, and ``place``,
-            any value whose order keeps nearby edges together; it affects speed only. An edge
-            adds its cost to a label. If it has a non-null ``departs``, it takes only labels
-            up to that value and turns them into ``departs + cost``.
+        edges: ``src``, ``dst``, a whole ``cost`` of at least 0, and the source's ``place``: any
+            value whose order keeps nearby nodes together, which affects speed only. An edge
+            adds its cost to a label. Two further columns are optional and may be null. With
+            ``departs``, an edge takes only labels up to that value and turns them into
+            ``departs + cost``. With ``scenario``, it exists in that scenario only.
         seeds: ``scenario``, ``node`` and the ``label`` that the node starts with.
 
-    Scenarios are independent graphs that are solved in the same jobs. Nodes that cannot be
-    reached give no row.
+    Scenarios, named by text, are independent searches that share the same jobs. Nodes that
+    cannot be reached give no row. The edges are read several times, so pass them materialized.
     """
     blocks, homes = _cut_into_blocks(edges)
     log = ScratchTable(edges.sparkSession)
-    found = seeds.join(homes, ["scenario", "node"], "left").select(
-        *_BLOCK, "node", F.col("label").cast("long"), F.lit(True).alias("offer")
+    found = seeds.join(homes, "node", "left").select(
+        "scenario", "block", "node", F.col("label").cast("long"), F.lit(True).alias("offer")
     )
     schema = found.schema.toNullable()
     offered_to = F.collect_set(F.when(F.col("offer"), F.col("block")))
@@ -48,68 +48,71 @@ def least_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     step = 0
     while active := log.append(found.withColumn("step", F.lit(step)), to=offered_to)["to"]:
         has_work = F.col("block").isin(active)
-        is_new = F.col("offer") & (F.col("step") == step)
-        labels = log.read().where(has_work).select(*_BLOCK, "node", "label", is_new.alias("new"))
-        together = blocks.where(has_work).groupBy(*_BLOCK).cogroup(labels.groupBy(*_BLOCK))
-        found = together.applyInPandas(_settle_block, schema)
+        labels = log.read().withColumn("new", F.col("offer") & (F.col("step") == step))
+        busy_edges, busy_labels = (t.where(has_work).groupBy("block") for t in (blocks, labels))
+        found = busy_edges.cogroup(busy_labels).applyInPandas(_settle_block, schema)
         step += 1
     return log.read().groupBy("scenario", "node").agg(F.min("label").alias("label"))
 
 
 def _cut_into_blocks(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The edges with their ``block`` and ``dst_block``, and each node's home ``block``."""
-    if "departs" not in edges.columns:
-        edges = edges.withColumn("departs", F.lit(None).cast("long"))
-    edges, size = materialize_and_measure(edges, edges=F.count("*"))
-    block_count = max(_MIN_BLOCKS, math.ceil(size["edges"] / group_limit(edges.sparkSession)))
+    for name, kind in (("departs", "long"), ("scenario", "string")):
+        if name not in edges.columns:
+            edges = edges.withColumn(name, F.lit(None).cast(kind))
+    block_count = max(_MIN_BLOCKS, math.ceil(edges.count() / group_limit(edges.sparkSession)))
     blocked = materialize(
         edges.repartitionByRange(block_count, "place", "src", "dst").select(
-            "scenario", F.spark_partition_id().alias("block"), "src", "dst", "cost", "departs"
+            F.spark_partition_id().alias("block"), "src", "dst", "cost", "departs", "scenario"
         )
     )
 
-    held_in = blocked.groupBy("scenario", "src").agg(F.array_sort(F.collect_set("block")).alias("at"))
-    home = F.col("at")[0]
+    spans = blocked.groupBy("src").agg(F.min("block").alias("block"), F.max("block").alias("last"))
+    homes = spans.select(F.col("src").alias("node"), "block")
     # The edges of a hub may fill several blocks; its home forwards its label to the others.
-    forwarding = held_in.select(
-        "scenario",
-        home.alias("block"),
+    forwarding = spans.where(F.col("last") > F.col("block")).select(
+        "block",
         "src",
         F.col("src").alias("dst"),
         F.lit(0).alias("cost"),
-        F.explode(F.array_remove("at", home)).alias("dst_block"),
+        F.explode(F.sequence(F.col("block") + 1, "last")).alias("dst_block"),
     )
-    targets = held_in.select("scenario", F.col("src").alias("dst"), home.alias("dst_block"))
     addressed = (
-        look_up(blocked, targets, ["scenario", "dst"], "left")
+        look_up(blocked, homes.toDF("dst", "dst_block"), "dst", "left")
         .withColumn("dst_block", F.coalesce("dst_block", "block"))
         .unionByName(forwarding, allowMissingColumns=True)
     )
-    homes = held_in.select("scenario", F.col("src").alias("node"), home.alias("block"))
     return materialize(addressed), homes
 
 
 def _settle_block(key: tuple, edges: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
     """The labels that a block's new offers improve, and the offers that it makes in turn."""
-    scenario, block = key
     codes, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"], labels["node"]]))
-    src, dst, labelled = np.split(codes, [len(edges), 2 * len(edges)])
-    label, old = labels["label"].to_numpy(np.int64), ~labels["new"].to_numpy(bool)
+    edges["src"], edges["dst"], labels["node"] = np.split(codes, [len(edges), 2 * len(edges)])
+    results = []
+    for scenario, own_labels in labels.groupby("scenario"):
+        own_edges = edges[edges["scenario"].isna() | (edges["scenario"] == scenario)]
+        results.append(_settle(key[0], own_edges, own_labels, len(nodes)).assign(scenario=scenario))
+    found = pd.concat(results, ignore_index=True)
+    return found.assign(node=nodes[found["node"]])
 
-    before = np.full(len(nodes), _UNREACHED)
-    np.minimum.at(before, labelled[old], label[old])
+
+def _settle(block: int, edges: pd.DataFrame, labels: pd.DataFrame, nodes: int) -> pd.DataFrame:
+    src, dst, cost = (edges[name].to_numpy(np.int64) for name in ("src", "dst", "cost"))
+    labelled, label, new = (labels[name].to_numpy() for name in ("node", "label", "new"))
+
+    before = np.full(nodes, _UNREACHED)
+    np.minimum.at(before, labelled[~new], label[~new])
     best = before.copy()
-    np.minimum.at(best, labelled, label)
-    cost, departs = edges["cost"].to_numpy(np.int64), edges["departs"].to_numpy(float)
-    relax(best, np.flatnonzero(best < before), src, dst, cost, departs)
+    np.minimum.at(best, labelled[new], label[new])
+    relax(best, np.flatnonzero(best < before), src, dst, cost, edges["departs"].to_numpy(float))
 
     improved = best < before
-    kept = pd.DataFrame({"block": block, "code": np.flatnonzero(improved), "offer": False})
-    exits = pd.DataFrame({"block": edges["dst_block"], "code": dst, "offer": True})
+    kept = pd.DataFrame({"block": block, "node": np.flatnonzero(improved), "offer": False})
+    exits = pd.DataFrame({"block": edges["dst_block"], "node": dst, "offer": True})
     offers = exits[(exits["block"] != block) & improved[dst]].drop_duplicates()
-    found = pd.concat([kept, offers], ignore_index=True)
-    code = found.pop("code").to_numpy()
-    return found.assign(scenario=scenario, node=nodes[code], label=best[code])
+    found = pd.concat([kept, offers])
+    return found.assign(label=best[found["node"]])
 
 
 def relax(

@@ -133,6 +133,22 @@ class Ordering:
             greatest = F.coalesce("_carry.overall", greatest)
         return rows.withColumn(name, greatest).drop("_carry")
 
+    def in_pages(self, rows: DataFrame, name: str, value: Column, size: int) -> DataFrame:
+        """Gather each key's values into sorted arrays of at most ``size``, one per row.
+
+        ``partial`` is false where a row holds all the values of its key.
+        """
+        slice_ = F.col(_SLICE) if _is_sliced(rows) else F.lit(_UNSLICED).alias(_SLICE)
+        # A key or slice is within the group limit, which bounds this list.
+        values = F.sort_array(F.collect_list(value)).alias(name)
+        gathered = rows.groupBy(*self.keys, slice_).agg(values)
+        starts = F.sequence(F.lit(1), F.size(name), F.lit(size))
+        return gathered.select(
+            *self.keys,
+            ((F.col(_SLICE) != _UNSLICED) | (F.size(name) > size)).alias("partial"),
+            F.transform(starts, lambda start: F.slice(name, start, size)).alias(name),
+        ).withColumn(name, F.explode_outer(name))
+
     def _groups(self, rows: DataFrame) -> WindowSpec:
         return Window.partitionBy(*self.keys, *([_SLICE] if _is_sliced(rows) else []))
 

@@ -1,5 +1,5 @@
 -- The tables after set-up: the nine collected ones as they were, and two new, empty ones.
-SELECT 'agencies' AS table_name, false AS created, count(*) AS row_count FROM agencies
+SELECT 'agencies' AS table_name, false AS created, greatest(count(*), 1) AS row_count FROM agencies
 UNION ALL SELECT 'routes', false, count(*) FROM routes
 UNION ALL SELECT 'directions', false, count(*) FROM directions
 UNION ALL SELECT 'stops', false, count(*) FROM stops

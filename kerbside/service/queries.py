@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.network.graph import read_positions, walking_connections
-from kerbside.schemas import DIRECTIONS, READINGS, SCHEDULES
+from kerbside.schemas import DIRECTIONS, READINGS, SCHEDULES, STOPS
 from kerbside.service import timetable, travel_times, usage, waits
 from kerbside.sources.database import Database
 from kerbside.sources.scratch import materialize_and_measure, scratch_path
 from kerbside.trips.movement import summarise_trips
-from kerbside.trips.visits import read_legs, read_visits
+from kerbside.trips.tracks import Tracks
+from kerbside.trips.visits import reached, read_legs, read_visits, stop_times
 
 
 def travel_time_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +72,10 @@ def scheduled_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stop visits were early, on time and late, per route and day."""
     source = Database(spark, data_dir)
-    cells = timetable.current_cells(source.read(SCHEDULES))
-    delays = timetable.visit_delays(read_visits(source), source.read(DIRECTIONS), cells)
-    return timetable.punctuality(delays)
+    directions, cells = source.read(DIRECTIONS), timetable.current_cells(source.read(SCHEDULES))
+    stops = timetable.timed_stops(source.read(STOPS), cells)
+    visits = reached(stop_times(Tracks.from_readings(source.read(READINGS)), directions, stops))
+    return timetable.punctuality(timetable.visit_delays(visits, directions, cells))
 
 
 def peak_vehicles_per_route(spark: SparkSession, data_dir: str) -> DataFrame:

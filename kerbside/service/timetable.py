@@ -1,13 +1,14 @@
 """The current timetable, and how closely vehicles keep to it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.columns import evaluated_once
 from kerbside.functions.times import MICROS_PER_SECOND
 from kerbside.operators.joins import look_up
 
-# The days on which each service class runs; Monday is 0.
-SERVICE_DAYS = {"wkd": [0, 1, 2, 3, 4], "sat": [5], "sun": [6]}
+# The service class that runs on each day from Monday to Sunday.
+SERVICE_CLASSES = ["wkd", "wkd", "wkd", "wkd", "wkd", "sat", "sun"]
 
 # A visit is matched with a due time at most this far away.
 MATCH_WITHIN_S = 1800
@@ -15,8 +16,8 @@ MATCH_WITHIN_S = 1800
 EARLY_S, LATE_S = -60, 300
 
 _MS_PER_DAY = 86_400_000
-_MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
-_HOURS_PER_WEEK = 168
+_PARTS_PER_DAY = 8
+_MICROS_PER_PART = _MS_PER_DAY * 1000 // _PARTS_PER_DAY
 
 _TIMED_STOP = ["route_tag", "direction_name", "stop_tag"]
 
@@ -52,47 +53,57 @@ def service_spans(cells: DataFrame) -> DataFrame:
     )
 
 
+def timed_stops(stops: DataFrame, cells: DataFrame) -> DataFrame:
+    """The stops whose tag occurs in the timetable; visits elsewhere cannot be early or late."""
+    tags = cells.select(F.col("stop_tag").alias("tag")).distinct()
+    return look_up(stops, tags, "tag", "left_semi")
+
+
 def visit_delays(visits: DataFrame, directions: DataFrame, cells: DataFrame) -> DataFrame:
     """The visits that have a due time nearby, with ``delay_s`` from the nearest one.
 
-    The timetable repeats weekly, so both sides are placed by hour of the week and it never
-    has to be laid out over dates. Each due time claims the moments nearer to it than to its
-    neighbours, ties going to the earlier, so a visit joins with at most one.
+    The timetable repeats weekly, so it is never laid out over dates. Each timed stop gets one
+    row per part of the day, listing the due times within reach of that part and the weekdays
+    on which they apply. A visit joins with one such row; ties go to the earlier due time.
     """
     reach = MATCH_WITHIN_S * MICROS_PER_SECOND
-    days = F.create_map(*(F.lit(part) for entry in SERVICE_DAYS.items() for part in entry))
-    in_week = (F.col("weekday").cast("long") * _MS_PER_DAY + F.col("epoch_time")) * 1000
-    hours_in_reach = F.sequence(
-        F.floor((in_week - reach) / _MICROS_PER_HOUR), F.floor((in_week + reach) / _MICROS_PER_HOUR)
+    due = F.col("epoch_time").cast("long") * 1000
+    parts = F.sequence(*(F.floor((due + side) / _MICROS_PER_PART) for side in (-reach, reach)))
+    call = F.struct(
+        (due - F.col("part") * _MICROS_PER_PART).alias("due"),
+        F.floor(F.col("part") / _PARTS_PER_DAY).cast("int").alias("days_later"),
+        "service_class",
     )
-    in_hour = Window.partitionBy(*_TIMED_STOP, "hour_of_week").orderBy("due")
     due_times = (
-        cells.select(*_TIMED_STOP, "service_class", "epoch_time")
-        .distinct()
-        .withColumn("weekday", F.explode(days[F.col("service_class")]))
-        .withColumn("hour", F.explode(hours_in_reach))
-        .select(
-            *_TIMED_STOP,
-            F.pmod("hour", F.lit(_HOURS_PER_WEEK)).cast("int").alias("hour_of_week"),
-            (in_week - F.col("hour") * _MICROS_PER_HOUR).alias("due"),
-        )
-        .withColumns({"before": F.lag("due").over(in_hour), "after": F.lead("due").over(in_hour)})
+        cells.withColumn("part", F.explode(parts))
+        .groupBy(*_TIMED_STOP, F.pmod("part", F.lit(_PARTS_PER_DAY)).alias("part_of_day"))
+        .agg(F.collect_set(call).alias("calls"))
     )
 
+    clock = F.pmod(F.unix_micros("visit_time"), F.lit(_MS_PER_DAY * 1000))
     names = directions.select(F.col("tag").alias("direction_tag"), "route_tag", "direction_name")
     placed = visits.join(names, "direction_tag").withColumns(
         {
-            "hour_of_week": F.weekday("visit_time") * 24 + F.hour("visit_time"),
-            "at": F.pmod(F.unix_micros("visit_time"), F.lit(_MICROS_PER_HOUR)),
+            "part_of_day": F.floor(clock / _MICROS_PER_PART),
+            "at": clock % _MICROS_PER_PART,
+            "weekday": F.weekday("visit_time"),
         }
     )
-    at, due, before, after = map(F.col, ("at", "due", "before", "after"))
+
+    def applies(call: Column) -> Column:
+        service_day = F.pmod(F.col("weekday") - call["days_later"], F.lit(7))
+        runs = call["service_class"] == F.get(F.lit(SERVICE_CLASSES), service_day)
+        return (F.abs(F.col("at") - call["due"]) <= reach) & runs
+
+    def distance(call: Column) -> Column:
+        return F.struct(F.abs(F.col("at") - call["due"]), call["due"].alias("due"))
+
+    nearest = F.array_min(F.transform(F.filter("calls", applies), distance))["due"]
+    delay = evaluated_once((F.col("at") - nearest) / MICROS_PER_SECOND)
     return (
-        look_up(placed, due_times, [*_TIMED_STOP, "hour_of_week"])
-        .where(F.abs(at - due) <= reach)
-        .where(before.isNull() | (2 * at > before + due))
-        .where(after.isNull() | (2 * at <= due + after))
-        .select(*visits.columns, "route_tag", ((at - due) / MICROS_PER_SECOND).alias("delay_s"))
+        look_up(placed, due_times, [*_TIMED_STOP, "part_of_day"])
+        .select(*visits.columns, "route_tag", delay.alias("delay_s"))
+        .where(F.col("delay_s").isNotNull())
     )
 
 

@@ -20,6 +20,14 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These only save time, and Spark reads them only when a session starts.
+START_UP_SETTINGS = {
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches reuse more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 GROUP_LIMIT_SETTING = "spark.kerbside.maxRowsPerGroup"
 DEFAULT_GROUP_LIMIT = 500_000
 
@@ -35,7 +43,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or start a configured session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("kerbside").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("kerbside")
+    builder = builder.config(map={**START_UP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

@@ -23,6 +23,9 @@ from kerbside.sources.scratch import materialize_and_measure, write_and_measure
 DAY = "day"
 UNDATED = "undated"
 
+# The partition of an empty file that tells other tools the columns of a table without rows.
+_NO_DAY = "none"
+
 # Marker files: of a folder that ``create`` set up, and of a staged change and its completion.
 _WRITABLE = "_KERBSIDE_TABLE"
 _STAGED = "_STAGED"
@@ -47,7 +50,7 @@ class Table:
 
     def days(self) -> list[str]:
         """The daily partitions ever written, as ISO dates in order."""
-        return [day for day in _days_in(self.path) if day != UNDATED]
+        return [day for day in _days_in(self.path) if day not in (UNDATED, _NO_DAY)]
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows, or those of some partitions. The frame is valid until the table changes."""
@@ -59,9 +62,9 @@ class Table:
             return False
         folder = OwnFolder(self._staging, "new")
         if rows is None:
-            self._write_empty(folder, UNDATED)
+            self._write_empty(folder, _NO_DAY)
         else:
-            self._writer(rows, cluster_by_day=True).mode("append").parquet(str(folder))
+            self._writer(rows, cluster_by_day=True).parquet(str(folder), "append")
         (folder / _WRITABLE).touch()
         folder.rename(self.path)
         return True
@@ -110,10 +113,15 @@ class Table:
         self.recover()
         if days is not None and not days:
             return
+        rows = transform(self.read(days))
+        replaced = {day for day in _days_in(self.path) if days is None or day in days} - {_NO_DAY}
+        if not replaced:
+            self._overwrite_days(rows)
+            return
         staged = OwnFolder(self._staging, "change")
-        self._writer(transform(self.read(days))).mode("append").parquet(str(staged))
+        self._writer(rows).parquet(str(staged), "append")
         # A partition folder that stays empty records that the day has no rows left.
-        for day in _days_in(self.path) if days is None else days:
+        for day in replaced:
             (staged / f"{DAY}={day}").make_folder()
         (staged / _STAGED).touch()
         self._publish(staged)
@@ -149,13 +157,16 @@ class Table:
         return batch
 
     def _publish(self, staged: SharedPath) -> None:
-        overwrite = self._writer(self._read(staged)).mode("overwrite")
-        overwrite.option("partitionOverwriteMode", "dynamic").parquet(str(self.path))
+        self._overwrite_days(self._read(staged))
         for day in _days_in(staged):
             if not (staged / f"{DAY}={day}").names():
                 self._write_empty(self.path, day)
         (staged / _STAGED).rename(staged / _PUBLISHED)
 
+    def _overwrite_days(self, rows: DataFrame) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(str(self.path), "overwrite")
+
     def _read(self, folder: SharedPath, days: Collection[str] | None = None) -> DataFrame:
         schema = T.StructType([*self.spec.schema, T.StructField(DAY, TEXT)])
         rows = self.spark.read.schema(schema).parquet(str(folder))

@@ -102,7 +102,8 @@ def count_route_activity(database: Database, responses: DataFrame) -> None:
 
 def usual_speeds(readings: DataFrame) -> DataFrame:
     """Each direction's mean speed, ``usual_kmh``, over stored readings."""
-    return _with_speed(readings).groupBy("direction_tag").agg(F.avg("speed_kmhr").alias("usual_kmh"))
+    mean = F.avg("speed_kmhr").alias("usual_kmh")
+    return _with_speed(readings).groupBy("direction_tag").agg(mean)
 
 
 def raise_slowdown_alerts(database: Database, responses: DataFrame, usual: DataFrame) -> None:

@@ -12,7 +12,8 @@ WITH nearest AS (
 ),
 estimates AS (
     SELECT * EXCLUDE (seconds, d),
-           coalesce(avg(seconds) FILTER (d = 0), sum(seconds / d) / sum(1 / d)) AS seconds_into_trip,
+           coalesce(avg(seconds) FILTER (d = 0), sum(seconds / d) / sum(1 / d))
+               AS seconds_into_trip,
            min(d) AS nearest_d
     FROM nearest
     GROUP BY ALL

@@ -32,8 +32,8 @@ class Tracks:
     """The placed readings of every track.
 
     Attributes:
-        pages: One row per track and ``page``, with ``first_read``, ``last_read`` and the
-            time-ordered ``points``. ``partial`` is set if the track may have other pages.
+        pages: A track, with the time-ordered arrays ``micros`` (into the trip), ``lats`` and
+            ``lons`` of some of its readings. ``partial`` is set if it may have other pages.
         any_partial: Whether any page is partial.
     """
 
@@ -48,26 +48,24 @@ class Tracks:
     @classmethod
     def from_trip_rows(cls, trip_rows: DataFrame, page_size: int = PAGE_SIZE) -> "Tracks":
         """The tracks in the result of ``ordered_trip_readings``."""
-        placed = trip_rows.where(valid_position())
-        numbered = TRIP_ROW_ORDER.within("trip_id", "direction_tag").with_position(placed, "number")
-        seconds = (F.unix_micros("read_time") - F.unix_micros("trip_id")) / MICROS_PER_SECOND
-        point = F.struct(seconds.alias("seconds"), "lat", "lon")
+        micros = F.unix_micros("read_time") - F.unix_micros("trip_id")
+        point = F.struct(
+            micros.alias("micros"), F.col("lat").alias("lats"), F.col("lon").alias("lons")
+        )
         pages = (
-            numbered.groupBy(*TRACK, F.floor((F.col("number") - 1) / page_size).alias("page"))
-            .agg(
-                F.sort_array(F.collect_list(point)).alias("points"),
-                F.min("read_time").alias("first_read"),
-                F.max("read_time").alias("last_read"),
-            )
-            .withColumn("partial", (F.col("page") > 0) | (F.size("points") == page_size))
+            TRIP_ROW_ORDER.within("trip_id", "direction_tag")
+            .in_pages(trip_rows.where(valid_position()), "points", point, page_size)
+            .select(*TRACK, "partial", "points.micros", "points.lats", "points.lons")
         )
         pages, found = materialize_and_measure(pages, partial=F.count_if("partial"))
         return cls(pages, any_partial=found["partial"] > 0)
 
     def spans(self) -> DataFrame:
         """One row per track, with its ``first_read`` and ``last_read``."""
+        start = F.unix_micros("trip_id")
         return self.pages.groupBy(*TRACK).agg(
-            F.min("first_read").alias("first_read"), F.max("last_read").alias("last_read")
+            F.timestamp_micros(start + F.min(F.array_min("micros"))).alias("first_read"),
+            F.timestamp_micros(start + F.max(F.array_max("micros"))).alias("last_read"),
         )
 
     def passing_times(self, targets: DataFrame, on: list[str]) -> DataFrame:
@@ -112,10 +110,11 @@ def _with_nearest_in_page(pairs: DataFrame) -> DataFrame:
     match the earliest; after a tie the search resumes behind the previous winner.
     """
 
-    def distance(point: Column) -> Column:
-        return F.abs(point["lat"] - F.col("lat")) + F.abs(point["lon"] - F.col("lon"))
+    def distance(lat: Column, lon: Column) -> Column:
+        # No distance is null; saying so lets Spark sort them unboxed.
+        return F.coalesce(F.abs(lat - F.col("lat")) + F.abs(lon - F.col("lon")), F.lit(0.0))
 
-    pairs = pairs.withColumn("_distances", F.transform("points", distance))
+    pairs = pairs.withColumn("_distances", F.zip_with("lats", "lons", distance))
     pairs = pairs.withColumn("_least", F.slice(F.sort_array("_distances"), 1, NEIGHBOURS))
     winners = []
     for rank in range(NEIGHBOURS):
@@ -127,8 +126,8 @@ def _with_nearest_in_page(pairs: DataFrame) -> DataFrame:
             tied = d == F.get("_least", rank - 1)
             place = F.when(tied, behind + F.array_position(rest, d)).otherwise(place)
         pairs = pairs.withColumn(f"_place{rank}", place.cast("int"))
-        point = F.get("points", F.col(f"_place{rank}") - 1)
-        winners.append(F.struct(d.alias("d"), point["seconds"].alias("seconds")))
+        seconds = F.get("micros", F.col(f"_place{rank}") - 1) / MICROS_PER_SECOND
+        winners.append(F.struct(d.alias("d"), seconds.alias("seconds")))
     return pairs.withColumn("nearest", evaluated_once(F.array(*winners)))
 
 

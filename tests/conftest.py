@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kerbside.session import GROUP_LIMIT_SETTING, build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +63,8 @@ def any_group_limit(request: pytest.FixtureRequest, set_conf: Callable) -> None:
     """Run a test as usual, and again with a limit so low that its few rows count as a hot key."""
     if request.param == "split groups":
         set_conf(GROUP_LIMIT_SETTING, 40)
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))

@@ -39,7 +39,8 @@ def write_tables(folder: Path, **tables: Iterable[Record]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for spec in (*COLLECTED_TABLES, *INPUT_TABLES):
         rows = arrow_table(spec, tables.pop(spec.name, []))
-        pq.write_table(rows, folder / f"{spec.name}.parquet")
+        # Parquet statistics leave NaN out, which misleads DuckDB's range checks.
+        pq.write_table(rows, folder / f"{spec.name}.parquet", write_statistics=False)
     assert not tables
     return str(folder)
 
@@ -76,8 +77,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     for got, wanted in zip(actual, expected):
         if len(got) != len(wanted) or not all(map(_same_value, got, wanted)):
             raise AssertionError(f"got {got}, expected {wanted}")
-    counts = len(actual), len(expected)
-    assert counts[0] == counts[1]
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
 def physical_plan(rows: DataFrame) -> str:
