@@ -12,7 +12,7 @@ Each search finds the best choice given the other, so the demand-weighted journe
 period can only fall.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import distance_m, valid_position
@@ -31,6 +31,7 @@ STOP_DELAY_S = 20.0
 RIDE_SHARE = 1 / 3
 
 _SERVICE = ["period", "route_tag"]
+_ALONG = Ordering(keys=["direction_tag"], order=["stop_along_direction", "stop_key"])
 _BY_BENEFIT = Ordering(keys=["period"], order=["change_s", "route_tag", "vehicle"])
 
 
@@ -61,15 +62,19 @@ def route_stops(directions: DataFrame, stops: DataFrame) -> DataFrame:
     ``walk_s`` is null for a stop that must stay: a terminus, an interchange, and every second
     stop, so that neighbours are never both skipped.
     """
-    along = Window.partitionBy("direction_tag").orderBy("stop_along_direction", "stop_key")
-    behind = distance_m(F.lag("lat").over(along), F.lag("lon").over(along), "lat", "lon")
+    placed = stops.where(valid_position()).dropna(subset=["tag", *_ALONG.keys, *_ALONG.order])
+    ordered = _ALONG.with_neighbours(_ALONG.prepare(placed), "lat", "lon")
     calls = materialize(
-        stops.where(valid_position())
-        .dropna(subset=["tag", "stop_along_direction"])
-        .drop("route_tag")
+        _ALONG.with_position(ordered, "number")
+        .select(
+            "direction_tag",
+            "stop_key",
+            "number",
+            stop_node("tag").alias("node"),
+            distance_m("previous.lat", "previous.lon", "lat", "lon").alias("behind_m"),
+            distance_m("lat", "lon", "next.lat", "next.lon").alias("ahead_m"),
+        )
         .join(direction_routes(directions), "direction_tag")
-        .withColumns({"behind_m": behind, "number": F.row_number().over(along)})
-        .withColumns({"ahead_m": F.lead("behind_m").over(along), "node": stop_node("tag")})
     )
     sharing = calls.groupBy("node").agg(F.count_distinct("route_tag").alias("routes_here"))
     # Riders spread evenly between gaps a and b walk a * b / (a + b) further on average.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import valid_position, z_order
 from kerbside.functions.tags import compound_key, stop_node
 from kerbside.network.lookups import of_agency
+from kerbside.operators.graph.components import connected_components
 from kerbside.operators.joins import look_up
 from kerbside.operators.merge import keep_least
 from kerbside.operators.proximity import join_within
@@ -63,15 +64,35 @@ def nearest_stops(
     Ties go to the smallest tag, so tags at one position are reduced to it before the join.
     """
     points = readings.where(valid_position()).select("reading_key", "lat", "lon")
-    sites = positions.groupBy("lat", "lon").agg(F.min("stop_tag"))
-    sites = sites.toDF("stop_lat", "stop_lon", "stop_tag")
-    near = join_within(points, sites, ("lat", "lon"), ("stop_lat", "stop_lon"), distance_m, "left")
+    sites = _sites(positions).toDF("stop_tag", "stop_lat", "stop_lon")
+    near = join_within(
+        points, sites, ("lat", "lon"), ("stop_lat", "stop_lon"), distance_m, "left", sites.count()
+    )
     choice = ["distance_meters", "stop_tag"]
     return keep_least(near.select("reading_key", *choice), ["reading_key"], choice).select(
         "reading_key", "stop_tag", stop_node("stop_tag").alias("node"), "distance_meters"
     )
 
 
+def interchanges(positions: DataFrame, distance_m: float = WALKING_DISTANCE_M) -> DataFrame:
+    """Each tag's cluster: the tags that chains of walks of ``distance_m`` or less join it with.
+
+    Tags at one position are tied to its smallest tag instead of to each other, so a crowded
+    position does not multiply the links.
+    """
+    sites = _sites(positions)
+    ties = look_up(positions, sites.withColumnRenamed("stop_tag", "site"), ["lat", "lon"])
+    ties = ties.where(F.col("stop_tag") != F.col("site"))
+    links = (
+        walking_connections(sites, distance_m)
+        .select(F.col("stop1").alias("src"), F.col("stop2").alias("dst"))
+        .union(ties.select("stop_tag", "site"))
+        .union(ties.select("site", "stop_tag"))
+    )
+    tags = positions.select(F.col("stop_tag").alias("node"), z_order().alias("place"))
+    return connected_components(tags, links).toDF("stop_tag", "cluster_id", "cluster_size")
+
+
 def ride_edges(directions: DataFrame, stops: DataFrame) -> DataFrame:
     """An edge from stop n to stop n + 1 of each direction; a hole in the numbering gives none.
 
@@ -171,6 +192,12 @@ def with_place(rows: DataFrame, node_column: str, positions: DataFrame) -> DataF
     return look_up(rows, places.agg(F.min(z_order()).alias("place")), node_column, "left")
 
 
+def _sites(positions: DataFrame) -> DataFrame:
+    """The ``stop_positions`` of the smallest tag at each distinct position."""
+    smallest = F.min("stop_tag").alias("stop_tag")
+    return positions.groupBy("lat", "lon").agg(smallest).select(*positions.columns)
+
+
 def _as_edges(pairs: DataFrame, key: Column, is_connection: bool | None) -> DataFrame:
     return pairs.select(
         key.alias("edge_key"),

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.anomalies.delays import slow_legs
-from kerbside.functions.geo import z_order
 from kerbside.network import graph, lookups, routing
 from kerbside.network.graph import Network
 from kerbside.network.lookups import of_agency
 from kerbside.operators.graph.betweenness import betweenness
-from kerbside.operators.graph.components import connected_components, strong_components
+from kerbside.operators.graph.components import strong_components
 from kerbside.operators.graph.pagerank import pagerank
 from kerbside.schemas import (
     AGENCIES,
@@ -140,11 +139,7 @@ def stop_clusters(
     spark: SparkSession, data_dir: str, *, distance_m: float = WALKING_DISTANCE_M
 ) -> DataFrame:
     """Interchanges: groups of stops joined by chains of walking connections."""
-    positions = graph.read_positions(Database(spark, data_dir))
-    tags = positions.select(F.col("stop_tag").alias("node"), z_order().alias("place"))
-    walks = graph.walking_connections(positions, distance_m).select("stop1", "stop2")
-    clusters = connected_components(tags, walks.toDF("src", "dst"))
-    return clusters.toDF("stop_tag", "cluster_id", "cluster_size")
+    return graph.interchanges(graph.read_positions(Database(spark, data_dir)), distance_m)
 
 
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,14 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.graph.adjacency import Adjacency
-from kerbside.session import group_limit
-from kerbside.sources.scratch import ScratchTable, materialize_and_measure
+from kerbside.operators.ordering import Ordering
+from kerbside.session import broadcast_limit
+from kerbside.sources.scratch import ScratchTable, materialize, materialize_and_measure
 
 # The chance that any node's estimate misses the error bound.
 _FAILURE_CHANCE = 0.01
 
-# Pivots are searched in a fixed number of batches, so the sums do not depend on the cluster.
-_PIVOT_BATCHES = 128
+# Dependencies are summed in whole millionths, which gives the same total in any order.
+_MILLION = 1_000_000
+
+# Two 32-bit node numbers.
+_BYTES_PER_LINK = 8
 
 # (pivot, node) pairs that a task searches at once.
 _PAIRS_PER_SEARCH = 200_000
@@ -33,30 +37,44 @@ def betweenness(nodes: DataFrame, links: DataFrame, max_error: float = 0.05) ->
     ``links`` must be distinct and count as length 1. The estimate is off by at most
     ``max_error`` and is the same on every run.
 
-    A graph small enough to be one task's share of edges is broadcast, and the pivots are
-    spread over the cluster. A larger one is searched from all pivots at once, by joins.
+    If the numbered links are within the broadcast limit, the pivots are spread over the
+    cluster and each task searches from its own. Otherwise the graph stays partitioned and is
+    searched from all pivots at once, by joins.
     """
     nodes, counted = materialize_and_measure(nodes.select("node"), nodes=F.count("*"))
-    links, size = materialize_and_measure(links.select("src", "dst"), links=F.count("*"))
     n = counted["nodes"]
-    if n < 3 or not size["links"]:
+    if n < 3:
         return nodes.withColumn("betweenness", F.lit(0.0))
+    pivots = min(n, math.ceil(math.log(2 * n / _FAILURE_CHANCE) / (2 * max_error**2)))
+
+    numbers = _number_in_hash_order(nodes)
+    for end in ("src", "dst"):
+        links = links.join(numbers.toDF(end, f"{end}_number"), end)
+    links, size = materialize_and_measure(
+        links.select("src_number", "dst_number").toDF("src", "dst"), links=F.count("*")
+    )
+    if max(size["links"], n) * _BYTES_PER_LINK <= broadcast_limit(nodes.sparkSession):
+        dependencies = _search_in_tasks(links, pivots, n)
+    else:
+        dependencies = _search_by_joins(links, pivots)
+
+    total = F.sum(F.col("millionths").cast("decimal(20, 0)")).cast("double") / _MILLION
+    scale = n / (pivots * (n - 1) * (n - 2))
+    estimates = dependencies.groupBy("number").agg((total * scale).alias("estimate"))
+    bounded = F.least(F.zeroifnull("estimate"), F.lit(1.0))
+    return numbers.join(estimates, "number", "left").select("node", bounded.alias("betweenness"))
 
-    pivot_count = min(n, math.ceil(math.log(2 * n / _FAILURE_CHANCE) / (2 * max_error**2)))
-    pivots = nodes.orderBy(F.xxhash64("node"), "node").limit(pivot_count)
-    fits_a_task = size["links"] <= group_limit(nodes.sparkSession)
-    dependencies = (_search_in_tasks if fits_a_task else _search_by_joins)(links, pivots)
 
-    # Decimals add up to the same total in any order.
-    total = F.sum(F.col("dependency").cast("decimal(28, 9)")).cast("double")
-    scale = n / (pivot_count * (n - 1) * (n - 2))
-    estimates = dependencies.groupBy("node").agg((total * scale).alias("estimate"))
-    bounded = F.least(F.zeroifnull("estimate"), F.lit(1.0))
-    return nodes.join(estimates, "node", "left").select("node", bounded.alias("betweenness"))
+def _number_in_hash_order(nodes: DataFrame) -> DataFrame:
+    """Give each ``node`` a ``number`` from 0, so that the first few are a repeatable sample."""
+    order = Ordering(keys=["graph"], order=["hash", "node"])
+    hashed = nodes.withColumns({"graph": F.lit("all"), "hash": F.xxhash64("node")})
+    numbered = order.with_position(order.prepare(hashed), "position")
+    return materialize(numbered.select("node", (F.col("position") - 1).alias("number")))
 
 
-def _search_by_joins(links: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Each pivot's ``dependency`` on each ``node``, by one join per level out and one back."""
+def _search_by_joins(links: DataFrame, pivots: int) -> DataFrame:
+    """Each pivot's dependency on each node, by one join per level outward and one back."""
     pair = ["pivot", "node"]
     steps = links.withColumnRenamed("src", "node")
     reached = ScratchTable(links.sparkSession)
@@ -65,7 +83,7 @@ def _search_by_joins(links: DataFrame, pivots: DataFrame) -> DataFrame:
         return table.read().where(F.col("depth") == depth)
 
     depth = 0
-    frontier = pivots.select(F.col("node").alias("pivot"), "node", F.lit(1.0).alias("paths"))
+    frontier = links.sparkSession.range(pivots).select("id", "id", F.lit(1.0)).toDF(*pair, "paths")
     while reached.append(frontier.withColumn("depth", F.lit(depth)), pairs=F.count("*"))["pairs"]:
         frontier = (
             level(reached, depth)
@@ -88,26 +106,26 @@ def _search_by_joins(links: DataFrame, pivots: DataFrame) -> DataFrame:
             .groupBy(*pair, "paths", "depth")
             .agg((F.col("paths") * F.zeroifnull(F.sum("credit"))).alias("dependency"))
         )
-    return credited.read()
+    millionths = F.rint(F.col("dependency") * _MILLION).cast("long")
+    return credited.read().select(F.col("node").alias("number"), millionths.alias("millionths"))
 
 
-def _search_in_tasks(links: DataFrame, pivots: DataFrame) -> DataFrame:
-    """The summed ``dependency`` of each batch of pivots on each ``node``."""
-    spark = links.sparkSession
-    ends = links.toArrow().to_pandas().sort_values(["src", "dst"])
-    codes, names = pd.factorize(pd.concat([ends["src"], ends["dst"]]), sort=True)
-    graph = spark.sparkContext.broadcast((names, *np.split(codes, 2)))
+def _search_in_tasks(links: DataFrame, pivots: int, n: int) -> DataFrame:
+    """The summed dependency of each task's pivots on each node."""
+    context = links.sparkSession.sparkContext
+    ends = links.select(F.col("src").cast("int"), F.col("dst").cast("int")).toArrow()
+    graph = context.broadcast([column.to_numpy() for column in ends.columns])
 
-    def search(batch: pd.DataFrame) -> pd.DataFrame:
-        names, src, dst = graph.value
-        sources = np.sort(names.get_indexer(batch["node"]))
-        totals = sum(_dependencies(sources[sources >= 0], src, dst, len(names)), 0.0)
-        return pd.DataFrame({"node": names, "dependency": totals})
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        src, dst = graph.value
+        in_order = np.lexsort((dst, src))
+        totals = np.zeros(n, np.int64)
+        for batch in batches:
+            totals += sum(_dependencies(batch["id"].to_numpy(), src[in_order], dst[in_order], n))
+        yield pd.DataFrame({"number": np.flatnonzero(totals), "millionths": totals[totals > 0]})
 
-    batch = F.pmod(F.hash("node"), F.lit(_PIVOT_BATCHES)).alias("batch")
-    tasks = min(spark.sparkContext.defaultParallelism, _PIVOT_BATCHES)
-    spread = pivots.select("node", batch).repartition(tasks, "batch")
-    return spread.groupBy("batch").applyInPandas(search, "node string, dependency double")
+    sources = links.sparkSession.range(0, pivots, 1, min(pivots, context.defaultParallelism))
+    return sources.mapInPandas(search, "number long, millionths long")
 
 
 def _dependencies(
@@ -134,4 +152,4 @@ def _dependencies(
         dependency = np.zeros_like(paths)
         for tail, head in reversed(levels[1:]):
             np.add.at(dependency, tail, paths[tail] / paths[head] * (1 + dependency[head]))
-        yield dependency.reshape(-1, n).sum(axis=0)
+        yield np.rint(dependency * _MILLION).astype(np.int64).reshape(-1, n).sum(axis=0)

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import cartesian_m, distance_m
+from kerbside.session import broadcast_limit
 
 _CELL = ["_cell_x", "_cell_y", "_cell_z"]
 
 # Added to the search radius so that rounding in the grid coordinates loses no pair.
 _SLACK_M = 0.01
 
+# A generous size in memory of a right row's eight copies.
+_BYTES_PER_RIGHT_ROW = 8 * 128
+
 
 def join_within(
     left: DataFrame,
@@ -18,6 +22,7 @@ def join_within(
     right_position: tuple[str, str],
     radius_m: float,
     how: str = "inner",
+    right_rows: int | None = None,
 ) -> DataFrame:
     """Pair rows whose positions are at most ``radius_m`` apart, adding ``distance_meters``.
 
@@ -27,6 +32,9 @@ def join_within(
     right row is offered to the eight or fewer that its radius reaches, which makes this an
     equi-join in which a pair meets at most once. Put the larger table on the left. Unlike a
     grid of degrees, cubes need no special case at the poles or at longitude 180.
+
+    Spark's size estimate overlooks those copies, so it is not left to choose a broadcast. The
+    right side is broadcast only if its row count is given as ``right_rows`` and is small.
     """
     reach = radius_m + _SLACK_M
     side = 2 * reach
@@ -35,6 +43,8 @@ def join_within(
     for cell, axis in zip(_CELL, cartesian_m(*right_position)):
         reached = F.sequence(F.floor((axis - reach) / side), F.floor((axis + reach) / side))
         right = right.withColumn(f"{cell}_reached", F.explode(reached))
+    most_rows = broadcast_limit(left.sparkSession) // _BYTES_PER_RIGHT_ROW
+    right = right.hint("merge" if right_rows is None or right_rows > most_rows else "broadcast")
 
     distance = distance_m(*left_position, *right_position)
     same_cell = [F.col(cell) == F.col(f"{cell}_reached") for cell in _CELL]

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +32,9 @@ START_UP_SETTINGS = {
 GROUP_LIMIT_SETTING = "spark.kerbside.maxRowsPerGroup"
 DEFAULT_GROUP_LIMIT = 500_000
 
+BROADCAST_LIMIT_SETTING = "spark.kerbside.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``SESSION_SETTINGS`` to an existing session."""
@@ -55,8 +59,15 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes, uncompressed, that a job sends to every executor of its own accord."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
         return [future.result() for future in futures]

@@ -3,7 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,8 +15,9 @@ from kerbside.sources.files import OwnFolder, SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_run_folders: dict[str, OwnFolder] = {}
+_run_folders: dict[tuple[str, str], OwnFolder] = {}
 _lock = threading.Lock()
+_scope_folder: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,13 +33,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own folder, which goes when the application ends."""
+    """An unused path that lasts until the enclosing ``scratch_scope`` or the application ends."""
+    return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is put in scratch during this block, so that a long run does not pile it up."""
+    folder = OwnFolder(_run_folder(spark), "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
+
+
+def _run_folder(spark: SparkSession) -> OwnFolder:
     with _lock:
         parent = shared_folder(spark)
-        if parent not in _run_folders:
-            _run_folders[parent] = OwnFolder(SharedPath(spark, parent), "kerbside")
-            _run_folders[parent].remove_on_exit()
-        return f"{_run_folders[parent]}/{label}-{uuid.uuid4().hex}"
+        run = spark.sparkContext.applicationId, parent
+        if run not in _run_folders:
+            _run_folders[run] = OwnFolder(SharedPath(spark, parent), "kerbside")
+            _run_folders[run].remove_on_exit()
+        return _run_folders[run]
 
 
 def write_and_measure(

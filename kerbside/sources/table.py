@@ -2,9 +2,9 @@
 
 Parquet has no row-level update, so a change rewrites the daily partitions that it touches; rows
 without a date, such as routes and stops, share the partition ``undated``. Spark's overwrite is
-not atomic. The new rows are therefore staged in full beside the table first, and an overwrite
-that was cut short is repeated from there before the next change. A table takes one writer at
-a time.
+not atomic. The new rows are therefore staged in full beside the table first. If the overwrite
+is cut short, readers see the staged rows and the next writer repeats it from them. A table
+takes one writer at a time.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -43,7 +43,7 @@ class Table:
         self.spark = database_folder.spark
         self.spec = spec
         self.path = database_folder / f"{spec.name}.parquet"
-        self._database_folder = database_folder
+        self._staging = database_folder / f"_staging/{spec.name}"
 
     def exists(self) -> bool:
         return self.path.exists()
@@ -54,7 +54,12 @@ class Table:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows, or those of some partitions. The frame is valid until the table changes."""
-        return self._read(self.path, days)
+        rows = self._scan(self.path)
+        for staged in self._unpublished():
+            rows = rows.where(~F.col(DAY).isin(_days_in(staged))).union(self._scan(staged))
+        if days is not None:
+            rows = rows.where(F.col(DAY).isin(*days))
+        return rows.drop(DAY)
 
     def create(self, rows: DataFrame | None = None) -> bool:
         """Create the table, empty or holding ``rows``, unless it exists. True if it was made."""
@@ -131,18 +136,17 @@ class Table:
         """Finish a change that was staged in full but stopped while it was being published."""
         if not (self.path / _WRITABLE).exists():
             raise PermissionError(f"{self.path} was not created as a writable table")
-        for name in self._staging.names():
-            if (self._staging / name / _STAGED).exists():
-                self._publish(self._staging / name)
+        for staged in self._unpublished():
+            self._publish(staged)
 
     @property
     def day(self) -> Column:
         """The name of the partition that a row belongs to."""
         return F.coalesce(F.expr(self.spec.day or "NULL").cast("string"), F.lit(UNDATED))
 
-    @property
-    def _staging(self) -> SharedPath:
-        return self._database_folder / f"_staging/{self.spec.name}"
+    def _unpublished(self) -> list[SharedPath]:
+        changes = [self._staging / name for name in self._staging.names()]
+        return [staged for staged in changes if (staged / _STAGED).exists()]
 
     def _one_per_key(self, batch: DataFrame, prefer: Sequence[ColumnOrName]) -> DataFrame:
         supplied = [name for name in batch.columns if name in self.spec.columns or not prefer]
@@ -157,7 +161,7 @@ class Table:
         return batch
 
     def _publish(self, staged: SharedPath) -> None:
-        self._overwrite_days(self._read(staged))
+        self._overwrite_days(self._scan(staged))
         for day in _days_in(staged):
             if not (staged / f"{DAY}={day}").names():
                 self._write_empty(self.path, day)
@@ -167,12 +171,9 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(str(self.path), "overwrite")
 
-    def _read(self, folder: SharedPath, days: Collection[str] | None = None) -> DataFrame:
+    def _scan(self, folder: SharedPath) -> DataFrame:
         schema = T.StructType([*self.spec.schema, T.StructField(DAY, TEXT)])
-        rows = self.spark.read.schema(schema).parquet(str(folder))
-        if days is not None:
-            rows = rows.where(F.col(DAY).isin(*days))
-        return rows.drop(DAY)
+        return self.spark.read.schema(schema).parquet(str(folder))
 
     def _writer(self, rows: DataFrame, cluster_by_day: bool = False) -> DataFrameWriter:
         rows = rows.select(*self.spec.columns).to(self.spec.schema).withColumn(DAY, self.day)

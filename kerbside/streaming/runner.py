@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.sources.database import Database
 from kerbside.sources.files import SharedPath
-from kerbside.sources.scratch import scratch_path
+from kerbside.sources.scratch import scratch_path, scratch_scope
 
 BatchHandler = Callable[[Database, DataFrame], None]
 
@@ -26,9 +26,14 @@ def follow(
     this one stopped. The query looks for new data ``every`` so often, as in "1 minute"; by
     default it takes what is there now and then ends.
     """
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(database.spark):
+            handler(database, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: handler(database, batch))
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", str(database.folder / f"_streams/{name}"))
         .trigger(**trigger)
         .start()

@@ -9,7 +9,7 @@ from kerbside.operators.graph.betweenness import betweenness
 from kerbside.operators.graph.components import connected_components, strong_components
 from kerbside.operators.graph.pagerank import pagerank
 from kerbside.operators.graph.propagation import least_labels
-from kerbside.session import GROUP_LIMIT_SETTING
+from kerbside.session import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING
 from tests import brute_force
 from tests.support import assert_same_rows, tuples
 
@@ -87,7 +87,9 @@ def test_pagerank_meets_its_tolerance_with_a_hub_and_dead_ends(spark, any_group_
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_betweenness_of_a_small_graph_is_exact_by_either_search(spark, any_group_limit):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000_000])
+def test_betweenness_of_a_small_graph_is_exact_by_either_search(spark, set_conf, broadcast_bytes):
+    set_conf(BROADCAST_LIMIT_SETTING, broadcast_bytes)
     names, links, node_frame, link_frame = graph_frames(spark, hub_and_spokes(8))
     found = dict(tuples(betweenness(node_frame, link_frame)))
     assert found == pytest.approx(brute_force.betweenness(names, links), abs=1e-9)

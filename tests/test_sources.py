@@ -10,10 +10,12 @@ from kerbside.ingest import flatten
 from kerbside.reports.queries import ROUTE_OVERVIEW
 from kerbside.reports.storage import database_sizes
 from kerbside.schemas import READINGS, RESPONSES, ROUTES
+from kerbside.session import concurrently
 from kerbside.sources import export, feed
 from kerbside.sources.database import Database
+from kerbside.sources.files import SharedPath
 from kerbside.sources.inventory import list_table_files
-from kerbside.sources.scratch import materialize, shared_folder
+from kerbside.sources.scratch import materialize, scratch_scope, shared_folder
 from kerbside.sources.statements import run_statement
 from tests.support import assert_same_rows, frame, records, tuples
 
@@ -138,6 +140,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_results_only(spark):
+    def is_stored(rows):
+        return SharedPath(spark, rows.inputFiles()[0]).exists()
+
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, [lambda: materialize(outside)])
+        assert is_stored(inside)
+    assert is_stored(outside) and not is_stored(inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None})
     cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})

@@ -65,7 +65,7 @@ def test_a_change_stopped_after_wiping_a_partition_loses_nothing(spark, table, m
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Table, "_overwrite_days", wipe_and_stop)
         table.upsert(speeds(spark, [("b_2024-01-22 08:00", 2)]))
-    assert MONDAY not in stored(table)
+    assert stored(table) == {MONDAY: 1, TUESDAY: 1, UNDATED: 1, "b_2024-01-22 08:00": 2}
 
     table.upsert(speeds(spark, [("b_2024-01-22 08:00", 3)]))
     table.recover()
