@@ -15,7 +15,7 @@ from kerbside.functions.times import seconds_between
 from kerbside.operators.joins import look_up
 from kerbside.sources.scratch import materialize
 from kerbside.trips.movement import KMH_PER_M_S, trip_steps
-from kerbside.trips.segmentation import ordered_trip_readings
+from kerbside.trips.segmentation import TRIP_ROW_ORDER, ordered_trip_readings
 from kerbside.trips.tracks import Tracks
 from kerbside.trips.visits import VISIT_DISTANCE, stop_times
 
@@ -41,11 +41,11 @@ class Measure:
 
 
 MEASURES = (
-    Measure("distance_meters", "path", noise=200.0),
+    Measure("distance_meters", "path", noise=300.0),
     Measure("missed_stop_share", "path", noise=0.05),
     Measure("duration_s", "pace", noise=60.0),
     Measure("speed_kmh", "pace", noise=1.0),
-    Measure("standing_share", "stopping", noise=0.05),
+    Measure("halted_s", "stopping", noise=60.0),
 )
 ASPECTS = tuple(dict.fromkeys(measure.aspect for measure in MEASURES))
 
@@ -54,19 +54,22 @@ _STEPS = 20
 
 
 def measure_trips(readings: DataFrame, directions: DataFrame, stops: DataFrame) -> DataFrame:
-    """One row per trip with its first direction and the ``MEASURES``, null where unknowable."""
+    """One row per trip with its first direction and the ``MEASURES``, null where unknowable.
+
+    ``halted_s`` is the time stood still on the way. Waiting at either terminus is routine and
+    does not count.
+    """
     trip_rows = materialize(ordered_trip_readings(readings))
-    standing_s = F.when(F.col("step_m") < STANDING_M_PER_S * F.col("step_s"), F.col("step_s"))
-    movement = (
-        trip_steps(trip_rows)
-        .groupBy(*_TRIP)
-        .agg(
-            F.min(F.struct("read_time", "direction_tag"))["direction_tag"].alias("direction_tag"),
-            F.sum("step_m").alias("distance_meters"),
-            seconds_between("trip_id", F.max("read_time")).alias("duration_s"),
-            (KMH_PER_M_S * F.try_divide(F.sum("step_m"), F.sum("step_s"))).alias("speed_kmh"),
-            F.try_divide(F.zeroifnull(F.sum(standing_s)), F.sum("step_s")).alias("standing_share"),
-        )
+    moving = F.col("step_m") >= STANDING_M_PER_S * F.col("step_s")
+    steps = trip_steps(trip_rows).withColumn("moved_at", F.when(moving, F.col("read_time")))
+    steps = TRIP_ROW_ORDER.within("trip_id").with_extent(steps, "moved_at", "set_off", "arrived")
+    halted = ~moving & F.col("read_time").between(F.col("set_off"), F.col("arrived"))
+    movement = steps.groupBy(*_TRIP).agg(
+        F.min(F.struct("read_time", "direction_tag"))["direction_tag"].alias("direction_tag"),
+        F.sum("step_m").alias("distance_meters"),
+        seconds_between("trip_id", F.max("read_time")).alias("duration_s"),
+        (KMH_PER_M_S * F.try_divide(F.sum("step_m"), F.sum("step_s"))).alias("speed_kmh"),
+        F.sum(F.when(halted, F.col("step_s")).otherwise(0)).alias("halted_s"),
     )
     missed = (F.col("nearest_d") >= VISIT_DISTANCE).cast("int")
     coverage = (

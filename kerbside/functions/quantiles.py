@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 _ACCURACY = 1000
 
 
-def quantile(column: str, share: float) -> Column:
-    """Aggregate giving the ceil(share * n)-th smallest of a group's n whole numbers.
+def quantiles(column: str, shares: list[float]) -> Column:
+    """Aggregate giving, per share, the ceil(share * n)-th smallest of a group's n whole numbers.
 
     Each task reduces its rows to a count per distinct value before the shuffle. A group's
     state is therefore bounded by the range of its values, however many rows it has.
     """
-    ranked = f"percentile_disc({share:f}) WITHIN GROUP (ORDER BY `{column}`)"
-    return F.expr(ranked).cast("long")
+    listed = ", ".join(f"{share:f}D" for share in shares)
+    ranked = f"percentile_disc(array({listed})) WITHIN GROUP (ORDER BY `{column}`)"
+    return F.expr(ranked).cast("array<long>")
+
+
+def quantile(column: str, share: float) -> Column:
+    """Aggregate giving one of the ``quantiles``."""
+    return quantiles(column, [share])[0]
 
 
 def lower_median(column: str) -> Column:

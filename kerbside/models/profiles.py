@@ -1,20 +1,15 @@
 """Group directions by the hours of the day in which they are used."""
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.session import group_limit
-from kerbside.sources.scratch import materialize_and_measure
+from kerbside.operators.clustering import k_means
+from kerbside.sources.scratch import materialize
 
 MIN_READINGS = 30
 CLUSTERS = 4
 
 _HOURS = range(24)
-_SEEDS = range(20)
 
 
 def hourly_profiles(readings: DataFrame, directions: DataFrame) -> DataFrame:
@@ -41,38 +36,14 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     Clusters are numbered in the order of their smallest tags. There are fewer than asked for
     only if there are fewer distinct profiles.
     """
-    profiles, size = materialize_and_measure(profiles, rows=F.count("*"))
-    clusters = profiles.select("profile").distinct().limit(clusters).count()
-    if clusters > 1:
-        members = _k_means(profiles, size["rows"], clusters)
-    else:
-        members = profiles.withColumn("cluster", F.lit(0))
-
-    means = members.groupBy("cluster").agg(
-        F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("mean"),
-        (F.row_number().over(Window.orderBy(F.min("direction_tag"))) - 1).alias("cluster_id"),
+    # Profiles start out grouped by when they peak and how sharply.
+    peak = F.array_max("profile")
+    shape = F.struct(F.array_position("profile", peak), F.floor(peak * 10))
+    members = k_means(materialize(profiles), "profile", len(_HOURS), clusters, shape)
+
+    firsts = members.groupBy("cluster").agg(F.min("direction_tag").alias("tag"))
+    in_order = firsts.agg(F.sort_array(F.collect_list(F.struct("tag", "cluster")))["cluster"])
+    number = F.array_position(in_order.scalar(), F.col("cluster")) - 1
+    return members.select(
+        "direction_tag", "readings", number.cast("int").alias("cluster_id"), "squared_distance"
     )
-    squares = F.zip_with("profile", "mean", lambda share, mean: (share - mean) ** 2)
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    # There is one mean per cluster.
-    return members.join(F.broadcast(means), "cluster").select(
-        "direction_tag", "readings", "cluster_id", distance.alias("squared_distance")
-    )
-
-
-def _k_means(profiles: DataFrame, rows: int, clusters: int) -> DataFrame:
-    # The starting centres are drawn by row position, so a fixed layout fixes the result.
-    partitions = 1 + math.ceil(rows / group_limit(profiles.sparkSession))
-    points = (
-        profiles.repartition(partitions, "direction_tag")
-        .sortWithinPartitions("direction_tag")
-        .withColumn("features", array_to_vector(F.col("profile")))
-    )
-    for seed in _SEEDS:
-        k_means = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=300, predictionCol="cluster")
-        members, found = materialize_and_measure(
-            k_means.fit(points).transform(points).drop("features"), used=F.collect_set("cluster")
-        )
-        if len(found["used"]) == clusters:
-            return members
-    raise RuntimeError(f"k-means left one of {clusters} clusters empty from every start")

@@ -38,17 +38,22 @@ _BY_BENEFIT = Ordering(keys=["period"], order=["change_s", "route_tag", "vehicle
 def current_service(trips: DataFrame, directions: DataFrame, fleet: DataFrame) -> DataFrame:
     """Per period and route, the median ``run_s`` and the ``vehicles_now`` that serve it.
 
-    A vehicle of the fleet counts once per period, for the route that it mostly works then.
+    The vehicles are those of the weekday on which most were out in that period. Each counts
+    once, for the route that it mostly worked then, so the plan is one that the fleet can run.
     """
     worked = materialize(
         trips.where(~is_weekend("trip_id") & (F.col("duration_s") > 0))
         .join(fleet.select(F.col("id").alias("vehicle_id")), "vehicle_id", "left_semi")
         .join(direction_routes(directions), "direction_tag")
-        .select(period_of_day("trip_id").alias("period"), "route_tag", "vehicle_id", "duration_s")
+        .withColumns({"period": period_of_day("trip_id"), "date": F.to_date("trip_id")})
+        .select(*_SERVICE, "date", "vehicle_id", "duration_s")
     )
-    hours = worked.groupBy(*_SERVICE, "vehicle_id").agg(F.sum("duration_s").alias("worked_s"))
+    shifts = worked.groupBy(*_SERVICE, "date", "vehicle_id").agg(F.sum("duration_s").alias("s"))
+    rosters = keep_greatest(shifts, ["period", "date", "vehicle_id"], ["s", "route_tag"])
+    turnout = rosters.groupBy("period", "date").count()
+    fullest = keep_greatest(turnout, ["period"], ["count", "date"])
     vehicles = (
-        keep_greatest(hours, ["period", "vehicle_id"], ["worked_s", "route_tag"])
+        look_up(rosters, fullest, ["period", "date"], "left_semi")
         .groupBy(*_SERVICE)
         .agg(F.count("*").alias("vehicles_now"))
     )

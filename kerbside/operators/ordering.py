@@ -122,16 +122,19 @@ class Ordering:
             latest = F.greatest(latest, F.col("_carry.before"), tied_beyond_border)
         return rows.withColumn(name, latest).drop("_carry")
 
-    def with_greatest(self, rows: DataFrame, name: str, column: str) -> DataFrame:
-        """Add the greatest value that ``column`` takes among all rows of the key."""
-        greatest = F.max(column).over(self._groups(rows))
+    def with_extent(self, rows: DataFrame, column: str, least: str, greatest: str) -> DataFrame:
+        """Add the least and the greatest value that ``column`` takes among the key's rows."""
+        low, high = (extreme(column).over(self._groups(rows)) for extreme in (F.min, F.max))
         if _is_sliced(rows):
             all_slices = Window.partitionBy(*self.keys)
             rows = self._with_carry(
-                rows, {"greatest": F.max(column)}, overall=F.max("greatest").over(all_slices)
+                rows,
+                {"low": F.min(column), "high": F.max(column)},
+                low=F.min("low").over(all_slices),
+                high=F.max("high").over(all_slices),
             )
-            greatest = F.coalesce("_carry.overall", greatest)
-        return rows.withColumn(name, greatest).drop("_carry")
+            low, high = F.coalesce("_carry.low", low), F.coalesce("_carry.high", high)
+        return rows.withColumns({least: low, greatest: high}).drop("_carry")
 
     def in_pages(self, rows: DataFrame, name: str, value: Column, size: int) -> DataFrame:
         """Gather each key's values into sorted arrays of at most ``size``, one per row.

@@ -1,4 +1,4 @@
-"""Data quality: missing values, broken links between tables, implausible readings."""
+"""Data quality: feed failures, missing values, broken links and implausible readings."""
 
 from functools import reduce
 
@@ -9,6 +9,7 @@ from kerbside.functions.geo import valid_position
 from kerbside.functions.tags import is_present, reading_key
 from kerbside.schemas import DIRECTIONS, READINGS, ROUTES, SCHEDULES, STOPS, VEHICLES
 from kerbside.sources.database import Database
+from kerbside.sources.feed import describe_responses
 
 # A vehicle between trips has no direction, so a missing one says nothing about quality.
 _NOT_PROFILED = ("reading_key", "direction_tag")
@@ -42,6 +43,22 @@ def missing_values(readings: DataFrame) -> DataFrame:
     return readings.agg(F.count("*").alias("total_rows"), *counts)
 
 
+def hourly_feed_health(responses: DataFrame) -> DataFrame:
+    """Per endpoint and hour of fetching: responses, repeats, bytes, and how many were unusable."""
+    status = F.col("status")
+    return (
+        describe_responses(responses)
+        .groupBy("endpoint", F.date_trunc("hour", "fetched_at").alias("hour_start"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.sum(F.col("copies") - 1).alias("repeats"),
+            F.zeroifnull(F.sum("payload_bytes")).alias("payload_bytes"),
+            *(F.count_if(status == name).alias(name) for name in ("empty", "malformed", "error")),
+            F.avg((status == "ok").cast("int")).alias("ok_share"),
+        )
+    )
+
+
 def audit(database: Database) -> DataFrame:
     """One row per integrity check, with how many rows it examined and how many failed."""
     readings = database.read(READINGS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbside.ingest.queries import csv_scan
 from kerbside.operators.grouped import apply_to_groups
 from kerbside.reports import activity, group_functions, quality, storage
-from kerbside.schemas import DIRECTIONS, READINGS, ROUTES, STORAGE_FILES, VEHICLES
+from kerbside.schemas import DIRECTIONS, READINGS, RESPONSES, ROUTES, STORAGE_FILES, VEHICLES
 from kerbside.sources.database import Database
 from kerbside.sources.export import CsvOptions
 from kerbside.sources.scratch import scratch_path
@@ -81,6 +81,11 @@ def missing_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_values(Database(spark, data_dir).read(READINGS))
 
 
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly volume and failures of each feed endpoint, to spot outages and rate limiting."""
+    return quality.hourly_feed_health(Database(spark, data_dir).read(RESPONSES))
+
+
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken links between tables, misspelled reading keys and readings outside their route."""
     return quality.audit(Database(spark, data_dir))

@@ -24,15 +24,17 @@ class TableSpec:
 
     Attributes:
         key: Columns that identify a row.
-        day: For a table stored in daily partitions, a SQL expression giving a row's date.
+        time: For a table partitioned by time, a SQL expression giving a row's timestamp.
             It may use key columns only, so that a key never moves between partitions and
             a batch names every partition that it can change.
+        period: "day" for a table whose jobs rely on daily partitions; else it is configurable.
     """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...]
-    day: str | None = None
+    time: str | None = None
+    period: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -121,7 +123,7 @@ READINGS = TableSpec(
     ),
     key=("reading_key",),
     # A reading's key ends in its minute, "yyyy-MM-dd HH:mm".
-    day="try_cast(substring(reading_key, -16, 10) AS date)",
+    time="try_cast(substring(reading_key, -16) AS timestamp_ntz)",
 )
 
 VALIDATION_READINGS = replace(READINGS, name="vehicle_locations_validation")

@@ -1,6 +1,7 @@
 """Service analyses over a folder of tables."""
 
 import math
+from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +28,20 @@ def approx_travel_time_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def update_travel_time_stats(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    day: date | None = None,
+    batches: int = 3,
 ) -> DataFrame:
-    """Backfill the travel-time histograms in ``target``, a few dates at a time."""
+    """Merge legs into the travel-time histograms kept in the database folder ``target``.
+
+    Give a finished ``day`` to add just that one, as a nightly run would. Otherwise all dates
+    are backfilled, in several batches.
+    """
     legs, found = materialize_and_measure(
-        read_legs(Database(spark, data_dir)), dates=F.collect_set(F.to_date("depart_time"))
+        read_legs(Database(spark, data_dir), day), dates=F.collect_set(F.to_date("depart_time"))
     )
     stats = Database(spark, target or scratch_path(spark, "statistics"))
     stats.create_missing([travel_times.TRAVEL_TIME_STATS])
@@ -71,11 +81,18 @@ def scheduled_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stop visits were early, on time and late, per route and day."""
+    return timetable.punctuality(_delays(Database(spark, data_dir)))
+
+
+def timetable_slack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when the timetable allows too little or too much time between timed stops."""
+    return timetable.running_times(_delays(Database(spark, data_dir)))
+
+
+def vehicle_duties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's working day: its span, trips, routes, and time in service and laying over."""
     source = Database(spark, data_dir)
-    directions, cells = source.read(DIRECTIONS), timetable.current_cells(source.read(SCHEDULES))
-    stops = timetable.timed_stops(source.read(STOPS), cells)
-    visits = reached(stop_times(Tracks.from_readings(source.read(READINGS)), directions, stops))
-    return timetable.punctuality(timetable.visit_delays(visits, directions, cells))
+    return usage.duties(summarise_trips(source.read(READINGS)), source.read(DIRECTIONS))
 
 
 def peak_vehicles_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +105,10 @@ def direction_usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start-time counts that tell main directions from utility and rush-hour runs."""
     source = Database(spark, data_dir)
     return usage.direction_usage(summarise_trips(source.read(READINGS)), source.read(DIRECTIONS))
+
+
+def _delays(source: Database) -> DataFrame:
+    directions, cells = source.read(DIRECTIONS), timetable.current_cells(source.read(SCHEDULES))
+    stops = timetable.timed_stops(source.read(STOPS), cells)
+    visits = reached(stop_times(Tracks.from_readings(source.read(READINGS)), directions, stops))
+    return timetable.visit_delays(visits, directions, cells)

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import evaluated_once
-from kerbside.functions.times import MICROS_PER_SECOND
+from kerbside.functions.quantiles import lower_median, quantiles
+from kerbside.functions.times import MICROS_PER_SECOND, period_of_day, seconds_between
 from kerbside.operators.joins import look_up
+from kerbside.trips.tracks import TRACK
 
 # The service class that runs on each day from Monday to Sunday.
 SERVICE_CLASSES = ["wkd", "wkd", "wkd", "wkd", "wkd", "sat", "sun"]
@@ -14,6 +16,8 @@ SERVICE_CLASSES = ["wkd", "wkd", "wkd", "wkd", "wkd", "sat", "sun"]
 MATCH_WITHIN_S = 1800
 # A vehicle is on time from this early to this late.
 EARLY_S, LATE_S = -60, 300
+# A timetable should allow enough time for this share of runs.
+PLANNING_SHARE = 0.85
 
 _MS_PER_DAY = 86_400_000
 _PARTS_PER_DAY = 8
@@ -60,7 +64,7 @@ def timed_stops(stops: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def visit_delays(visits: DataFrame, directions: DataFrame, cells: DataFrame) -> DataFrame:
-    """The visits that have a due time nearby, with ``delay_s`` from the nearest one.
+    """The visits that are near a timetabled call, with the nearest ``due_time`` and ``delay_s``.
 
     The timetable repeats weekly, so it is never laid out over dates. Each timed stop gets one
     row per part of the day, listing the due times within reach of that part and the weekdays
@@ -99,11 +103,17 @@ def visit_delays(visits: DataFrame, directions: DataFrame, cells: DataFrame) ->
         return F.struct(F.abs(F.col("at") - call["due"]), call["due"].alias("due"))
 
     nearest = F.array_min(F.transform(F.filter("calls", applies), distance))["due"]
-    delay = evaluated_once((F.col("at") - nearest) / MICROS_PER_SECOND)
+    late_by = F.col("late_micros")
     return (
         look_up(placed, due_times, [*_TIMED_STOP, "part_of_day"])
-        .select(*visits.columns, "route_tag", delay.alias("delay_s"))
-        .where(F.col("delay_s").isNotNull())
+        .withColumn("late_micros", evaluated_once(F.col("at") - nearest))
+        .where(late_by.isNotNull())
+        .select(
+            *visits.columns,
+            "route_tag",
+            F.timestamp_micros(F.unix_micros("visit_time") - late_by).alias("due_time"),
+            (late_by / MICROS_PER_SECOND).alias("delay_s"),
+        )
     )
 
 
@@ -117,3 +127,34 @@ def punctuality(delays: DataFrame) -> DataFrame:
         F.count_if(delay > LATE_S).alias("late"),
         F.avg(delay).alias("mean_delay_s"),
     )
+
+
+def running_times(delays: DataFrame) -> DataFrame:
+    """Allowed and needed time between successive timed stops, per direction and period.
+
+    ``needed_s`` is enough for ``PLANNING_SHARE`` of the runs. A negative ``slack_s`` shows where
+    delay is built into the timetable; a large one, where vehicles run early or must wait.
+    """
+    # A window holds one row per timed stop of one direction.
+    along = Window.partitionBy(*TRACK).orderBy("stop_order", "stop_key")
+    observed = quantiles("took_s", [0.5, PLANNING_SHARE])
+    return (
+        delays.where(F.col("stop_order").isNotNull())
+        .withColumn("next", F.lead(F.struct("stop_tag", "visit_time", "due_time")).over(along))
+        .withColumn("took_s", seconds_between("visit_time", "next.visit_time"))
+        .withColumn("allowed_s", seconds_between("due_time", "next.due_time"))
+        .where((F.col("took_s") > 0) & (F.col("allowed_s") > 0))
+        .groupBy(
+            "direction_tag",
+            F.col("stop_tag").alias("stop_tag1"),
+            F.col("next.stop_tag").alias("stop_tag2"),
+            period_of_day("due_time").alias("period"),
+        )
+        .agg(
+            F.count("*").alias("runs"),
+            lower_median("allowed_s").alias("scheduled_s"),
+            observed[0].alias("typical_s"),
+            observed[1].alias("needed_s"),
+        )
+        .withColumn("slack_s", F.col("scheduled_s") - F.col("needed_s"))
+    )

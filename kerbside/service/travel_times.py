@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbside.functions.quantiles import approximate_quantiles, lower_median, quantile
+from kerbside.functions.quantiles import approximate_quantiles, quantiles
 from kerbside.functions.times import day_type, seconds_between
 from kerbside.schemas import DATE, INT, LONG, TEXT, TableSpec, columns
 from kerbside.sources.database import Database
@@ -142,4 +142,5 @@ def read_stats(database: Database) -> DataFrame:
 
 
 def _typical_and_bad(seconds: str) -> list[Column]:
-    return [lower_median(seconds).alias("p50_s"), quantile(seconds, 0.9).alias("p90_s")]
+    both = quantiles(seconds, [0.5, 0.9])
+    return [both[0].alias("p50_s"), both[1].alias("p90_s")]

@@ -1,9 +1,9 @@
-"""How routes and directions use the fleet. Both functions take trip summaries."""
+"""How routes, directions and vehicles are used. Every function takes trip summaries."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import PEAK_PERIODS, is_weekend, period_of_day
+from kerbside.functions.times import PEAK_PERIODS, is_weekend, period_of_day, seconds_between
 from kerbside.network.lookups import direction_routes
 from kerbside.operators.joins import look_up
 from kerbside.operators.ordering import Ordering
@@ -12,6 +12,8 @@ from kerbside.sources.scratch import materialize
 # Trips that start before this hour are early runs.
 EARLY_BEFORE_HOUR = 6
 
+LONGEST_LAYOVER_S = 1800
+
 # At one instant starts come before ends, because a trip is under way at both of its ends.
 _ROUTE_EVENTS = Ordering(keys=["route_tag"], order=["time", "is_end"])
 
@@ -63,3 +65,26 @@ def direction_usage(trips: DataFrame, directions: DataFrame) -> DataFrame:
     per_route = usage.groupBy("route_tag").agg(F.sum("trips").alias("route_trips"))
     share = F.try_divide("trips", "route_trips").alias("route_share")
     return look_up(usage, per_route, "route_tag", "left").select(*usage.columns, share)
+
+
+def duties(trips: DataFrame, directions: DataFrame) -> DataFrame:
+    """Per vehicle and day on which its trips start: when it was out and how it spent the time.
+
+    ``utilisation`` is the share of the span from first start to last end spent on trips. A
+    pause longer than ``LONGEST_LAYOVER_S`` is time off duty rather than a layover.
+    """
+    layover = F.when(F.col("layover_s") <= LONGEST_LAYOVER_S, F.col("layover_s")).otherwise(0)
+    span = seconds_between("first_start", "last_end")
+    return (
+        trips.join(direction_routes(directions), "direction_tag", "left")
+        .groupBy("vehicle_id", F.to_date("trip_id").alias("service_date"))
+        .agg(
+            F.min("trip_id").alias("first_start"),
+            F.max("trip_end").alias("last_end"),
+            F.count("*").alias("trips"),
+            F.count_distinct("route_tag").alias("routes"),
+            F.sum("duration_s").alias("service_s"),
+            F.sum(layover).alias("layover_s"),
+        )
+        .withColumn("utilisation", F.try_divide("service_s", span))
+    )

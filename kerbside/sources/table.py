@@ -1,13 +1,14 @@
 """A keyed Parquet table that can be changed in place and survives being stopped midway.
 
-Parquet has no row-level update, so a change rewrites the daily partitions that it touches; rows
-without a date, such as routes and stops, share the partition ``undated``. Spark's overwrite is
+Parquet has no row-level update, so a change rewrites the time partitions that it touches; rows
+without a time, such as routes and stops, share the partition ``undated``. Spark's overwrite is
 not atomic. The new rows are therefore staged in full beside the table first. If the overwrite
 is cut short, readers see the staged rows and the next writer repeats it from them. A table
 takes one writer at a time.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -20,14 +21,20 @@ from kerbside.schemas import TEXT, TableSpec
 from kerbside.sources.files import OwnFolder, SharedPath
 from kerbside.sources.scratch import materialize_and_measure, write_and_measure
 
-DAY = "day"
+# How much time a partition of a new table spans. A table keeps the period it was created with.
+# Choose "hour" where a day of readings is too much to rewrite for each load.
+PERIOD_SETTING = "spark.kerbside.partitionPeriod"
+_PERIOD_FORMATS = {"day": "yyyy-MM-dd", "hour": "yyyy-MM-dd'T'HH"}
+
 UNDATED = "undated"
 
 # The partition of an empty file that tells other tools the columns of a table without rows.
-_NO_DAY = "none"
+_COLUMNS_ONLY = "none"
+
+_PARTITION_COLUMN = "period"
 
 # Marker files: of a folder that ``create`` set up, and of a staged change and its completion.
-_WRITABLE = "_KERBSIDE_TABLE"
+_CREATED = "_KERBSIDE_TABLE_BY_{}"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 
@@ -48,18 +55,26 @@ class Table:
     def exists(self) -> bool:
         return self.path.exists()
 
-    def days(self) -> list[str]:
-        """The daily partitions ever written, as ISO dates in order."""
-        return [day for day in _days_in(self.path) if day not in (UNDATED, _NO_DAY)]
+    @cached_property
+    def partition(self) -> Column:
+        """The name of the partition that a row belongs to."""
+        if self.spec.time is None:
+            return F.lit(UNDATED)
+        name = F.date_format(F.expr(self.spec.time), _PERIOD_FORMATS[self._period])
+        return F.coalesce(name, F.lit(UNDATED))
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
+    def dated_partitions(self) -> list[str]:
+        """The names of the time partitions ever written, in order."""
+        return [name for name in _partitions_in(self.path) if name != UNDATED]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows, or those of some partitions. The frame is valid until the table changes."""
-        rows = self._scan(self.path)
+        rows, name = self._scan(self.path), F.col(_PARTITION_COLUMN)
         for staged in self._unpublished():
-            rows = rows.where(~F.col(DAY).isin(_days_in(staged))).union(self._scan(staged))
-        if days is not None:
-            rows = rows.where(F.col(DAY).isin(*days))
-        return rows.drop(DAY)
+            rows = rows.where(~name.isin(_partitions_in(staged))).union(self._scan(staged))
+        if partitions is not None:
+            rows = rows.where(name.isin(*partitions))
+        return rows.drop(_PARTITION_COLUMN)
 
     def create(self, rows: DataFrame | None = None) -> bool:
         """Create the table, empty or holding ``rows``, unless it exists. True if it was made."""
@@ -67,10 +82,10 @@ class Table:
             return False
         folder = OwnFolder(self._staging, "new")
         if rows is None:
-            self._write_empty(folder, _NO_DAY)
+            self._write_empty(folder, _COLUMNS_ONLY)
         else:
-            self._writer(rows, cluster_by_day=True).parquet(str(folder), "append")
-        (folder / _WRITABLE).touch()
+            self._writer(rows, gather=self.spec.time is not None).parquet(str(folder), "append")
+        (folder / _CREATED.format(self._period)).touch()
         folder.rename(self.path)
         return True
 
@@ -80,25 +95,18 @@ class Table:
         Of several rows with one key, the one greatest in ``prefer`` wins; the batch may carry
         extra columns for it. Rows without a key are left out. Returns the rows applied.
         """
-        return self._change(
-            self._one_per_key(batch, prefer),
-            lambda stored, new: merge_rows(stored, new, self.spec.key),
-        )
+        return self._merge(batch, prefer, insert=True)
 
     def update(self, batch: DataFrame, prefer: Sequence[ColumnOrName] = ()) -> DataFrame:
         """As ``upsert``, but keys that the table lacks are ignored."""
-        return self._change(
-            self._one_per_key(batch, prefer),
-            lambda stored, new: merge_rows(stored, new, self.spec.key, insert=False),
-        )
+        return self._merge(batch, prefer, insert=False)
 
     def delete(self, condition: Column) -> None:
         """Delete the rows for which the condition is true; partitions with none stay untouched."""
-        self.recover()
-        hit = self.read().where(condition).agg(F.collect_set(self.day)).first()[0]
+        hit = self.read().where(condition).agg(F.collect_set(self.partition)).first()[0]
         self.rewrite(lambda stored: stored.where(~condition.eqNullSafe(True)), hit)
 
-    def append(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
+    def append(self, rows: DataFrame, /, **metrics: Column) -> dict[str, Any]:
         """Add rows without looking at their keys, for logs whose readers tolerate repeats.
 
         Returns the given aggregates over the added rows.
@@ -109,84 +117,95 @@ class Table:
         )
 
     def rewrite(
-        self, transform: Callable[[DataFrame], DataFrame], days: Collection[str] | None = None
+        self, transform: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
     ) -> None:
         """Replace the rows of some partitions, or of all, by a function of those rows.
 
         The function's rows must fall in the same partitions, or in ones that do not exist yet.
         """
         self.recover()
-        if days is not None and not days:
+        if partitions is not None and not partitions:
             return
-        rows = transform(self.read(days))
-        replaced = {day for day in _days_in(self.path) if days is None or day in days} - {_NO_DAY}
+        rows = transform(self.read(partitions))
+        replaced = [p for p in _partitions_in(self.path) if partitions is None or p in partitions]
         if not replaced:
-            self._overwrite_days(rows)
+            self._overwrite_partitions(rows)
             return
         staged = OwnFolder(self._staging, "change")
         self._writer(rows).parquet(str(staged), "append")
-        # A partition folder that stays empty records that the day has no rows left.
-        for day in replaced:
-            (staged / f"{DAY}={day}").make_folder()
+        # A folder that stays empty records that its partition has no rows left.
+        for name in replaced:
+            _partition_folder(staged, name).make_folder()
         (staged / _STAGED).touch()
         self._publish(staged)
         staged.remove()
 
     def recover(self) -> None:
         """Finish a change that was staged in full but stopped while it was being published."""
-        if not (self.path / _WRITABLE).exists():
+        if not (self.path / _CREATED.format(self._period)).exists():
             raise PermissionError(f"{self.path} was not created as a writable table")
         for staged in self._unpublished():
             self._publish(staged)
 
-    @property
-    def day(self) -> Column:
-        """The name of the partition that a row belongs to."""
-        return F.coalesce(F.expr(self.spec.day or "NULL").cast("string"), F.lit(UNDATED))
+    @cached_property
+    def _period(self) -> str:
+        for period in _PERIOD_FORMATS:
+            if (self.path / _CREATED.format(period)).exists():
+                return period
+        period = self.spec.period or self.spark.conf.get(PERIOD_SETTING, "day")
+        if period not in _PERIOD_FORMATS:
+            raise ValueError(f"{PERIOD_SETTING} must be one of {list(_PERIOD_FORMATS)}")
+        return period
+
+    def _merge(self, batch: DataFrame, prefer: Sequence[ColumnOrName], insert: bool) -> DataFrame:
+        key = list(self.spec.key)
+        supplied = [name for name in batch.columns if name in self.spec.columns or not prefer]
+        winners, touched = materialize_and_measure(
+            keep_greatest(batch.dropna(subset=key), key, [*prefer, *supplied]).select(*supplied),
+            partitions=F.collect_set(self.partition),
+        )
+        self.rewrite(
+            lambda stored: merge_rows(stored, winners, key, insert=insert), touched["partitions"]
+        )
+        return winners
 
     def _unpublished(self) -> list[SharedPath]:
         changes = [self._staging / name for name in self._staging.names()]
         return [staged for staged in changes if (staged / _STAGED).exists()]
 
-    def _one_per_key(self, batch: DataFrame, prefer: Sequence[ColumnOrName]) -> DataFrame:
-        supplied = [name for name in batch.columns if name in self.spec.columns or not prefer]
-        keyed = batch.dropna(subset=list(self.spec.key))
-        return keep_greatest(keyed, self.spec.key, [*prefer, *supplied]).select(*supplied)
-
-    def _change(
-        self, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> DataFrame:
-        batch, touched = materialize_and_measure(batch, days=F.collect_set(self.day))
-        self.rewrite(lambda stored: merge(stored, batch), touched["days"])
-        return batch
-
     def _publish(self, staged: SharedPath) -> None:
-        self._overwrite_days(self._scan(staged))
-        for day in _days_in(staged):
-            if not (staged / f"{DAY}={day}").names():
-                self._write_empty(self.path, day)
+        self._overwrite_partitions(self._scan(staged))
+        for name in _partitions_in(staged):
+            if not _partition_folder(staged, name).names():
+                self._write_empty(self.path, name)
         (staged / _STAGED).rename(staged / _PUBLISHED)
 
-    def _overwrite_days(self, rows: DataFrame) -> None:
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(str(self.path), "overwrite")
 
     def _scan(self, folder: SharedPath) -> DataFrame:
-        schema = T.StructType([*self.spec.schema, T.StructField(DAY, TEXT)])
-        return self.spark.read.schema(schema).parquet(str(folder))
-
-    def _writer(self, rows: DataFrame, cluster_by_day: bool = False) -> DataFrameWriter:
-        rows = rows.select(*self.spec.columns).to(self.spec.schema).withColumn(DAY, self.day)
-        if cluster_by_day and self.spec.day:
-            rows = rows.hint("rebalance", DAY)
-        return rows.write.partitionBy(DAY)
-
-    def _write_empty(self, folder: SharedPath, day: str) -> None:
+        schema = T.StructType([*self.spec.schema, T.StructField(_PARTITION_COLUMN, TEXT)])
+        return self.spark.read.schema(schema).parquet(str(folder)).select(*schema.fieldNames())
+
+    def _writer(self, rows: DataFrame, gather: bool = False) -> DataFrameWriter:
+        """With ``gather``, a shuffle brings each partition's rows together into few files."""
+        rows = rows.select(*self.spec.columns).to(self.spec.schema)
+        rows = rows.withColumn(_PARTITION_COLUMN, self.partition)
+        if gather:
+            rows = rows.hint("rebalance", _PARTITION_COLUMN)
+        return rows.write.partitionBy(_PARTITION_COLUMN)
+
+    def _write_empty(self, folder: SharedPath, partition: str) -> None:
         typed = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.spec.schema]
         no_rows = self.spark.range(0).select(*typed)
-        no_rows.write.mode("overwrite").parquet(str(folder / f"{DAY}={day}"))
+        no_rows.write.parquet(str(_partition_folder(folder, partition)), "overwrite")
+
+
+def _partition_folder(table_folder: SharedPath, name: str) -> SharedPath:
+    return table_folder / f"{_PARTITION_COLUMN}={name}"
 
 
-def _days_in(folder: SharedPath) -> list[str]:
-    prefix = f"{DAY}="
-    return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+def _partitions_in(table_folder: SharedPath) -> list[str]:
+    folders = (entry.partition("=") for entry in table_folder.names())
+    return [name for key, _, name in folders if key == _PARTITION_COLUMN and name != _COLUMNS_ONLY]

@@ -1,7 +1,7 @@
 """Continuous versions of the loads, of trip segmentation and of collection monitoring.
 
 Responses land hours late, twice and out of order, and all of them must count. A watermark
-would drop them, so these jobs keep their state in day-partitioned tables instead of Spark's
-state store: a micro-batch opens only the days that it touches, however long the history is.
+would drop them, so these jobs keep their state in time-partitioned tables instead of Spark's
+state store: a micro-batch opens only the partitions that it touches, however long the history.
 Every batch handler is idempotent, which makes Spark's replay after a restart harmless.
 """

@@ -67,16 +67,18 @@ def _store_latest_polls(database: Database, spec: TableSpec, polls: DataFrame) -
     table = database.table(spec)
     fetches = database.open(replace(spec, name=f"{spec.name}_fetches", schema=_POLL_COLUMNS))
     newest, touched = materialize_and_measure(
-        keep_greatest(polls, spec.key, latest_poll()), days=F.collect_set(table.day)
+        keep_greatest(polls, spec.key, latest_poll()),
+        table=F.collect_set(table.partition),
+        fetches=F.collect_set(fetches.partition),
     )
     rank = F.struct(*latest_poll())
-    earlier = fetches.read(touched["days"]).select("reading_key", rank).toDF("key", "rank")
+    earlier = fetches.read(touched["fetches"]).select("reading_key", rank).toDF("key", "rank")
     beaten = (F.col("key") == F.col("reading_key")) & (F.col("rank") > rank)
     current = newest.join(earlier, beaten, "left_anti").select(*spec.columns)
     concurrently(
         database.spark,
         [
-            lambda: table.rewrite(lambda old: merge_rows(old, current, spec.key), touched["days"]),
+            lambda: table.rewrite(lambda old: merge_rows(old, current, spec.key), touched["table"]),
             lambda: fetches.append(newest),
         ],
     )

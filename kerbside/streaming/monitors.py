@@ -24,51 +24,45 @@ SILENCE_S = 600
 MIN_ALERT_READINGS = 5
 ALERT_SPEED_SHARE = 0.5
 
-
-def _windowed(name: str, key: tuple[str, ...], **types) -> TableSpec:
-    return TableSpec(name, columns(**types), (*key, "window_start"), day="to_date(window_start)")
-
-
-ROUTE_ACTIVITY = _windowed(
+ROUTE_ACTIVITY = TableSpec(
     "route_activity",
-    key=("route_tag",),
-    route_tag=TEXT,
-    window_start=TIME,
-    vehicles_seen=LONG,
-    reads_taken=LONG,
-    last_read=TIME,
+    columns(
+        route_tag=TEXT, window_start=TIME, vehicles_seen=LONG, reads_taken=LONG, last_read=TIME
+    ),
+    key=("route_tag", "window_start"),
+    time="window_start",
 )
 
-ROUTE_ACTIVITY_POLLS = _windowed(
+ROUTE_ACTIVITY_POLLS = TableSpec(
     "route_activity_polls",
-    key=("route_tag", "id", "read_time"),
-    route_tag=TEXT,
-    window_start=TIME,
-    id=TEXT,
-    read_time=TIME,
+    columns(route_tag=TEXT, window_start=TIME, id=TEXT, read_time=TIME),
+    key=("route_tag", "window_start", "id", "read_time"),
+    time="window_start",
 )
 
-SLOWDOWN_ALERTS = _windowed(
+SLOWDOWN_ALERTS = TableSpec(
     "slowdown_alerts",
-    key=("direction_tag",),
-    direction_tag=TEXT,
-    window_start=TIME,
-    readings=LONG,
-    live_kmh=DOUBLE,
-    usual_kmh=DOUBLE,
+    columns(
+        direction_tag=TEXT, window_start=TIME, readings=LONG, live_kmh=DOUBLE, usual_kmh=DOUBLE
+    ),
+    key=("direction_tag", "window_start"),
+    time="window_start",
 )
 
-SLOWDOWN_POLLS = _windowed(
+SLOWDOWN_POLLS = TableSpec(
     "slowdown_alerts_polls",
-    key=("response_id", "entry_index"),
-    reading_key=TEXT,
-    window_start=TIME,
-    direction_tag=TEXT,
-    speed_kmhr=INT,
-    fetched_at=TIME,
-    read_time=TIME,
-    response_id=LONG,
-    entry_index=INT,
+    columns(
+        reading_key=TEXT,
+        window_start=TIME,
+        direction_tag=TEXT,
+        speed_kmhr=INT,
+        fetched_at=TIME,
+        read_time=TIME,
+        response_id=LONG,
+        entry_index=INT,
+    ),
+    key=("window_start", "response_id", "entry_index"),
+    time="window_start",
 )
 
 # A run of a vehicle's reports without a silence, and the gap after it. A vehicle's latest
@@ -77,7 +71,7 @@ REPORTING_SPANS = TableSpec(
     "reporting_spans",
     columns(vehicle_id=TEXT, first_read=TIME, last_read=TIME, next_read=TIME, gap_s=LONG),
     key=("vehicle_id", "next_read"),
-    day="to_date(next_read)",
+    time="next_read",
 )
 
 
@@ -129,7 +123,7 @@ def track_silences(database: Database, responses: DataFrame) -> None:
     """Merge a batch's report times into ``REPORTING_SPANS``.
 
     A late report can only extend or join spans, so the spans are all the state there is, and
-    those whose gap ended before the batch's earliest report are not even read.
+    those whose gap ended before the batch's first day are not even read.
     """
     table = database.open(REPORTING_SPANS)
     extent = [F.min("first_read").alias("first_read"), F.max("last_read").alias("last_read")]
@@ -161,7 +155,8 @@ def track_silences(database: Database, responses: DataFrame) -> None:
             .withColumn("gap_s", seconds_between("last_read", F.coalesce("next_read", now)))
         )
 
-    table.rewrite(merged, [UNDATED, *(day for day in table.days() if day >= batch["first_day"])])
+    since = [name for name in table.dated_partitions() if name >= batch["first_day"]]
+    table.rewrite(merged, [UNDATED, *since])
 
 
 def read_gaps(database: Database) -> DataFrame:
@@ -184,9 +179,10 @@ def _refresh_windows(
     polls, results = database.open(polls_spec), database.open(results_spec)
     touched = polls.append(
         readings.withColumn("window_start", bucket_start("read_time", WINDOW_S)),
-        days=F.collect_set(polls.day),
+        polls=F.collect_set(polls.partition),
+        results=F.collect_set(results.partition),
         windows=F.collect_set(F.unix_seconds("window_start")),
     )
     stale = F.col("window_start").isin(*(F.timestamp_seconds(F.lit(s)) for s in touched["windows"]))
-    fresh = summarise(polls.read(touched["days"]).where(stale))
-    results.rewrite(lambda stored: stored.where(~stale).unionByName(fresh), touched["days"])
+    fresh = summarise(polls.read(touched["polls"]).where(stale))
+    results.rewrite(lambda stored: stored.where(~stale).unionByName(fresh), touched["results"])

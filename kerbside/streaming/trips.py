@@ -17,7 +17,8 @@ RECEIVED_READINGS = TableSpec(
     "daily_trips_readings",
     columns(reading_key=TEXT, id=TEXT, read_time=TIME, direction_tag=TEXT, lat=DOUBLE, lon=DOUBLE),
     key=("reading_key", "read_time"),
-    day="to_date(read_time)",
+    time="read_time",
+    period="day",
 )
 
 DAILY_TRIPS = TableSpec(
@@ -32,7 +33,8 @@ DAILY_TRIPS = TableSpec(
         trip_id=TIME,
     ),
     key=("interval_start", "vehicle_id", "direction_tag", "lat", "lon", "read_time"),
-    day="to_date(interval_start)",
+    time="interval_start",
+    period="day",
 )
 
 _OFFSET_S = OFFSET_HOURS * 3600
@@ -54,7 +56,7 @@ def emit_trips(database: Database, readings: DataFrame) -> None:
     )
     touched = received.append(timed, days=F.flatten(F.collect_set(reach.cast("array<string>"))))
 
-    written = set(trips.days())
+    written = set(trips.dated_partitions())
     newly_closed = _closed_days(received) - written
     days = newly_closed | (written & set(touched["days"]))
     if not days:
@@ -78,9 +80,9 @@ def emit_trips(database: Database, readings: DataFrame) -> None:
 
 
 def _closed_days(received: Table) -> set[str]:
-    days = received.days()
-    first_open = F.to_date(plus_seconds(F.max("read_time"), F.lit(-_OFFSET_S))).cast("string")
-    first_open = received.read(days[-1:]).agg(first_open).first()[0]
+    days = received.dated_partitions()
+    settled_until = plus_seconds(F.max("read_time"), F.lit(-_OFFSET_S))
+    first_open = received.read(days[-1:]).agg(F.to_date(settled_until).cast("string")).first()[0]
     return {day for day in days if day < first_open}
 
 

@@ -43,9 +43,21 @@ def trip_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.summarise_trips(Database(spark, data_dir).read(READINGS))
 
 
-def predict_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each trip passed each stop of its direction, from its three nearest readings."""
-    return visits.read_stop_times(Database(spark, data_dir))
+def predict_stop_times(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    left: datetime | None = None,
+    right: datetime | None = None,
+) -> DataFrame:
+    """When each trip passed each stop of its direction, from its three nearest readings.
+
+    With ``left`` and ``right``, only the trips that end in that interval.
+    """
+    if (left is None) != (right is None):
+        raise ValueError("give both left and right, or neither")
+    interval = segmentation.Interval(left, right) if left else None
+    return visits.read_stop_times(Database(spark, data_dir), interval)
 
 
 def validate_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,11 @@ TRIP_ROW_ORDER = Ordering(keys=["vehicle_id"], order=["read_time", "direction_ta
 
 @dataclass(frozen=True)
 class Interval:
-    """Selects the trips that end in [left, right), so adjacent intervals share no trip."""
+    """Selects the trips that end in [left, right), so adjacent intervals share no trip.
+
+    Only readings within the offset are read. A vehicle's first and last of those lack a
+    neighbour and stay unrepaired, where a run over all readings might have changed them.
+    """
 
     left: datetime
     right: datetime
@@ -91,8 +95,8 @@ def label_trips(rows: DataFrame, ordering: Ordering = READING_ORDER) -> DataFram
     """
     marked = _mark_starts(rows, ordering)
     started = ordering.with_latest_mark(marked, "trip_id", F.col("starts_trip"))
-    ended = ordering.within("trip_id").with_greatest(started, "trip_end", "read_time")
-    return ended.where(F.col("trip_end") > F.col("trip_id"))
+    ended = ordering.within("trip_id").with_extent(started, "read_time", "trip_start", "trip_end")
+    return ended.where(F.col("trip_end") > F.col("trip_start"))
 
 
 def trip_readings(readings: DataFrame, interval: Interval | None = None) -> DataFrame:

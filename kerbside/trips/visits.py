@@ -1,5 +1,7 @@
 """Stop visits, the legs between them, and how well their times are estimated."""
 
+from datetime import date, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from kerbside.schemas import (
     columns,
 )
 from kerbside.sources.database import Database
+from kerbside.trips.segmentation import OFFSET_HOURS, Interval
 from kerbside.trips.tracks import TRACK, Tracks
 
 # A track that came closer to a stop than this, in Manhattan degrees, really visited it.
@@ -40,7 +43,7 @@ STOP_TIMES = TableSpec(
         nearest_d=DOUBLE,
     ),
     key=(*TRACK, "stop_key"),
-    day="to_date(trip_id)",
+    time="trip_id",
 )
 
 
@@ -94,9 +97,9 @@ def legs_between(visits: DataFrame) -> DataFrame:
     )
 
 
-def read_stop_times(database: Database) -> DataFrame:
-    """``stop_times`` of all the trips in a database."""
-    tracks = Tracks.from_readings(database.read(READINGS))
+def read_stop_times(database: Database, interval: Interval | None = None) -> DataFrame:
+    """``stop_times`` of all the trips in a database, or of those that end in an interval."""
+    tracks = Tracks.from_readings(database.read(READINGS), interval)
     return stop_times(tracks, database.read(DIRECTIONS), database.read(STOPS))
 
 
@@ -105,9 +108,15 @@ def read_visits(database: Database) -> DataFrame:
     return reached(read_stop_times(database))
 
 
-def read_legs(database: Database) -> DataFrame:
-    """The stop-to-stop legs of all the trips in a database."""
-    return legs_between(read_visits(database))
+def read_legs(database: Database, day: date | None = None) -> DataFrame:
+    """All the legs in a database, or those that depart on one day, reading only around it."""
+    if day is None:
+        return legs_between(read_visits(database))
+    midnight = datetime.combine(day, time.min)
+    # A trip that is under way at the end of the day ends within the offset.
+    trips = Interval(midnight, midnight + timedelta(days=1, hours=OFFSET_HOURS))
+    legs = legs_between(reached(read_stop_times(database, trips)))
+    return legs.where(F.to_date("depart_time") == F.lit(day))
 
 
 def estimate_errors(tracks: Tracks, validation_readings: DataFrame) -> DataFrame:

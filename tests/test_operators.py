@@ -1,5 +1,5 @@
 import random
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, repeat
 
 import pandas as pd
 import pytest
@@ -93,7 +93,8 @@ def test_ordering_operators_equal_a_sequential_pass(spark, any_group_limit):
         marks = [time for time, value in zip(times, values) if value == 0]
         latest = [max((mark for mark in marks if mark <= time), default=None) for time in times]
         neighbours = [None, *ids], [*ids[1:], None]
-        expected += zip(ids, *neighbours, accumulate(values), latest, [max(values)] * len(ids))
+        extent = repeat(min(values)), repeat(max(values))
+        expected += zip(ids, *neighbours, accumulate(values), latest, *extent)
 
     order = Ordering(keys=["key"], order=["time", "id"])
     table = spark.createDataFrame(pd.DataFrame(rows, columns=["key", "time", "id", "x"]))
@@ -101,9 +102,9 @@ def test_ordering_operators_equal_a_sequential_pass(spark, any_group_limit):
     found = order.with_neighbours(found, "id")
     found = order.with_running_sum(found, "total", F.col("x"))
     found = order.with_latest_mark(found, "mark", F.col("x") == 0)
-    found = order.with_greatest(found, "top", "x")
-    found = found.select("id", "previous.id", "next.id", "total", "mark", "top").toDF(*"abcdef")
-    assert_same_rows(tuples(found), expected)
+    found = order.with_extent(found, "x", "low", "high")
+    found = found.select("id", "previous.id", "next.id", "total", "mark", "low", "high")
+    assert_same_rows(found.collect(), expected)
 
 
 def test_next_event_join_equals_a_search_per_probe(spark):

@@ -91,7 +91,7 @@ def test_set_up_fills_an_empty_database_once(spark, tmp_path):
     assert stages.set_up(database, "second") == []
     assert tuples(database.read(AGENCIES)) == [(1, "first")]
     for spec in TRANSIT_TABLES[1:]:
-        as_others_see_it = spark.read.parquet(str(database.table(spec).path)).drop("day")
+        as_others_see_it = spark.read.parquet(str(database.table(spec).path)).drop("period")
         assert as_others_see_it.schema == spec.schema
         assert as_others_see_it.isEmpty()
 

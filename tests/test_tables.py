@@ -7,7 +7,7 @@ import pytest
 from kerbside.ingest.loads import expire_readings
 from kerbside.schemas import READINGS, VALIDATION_READINGS
 from kerbside.sources.database import Database
-from kerbside.sources.table import Table
+from kerbside.sources.table import PERIOD_SETTING, Table
 from tests.support import frame, tuples, write_tables
 
 MONDAY, TUESDAY, UNDATED = "a_2024-01-22 08:00", "a_2024-01-23 08:00", "no time in this key"
@@ -40,15 +40,31 @@ def table(spark, database):
 
 def test_upsert_is_idempotent_and_leaves_other_days_untouched(spark, table):
     monday = {file for file in data_files(table) if "2024-01-22" in str(file)}
-    batch = speeds(spark, [(TUESDAY, 2), (TUESDAY, 3), (UNDATED, None), ("new", 4), (None, 5)])
+    batch = speeds(spark, [(TUESDAY, 2), (TUESDAY, 3), (UNDATED, None), ("12:30", 4), (None, 5)])
     for _ in range(2):
         table.upsert(batch)
         assert tuples(table.read(), "reading_key", "speed_kmhr", "id") == sorted(
-            [(MONDAY, 1, "a"), (TUESDAY, 3, "a"), (UNDATED, None, "a"), ("new", 4, None)]
+            [(MONDAY, 1, "a"), (TUESDAY, 3, "a"), (UNDATED, None, "a"), ("12:30", 4, None)]
         )
+    assert table.dated_partitions() == ["2024-01-22", "2024-01-23"]
     assert monday and monday <= data_files(table)
 
 
+def test_an_hourly_table_stays_hourly_and_rewrites_only_that_hour(spark, database, set_conf):
+    later = "a_2024-01-22 09:59"
+    set_conf(PERIOD_SETTING, "hour")
+    database.table(READINGS).create(frame(spark, READINGS, [{"reading_key": MONDAY}]))
+    set_conf(PERIOD_SETTING, "day")
+
+    table = database.table(READINGS)
+    earlier_files = data_files(table)
+    for speed in (1, 2):
+        table.upsert(speeds(spark, [(later, speed)]))
+    assert stored(table) == {MONDAY: None, later: 2}
+    assert table.dated_partitions() == ["2024-01-22T08", "2024-01-22T09"]
+    assert earlier_files < data_files(table)
+
+
 def test_update_never_inserts_and_an_empty_batch_writes_nothing(spark, table):
     table.update(speeds(spark, [(MONDAY, 9), ("a_2024-01-22 09:00", 9), ("a_2030-01-01 00:00", 9)]))
     assert stored(table) == {MONDAY: 9, TUESDAY: 1, UNDATED: 1}
@@ -63,7 +79,7 @@ def test_a_change_stopped_after_wiping_a_partition_loses_nothing(spark, table, m
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "_overwrite_days", wipe_and_stop)
+        patch.setattr(Table, "_overwrite_partitions", wipe_and_stop)
         table.upsert(speeds(spark, [("b_2024-01-22 08:00", 2)]))
     assert stored(table) == {MONDAY: 1, TUESDAY: 1, UNDATED: 1, "b_2024-01-22 08:00": 2}
 
