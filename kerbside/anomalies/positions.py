@@ -33,6 +33,7 @@ def off_route(readings: DataFrame, paths: DataFrame, limit_m: float = OFF_ROUTE_
     return (
         readings.where(valid_position())
         .join(segments, on_path & (offset <= limit_m), "left_anti")
+        # Lets adaptive execution split a busy direction in both joins.
         .hint("rebalance")
         .join(segments, on_path)
         .groupBy("reading_key", F.col("id").alias("vehicle_id"), "direction_tag", "read_time")

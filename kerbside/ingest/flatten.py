@@ -1,6 +1,6 @@
 """Turn raw feed responses into typed rows.
 
-Every function takes a table of responses of any endpoints and works within each row, so none
+Every parser takes a table of responses of any endpoints and works within each row, so none
 needs a shuffle and all work on streams. A payload that is not one well-formed JSON object
 gives no rows, and a value that cannot be read gives null. A response that landed twice gives
 its rows twice: pass it through ``once_each`` unless the rows are merged by key anyway.
@@ -21,6 +21,7 @@ from kerbside.functions.parsing import (
 )
 from kerbside.functions.tags import compound_key, reading_key
 from kerbside.operators.merge import keep_greatest
+from kerbside.operators.partitioning import spread_if_small
 from kerbside.schemas import READINGS
 from kerbside.sources import feed
 
@@ -47,7 +48,7 @@ _BOUNDS = ("latMin", "latMax", "lonMin", "lonMax")
 def once_each(responses: DataFrame) -> DataFrame:
     """Drop the copies of responses that landed more than once."""
     # Naming the endpoint lets a later filter on it run before this shuffle.
-    return responses.dropDuplicates(["response_id", "endpoint"])
+    return spread_if_small(responses, "response_id").dropDuplicates(["response_id", "endpoint"])
 
 
 def listed_routes(responses: DataFrame) -> DataFrame:

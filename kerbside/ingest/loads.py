@@ -15,6 +15,7 @@ from kerbside.ingest import flatten
 from kerbside.ingest.fleet import active_ids, watched_ids
 from kerbside.network.lookups import of_agency
 from kerbside.operators.merge import keep_greatest, merge_rows
+from kerbside.operators.partitioning import spread_if_small
 from kerbside.schemas import (
     DIRECTIONS,
     READINGS,
@@ -59,7 +60,7 @@ def load_network(database: Database, responses: DataFrame) -> None:
 
 def load_timetables(database: Database, responses: DataFrame) -> None:
     """Upsert the timetables of known routes. The tail of a longer, older one stays behind."""
-    cells = flatten.timetable_cells(_about_known_routes(database, responses))
+    cells = flatten.timetable_cells(_about_known_routes(database, responses, feed.SCHEDULE))
     database.table(SCHEDULES).upsert(cells, prefer=["last_extracted", "response_id"])
 
 
@@ -90,8 +91,8 @@ def expire_readings(database: Database, as_of: date, retention_days: int) -> Non
 
 def sightings(database: Database, responses: DataFrame) -> DataFrame:
     """Every appearance of a vehicle in a snapshot of a known route, with its ``fetched_at``."""
-    snapshots = responses.where(F.col("endpoint") == feed.ROUTE_SNAPSHOT)
-    return flatten.fresh_readings(_about_known_routes(database, snapshots)).select(
+    snapshots = _about_known_routes(database, responses, feed.ROUTE_SNAPSHOT)
+    return flatten.fresh_readings(snapshots).select(
         "id", F.col("read_time").alias("last_seen_active"), "agency_tag", "fetched_at"
     )
 
@@ -114,16 +115,17 @@ def watched_vehicle_polls(database: Database, responses: DataFrame) -> DataFrame
 def _polls_of(vehicles: DataFrame, responses: DataFrame) -> DataFrame:
     polls = responses.where(F.col("endpoint") == feed.VEHICLE_POLL)
     asked = vehicles.select(F.col("id").alias("vehicle_id"))
-    return flatten.fresh_readings(polls.join(asked, "vehicle_id", "left_semi"))
+    return flatten.fresh_readings(spread_if_small(polls.join(asked, "vehicle_id", "left_semi")))
 
 
 def _about(routes: DataFrame, responses: DataFrame) -> DataFrame:
     return responses.join(routes.select(F.col("tag").alias("route_tag")), "route_tag", "left_semi")
 
 
-def _about_known_routes(database: Database, responses: DataFrame) -> DataFrame:
+def _about_known_routes(database: Database, responses: DataFrame, endpoint: str) -> DataFrame:
     agency = database.agency()
-    return _about(of_agency(database.read(ROUTES), agency), of_agency(responses, agency))
+    own = of_agency(responses, agency).where(F.col("endpoint") == endpoint)
+    return spread_if_small(_about(of_agency(database.read(ROUTES), agency), own))
 
 
 def _listed_configs(database: Database, responses: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,8 @@ and a step reads and shuffles only the blocks that have work to do.
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def least_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         has_work = F.col("block").isin(active)
         labels = log.read().withColumn("new", F.col("offer") & (F.col("step") == step))
         busy_edges, busy_labels = (t.where(has_work).groupBy("block") for t in (blocks, labels))
-        found = busy_edges.cogroup(busy_labels).applyInPandas(_settle_block, schema)
+        found = busy_edges.cogroup(busy_labels).applyInArrow(_settle_block, schema)
         step += 1
     return log.read().groupBy("scenario", "node").agg(F.min("label").alias("label"))
 
@@ -85,34 +86,40 @@ def _cut_into_blocks(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(addressed), homes
 
 
-def _settle_block(key: tuple, edges: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
+def _settle_block(key: tuple[pa.Scalar, ...], edges: pa.Table, labels: pa.Table) -> pa.Table:
     """The labels that a block's new offers improve, and the offers that it makes in turn."""
-    codes, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"], labels["node"]]))
-    edges["src"], edges["dst"], labels["node"] = np.split(codes, [len(edges), 2 * len(edges)])
+    block = key[0].as_py()
+    names = [edges["src"], edges["dst"], labels["node"]]
+    nodes = pa.concat_arrays([column.combine_chunks() for column in names]).dictionary_encode()
+    src, dst, labelled = np.split(nodes.indices.to_numpy(), [len(edges), 2 * len(edges)])
+    cost, departs, dst_block = (edges[name].to_numpy() for name in ("cost", "departs", "dst_block"))
+    label, new = labels["label"].to_numpy(), labels["new"].to_numpy()
+
     results = []
-    for scenario, own_labels in labels.groupby("scenario"):
-        own_edges = edges[edges["scenario"].isna() | (edges["scenario"] == scenario)]
-        results.append(_settle(key[0], own_edges, own_labels, len(nodes)).assign(scenario=scenario))
-    found = pd.concat(results, ignore_index=True)
-    return found.assign(node=nodes[found["node"]])
-
-
-def _settle(block: int, edges: pd.DataFrame, labels: pd.DataFrame, nodes: int) -> pd.DataFrame:
-    src, dst, cost = (edges[name].to_numpy(np.int64) for name in ("src", "dst", "cost"))
-    labelled, label, new = (labels[name].to_numpy() for name in ("node", "label", "new"))
-
-    before = np.full(nodes, _UNREACHED)
-    np.minimum.at(before, labelled[~new], label[~new])
-    best = before.copy()
-    np.minimum.at(best, labelled[new], label[new])
-    relax(best, np.flatnonzero(best < before), src, dst, cost, edges["departs"].to_numpy(float))
-
-    improved = best < before
-    kept = pd.DataFrame({"block": block, "node": np.flatnonzero(improved), "offer": False})
-    exits = pd.DataFrame({"block": edges["dst_block"], "node": dst, "offer": True})
-    offers = exits[(exits["block"] != block) & improved[dst]].drop_duplicates()
-    found = pd.concat([kept, offers])
-    return found.assign(label=best[found["node"]])
+    for scenario in labels["scenario"].unique():
+        own = pc.equal(labels["scenario"], scenario).to_numpy()
+        before = np.full(len(nodes.dictionary), _UNREACHED)
+        np.minimum.at(before, labelled[own & ~new], label[own & ~new])
+        best = before.copy()
+        np.minimum.at(best, labelled[own & new], label[own & new])
+
+        usable = pc.equal(edges["scenario"], scenario).fill_null(True).to_numpy()
+        graph = (column[usable] for column in (src, dst, cost, departs))
+        relax(best, np.flatnonzero(best < before), *graph)
+
+        improved = np.flatnonzero(best < before)
+        exits = (dst_block != block) & (best[dst] < before[dst])
+        offers = np.unique(np.stack([dst_block[exits], dst[exits]]), axis=1)
+        to_block, node = np.hstack([np.stack([np.full(len(improved), block), improved]), offers])
+        found = {
+            "scenario": pa.repeat(scenario, len(node)),
+            "block": to_block.astype(np.int32),
+            "node": nodes.dictionary.take(node),
+            "label": best[node],
+            "offer": to_block != block,
+        }
+        results.append(pa.table(found))
+    return pa.concat_tables(results)
 
 
 def relax(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kerbside.operators.partitioning import spread_if_small
+
 Schema = T.StructType | str
 
 
@@ -21,7 +23,7 @@ def apply_to_groups(
 
     The results go to a new Parquet table in ``output``, which is returned.
     """
-    results = rows.groupBy(*keys).applyInPandas(function, schema)
+    results = spread_if_small(rows, *keys).groupBy(*keys).applyInPandas(function, schema)
     results.write.parquet(output)
     return rows.sparkSession.read.schema(results.schema).parquet(output)
 

@@ -9,6 +9,7 @@ from kerbside.functions.tags import is_present
 from kerbside.functions.times import bucket_start, seconds_between, time_bucket
 from kerbside.ingest.flatten import fresh_readings, latest_poll
 from kerbside.operators.merge import keep_greatest
+from kerbside.operators.partitioning import spread_if_small
 from kerbside.reports.activity import plausible_speed
 from kerbside.schemas import DOUBLE, INT, LONG, TEXT, TIME, TableSpec, columns
 from kerbside.sources.database import Database
@@ -90,7 +91,7 @@ def count_route_activity(database: Database, responses: DataFrame) -> None:
             F.max("last_read").alias("last_read"),
         )
 
-    on_routes = fresh_readings(responses).where(F.col("route_tag").isNotNull())
+    on_routes = _readings(responses).where(F.col("route_tag").isNotNull())
     _refresh_windows(database, on_routes, ROUTE_ACTIVITY_POLLS, ROUTE_ACTIVITY, counts)
 
 
@@ -116,7 +117,7 @@ def raise_slowdown_alerts(database: Database, responses: DataFrame, usual: DataF
             .where(F.col("live_kmh") < ALERT_SPEED_SHARE * F.col("usual_kmh"))
         )
 
-    _refresh_windows(database, fresh_readings(responses), SLOWDOWN_POLLS, SLOWDOWN_ALERTS, alerts)
+    _refresh_windows(database, _readings(responses), SLOWDOWN_POLLS, SLOWDOWN_ALERTS, alerts)
 
 
 def track_silences(database: Database, responses: DataFrame) -> None:
@@ -129,7 +130,7 @@ def track_silences(database: Database, responses: DataFrame) -> None:
     extent = [F.min("first_read").alias("first_read"), F.max("last_read").alias("last_read")]
     # Times within one bucket cannot hold a silence, so each bucket is reduced to one span.
     bucket = time_bucket("first_read", SILENCE_S).alias("bucket")
-    reports = fresh_readings(responses).select("id", "read_time", "read_time")
+    reports = _readings(responses).select("id", "read_time", "read_time")
     new_spans, batch = materialize_and_measure(
         reports.toDF("vehicle_id", "first_read", "last_read")
         .groupBy("vehicle_id", bucket)
@@ -164,6 +165,10 @@ def read_gaps(database: Database) -> DataFrame:
     return database.read(REPORTING_SPANS).where(F.col("gap_s") >= SILENCE_S).drop("first_read")
 
 
+def _readings(responses: DataFrame) -> DataFrame:
+    return fresh_readings(spread_if_small(responses))
+
+
 def _with_speed(readings: DataFrame) -> DataFrame:
     return readings.where(plausible_speed() & is_present("direction_tag"))
 
