@@ -234,7 +234,8 @@ def one_reading_per_minute(responses: DataFrame) -> DataFrame:
 def _bodies(responses: DataFrame, member: str, *endpoints: str) -> DataFrame:
     """Responses of some endpoints, with the JSON of one top-level member as ``body``."""
     body = json_document("payload", [member])[member]
-    chosen = responses.where(F.col("endpoint").isin(*endpoints))
+    # A response has no time if its landed line was itself damaged.
+    chosen = responses.where(F.col("endpoint").isin(*endpoints) & F.col("fetched_at").isNotNull())
     return chosen.withColumn("body", evaluated_once(body)).drop("payload")
 
 

@@ -22,6 +22,10 @@ class Database:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.folder, spec)
 
+    def table_names(self) -> list[str]:
+        entries = (entry.rpartition(".") for entry in self.folder.names())
+        return [name for name, _, kind in entries if kind == "parquet" and name.isidentifier()]
+
     def open(self, spec: TableSpec) -> Table:
         """A table that a job keeps for itself, ready for change: created or recovered as needed."""
         table = self.table(spec)

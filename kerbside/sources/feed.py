@@ -12,26 +12,25 @@ SCHEDULE = "schedule"
 VEHICLE_POLL = "vehicleLocation"
 ROUTE_SNAPSHOT = "vehicleLocations"
 
-_FILE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+# Spark's default would cut times to milliseconds. Reading accepts any ISO form.
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def land_responses(responses: DataFrame, folder: str) -> None:
     """Add responses to a landing folder."""
-    writer = responses.select(*RESPONSES.columns).write.options(**_FILE_FORMAT)
+    writer = responses.select(*RESPONSES.columns).write.option("timestampFormat", _TIME_FORMAT)
     writer.mode("append").partitionBy("endpoint").json(folder)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed response. A filter on ``endpoint`` reads only that endpoint's files."""
-    return _envelopes(spark.read.schema(RESPONSES.schema).options(**_FILE_FORMAT).json(folder))
+    return _envelopes(spark.read.schema(RESPONSES.schema).json(folder))
 
 
 def stream_landed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The landed responses as a stream that picks up new files."""
     reader = spark.readStream.schema(RESPONSES.schema)
-    return _envelopes(
-        reader.options(maxFilesPerTrigger=files_per_batch, **_FILE_FORMAT).json(folder)
-    )
+    return _envelopes(reader.option("maxFilesPerTrigger", files_per_batch).json(folder))
 
 
 def _envelopes(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self._location = str(location)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:

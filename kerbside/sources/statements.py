@@ -1,6 +1,6 @@
 """Ad-hoc SQL over the tables of a database."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -12,11 +12,15 @@ from kerbside.schemas import INPUT_TABLES, TRANSIT_TABLES
 from kerbside.sources.database import Database
 
 
-def register_views(database: Database) -> None:
-    """Expose each table that the database holds as a temporary view of the same name."""
-    for table in map(database.table, (*TRANSIT_TABLES, *INPUT_TABLES)):
-        if table.exists():
-            table.read().createOrReplaceTempView(table.spec.name)
+def register_views(database: Database, names: Iterable[str]) -> None:
+    """Expose tables, including any that jobs have added, as temporary views of their names."""
+    specs = {spec.name: spec for spec in (*TRANSIT_TABLES, *INPUT_TABLES)}
+    for name in names:
+        if name in specs:
+            rows = database.read(specs[name])
+        else:
+            rows = database.spark.read.parquet(str(database.folder / f"{name}.parquet"))
+        rows.createOrReplaceTempView(name)
 
 
 def run_statement(
@@ -31,5 +35,6 @@ def run_statement(
         name: wall_clock(value) if isinstance(value, datetime) else value
         for name, value in (parameters or {}).items()
     }
-    register_views(database)
+    # Opening a table lists its files, so those that the text never mentions are left alone.
+    register_views(database, [name for name in database.table_names() if name in text.lower()])
     return database.spark.sql(text, args=values)

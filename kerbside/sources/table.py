@@ -74,7 +74,7 @@ class Table:
             rows = rows.where(~name.isin(_partitions_in(staged))).union(self._scan(staged))
         if partitions is not None:
             rows = rows.where(name.isin(*partitions))
-        return rows.drop(_PARTITION_COLUMN)
+        return rows.selectExpr(*self.spec.columns)
 
     def create(self, rows: DataFrame | None = None) -> bool:
         """Create the table, empty or holding ``rows``, unless it exists. True if it was made."""
@@ -186,11 +186,11 @@ class Table:
 
     def _scan(self, folder: SharedPath) -> DataFrame:
         schema = T.StructType([*self.spec.schema, T.StructField(_PARTITION_COLUMN, TEXT)])
-        return self.spark.read.schema(schema).parquet(str(folder)).select(*schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(str(folder))
 
     def _writer(self, rows: DataFrame, gather: bool = False) -> DataFrameWriter:
         """With ``gather``, a shuffle brings each partition's rows together into few files."""
-        rows = rows.select(*self.spec.columns).to(self.spec.schema)
+        rows = rows.selectExpr(*self.spec.columns).to(self.spec.schema)
         rows = rows.withColumn(_PARTITION_COLUMN, self.partition)
         if gather:
             rows = rows.hint("rebalance", _PARTITION_COLUMN)

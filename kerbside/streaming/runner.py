@@ -12,6 +12,8 @@ from kerbside.sources.scratch import scratch_path, scratch_scope
 
 BatchHandler = Callable[[Database, DataFrame], None]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def follow(
     stream: DataFrame,
@@ -28,8 +30,13 @@ def follow(
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
+        # Spark turns adaptive execution off for a stream, but the handler runs batch jobs.
+        settings = batch.sparkSession.conf
+        for_stream = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, "true")
         with scratch_scope(database.spark):
             handler(database, batch)
+        settings.set(_ADAPTIVE, for_stream)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

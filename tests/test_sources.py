@@ -1,5 +1,6 @@
 """Feed and export parsing. All payloads and lines here, the corrupted ones too, are made up."""
 
+import json
 from datetime import datetime
 from unittest.mock import Mock
 
@@ -17,6 +18,7 @@ from kerbside.sources.files import SharedPath
 from kerbside.sources.inventory import list_table_files
 from kerbside.sources.scratch import materialize, scratch_scope, shared_folder
 from kerbside.sources.statements import run_statement
+from kerbside.trips.visits import STOP_TIMES
 from tests.support import assert_same_rows, frame, records, tuples
 
 FETCHED_AT = datetime(2024, 1, 30, 8, 16, 2, 500_000)
@@ -50,6 +52,17 @@ def test_landing_preserves_every_value(spark, tmp_path):
     assert tuples(feed.read_landed(spark, str(tmp_path))) == tuples(landed)
 
 
+def test_landed_lines_may_use_any_iso_time_and_damaged_ones_give_no_readings(spark, tmp_path):
+    payload = json.dumps({"vehicle": {"id": "v", "secsSinceReport": 0}})
+    times = ["2024-01-30T08:16:02Z", "2024-01-30 08:16:02.5", "some time"]
+    lines = [json.dumps({"response_id": 1, "fetched_at": t, "payload": payload}) for t in times]
+    folder = tmp_path / f"endpoint={feed.VEHICLE_POLL}"
+    folder.mkdir()
+    (folder / "polls.json").write_text("\n".join([*lines, lines[0][:30]]))
+    readings = flatten.polled_readings(feed.read_landed(spark, str(tmp_path)))
+    assert tuples(readings, "read_time") == [(datetime(2024, 1, 30, 8, 16, 2),)] * 2
+
+
 def test_a_poll_becomes_a_timed_and_keyed_reading(spark):
     poll = """{"vehicle": {"id": 1001, "routeTag": " 7", "predictable": "false", "heading": 90,
         "speedKmHr": "22.5", "lat": 43.65, "lon": "1d", "secsSinceReport": "20"}}"""
@@ -125,6 +138,12 @@ def test_statement_parameters_are_values_and_text_equals_file(spark, small_sampl
     assert run_statement(database, ROUTE_OVERVIEW, injected).isEmpty()
 
 
+def test_statements_see_the_tables_that_jobs_add(spark, tmp_path):
+    database = Database(spark, str(tmp_path))
+    database.open(STOP_TIMES)
+    assert tuples(run_statement(database, "SELECT count(stop_key) FROM STOP_TIMES")) == [(0,)]
+
+
 def test_inventory_lists_the_files_of_real_databases(spark, small_sample, tmp_path):
     Database(spark, small_sample).copy([ROUTES, READINGS], str(tmp_path / "north"))
     files = list_table_files(spark, str(tmp_path))
