@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.columns import ColumnOrName, as_column
 
+# The sphere on which all distances are measured.
 EARTH_RADIUS_M = 6_373_000.0
 
 _CURVE_BITS = 20

@@ -106,6 +106,14 @@ def stop_connections(
     return database.read(CONNECTIONS)
 
 
+def connections_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored walking connections or, where none were ever built, those the stops imply."""
+    source = Database(spark, data_dir)
+    if source.table(CONNECTIONS).exists():
+        return source.read(CONNECTIONS)
+    return graph.walking_connections(graph.read_positions(source))
+
+
 def direction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph's ride edges: from each stop to the next on each of the agency's directions."""
     source = Database(spark, data_dir)

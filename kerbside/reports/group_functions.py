@@ -25,11 +25,14 @@ HOURLY_SPEED_SCHEMA = (
 def vehicle_coverage(
     key: tuple[Any, ...], batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
-    """For one vehicle: how many readings, over which span, the longest gap, the median speed."""
+    """For one vehicle: how many readings, over which span, the longest gap, the median speed.
+
+    Times come as seconds since 1970, because pandas cannot take in a date far from the present.
+    """
     readings, seconds, speeds = 0, set(), Counter()
     for batch in batches:
         readings += len(batch)
-        seconds.update(batch["read_time"].to_numpy("datetime64[s]").astype(np.int64).tolist())
+        seconds.update(batch["epoch_s"].tolist())
         speeds.update(batch["speed_kmhr"].dropna().tolist())
     times = np.array(sorted(seconds))
     yield pd.DataFrame(

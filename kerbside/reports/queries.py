@@ -114,8 +114,8 @@ def grouped_apply_csv(
     """How well the CSV export covers each vehicle, by a pandas function per vehicle."""
     return apply_to_groups(
         csv_scan(spark, data_dir, options=options)
-        .select("id", "read_time", "speed_kmhr")
-        .dropna(subset=["id", "read_time"]),
+        .dropna(subset=["id", "read_time"])
+        .select("id", F.unix_seconds("read_time").alias("epoch_s"), "speed_kmhr"),
         keys=["id"],
         function=group_functions.vehicle_coverage,
         schema=group_functions.VEHICLE_COVERAGE_SCHEMA,

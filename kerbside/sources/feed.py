@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.parsing import json_document
 from kerbside.schemas import RESPONSES
 
+# The feed's names for the endpoints that have a parser. Others are landed and stay raw.
 ROUTE_LIST = "routeList"
 ROUTE_CONFIG = "routeConfig"
 SCHEDULE = "schedule"

@@ -1,8 +1,7 @@
 """Batch handler that writes each trip under the calendar day on which it ends."""
 
-from datetime import date, timedelta
-
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import plus_seconds
@@ -65,12 +64,12 @@ def emit_trips(database: Database, readings: DataFrame) -> None:
     def by_day(rows: DataFrame) -> DataFrame:
         """Each reading under every one of ``days`` whose trips it can affect."""
         repeated = vehicle_readings(rows).withColumn("date", F.explode(reach))
-        chosen = repeated.where(F.col("date").isin(*map(date.fromisoformat, days)))
+        chosen = repeated.where(_is_among(days))
         return chosen.withColumn("interval_start", F.col("date").cast("timestamp"))
 
-    nearby = by_day(received.read({_shift(day, by) for day in days for by in (-1, 0, 1)}))
+    nearby = by_day(received.read(_with_adjacent(days)))
     changed = materialize(by_day(timed).select(*_VEHICLE_DAY).distinct())
-    is_new = F.col("date").isin(*map(date.fromisoformat, newly_closed))
+    is_new = _is_among(newly_closed)
     revisited = nearby.where(~is_new).join(changed, _VEHICLE_DAY, "left_semi")
     # A replayed batch is received twice.
     due = materialize(nearby.where(is_new).unionByName(revisited).distinct())
@@ -86,5 +85,9 @@ def _closed_days(received: Table) -> set[str]:
     return {day for day in days if day < first_open}
 
 
-def _shift(day: str, days: int) -> str:
-    return (date.fromisoformat(day) + timedelta(days=days)).isoformat()
+def _is_among(days: set[str]) -> Column:
+    return F.col("date").isin(*(F.to_date(F.lit(day)) for day in sorted(days)))
+
+
+def _with_adjacent(days: set[str]) -> set[str]:
+    return {str(np.datetime64(day) + shift) for day in days for shift in (-1, 0, 1)}

@@ -23,7 +23,7 @@ TRACK = ["vehicle_id", "direction_tag", "trip_id"]
 NEIGHBOURS = 3
 PAGE_SIZE = 512
 
-# Added before flooring to round half up; the excess absorbs floating-point noise at a half.
+# Added before flooring to get the nearest second; the excess absorbs floating-point noise.
 _HALF_SECOND = 0.500001
 
 

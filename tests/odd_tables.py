@@ -1,8 +1,8 @@
 """A small transit database in which almost everything that can be odd is.
 
 All rows, payloads and corrupted lines are made up for the tests. They hold nulls in every
-column but the key, NaN, tied and fractional times, a hot vehicle, stops at the pole and across
-longitude 180, repeated responses, and lists sent as lone objects.
+column but the key, NaN, extreme numbers and dates, tied and fractional times, a hot vehicle, stops
+at the pole and across longitude 180, repeated responses, and lists sent as lone objects.
 """
 
 import json
@@ -16,6 +16,7 @@ from tests.support import write_tables
 AGENCY = "orvale"
 NAN = float("nan")
 ROUTE_TAGS = ["7", "07", "40", "100", "X1", "9" * 19]
+FAR_TIMES = [datetime.min, datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59), datetime.max]
 VEHICLE_IDS = ["hot", "1", "01", "v_1", "V", "é", "None", ""]
 
 
@@ -76,6 +77,10 @@ class _Maker:
         def lost(value):
             if isinstance(value, float):
                 return self.random.choice([None, NAN, 0.0, 91.0, float("inf")])
+            if isinstance(value, datetime):
+                return self.sometimes(0.5, FAR_TIMES, otherwise=None)
+            if type(value) is int:
+                return self.random.choice([None, 2**31 - 1, -(2**31)])
             return self.random.choice([None, "None", "nan"]) if isinstance(value, str) else None
 
         spoiled = [
@@ -256,7 +261,8 @@ class _Maker:
     def export(self, readings: list[dict]) -> list[dict]:
         lines = [",".join(EXPORT_FIELDS), "", " ", "#,1"]
         for row in readings + readings[:20]:
-            row = row | {"key": row["reading_key"], "read_time": f"{row['read_time']:%F %T}"}
+            time = self.sometimes(0.03, FAR_TIMES, otherwise=row["read_time"])
+            row = row | {"key": row["reading_key"], "read_time": time.isoformat(" ", "seconds")}
             odd = ["", '""', "None", '"nan"', "n/a", "1", "1.5", "inf", '"a, ""b"""', " x "]
             fields = [self.sometimes(0.05, odd, otherwise=row[name]) for name in EXPORT_FIELDS]
             count = self.sometimes(0.1, [3, 10, 12], otherwise=11)
