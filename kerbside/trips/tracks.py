@@ -15,7 +15,7 @@ from kerbside.functions.columns import evaluated_once
 from kerbside.functions.geo import valid_position
 from kerbside.functions.times import MICROS_PER_SECOND, plus_seconds
 from kerbside.operators.joins import look_up
-from kerbside.sources.scratch import materialize_and_measure
+from kerbside.sources.scratch import materialize, materialize_and_measure
 from kerbside.trips.segmentation import TRIP_ROW_ORDER, Interval, ordered_trip_readings
 
 TRACK = ["vehicle_id", "direction_tag", "trip_id"]
@@ -33,12 +33,12 @@ class Tracks:
 
     Attributes:
         pages: A track, with the time-ordered arrays ``micros`` (into the trip), ``lats`` and
-            ``lons`` of some of its readings. ``partial`` is set if it may have other pages.
-        any_partial: Whether any page is partial.
+            ``lons`` of some of its readings.
+        long: The tracks that have several pages; None if there are none.
     """
 
     pages: DataFrame
-    any_partial: bool
+    long: DataFrame | None
 
     @classmethod
     def from_readings(cls, readings: DataFrame, interval: Interval | None = None) -> "Tracks":
@@ -58,7 +58,10 @@ class Tracks:
             .select(*TRACK, "partial", "points.micros", "points.lats", "points.lons")
         )
         pages, found = materialize_and_measure(pages, partial=F.count_if("partial"))
-        return cls(pages, any_partial=found["partial"] > 0)
+        if not found["partial"]:
+            return cls(pages, long=None)
+        page_counts = pages.where("partial").groupBy(*TRACK).count()
+        return cls(pages, long=materialize(page_counts.where(F.col("count") > 1).select(*TRACK)))
 
     def spans(self) -> DataFrame:
         """One row per track, with its ``first_read`` and ``last_read``."""
@@ -85,9 +88,11 @@ class Tracks:
         def search(pages: DataFrame) -> DataFrame:
             return _with_nearest_in_page(look_up(pages, targets, on)).select(*pair, "nearest")
 
-        found = search(self.pages.where(~F.col("partial")))
-        if self.any_partial:
-            found = found.unionByName(_merge_pages(search(self.pages.where("partial")), pair))
+        if self.long is None:
+            found = search(self.pages)
+        else:
+            merged = _merge_pages(search(self.pages.join(self.long, TRACK, "left_semi")), pair)
+            found = search(self.pages.join(self.long, TRACK, "left_anti")).unionByName(merged)
 
         nearest = [F.get("nearest", rank) for rank in range(NEIGHBOURS)]
         least = nearest[0]["d"]
