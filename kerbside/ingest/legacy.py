@@ -1,31 +1,38 @@
 """One-off migration of data that older loaders wrote."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from kerbside.functions.tags import null_if_missing
 from kerbside.operators.merge import keep_greatest
-from kerbside.schemas import READINGS
+from kerbside.schemas import EXPORT_LINES, READINGS
+from kerbside.session import concurrently
 from kerbside.sources.database import Database
 from kerbside.sources.export import CsvOptions, parse_export_lines
-from kerbside.sources.scratch import materialize
+
+REJECTED_LINES = replace(EXPORT_LINES, name="rejected_export_lines")
 
 _TAG_COLUMNS = ("route_tag", "id", "direction_tag", "agency_tag")
 
 
-def import_export(
-    database: Database, lines: DataFrame, rejects_folder: str, options: CsvOptions = None
-) -> None:
+def import_export(database: Database, lines: DataFrame, options: CsvOptions = None) -> None:
     """Backfill the readings from export lines, and give stored readings real nulls.
 
     A later line (greater ``line_id``) corrects an earlier one with the same key. A stored
-    reading is never replaced. Broken and keyless lines go to ``rejects_folder``.
+    reading is never replaced. Broken and keyless lines go to the table ``REJECTED_LINES``.
     """
-    exported = parse_export_lines(lines, rejects_folder, options, require_key=True)
+    exported, rejected = parse_export_lines(lines, options, require_key=True)
     corrected = keep_greatest(exported, READINGS.key, ["line_id"]).select(*READINGS.columns)
-    corrected = materialize(corrected)
 
     def migrate(stored: DataFrame) -> DataFrame:
         cleaned = stored.withColumns({name: null_if_missing(name) for name in _TAG_COLUMNS})
         return cleaned.unionByName(corrected.join(stored, "reading_key", "left_anti"))
 
-    database.table(READINGS).rewrite(migrate)
+    concurrently(
+        database.spark,
+        [
+            lambda: database.table(READINGS).rewrite(migrate),
+            lambda: database.open(REJECTED_LINES).upsert(rejected),
+        ],
+    )

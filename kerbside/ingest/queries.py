@@ -242,8 +242,7 @@ def import_legacy_readings(
     """Backfill readings from the old CSV export and clean stored ones; returns the table."""
     source = Database(spark, data_dir)
     database = source.copy([READINGS], target)
-    rejects_folder = str(database.folder / "rejected_export_lines.parquet")
-    legacy.import_export(database, source.read(EXPORT_LINES), rejects_folder)
+    legacy.import_export(database, source.read(EXPORT_LINES))
     return database.read(READINGS)
 
 

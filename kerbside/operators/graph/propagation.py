@@ -71,12 +71,12 @@ def _cut_into_blocks(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     spans = blocked.groupBy("src").agg(F.min("block").alias("block"), F.max("block").alias("last"))
     homes = spans.select(F.col("src").alias("node"), "block")
     # The edges of a hub may fill several blocks; its home forwards its label to the others.
-    forwarding = spans.where(F.col("last") > F.col("block")).select(
-        "block",
-        "src",
-        F.col("src").alias("dst"),
-        F.lit(0).alias("cost"),
-        F.explode(F.sequence(F.col("block") + 1, "last")).alias("dst_block"),
+    hubs = spans.where(F.col("last") > F.col("block")).select("src", "block")
+    forwarding = (
+        look_up(blocked.select("src", F.col("block").alias("dst_block")), hubs, "src")
+        .where(F.col("dst_block") != F.col("block"))
+        .distinct()
+        .withColumns({"dst": F.col("src"), "cost": F.lit(0)})
     )
     addressed = (
         look_up(blocked, homes.toDF("dst", "dst_block"), "dst", "left")

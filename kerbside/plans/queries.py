@@ -4,7 +4,7 @@
 folder.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 from functools import reduce
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.ingest import flatten, loads
-from kerbside.plans.stages import run_stages, set_up
+from kerbside.plans.stages import STAGE_NAMES, run_stages, set_up
 from kerbside.schemas import (
     AGENCIES,
     COLLECTED_TABLES,
@@ -57,11 +57,16 @@ def run_all_stages(
     *,
     target: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
+    stages: Collection[str] = STAGE_NAMES,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Run every load, build and clean-up stage; returns how each table's keys changed."""
+    """Run the load, build and clean-up stages; returns how each table's keys changed.
+
+    After a stop, call it again with the same ``target``; see ``run_stages``.
+    """
     source = Database(spark, data_dir)
     database = source.copy(COLLECTED_TABLES, target)
-    run_stages(database, source.read(RESPONSES), settings, run_id=settings.as_of.isoformat())
+    run_stages(database, source.read(RESPONSES), settings, stages, run_id)
 
     old_keys = _keys(source, COLLECTED_TABLES).withColumn("is_old", F.lit(True))
     new_keys = _keys(database, TRANSIT_TABLES).withColumn("is_old", F.lit(False))

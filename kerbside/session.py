@@ -10,15 +10,19 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-SESSION_SETTINGS = {
-    # Stored times are the agency's wall clock; under UTC no clock value ever shifts.
-    "spark.sql.session.timeZone": "UTC",
+# Stored times are the agency's wall clock; under UTC no clock value ever shifts.
+TIME_ZONE = "UTC"
+
+# Applied to a session unless it sets them itself.
+SESSION_DEFAULTS = {
     # Unlike the default encoding, this one lets time filters skip Parquet row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A hot join key is split over several tasks, even where that costs another shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Payloads and packed tracks are much work per shuffled byte, so tasks get fewer bytes.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
 }
 
 # These only save time, and Spark reads them only when a session starts.
@@ -37,9 +41,11 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``SESSION_SETTINGS`` to an existing session."""
-    for name, value in SESSION_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Give an existing session the ``TIME_ZONE`` and the ``SESSION_DEFAULTS``."""
+    spark.conf.set("spark.sql.session.timeZone", TIME_ZONE)
+    for name, value in SESSION_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -53,6 +53,8 @@ class Database:
         A table that this database lacks starts empty. Tables that the folder already holds
         are left as they are, so a job that was stopped can be pointed at it again.
         """
+        if not self.table_names():
+            raise FileNotFoundError(f"{self.folder} holds no tables")
         target = Database(self.spark, folder or scratch_path(self.spark, "database"))
 
         def copy_table(source: Table) -> None:

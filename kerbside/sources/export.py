@@ -48,20 +48,24 @@ def write_export_files(lines: DataFrame, folder: str) -> None:
 def read_export(
     spark: SparkSession, path: str, rejects_folder: str, options: CsvOptions = None
 ) -> DataFrame:
-    """The readings in the export files under ``path``; see ``parse_export_lines``."""
+    """The readings in the export files under ``path``, as ``parse_export_lines`` reads them.
+
+    Rejected lines go, with their file and text, to a new Parquet table in ``rejects_folder``.
+    """
     reader = spark.read.options(**{"recursiveFileLookup": "true", **(options or {})})
     lines = reader.text(path).select("_metadata.file_path", F.col("value").alias("line_text"))
-    return parse_export_lines(lines, rejects_folder, options).select(*READINGS.columns)
+    readings, rejected = parse_export_lines(lines, options)
+    rejected.write.parquet(rejects_folder)
+    return readings.select(*READINGS.columns)
 
 
 def parse_export_lines(
-    lines: DataFrame, rejects_folder: str, options: CsvOptions = None, require_key: bool = False
-) -> DataFrame:
-    """Turn ``line_text`` into the columns of a reading; other columns pass through.
+    lines: DataFrame, options: CsvOptions = None, require_key: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The readings that ``line_text`` holds, with the lines' other columns, and the rejected lines.
 
-    Headers and empty lines are skipped. A value that cannot be read becomes null. A line
-    with the wrong number of fields, or without a key if one is required, is added with its
-    text to a Parquet table in ``rejects_folder``.
+    Headers and empty lines are skipped. A value that cannot be read becomes null. A line is
+    rejected if it has the wrong number of fields, or no key where one is required.
     """
     options = {**EXPORT_OPTIONS, **(options or {}), "columnNameOfCorruptRecord": "_corrupt"}
     schema = ", ".join(f"{name} string" for name in (*EXPORT_FIELDS, "_corrupt"))
@@ -72,7 +76,6 @@ def parse_export_lines(
     broken = F.col("_fields._corrupt").isNotNull()
     if require_key:
         broken |= field["key"].isNull()
-    split.where(broken).select(*lines.columns).write.mode("append").parquet(rejects_folder)
 
     typed = {
         **field,
@@ -85,6 +88,6 @@ def parse_export_lines(
         "read_time": F.try_to_timestamp(field["read_time"], F.lit(options["timestampFormat"])),
     }
     origin = [name for name in lines.columns if name != "line_text"]
-    return split.where(~broken).select(
-        *(typed[name].alias(name) for name in READINGS.columns), *origin
-    )
+    reading = [typed[name].alias(name) for name in READINGS.columns]
+    readings = split.where(~broken).select(*reading, *origin)
+    return readings, split.where(broken).select(*lines.columns)

@@ -4,8 +4,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from kerbside.ingest.legacy import REJECTED_LINES, import_export
 from kerbside.ingest.loads import expire_readings
-from kerbside.schemas import READINGS, VALIDATION_READINGS
+from kerbside.schemas import EXPORT_LINES, READINGS, VALIDATION_READINGS
 from kerbside.sources.database import Database
 from kerbside.sources.table import PERIOD_SETTING, Table
 from tests.support import frame, tuples, write_tables
@@ -116,3 +117,18 @@ def test_retention_goes_by_read_time_and_removes_rows_from_the_files(spark, data
 
     expire_readings(database, as_of=date(2024, 1, 30), retention_days=7)
     assert data_files(database.table(READINGS)) == files
+
+
+def test_importing_an_export_twice_changes_neither_readings_nor_rejects(spark, database, table):
+    # Made-up export lines: a stored key, a key that is later corrected, no key, and a stub.
+    texts = [f",,,{speed},,,,,,,{key}" for speed, key in enumerate([MONDAY, "k", "k", "None"], 5)]
+    lines = [{"line_id": i, "line_text": text} for i, text in enumerate([*texts, "40,True"])]
+    for _ in range(2):
+        import_export(database, frame(spark, EXPORT_LINES, lines))
+        assert stored(table) == {MONDAY: 1, TUESDAY: 1, UNDATED: 1, "k": 7}
+        assert tuples(database.read(REJECTED_LINES), "line_text") == [(texts[3],), ("40,True",)]
+
+
+def test_copying_from_a_mistyped_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Database(spark, str(tmp_path / "typo")).copy([READINGS])
