@@ -6,11 +6,15 @@ WITH calls AS (
 ),
 served AS (SELECT DISTINCT stop_key, stop_tag, route_tag FROM calls),
 walks AS (SELECT stop1, stop2 FROM stop_connections UNION SELECT stop_tag, stop_tag FROM served),
+within_reach AS MATERIALIZED (
+    SELECT stop1 AS stop_tag, stop_key AS to_stop_key, route_tag AS to_route
+    FROM walks JOIN served ON stop2 = stop_tag
+),
 changes AS (
-    SELECT a.stop_key AS from_stop_key, b.stop_key AS to_stop_key, a.visit_time AS arrival,
-           a.visit_time + INTERVAL 120 SECOND AS ready
-    FROM calls a JOIN walks ON stop1 = a.stop_tag JOIN served b ON stop2 = b.stop_tag
-    WHERE a.route_tag <> b.route_tag
+    SELECT stop_key AS from_stop_key, to_stop_key, visit_time AS arrival,
+           visit_time + INTERVAL 120 SECOND AS ready
+    FROM calls JOIN within_reach USING (stop_tag)
+    WHERE route_tag <> to_route
 ),
 waits AS (
     SELECT from_stop_key, to_stop_key, date_sub('second', arrival, visit_time) AS wait_s
