@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 _SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of the rows. It runs no job, and may be far too high."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives to a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores, by ``keys`` if given; leave a large one as it is.
 
@@ -13,5 +23,5 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     of work that Spark would give to a single task.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores, *keys) if estimate < cores * _SMALL_BYTES_PER_CORE else rows
+    small = estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores, *keys) if small else rows

@@ -20,6 +20,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self._location.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The location with its file system spelled out, for readers other than Spark's."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
