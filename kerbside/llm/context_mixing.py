@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.batches import for_python, offsets_of, slices
+from kerbside.llm.batches import for_python, slices
 from kerbside.llm.bit_models import (
     NIBBLES,
     Mixer,
@@ -31,7 +31,7 @@ from kerbside.llm.bit_models import (
     predictor_table,
 )
 from kerbside.llm.frames import bounded_sample, text_bytes, with_fields
-from kerbside.llm.texts import Texts, in_chunks, of_text
+from kerbside.llm.texts import TextMeasures, Texts, in_chunks
 
 # The counts are summed in this many pieces, each by a task of its own.
 _PIECES = 512
@@ -86,6 +86,10 @@ class ContextMixingModel:
         which is all that a null or blank text has. The new columns replace input columns of their
         names. Equal texts get equal scores, and an empty table stays empty. Nothing is shuffled.
         """
+        return with_fields(for_python(docs), self.measures().column())
+
+    def measures(self) -> TextMeasures:
+        """What ``score`` adds, for a job that reads the texts in Python anyway."""
         table, mixer, extra_bits = self.table, self.mixer, self.extra_bits
 
         def scores(texts: Texts) -> dict:
@@ -96,7 +100,7 @@ class ContextMixingModel:
                 "bits_per_byte": nats / math.log(2) / np.diff(symbols.offsets),
             }
 
-        return with_fields(for_python(docs), of_text(scores, "score double, bits_per_byte double"))
+        return TextMeasures(scores, "score double, bits_per_byte double")
 
 
 def text_costs(table: np.ndarray, start: Mixer, symbols: Symbols, extra_bits: int) -> np.ndarray:

@@ -19,9 +19,9 @@ from kerbside.llm.frames import bounded_sample, with_fields
 from kerbside.llm.texts import (
     GOLDEN_MULTIPLIER,
     UTF8_FOLLOWERS,
+    TextMeasures,
     Texts,
     bytes_before,
-    of_text,
     owners,
     span_sums,
 )
@@ -79,8 +79,8 @@ class QualityClassifier:
         usable = materialize(known.dropna().join(docs.select("doc_id").distinct(), "doc_id"))
         chosen = F.broadcast(bounded_sample(usable, max_documents, "doc_id"))
         labelled = for_python(docs.select("doc_id", "text")).join(chosen, "doc_id")
-        passages = of_text(bags, "passages array<float>")["passages"].alias("passages")
-        examples = materialize(labelled.select("doc_id", "label", passages))
+        passages = TextMeasures(bags, "passages array<float>").column()["passages"]
+        examples = materialize(labelled.select("doc_id", "label", passages.alias("passages")))
         # Ids may repeat, so the bound is applied once more.
         found = bounded_sample(examples, max_documents, "doc_id", "passages").toArrow()
 
@@ -109,7 +109,8 @@ class QualityClassifier:
 
     def _verdict(self) -> Column:
         fields = "score double, predicted int, n_passages long, key_passage long"
-        return of_text(partial(_judge, network=self.network, threshold=self.threshold), fields)
+        judge = partial(_judge, network=self.network, threshold=self.threshold)
+        return TextMeasures(judge, fields).column()
 
 
 def _judge(texts: Texts, network: GatedAttention, threshold: float) -> dict:

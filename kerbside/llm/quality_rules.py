@@ -21,8 +21,8 @@ from kerbside.llm.texts import (
     LINE_FEED,
     UTF8_FOLLOWERS,
     WHITE_SPACE,
+    TextMeasures,
     Texts,
-    of_text,
     owners,
     span_sums,
 )
@@ -90,8 +90,8 @@ class QualityRules:
             return _Lines(texts).examples(max_lines)
 
         sample = bounded_sample(docs.select("doc_id", "text"), max_documents, "doc_id", "text")
-        lines = of_text(examples, "features array<double>, seeds array<long>").alias("lines")
-        found = sample.select(lines).select("lines.*").toArrow()
+        lines = TextMeasures(examples, "features array<double>, seeds array<long>").column()
+        found = sample.select(lines.alias("lines")).select("lines.*").toArrow()
         features, _ = list_parts(found["features"].combine_chunks())
         seeds, offsets = list_parts(found["seeds"].combine_chunks())
 
@@ -121,7 +121,7 @@ class QualityRules:
         return for_python(docs).where(self._verdict()["kept"])
 
     def _verdict(self) -> Column:
-        return of_text(self._judge, _FIELDS)
+        return TextMeasures(self._judge, _FIELDS).column()
 
     def _judge(self, texts: Texts) -> dict:
         lines = _Lines(texts)

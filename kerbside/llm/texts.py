@@ -1,6 +1,7 @@
 """Whole texts as NumPy arrays of bytes and words, and Spark columns computed from them."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -120,14 +121,21 @@ def in_chunks(texts: pa.Array) -> Iterable[Texts]:
     return (Texts(texts[part]) for part in slices(sizes, MEGABYTE))
 
 
-def of_text(function: Callable[[Texts], Mapping[str, Sequence]], fields: str) -> Column:
-    """A struct computed from ``text``, null counting as empty. No other column leaves the JVM.
+@dataclass(frozen=True)
+class TextMeasures:
+    """A ``function`` that returns one value per text for each of the ``fields``, in their order."""
 
-    ``function`` returns one value per text for each of the ``fields``, in their order.
-    """
+    function: Callable[[Texts], Mapping[str, Sequence]]
+    fields: str
+
+    def of(self, texts: pa.Array) -> pa.RecordBatch:
+        parts = (dict(self.function(chunk)) for chunk in in_chunks(texts))
+        return pa.concat_batches([pa.record_batch(part) for part in parts])
+
+    def column(self) -> Column:
+        """The struct for ``text``, null counting as empty. No other column leaves the JVM."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(dict(function(chunk))) for chunk in in_chunks(texts)]
-        return pa.concat_batches(parts).to_struct_array()
+        def apply(texts: pa.Array) -> pa.Array:
+            return self.of(texts).to_struct_array()
 
-    return F.arrow_udf(apply, fields)(text_bytes())
+        return F.arrow_udf(apply, self.fields)(text_bytes())
