@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.batches import (
     MEGABYTE,
-    gathered,
     list_parts,
     lists_of,
     offsets_of,
@@ -99,9 +98,9 @@ class TokenStore:
         end_id: int = END_ID,
         shard_tokens: int = 1 << 23,
     ) -> "TokenStore":
-        """Encode every whole ``text`` into a new folder, in shards of about ``shard_tokens`` ids.
+        """Encode every whole ``text`` into a new folder, in shards of up to ``shard_tokens`` ids.
 
-        No document is split between shards, however long. A null or empty text is just the end
+        A longer document is not split but fills a shard alone. A null or empty text is just the end
         id. Null ids come first, and rows with the same id are all stored, in the order of their
         texts' hashes. Other columns are ignored, and an empty table gives a store without shards.
         """
@@ -113,7 +112,7 @@ class TokenStore:
 
         def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoded = _encode(batches, CachingEncoder(encode_words), id_type.type(end_id))
-            for number, batch in enumerate(gathered(encoded, shard_tokens * id_type.itemsize)):
+            for number, batch in enumerate(_in_shards(encoded, shard_tokens)):
                 yield _write_shard(batch, target, number)
 
         text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
@@ -221,6 +220,16 @@ def _encode(
         yield pa.record_batch({"doc_id": batch["doc_id"].take(np.arange(len(batch))), "ids": lists})
 
 
+def _in_shards(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        *full, last = slices(batch["ids"].value_lengths().to_numpy(), tokens)
+        yield from (batch[part] for part in full)
+        unfinished = [batch[last]]
+    yield from unfinished
+
+
 def _write_shard(batch: pa.RecordBatch, folder: str, number: int) -> pa.RecordBatch:
     """Write one shard under a name that sorts in corpus order and is unique to this attempt."""
     ids, offsets = list_parts(batch["ids"])
