@@ -60,8 +60,8 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def defined_result(name: str, data_dir: str) -> pa.Table:
     """The result of a SQL definition over a folder of tables."""
     with duckdb.connect() as connection:
-        for spec in (*COLLECTED_TABLES, *INPUT_TABLES):
-            connection.read_parquet(f"{data_dir}/{spec.name}.parquet").create_view(spec.name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return pa.table(connection.sql(sql_definition(name)))
 
 
