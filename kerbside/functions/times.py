@@ -2,7 +2,7 @@
 
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import ColumnOrName
@@ -19,21 +19,33 @@ PERIOD_HOURS = {
 PEAK_PERIODS = ("am_peak", "pm_peak")
 
 
+def as_moment(moment: date | datetime) -> datetime:
+    """A time as it is, and a date as its midnight."""
+    return moment if isinstance(moment, datetime) else datetime.combine(moment, time.min)
+
+
 def wall_clock(moment: date | datetime) -> Column:
-    """A timestamp literal showing this clock value, whatever zone the machine is in.
+    """A timestamp literal showing this clock value, whatever zone the machine is in."""
+    return F.lit(as_moment(moment).replace(tzinfo=UTC))
+
+
+def from_epoch(seconds: int = 0, micros: int = 0) -> datetime:
+    """The clock value so long after the start of 1970, whatever zone the machine is in."""
+    return datetime(1970, 1, 1) + timedelta(seconds=seconds, microseconds=micros)
+
 
-    A date stands for its midnight.
-    """
-    if not isinstance(moment, datetime):
-        moment = datetime.combine(moment, time.min)
-    return F.lit(moment.replace(tzinfo=UTC))
+def time_range(rows: DataFrame, column: str) -> tuple[datetime | None, datetime | None]:
+    """The earliest and the latest time in a column; None if it holds none."""
+    micros = F.unix_micros(column)
+    first, last = rows.agg(F.min(micros), F.max(micros)).first()
+    return (None, None) if first is None else (from_epoch(micros=first), from_epoch(micros=last))
 
 
-def start_of_last_days(as_of: date, days: int) -> Column:
+def start_of_last_days(as_of: date, days: int) -> datetime:
     """The midnight that opens the last ``days`` calendar days, ``as_of`` being one of them."""
     if days < 1:
         raise ValueError("days must be at least 1")
-    return wall_clock(as_of - timedelta(days=days - 1))
+    return as_moment(as_of) - timedelta(days=days - 1)
 
 
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:

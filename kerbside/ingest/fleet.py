@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import start_of_last_days
+from kerbside.functions.times import start_of_last_days, wall_clock
 from kerbside.network.lookups import of_agency
 
 
@@ -31,4 +31,4 @@ def polling_roster(
 
 
 def _seen_recently(as_of: date, days: int) -> Column:
-    return F.col("last_seen_active") >= start_of_last_days(as_of, days)
+    return F.col("last_seen_active") >= wall_clock(start_of_last_days(as_of, days))

@@ -86,7 +86,7 @@ def expire_readings(database: Database, as_of: date, retention_days: int) -> Non
 
     Readings without a time stay, and the validation table is never purged.
     """
-    database.table(READINGS).delete(F.col("read_time") < start_of_last_days(as_of, retention_days))
+    database.table(READINGS).expire(start_of_last_days(as_of, retention_days))
 
 
 def sightings(database: Database, responses: DataFrame) -> DataFrame:

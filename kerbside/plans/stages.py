@@ -3,15 +3,18 @@
 import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.times import start_of_last_days
 from kerbside.ingest import loads
 from kerbside.network import graph
 from kerbside.schemas import AGENCIES, TRANSIT_TABLES
 from kerbside.settings import Settings
 from kerbside.sources.database import Database
+from kerbside.streaming.retention import DETAILED_TABLES, expire
 
 logger = logging.getLogger(__name__)
 
@@ -71,9 +74,11 @@ STAGES = (
     ),
     Stage(
         "apply_retention",
-        "delete readings older than the retention period",
-        lambda database, _, settings: loads.expire_readings(
-            database, settings.as_of, settings.retention_days
+        "delete readings and stream state older than the retention period",
+        lambda database, _, settings: expire(
+            database,
+            chain.from_iterable(DETAILED_TABLES.values()),
+            start_of_last_days(settings.as_of, settings.retention_days),
         ),
         reads_feed=False,
     ),

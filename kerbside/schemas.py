@@ -27,13 +27,18 @@ class TableSpec:
         time: For a table partitioned by time, a SQL expression giving a row's timestamp.
             It may use key columns only, so that a key never moves between partitions and
             a batch names every partition that it can change.
-        period: "day" for a table whose jobs rely on daily partitions; else it is configurable.
+        event_time: The column that queries and retention filter by, where that is not ``time``.
+        bucket: For a large table without a time, a SQL expression over key columns that is the
+            same for rows that change together. Its hash picks the partition.
+        period: "day" for a table that is written a day at a time; else it is configurable.
     """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...]
     time: str | None = None
+    event_time: str | None = None
+    bucket: str | None = None
     period: str | None = None
 
     @property
@@ -79,6 +84,8 @@ STOPS = TableSpec(
         agency_tag=TEXT,
     ),
     key=("stop_key",),
+    # A stop's key ends in the tag of its direction.
+    bucket="substring_index(stop_key, '_', -1)",
 )
 
 SCHEDULES = TableSpec(
@@ -98,6 +105,8 @@ SCHEDULES = TableSpec(
         last_extracted=TIME,
     ),
     key=("schedule_key",),
+    # A cell's key starts with the tag of its route.
+    bucket="substring_index(schedule_key, '_', 1)",
 )
 
 VEHICLES = TableSpec(
@@ -124,6 +133,7 @@ READINGS = TableSpec(
     key=("reading_key",),
     # A reading's key ends in its minute, "yyyy-MM-dd HH:mm".
     time="try_cast(substring(reading_key, -16) AS timestamp_ntz)",
+    event_time="read_time",
 )
 
 VALIDATION_READINGS = replace(READINGS, name="vehicle_locations_validation")
@@ -200,4 +210,16 @@ STORAGE_FILES = TableSpec(
     key=("file_path",),
 )
 
-INPUT_TABLES = (RESPONSES, EXPORT_LINES, STORAGE_FILES)
+PASSENGER_COUNTS = TableSpec(
+    "passenger_counts",
+    columns(count_id=LONG, from_stop_key=TEXT, to_stop_key=TEXT, hour_start=TIME, riders=INT),
+    key=("count_id",),
+)
+
+DISRUPTION_LOG = TableSpec(
+    "disruption_log",
+    columns(entry_id=LONG, vehicle_id=TEXT, kind=TEXT, start_time=TIME, end_time=TIME),
+    key=("entry_id",),
+)
+
+INPUT_TABLES = (RESPONSES, EXPORT_LINES, STORAGE_FILES, PASSENGER_COUNTS, DISRUPTION_LOG)

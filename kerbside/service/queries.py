@@ -37,16 +37,18 @@ def update_travel_time_stats(
 ) -> DataFrame:
     """Merge legs into the travel-time histograms kept in the database folder ``target``.
 
-    Give a finished ``day`` to add just that one, as a nightly run would. Otherwise all dates
-    are backfilled, in several batches.
+    Give a finished ``day`` to add just that one, as a nightly run would; it reads little more
+    than that day. Otherwise all dates are backfilled from one pass over the readings, in several
+    batches. Either way the same dates give the same table.
     """
     legs, found = materialize_and_measure(
         read_legs(Database(spark, data_dir), day), dates=F.collect_set(F.to_date("depart_time"))
     )
     stats = Database(spark, target or scratch_path(spark, "statistics"))
     stats.create_missing([travel_times.TRAVEL_TIME_STATS])
-    for dates in batched(sorted(found["dates"]), math.ceil(len(found["dates"]) / batches) or 1):
-        travel_times.merge_into_stats(stats, legs.where(F.to_date("depart_time").isin(*dates)))
+    dates = [day] if day else sorted(found["dates"])
+    for batch in batched(dates, math.ceil(len(dates) / batches) or 1):
+        travel_times.merge_into_stats(stats, legs, batch)
     return travel_times.read_stats(stats)
 
 

@@ -1,8 +1,10 @@
 """Distributions of travel time: per link, per pair of stops and per whole trip."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kerbside.functions.quantiles import approximate_quantiles, quantiles
 from kerbside.functions.times import day_type, seconds_between
@@ -13,6 +15,8 @@ from kerbside.trips.tracks import TRACK
 LEG_BIN_S = 15
 TRIP_BIN_MIN = 2
 
+_BIN = ("stop_tag1", "stop_tag2", "hour", "bin_start_s")
+
 TRAVEL_TIME_STATS = TableSpec(
     "travel_time_stats",
     columns(
@@ -20,11 +24,13 @@ TRAVEL_TIME_STATS = TableSpec(
         stop_tag2=TEXT,
         hour=INT,
         bin_start_s=LONG,
+        date=DATE,
         legs=LONG,
         total_s=LONG,
-        dates=T.ArrayType(DATE),
     ),
-    key=("stop_tag1", "stop_tag2", "hour", "bin_start_s"),
+    key=(*_BIN, "date"),
+    time="date",
+    period="day",
 )
 
 
@@ -101,13 +107,12 @@ def trip_time_histogram(trips: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_stats(database: Database, legs: DataFrame) -> None:
-    """Add the legs of whole dates to the stored travel-time histograms.
+def merge_into_stats(database: Database, legs: DataFrame, dates: Collection[date]) -> None:
+    """Add the legs that depart on these dates to the stored travel-time histograms.
 
-    Each stored bin lists the dates that it has counted and ignores them if they come again.
-    Batches may therefore overlap, repeat or come in any order, and need no earlier legs.
+    The bins are stored per date, and a date that comes again replaces its own. Batches may
+    therefore overlap, repeat or come in any order, and touch no other date's files.
     """
-    key = list(TRAVEL_TIME_STATS.key)
     daily = legs.groupBy(
         "stop_tag1",
         "stop_tag2",
@@ -115,30 +120,23 @@ def merge_into_stats(database: Database, legs: DataFrame) -> None:
         (F.floor(F.col("travel_s") / LEG_BIN_S) * LEG_BIN_S).alias("bin_start_s"),
         F.to_date("depart_time").alias("date"),
     ).agg(F.count("*").alias("legs"), F.sum("travel_s").alias("total_s"))
-
-    def merged(stored: DataFrame) -> DataFrame:
-        uncounted = (
-            daily.join(stored.select(*key, "dates"), key, "left")
-            .where(F.col("dates").isNull() | ~F.array_contains("dates", F.col("date")))
-            .select(*key, "legs", "total_s", F.array("date").alias("dates"))
-        )
-        return (
-            stored.unionByName(uncounted)
-            .groupBy(*key)
-            .agg(
-                F.sum("legs").alias("legs"),
-                F.sum("total_s").alias("total_s"),
-                F.sort_array(F.flatten(F.collect_list("dates"))).alias("dates"),
-            )
-        )
-
-    database.open(TRAVEL_TIME_STATS).rewrite(merged)
+    table = database.open(TRAVEL_TIME_STATS)
+    partitions = set(map(table.partition_at, dates))
+    table.rewrite(lambda _: daily.where(F.col("date").isin(*dates)), partitions)
 
 
 def read_stats(database: Database) -> DataFrame:
-    """The stored histograms, with the first and last date that each bin has counted."""
-    dates = {"first_date": F.array_min("dates"), "last_date": F.array_max("dates")}
-    return database.read(TRAVEL_TIME_STATS).withColumns(dates).drop("dates")
+    """The histograms over all stored dates, with the first and last that each bin has counted."""
+    return (
+        database.read(TRAVEL_TIME_STATS)
+        .groupBy(*_BIN)
+        .agg(
+            F.sum("legs").alias("legs"),
+            F.sum("total_s").alias("total_s"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+    )
 
 
 def _typical_and_bad(seconds: str) -> list[Column]:

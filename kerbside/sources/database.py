@@ -1,6 +1,7 @@
 """A transit database: a folder that holds one ``<name>.parquet`` per table."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +10,22 @@ from kerbside.schemas import AGENCIES, TRANSIT_TABLES, TableSpec
 from kerbside.session import concurrently, configure
 from kerbside.sources.files import SharedPath
 from kerbside.sources.scratch import scratch_path
-from kerbside.sources.table import Table
+from kerbside.sources.table import Moment, Table
 
 
 class Database:
-    """The tables in a folder. Opening one applies the library's settings to the session."""
+    """The tables in a folder. Opening one applies the library's settings to the session.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    ``period`` is the layout of tables created through it, in place of the session's setting.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, period: str | None = None) -> None:
         self.spark = configure(spark)
         self.folder = SharedPath(spark, folder)
+        self._period = period
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.folder, spec)
+        return Table(self.folder, replace(spec, period=spec.period or self._period))
 
     def table_names(self) -> list[str]:
         entries = (entry.rpartition(".") for entry in self.folder.names())
@@ -33,8 +38,9 @@ class Database:
         table.recover()
         return table
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+    def read(self, spec: TableSpec, since: Moment = None, until: Moment = None) -> DataFrame:
+        """A table's rows. A range of event times prunes partitions, but filters no rows."""
+        return self.table(spec).read_around(since, until)
 
     def agency(self) -> str | None:
         """The tag of the agency that the database serves: the one with the lowest id."""
@@ -55,7 +61,11 @@ class Database:
         """
         if not self.table_names():
             raise FileNotFoundError(f"{self.folder} holds no tables")
-        target = Database(self.spark, folder or scratch_path(self.spark, "database"))
+        if folder:
+            target = Database(self.spark, folder)
+        else:
+            # A scratch copy takes a few large batches, for which larger files are faster.
+            target = Database(self.spark, scratch_path(self.spark, "database"), period="day")
 
         def copy_table(source: Table) -> None:
             target.table(source.spec).create(source.read() if source.exists() else None)

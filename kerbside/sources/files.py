@@ -27,12 +27,17 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """Names of the entries of this folder, sorted; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """Names of this folder's entries that match a glob, sorted; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        jvm = self.spark._jvm
+        matching = getattr(jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._file_system.listStatus(self._path, matching)
+        # All paths cross over from the JVM in one call, however many there are.
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{self.uri().rstrip('/')}/")[1:])
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)

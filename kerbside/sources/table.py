@@ -1,42 +1,56 @@
 """A keyed Parquet table that can be changed in place and survives being stopped midway.
 
-Parquet has no row-level update, so a change rewrites the time partitions that it touches; rows
-without a time, such as routes and stops, share the partition ``undated``. Spark's overwrite is
-not atomic. The new rows are therefore staged in full beside the table first. If the overwrite
-is cut short, readers see the staged rows and the next writer repeats it from them. A table
-takes one writer at a time.
+Parquet has no row-level update, so a change rewrites the partitions that it touches, once each.
+They are kept small: an hour of a table with a time, or a hash bucket of a large table without one.
+Other tables, such as routes, have the single partition ``undated``.
+
+Spark first writes the new partitions in full to a hidden folder and then swaps them in one by one.
+If that swap is cut short, readers see the rows in the hidden folder and the next writer finishes
+the change from them. A table takes one writer at a time.
 """
 
 from collections.abc import Callable, Collection, Sequence
-from functools import cached_property
+from datetime import date, datetime
+from functools import cached_property, partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbside.functions.columns import ColumnOrName
+from kerbside.functions.times import as_moment, wall_clock
 from kerbside.operators.merge import keep_greatest, merge_rows
 from kerbside.schemas import TEXT, TableSpec
+from kerbside.session import concurrently
 from kerbside.sources.files import OwnFolder, SharedPath
 from kerbside.sources.scratch import materialize_and_measure, write_and_measure
 
-# How much time a partition of a new table spans. A table keeps the period it was created with.
-# Choose "hour" where a day of readings is too much to rewrite for each load.
+# How finely a new table is cut; it keeps the layout that it was created with. "hour" suits tables
+# that change all day. "day" gives fewer and larger files, and no hash buckets.
 PERIOD_SETTING = "spark.kerbside.partitionPeriod"
 _PERIOD_FORMATS = {"day": "yyyy-MM-dd", "hour": "yyyy-MM-dd'T'HH"}
+_BUCKETS = 64
 
 UNDATED = "undated"
 
+# Rows whose event time lies outside the period of their key are kept beside their partition, in a
+# folder with this suffix. All other folders can then be skipped by a filter on the event time.
+_STRAY = "-stray"
+
 # The partition of an empty file that tells other tools the columns of a table without rows.
 _COLUMNS_ONLY = "none"
 
-_PARTITION_COLUMN = "period"
+_FOLDER = "period"
+
+# Marker files: of a folder that ``create`` set up, of a change that Spark has staged in full, and
+# of such a change that has since been finished.
+_CREATED = "_KERBSIDE_LAYOUT_{}"
+_STAGED = "_SUCCESS"
+_FINISHED = "_FINISHED"
+_STAGING_PREFIX = ".spark-staging-"
 
-# Marker files: of a folder that ``create`` set up, and of a staged change and its completion.
-_CREATED = "_KERBSIDE_TABLE_BY_{}"
-_STAGED = "_STAGED"
-_PUBLISHED = "_PUBLISHED"
+Moment = date | datetime | None
 
 
 class Table:
@@ -57,24 +71,37 @@ class Table:
 
     @cached_property
     def partition(self) -> Column:
-        """The name of the partition that a row belongs to."""
-        if self.spec.time is None:
-            return F.lit(UNDATED)
-        name = F.date_format(F.expr(self.spec.time), _PERIOD_FORMATS[self._period])
-        return F.coalesce(name, F.lit(UNDATED))
+        """The name of the partition that a row belongs to. It follows from the row's key."""
+        if self.spec.time:
+            return self._period_of(self.spec.time)
+        if self.spec.bucket and self._period == "hour":
+            bucket = F.pmod(F.xxhash64(F.expr(self.spec.bucket)), F.lit(_BUCKETS))
+            return F.format_string("bucket%02d", bucket)
+        return F.lit(UNDATED)
+
+    def partition_at(self, moment: date | datetime) -> str:
+        """The name of the partition that holds the keys of this time."""
+        day, time = as_moment(moment).isoformat().split("T")
+        return day if self._period == "day" else f"{day}T{time[:2]}"
 
     def dated_partitions(self) -> list[str]:
         """The names of the time partitions ever written, in order."""
-        return [name for name in _partitions_in(self.path) if name != UNDATED]
+        return sorted({_partition_of(name) for name in _folders_in(self.path)} - {UNDATED})
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows, or those of some partitions. The frame is valid until the table changes."""
-        rows, name = self._scan(self.path), F.col(_PARTITION_COLUMN)
-        for staged in self._unpublished():
-            rows = rows.where(~name.isin(_partitions_in(staged))).union(self._scan(staged))
-        if partitions is not None:
-            rows = rows.where(name.isin(*partitions))
-        return rows.selectExpr(*self.spec.columns)
+        if partitions is None:
+            return self._read(None)
+        return self._read(lambda folder: _partition_of(folder) in partitions)
+
+    def read_around(self, since: Moment = None, until: Moment = None) -> DataFrame:
+        """The rows of the folders that can hold an event time in this range, ends included.
+
+        Other folders are not even listed. The caller still has to filter the rows.
+        """
+        if not self._is_writable() or (since is None and until is None):
+            return self.read()
+        return self._read(partial(self._may_hold, since, until))
 
     def create(self, rows: DataFrame | None = None) -> bool:
         """Create the table, empty or holding ``rows``, unless it exists. True if it was made."""
@@ -82,9 +109,9 @@ class Table:
             return False
         folder = OwnFolder(self._staging, "new")
         if rows is None:
-            self._write_empty(folder, _COLUMNS_ONLY)
+            self._no_rows().write.parquet(str(_subfolder(folder, _COLUMNS_ONLY)))
         else:
-            self._writer(rows, gather=self.spec.time is not None).parquet(str(folder), "append")
+            self._laid_out(rows).write.partitionBy(_FOLDER).parquet(str(folder), "append")
         (folder / _CREATED.format(self._period)).touch()
         folder.rename(self.path)
         return True
@@ -101,62 +128,68 @@ class Table:
         """As ``upsert``, but keys that the table lacks are ignored."""
         return self._merge(batch, prefer, insert=False)
 
-    def delete(self, condition: Column) -> None:
-        """Delete the rows for which the condition is true; partitions with none stay untouched."""
-        hit = self.read().where(condition).agg(F.collect_set(self.partition)).first()[0]
-        self.rewrite(lambda stored: stored.where(~condition.eqNullSafe(True)), hit)
-
-    def append(self, rows: DataFrame, /, **metrics: Column) -> dict[str, Any]:
-        """Add rows without looking at their keys, for logs whose readers tolerate repeats.
+    def expire(self, cutoff: date | datetime, since: Moment = None) -> None:
+        """Delete the rows whose event time is before the cutoff. Rows without one stay.
 
-        Returns the given aggregates over the added rows.
+        Give ``since`` if no older rows can be left, and their folders are not searched.
         """
-        self.recover()
-        return write_and_measure(
-            rows, lambda added: self._writer(added).parquet(str(self.path), "append"), **metrics
-        )
+        expired = F.expr(self.spec.event_time or self.spec.time) < wall_clock(cutoff)
+        old = self.read_around(since, cutoff).where(expired)
+        hit = old.agg(F.collect_set(self.partition)).first()[0]
+        self.rewrite(lambda stored: stored.where(~expired.eqNullSafe(True)), hit)
 
     def rewrite(
-        self, transform: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
+        self,
+        transform: Callable[[DataFrame], DataFrame],
+        partitions: Collection[str] | None = None,
     ) -> None:
         """Replace the rows of some partitions, or of all, by a function of those rows.
 
         The function's rows must fall in the same partitions, or in ones that do not exist yet.
+        Partitions that are left without rows are emptied last, so the function has to be one that
+        may be applied again after a stop.
         """
         self.recover()
         if partitions is not None and not partitions:
             return
-        rows = transform(self.read(partitions))
-        replaced = [p for p in _partitions_in(self.path) if partitions is None or p in partitions]
-        if not replaced:
-            self._overwrite_partitions(rows)
-            return
-        staged = OwnFolder(self._staging, "change")
-        self._writer(rows).parquet(str(staged), "append")
-        # A folder that stays empty records that its partition has no rows left.
-        for name in replaced:
-            _partition_folder(staged, name).make_folder()
-        (staged / _STAGED).touch()
-        self._publish(staged)
-        staged.remove()
+        replaced = {
+            folder
+            for folder in _folders_in(self.path)
+            if partitions is None or _partition_of(folder) in partitions
+        }
+        written = self._overwrite(transform(self.read(partitions)))["folders"]
+        concurrently(self.spark, [partial(self._empty, name) for name in replaced - set(written)])
 
     def recover(self) -> None:
-        """Finish a change that was staged in full but stopped while it was being published."""
-        if not (self.path / _CREATED.format(self._period)).exists():
+        """Finish a change that was staged in full but stopped while it was being swapped in."""
+        if not self._is_writable():
             raise PermissionError(f"{self.path} was not created as a writable table")
-        for staged in self._unpublished():
-            self._publish(staged)
+        for staged in self._unfinished():
+            self._overwrite(self._scan(staged, _folders_in(staged)))
+            (staged / _FINISHED).touch()
+
+    def _is_writable(self) -> bool:
+        return (self.path / _CREATED.format(self._period)).exists()
 
     @cached_property
     def _period(self) -> str:
         for period in _PERIOD_FORMATS:
             if (self.path / _CREATED.format(period)).exists():
                 return period
-        period = self.spec.period or self.spark.conf.get(PERIOD_SETTING, "day")
+        period = self.spec.period or self.spark.conf.get(PERIOD_SETTING, "hour")
         if period not in _PERIOD_FORMATS:
             raise ValueError(f"{PERIOD_SETTING} must be one of {list(_PERIOD_FORMATS)}")
         return period
 
+    def _period_of(self, time: str) -> Column:
+        name = F.date_format(F.expr(time), _PERIOD_FORMATS[self._period])
+        return F.coalesce(name, F.lit(UNDATED))
+
+    def _may_hold(self, since: Moment, until: Moment, folder: str) -> bool:
+        first, last = map(self.partition_at, (since or datetime.min, until or datetime.max))
+        # A year that does not fit four digits starts with a sign, and does not sort by name.
+        return first <= folder <= last or folder.endswith(_STRAY) or not folder[0].isalnum()
+
     def _merge(self, batch: DataFrame, prefer: Sequence[ColumnOrName], insert: bool) -> DataFrame:
         key = list(self.spec.key)
         supplied = [name for name in batch.columns if name in self.spec.columns or not prefer]
@@ -169,43 +202,66 @@ class Table:
         )
         return winners
 
-    def _unpublished(self) -> list[SharedPath]:
-        changes = [self._staging / name for name in self._staging.names()]
-        return [staged for staged in changes if (staged / _STAGED).exists()]
+    def _read(self, wanted: Callable[[str], bool] | None) -> DataFrame:
+        rows = self._scan(self.path, wanted and list(filter(wanted, _folders_in(self.path))))
+        for staged in self._unfinished():
+            folders = list(filter(wanted, _folders_in(staged)))
+            rows = rows.where(~F.col(_FOLDER).isin(folders)).union(self._scan(staged, folders))
+        return rows.selectExpr(*self.spec.columns)
+
+    def _scan(self, table: SharedPath, folders: list[str] | None) -> DataFrame:
+        schema = T.StructType([*self.spec.schema, T.StructField(_FOLDER, TEXT)])
+        reader = self.spark.read.schema(schema)
+        if folders is None:
+            return reader.parquet(str(table))
+        if not folders:
+            return self._no_rows().withColumn(_FOLDER, F.lit(UNDATED))
+        paths = (f"{table}/{_FOLDER}={name}" for name in folders)
+        rows = reader.option("basePath", str(table)).parquet(*paths)
+        return rows.where(F.col(_FOLDER).between(min(folders), max(folders)))
+
+    def _unfinished(self) -> list[SharedPath]:
+        changes = (self.path / name for name in self.path.names(f"{_STAGING_PREFIX}*"))
+        return [c for c in changes if (c / _STAGED).exists() and not (c / _FINISHED).exists()]
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """The table's columns and each row's folder, gathered so that a folder gets few files."""
+        folder = self.partition
+        if self.spec.event_time:
+            elsewhere = self._period_of(self.spec.event_time) != folder
+            stray = F.expr(self.spec.event_time).isNotNull() & elsewhere
+            folder = F.when(stray, F.concat(folder, F.lit(_STRAY))).otherwise(folder)
+        rows = rows.selectExpr(*self.spec.columns).to(self.spec.schema).withColumn(_FOLDER, folder)
+        is_split = self.spec.time or (self.spec.bucket and self._period == "hour")
+        return rows.hint("rebalance", _FOLDER) if is_split else rows
+
+    def _overwrite(self, rows: DataFrame) -> dict[str, Any]:
+        """Replace the folders that the rows fall in, and return their names as ``folders``."""
+
+        def write(laid_out: DataFrame) -> None:
+            writer = laid_out.write.partitionBy(_FOLDER).option("partitionOverwriteMode", "dynamic")
+            writer.parquet(str(self.path), "overwrite")
 
-    def _publish(self, staged: SharedPath) -> None:
-        self._overwrite_partitions(self._scan(staged))
-        for name in _partitions_in(staged):
-            if not _partition_folder(staged, name).names():
-                self._write_empty(self.path, name)
-        (staged / _STAGED).rename(staged / _PUBLISHED)
+        return write_and_measure(self._laid_out(rows), write, folders=F.collect_set(_FOLDER))
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(str(self.path), "overwrite")
+    def _empty(self, name: str) -> None:
+        """Overwrite a folder with no rows. A partitioned write leaves no file for them."""
+        writer = self._no_rows().withColumn(_FOLDER, F.lit(name)).write.partitionBy(_FOLDER)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(str(_subfolder(self.path, name)), "overwrite")
 
-    def _scan(self, folder: SharedPath) -> DataFrame:
-        schema = T.StructType([*self.spec.schema, T.StructField(_PARTITION_COLUMN, TEXT)])
-        return self.spark.read.schema(schema).parquet(str(folder))
+    def _no_rows(self) -> DataFrame:
+        return self.spark.range(0).select().to(self.spec.schema)
 
-    def _writer(self, rows: DataFrame, gather: bool = False) -> DataFrameWriter:
-        """With ``gather``, a shuffle brings each partition's rows together into few files."""
-        rows = rows.selectExpr(*self.spec.columns).to(self.spec.schema)
-        rows = rows.withColumn(_PARTITION_COLUMN, self.partition)
-        if gather:
-            rows = rows.hint("rebalance", _PARTITION_COLUMN)
-        return rows.write.partitionBy(_PARTITION_COLUMN)
 
-    def _write_empty(self, folder: SharedPath, partition: str) -> None:
-        typed = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.spec.schema]
-        no_rows = self.spark.range(0).select(*typed)
-        no_rows.write.parquet(str(_partition_folder(folder, partition)), "overwrite")
+def _subfolder(table: SharedPath, name: str) -> SharedPath:
+    return table / f"{_FOLDER}={name}"
 
 
-def _partition_folder(table_folder: SharedPath, name: str) -> SharedPath:
-    return table_folder / f"{_PARTITION_COLUMN}={name}"
+def _partition_of(folder: str) -> str:
+    return folder.removesuffix(_STRAY)
 
 
-def _partitions_in(table_folder: SharedPath) -> list[str]:
-    folders = (entry.partition("=") for entry in table_folder.names())
-    return [name for key, _, name in folders if key == _PARTITION_COLUMN and name != _COLUMNS_ONLY]
+def _folders_in(table: SharedPath) -> list[str]:
+    names = (entry.partition("=")[2] for entry in table.names(f"{_FOLDER}=*"))
+    return [name for name in names if name != _COLUMNS_ONLY]

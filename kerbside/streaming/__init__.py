@@ -3,5 +3,6 @@
 Responses land hours late, twice and out of order, and all of them must count. A watermark
 would drop them, so these jobs keep their state in time-partitioned tables instead of Spark's
 state store: a micro-batch opens only the partitions that it touches, however long the history.
+It rewrites them with one row per key, so files do not pile up, and retention expires them.
 Every batch handler is idempotent, which makes Spark's replay after a restart harmless.
 """

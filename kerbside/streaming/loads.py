@@ -45,8 +45,8 @@ def store_polls(database: Database, responses: DataFrame, as_of: date, active_da
     concurrently(
         database.spark,
         [
-            lambda: _store_latest_polls(database, READINGS, active),
-            lambda: _store_latest_polls(database, VALIDATION_READINGS, watched),
+            lambda: store_latest_polls(database, READINGS, active),
+            lambda: store_latest_polls(database, VALIDATION_READINGS, watched),
         ],
     )
 
@@ -63,9 +63,14 @@ def store_sightings(database: Database, responses: DataFrame) -> None:
     )
 
 
-def _store_latest_polls(database: Database, spec: TableSpec, polls: DataFrame) -> None:
-    table = database.table(spec)
-    fetches = database.open(replace(spec, name=f"{spec.name}_fetches", schema=_POLL_COLUMNS))
+def fetches_of(spec: TableSpec) -> TableSpec:
+    """The side table that holds, per key of a readings table, the poll that won it."""
+    return replace(spec, name=f"{spec.name}_fetches", schema=_POLL_COLUMNS)
+
+
+def store_latest_polls(database: Database, spec: TableSpec, polls: DataFrame) -> None:
+    """Upsert into a readings table the polls that no poll of this or an earlier batch beats."""
+    table, fetches = database.table(spec), database.open(fetches_of(spec))
     newest, touched = materialize_and_measure(
         keep_greatest(polls, spec.key, latest_poll()),
         table=F.collect_set(table.partition),
@@ -74,11 +79,10 @@ def _store_latest_polls(database: Database, spec: TableSpec, polls: DataFrame) -
     rank = F.struct(*latest_poll())
     earlier = fetches.read(touched["fetches"]).select("reading_key", rank).toDF("key", "rank")
     beaten = (F.col("key") == F.col("reading_key")) & (F.col("rank") > rank)
-    current = newest.join(earlier, beaten, "left_anti").select(*spec.columns)
-    concurrently(
-        database.spark,
-        [
-            lambda: table.rewrite(lambda old: merge_rows(old, current, spec.key), touched["table"]),
-            lambda: fetches.append(newest),
-        ],
-    )
+    current = newest.join(earlier, beaten, "left_anti")
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return merge_rows(stored, current.select(*stored.columns), spec.key)
+
+    table.rewrite(merged, touched["table"])
+    fetches.rewrite(merged, touched["fetches"])

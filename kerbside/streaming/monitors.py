@@ -1,6 +1,7 @@
 """Batch handlers that watch collection and traffic as responses land."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,10 +35,11 @@ ROUTE_ACTIVITY = TableSpec(
     time="window_start",
 )
 
-ROUTE_ACTIVITY_POLLS = TableSpec(
-    "route_activity_polls",
-    columns(route_tag=TEXT, window_start=TIME, id=TEXT, read_time=TIME),
-    key=("route_tag", "window_start", "id", "read_time"),
+# A reading is a vehicle's minute, so a vehicle's readings in a window fit one bit mask.
+ROUTE_ACTIVITY_MINUTES = TableSpec(
+    "route_activity_minutes",
+    columns(route_tag=TEXT, window_start=TIME, id=TEXT, minutes=LONG, read_time=TIME),
+    key=("route_tag", "window_start", "id"),
     time="window_start",
 )
 
@@ -62,7 +64,7 @@ SLOWDOWN_POLLS = TableSpec(
         response_id=LONG,
         entry_index=INT,
     ),
-    key=("window_start", "response_id", "entry_index"),
+    key=("window_start", "reading_key"),
     time="window_start",
 )
 
@@ -79,20 +81,21 @@ REPORTING_SPANS = TableSpec(
 def count_route_activity(database: Database, responses: DataFrame) -> None:
     """Update ``ROUTE_ACTIVITY``: distinct vehicles and readings per route and quarter hour."""
 
-    def counts(polls: DataFrame) -> DataFrame:
-        # A reading is a vehicle's minute, so a vehicle's readings in a window fit one bit mask.
-        minutes = F.expr("bit_count(bit_or(shiftleft(1L, minute(read_time))))")
-        per_vehicle = polls.groupBy("route_tag", "window_start", "id").agg(
-            minutes.alias("reads"), F.max("read_time").alias("last_read")
+    def per_vehicle(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ROUTE_ACTIVITY_MINUTES.key).agg(
+            F.bit_or("minutes").alias("minutes"), F.max("read_time").alias("read_time")
         )
-        return per_vehicle.groupBy("route_tag", "window_start").agg(
+
+    def counts(vehicles: DataFrame) -> DataFrame:
+        return vehicles.groupBy(*ROUTE_ACTIVITY.key).agg(
             F.count("*").alias("vehicles_seen"),
-            F.sum("reads").alias("reads_taken"),
-            F.max("last_read").alias("last_read"),
+            F.sum(F.bit_count("minutes")).alias("reads_taken"),
+            F.max("read_time").alias("last_read"),
         )
 
     on_routes = _readings(responses).where(F.col("route_tag").isNotNull())
-    _refresh_windows(database, on_routes, ROUTE_ACTIVITY_POLLS, ROUTE_ACTIVITY, counts)
+    marked = on_routes.withColumn("minutes", F.expr("shiftleft(1L, minute(read_time))"))
+    _refresh_windows(database, marked, ROUTE_ACTIVITY_MINUTES, per_vehicle, ROUTE_ACTIVITY, counts)
 
 
 def usual_speeds(readings: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def raise_slowdown_alerts(database: Database, responses: DataFrame, usual: DataF
 
     def alerts(polls: DataFrame) -> DataFrame:
         return (
-            _with_speed(keep_greatest(polls, ["reading_key"], latest_poll()))
+            _with_speed(polls)
             .groupBy("direction_tag", "window_start")
             .agg(F.count("*").alias("readings"), F.avg("speed_kmhr").alias("live_kmh"))
             .where(F.col("readings") >= MIN_ALERT_READINGS)
@@ -117,14 +120,16 @@ def raise_slowdown_alerts(database: Database, responses: DataFrame, usual: DataF
             .where(F.col("live_kmh") < ALERT_SPEED_SHARE * F.col("usual_kmh"))
         )
 
-    _refresh_windows(database, _readings(responses), SLOWDOWN_POLLS, SLOWDOWN_ALERTS, alerts)
+    latest = partial(keep_greatest, key=SLOWDOWN_POLLS.key, rank=latest_poll())
+    readings = _readings(responses)
+    _refresh_windows(database, readings, SLOWDOWN_POLLS, latest, SLOWDOWN_ALERTS, alerts)
 
 
 def track_silences(database: Database, responses: DataFrame) -> None:
     """Merge a batch's report times into ``REPORTING_SPANS``.
 
     A late report can only extend or join spans, so the spans are all the state there is, and
-    those whose gap ended before the batch's first day are not even read.
+    those whose gap ended before the batch's first report are not even read.
     """
     table = database.open(REPORTING_SPANS)
     extent = [F.min("first_read").alias("first_read"), F.max("last_read").alias("last_read")]
@@ -136,9 +141,9 @@ def track_silences(database: Database, responses: DataFrame) -> None:
         .groupBy("vehicle_id", bucket)
         .agg(*extent)
         .drop("bucket"),
-        first_day=F.to_date(F.min("first_read")).cast("string"),
+        first=F.min("first_read").cast("string"),
     )
-    if batch["first_day"] is None:
+    if batch["first"] is None:
         return
 
     def merged(stored: DataFrame) -> DataFrame:
@@ -156,7 +161,8 @@ def track_silences(database: Database, responses: DataFrame) -> None:
             .withColumn("gap_s", seconds_between("last_read", F.coalesce("next_read", now)))
         )
 
-    since = [name for name in table.dated_partitions() if name >= batch["first_day"]]
+    first = batch["first"].replace(" ", "T")
+    since = [name for name in table.dated_partitions() if name >= first[: len(name)]]
     table.rewrite(merged, [UNDATED, *since])
 
 
@@ -176,18 +182,24 @@ def _with_speed(readings: DataFrame) -> DataFrame:
 def _refresh_windows(
     database: Database,
     readings: DataFrame,
-    polls_spec: TableSpec,
+    state_spec: TableSpec,
+    reduce: Callable[[DataFrame], DataFrame],
     results_spec: TableSpec,
     summarise: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Log a batch's readings, then recompute from the log the windows that they fall in."""
-    polls, results = database.open(polls_spec), database.open(results_spec)
-    touched = polls.append(
-        readings.withColumn("window_start", bucket_start("read_time", WINDOW_S)),
-        polls=F.collect_set(polls.partition),
+    """Fold a batch into the state, one row per key, and recompute the windows that it touches."""
+    state, results = database.open(state_spec), database.open(results_spec)
+    windowed = readings.withColumn("window_start", bucket_start("read_time", WINDOW_S))
+    batch, touched = materialize_and_measure(
+        reduce(windowed.select(*state_spec.columns)),
+        state=F.collect_set(state.partition),
         results=F.collect_set(results.partition),
-        windows=F.collect_set(F.unix_seconds("window_start")),
     )
-    stale = F.col("window_start").isin(*(F.timestamp_seconds(F.lit(s)) for s in touched["windows"]))
-    fresh = summarise(polls.read(touched["polls"]).where(stale))
-    results.rewrite(lambda stored: stored.where(~stale).unionByName(fresh), touched["results"])
+    state.rewrite(lambda stored: reduce(stored.unionByName(batch)), touched["state"])
+
+    windows = batch.select("window_start").distinct()
+    fresh = summarise(state.read(touched["state"]).join(windows, "window_start", "left_semi"))
+    results.rewrite(
+        lambda stored: stored.join(windows, "window_start", "left_anti").unionByName(fresh),
+        touched["results"],
+    )

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from kerbside.ingest.queries import DEFAULT_AS_OF
 from kerbside.schemas import (
     AGENCIES,
+    DIRECTIONS,
     READINGS,
     RESPONSES,
     ROUTES,
+    STOPS,
     VALIDATION_READINGS,
     VEHICLES,
     WATCH_LIST,
@@ -27,8 +29,9 @@ from kerbside.session import concurrently
 from kerbside.settings import RETENTION_DAYS
 from kerbside.sources.database import Database
 from kerbside.sources.scratch import materialize
-from kerbside.streaming import loads, monitors, trips
+from kerbside.streaming import live, loads, monitors, trips
 from kerbside.streaming.runner import BatchHandler, follow, replay
+from kerbside.trips.segmentation import OFFSET_HOURS
 
 DEFAULT_BATCHES = 3
 
@@ -72,6 +75,22 @@ def incremental_trips(
     return _run(source, READINGS, trips.emit_trips, [result], batches).read(result)
 
 
+def stream_trips_with_retention(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    as_of: date = DEFAULT_AS_OF,
+    retention_days: int = RETENTION_DAYS,
+    offset_hours: float = OFFSET_HOURS,
+) -> DataFrame:
+    """Load polls, derive hourly trips and stop times, and purge, all in one stream."""
+    tables = [AGENCIES, VEHICLES, READINGS, DIRECTIONS, STOPS]
+    tables += [live.HOURLY_TRIPS, live.HOURLY_STOP_TIMES]
+    handler = live.LiveSystem(retention_days, offset_hours, as_of)
+    return live.read_tables(_run(Database(spark, data_dir), RESPONSES, handler, tables, batches))
+
+
 def stream_route_activity(
     spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:

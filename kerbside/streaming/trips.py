@@ -8,7 +8,7 @@ from kerbside.functions.times import plus_seconds
 from kerbside.operators.ordering import Ordering
 from kerbside.schemas import DOUBLE, TEXT, TIME, TableSpec, columns
 from kerbside.sources.database import Database
-from kerbside.sources.scratch import materialize
+from kerbside.sources.scratch import materialize, materialize_and_measure
 from kerbside.sources.table import Table
 from kerbside.trips.segmentation import OFFSET_HOURS, READING_ORDER, label_trips, vehicle_readings
 
@@ -17,7 +17,6 @@ RECEIVED_READINGS = TableSpec(
     columns(reading_key=TEXT, id=TEXT, read_time=TIME, direction_tag=TEXT, lat=DOUBLE, lon=DOUBLE),
     key=("reading_key", "read_time"),
     time="read_time",
-    period="day",
 )
 
 DAILY_TRIPS = TableSpec(
@@ -48,12 +47,16 @@ def emit_trips(database: Database, readings: DataFrame) -> None:
     written in full. A late reading makes only its own vehicle's part of that day be cut again.
     """
     received, trips = database.open(RECEIVED_READINGS), database.open(DAILY_TRIPS)
-    timed = readings.where(F.col("read_time").isNotNull())
     reach = F.sequence(
         F.to_date(plus_seconds("read_time", F.lit(-_OFFSET_S))),
         F.to_date(plus_seconds("read_time", F.lit(_OFFSET_S))),
     )
-    touched = received.append(timed, days=F.flatten(F.collect_set(reach.cast("array<string>"))))
+    timed, touched = materialize_and_measure(
+        readings.where(F.col("read_time").isNotNull()).select(*RECEIVED_READINGS.columns),
+        days=F.flatten(F.collect_set(reach.cast("array<string>"))),
+        partitions=F.collect_set(received.partition),
+    )
+    received.rewrite(lambda stored: stored.union(timed).distinct(), touched["partitions"])
 
     written = set(trips.dated_partitions())
     newly_closed = _closed_days(received) - written
@@ -67,22 +70,26 @@ def emit_trips(database: Database, readings: DataFrame) -> None:
         chosen = repeated.where(_is_among(days))
         return chosen.withColumn("interval_start", F.col("date").cast("timestamp"))
 
-    nearby = by_day(received.read(_with_adjacent(days)))
+    adjacent = _with_adjacent(days)
+    nearby = by_day(received.read({p for p in received.dated_partitions() if _day(p) in adjacent}))
     changed = materialize(by_day(timed).select(*_VEHICLE_DAY).distinct())
     is_new = _is_among(newly_closed)
     revisited = nearby.where(~is_new).join(changed, _VEHICLE_DAY, "left_semi")
-    # A replayed batch is received twice.
-    due = materialize(nearby.where(is_new).unionByName(revisited).distinct())
+    due = materialize(nearby.where(is_new).unionByName(revisited))
     ending = label_trips(due, _DAY_ORDER).where(F.to_date("trip_end") == F.col("date"))
     cut = ending.select(*DAILY_TRIPS.columns).distinct()
     trips.rewrite(lambda old: old.join(changed, _VEHICLE_DAY, "left_anti").unionByName(cut), days)
 
 
 def _closed_days(received: Table) -> set[str]:
-    days = received.dated_partitions()
-    settled_until = plus_seconds(F.max("read_time"), F.lit(-_OFFSET_S))
-    first_open = received.read(days[-1:]).agg(F.to_date(settled_until).cast("string")).first()[0]
-    return {day for day in days if day < first_open}
+    partitions = received.dated_partitions()
+    settled_until = F.to_date(plus_seconds(F.max("read_time"), F.lit(-_OFFSET_S))).cast("string")
+    first_open = received.read(partitions[-1:]).agg(settled_until).first()[0]
+    return {day for day in map(_day, partitions) if first_open and day < first_open}
+
+
+def _day(partition: str) -> str:
+    return partition.partition("T")[0]
 
 
 def _is_among(days: set[str]) -> Column:

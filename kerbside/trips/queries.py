@@ -35,7 +35,8 @@ def segment_trips(
 ) -> DataFrame:
     """The readings of the trips that end in an interval, each labelled with its trip."""
     interval = segmentation.Interval(left, right, offset_hours)
-    return segmentation.trip_readings(Database(spark, data_dir).read(READINGS), interval)
+    readings = Database(spark, data_dir).read(READINGS, *interval.padded)
+    return segmentation.trip_readings(readings, interval)
 
 
 def trip_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +50,16 @@ def predict_stop_times(
     *,
     left: datetime | None = None,
     right: datetime | None = None,
+    offset_hours: float = segmentation.OFFSET_HOURS,
 ) -> DataFrame:
     """When each trip passed each stop of its direction, from its three nearest readings.
 
-    With ``left`` and ``right``, only the trips that end in that interval.
+    With ``left`` and ``right``, only the trips that end in that interval. They are cut from the
+    readings within ``offset_hours`` of it, which should exceed the longest trip.
     """
     if (left is None) != (right is None):
         raise ValueError("give both left and right, or neither")
-    interval = segmentation.Interval(left, right) if left else None
+    interval = segmentation.Interval(left, right, offset_hours) if left else None
     return visits.read_stop_times(Database(spark, data_dir), interval)
 
 

@@ -38,11 +38,16 @@ class Interval:
     right: datetime
     offset_hours: float = OFFSET_HOURS
 
+    @property
+    def padded(self) -> tuple[datetime, datetime]:
+        """The start and end of the readings that are read."""
+        offset = timedelta(hours=self.offset_hours)
+        return self.left - offset, self.right + offset
+
     def holds(self, column: str, padded: bool = False) -> Column:
         """True for times inside the interval or, if ``padded``, within the offset of it."""
-        padding = timedelta(hours=self.offset_hours if padded else 0)
-        time = F.col(column)
-        return (time >= wall_clock(self.left - padding)) & (time < wall_clock(self.right + padding))
+        start, end = self.padded if padded else (self.left, self.right)
+        return (F.col(column) >= wall_clock(start)) & (F.col(column) < wall_clock(end))
 
 
 def vehicle_readings(readings: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Stop visits, the legs between them, and how well their times are estimated."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import valid_position
 from kerbside.functions.quantiles import quantile
-from kerbside.functions.times import MICROS_PER_SECOND, seconds_between
+from kerbside.functions.times import MICROS_PER_SECOND, as_moment, seconds_between
 from kerbside.operators.joins import join_covering_spans
 from kerbside.schemas import (
     DIRECTIONS,
@@ -21,8 +21,9 @@ from kerbside.schemas import (
     columns,
 )
 from kerbside.sources.database import Database
-from kerbside.trips.segmentation import OFFSET_HOURS, Interval
+from kerbside.trips.segmentation import Interval
 from kerbside.trips.tracks import TRACK, Tracks
+from kerbside.trips.whole_trips import trips_under_way
 
 # A track that came closer to a stop than this, in Manhattan degrees, really visited it.
 VISIT_DISTANCE = 0.005
@@ -99,7 +100,8 @@ def legs_between(visits: DataFrame) -> DataFrame:
 
 def read_stop_times(database: Database, interval: Interval | None = None) -> DataFrame:
     """``stop_times`` of all the trips in a database, or of those that end in an interval."""
-    tracks = Tracks.from_readings(database.read(READINGS), interval)
+    readings = database.read(READINGS, *(interval.padded if interval else ()))
+    tracks = Tracks.from_readings(readings, interval)
     return stop_times(tracks, database.read(DIRECTIONS), database.read(STOPS))
 
 
@@ -109,13 +111,14 @@ def read_visits(database: Database) -> DataFrame:
 
 
 def read_legs(database: Database, day: date | None = None) -> DataFrame:
-    """All the legs in a database, or those that depart on one day, reading only around it."""
+    """All the legs in a database, or exactly those of them that depart on one day."""
     if day is None:
         return legs_between(read_visits(database))
-    midnight = datetime.combine(day, time.min)
-    # A trip that is under way at the end of the day ends within the offset.
-    trips = Interval(midnight, midnight + timedelta(days=1, hours=OFFSET_HOURS))
-    legs = legs_between(reached(read_stop_times(database, trips)))
+    # Visit times are rounded, so one may fall on midnight though its trip ended just before.
+    left, right = as_moment(day) - timedelta(seconds=1), as_moment(day) + timedelta(days=1)
+    tracks = Tracks.from_trip_rows(trips_under_way(database, left, right))
+    times = stop_times(tracks, database.read(DIRECTIONS), database.read(STOPS))
+    legs = legs_between(reached(times))
     return legs.where(F.to_date("depart_time") == F.lit(day))
 
 

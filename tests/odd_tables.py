@@ -55,6 +55,8 @@ class _Maker:
             "feed_responses": self.responses(polled),
             "location_export_lines": self.export(self.readings(datetime(2024, 1, 21), 2, 8)),
             "storage_files": self.spoil("file_path", map(self.file, range(40))),
+            "passenger_counts": self.spoil("count_id", map(self.passenger_count, range(200))),
+            "disruption_log": self.spoil("entry_id", map(self.call, enumerate(readings[::9]))),
         }
 
     def chance(self, share: float) -> bool:
@@ -279,3 +281,25 @@ class _Maker:
             "data_length": self.random.choice([0, 262_144, 52_429, 10**13]),
             "index_length": self.random.choice([0, 0, 0, None]),
         }
+
+    def passenger_count(self, number: int) -> dict:
+        (_, direction), path = self.random.choice(list(self.paths.items()))
+        first, second = (f"{stop['tag']}_{direction}" for stop in self.random.choices(path, k=2))
+        return {
+            "count_id": number,
+            "from_stop_key": first,
+            "to_stop_key": second,
+            "hour_start": self.time(datetime(2024, 1, 22), 9).replace(minute=0),
+            "riders": self.random.randint(-1, 9),
+        }
+
+    def call(self, numbered: tuple[int, dict]) -> dict:
+        number, reading = numbered
+        minutes = timedelta(minutes=self.random.choice([-5, 0, 20, 3000]))
+        return {
+            "entry_id": number,
+            "vehicle_id": reading["id"],
+            "kind": self.random.choice(["detour", "breakdown", "crawl", "Crawl ", "lost property"]),
+            "start_time": reading["read_time"],
+            "end_time": reading["read_time"] + minutes,
+        }

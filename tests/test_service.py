@@ -1,17 +1,20 @@
 """The boundaries of the service and anomaly rules, on a few rows each."""
 
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date
+from functools import partial
+from itertools import chain
 
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 
 from kerbside.anomalies import delays, positions
 from kerbside.reports import activity
 from kerbside.schemas import CONNECTIONS, DIRECTIONS, READINGS, ROUTES, SCHEDULES
 from kerbside.service import queries, timetable, usage, waits
-from kerbside.trips.visits import STOP_TIMES, legs_between
+from kerbside.session import concurrently
+from kerbside.sources.database import Database
+from kerbside.trips.visits import STOP_TIMES, legs_between, read_legs
 from tests.support import assert_same_rows, at, defined_result, frame, records, tuples, write_tables
 
 HOUR, DAY = 3600, 86_400
@@ -124,25 +127,52 @@ def test_weekly_reports_span_eight_dates(spark, directions):
     assert row[4:] == ("1", "Mon", 0, 3, "22:00:00", "06:00:00")
 
 
+@pytest.fixture
+def overnight_tables(tmp_path):
+    """A trip from 22:00 to 03:25, one of nine days, and a tag that a reading weeks away repairs."""
+    night = [("night", 14 * HOUR + 300 * n, "A", n) for n in range(66)]
+    endless = [("endless", 590 * n, "A", n / 20) for n in range(1300)]
+    rare = [("rare", -20 * DAY, "A", 0), ("rare", 0, None, 0)]
+    rare += [("rare", 60 * n, "A", n) for n in range(1, 5)]
+    readings = [
+        {"reading_key": f"{id_}{t}", "id": id_, "read_time": at(t), "direction_tag": tag}
+        | {"lat": stop / 100, "lon": 0.0}
+        for id_, t, tag, stop in night + endless + rare
+    ]
+    stops = [
+        {"stop_key": f"{n}", "tag": f"{n}", "direction_tag": "A", "stop_along_direction": n}
+        | {"lat": n / 100, "lon": 0.0}
+        for n in range(66)
+    ]
+    directions = [{"tag": "A"}]
+    return write_tables(tmp_path, vehicle_locations=readings, stops=stops, directions=directions)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd_tables", "overnight_tables"])
+def test_the_nightly_legs_of_all_dates_are_those_of_one_run(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    legs = defined_result("leg_travel_times", data_dir)
+    days = {departs.date() for (departs,) in tuples(legs, "depart_time")}
+
+    def that_night(day: date) -> list[tuple]:
+        return tuples(read_legs(Database(spark, data_dir), day))
+
+    nightly = concurrently(spark, [partial(that_night, day) for day in days])
+    assert_same_rows(chain.from_iterable(nightly), tuples(legs))
+
+
 def test_nightly_statistics_add_up_in_any_order_and_count_no_day_twice(spark, sample, tmp_path):
     days = [date(2024, 1, 26), date(2024, 1, 25), date(2024, 1, 26)]
     for day in days:
-        stats = queries.update_travel_time_stats(spark, sample, target=f"{tmp_path}/db", day=day)
+        earlier_files = set(tmp_path.rglob("*2024-01-25/*.parquet"))
+        stats = queries.update_travel_time_stats(spark, sample, target=str(tmp_path), day=day)
+    assert earlier_files and earlier_files <= set(tmp_path.rglob("*.parquet"))
 
-    given = {
-        name: records(pq.read_table(f"{sample}/{name}.parquet"))
-        for name in ("vehicle_locations", "directions", "stops")
-    }
-    readings = [row for row in given.pop("vehicle_locations") if row["read_time"]]
     bins = defaultdict(list)
-    for day in set(days):
-        first, last = datetime(2024, 1, day.day - 1, 21), datetime(2024, 1, day.day + 1, 6)
-        nearby = [row for row in readings if first <= row["read_time"] < last]
-        that_night = write_tables(tmp_path / f"{day}", vehicle_locations=nearby, **given)
-        for leg in records(defined_result("leg_travel_times", that_night)):
-            departs, seconds = leg["depart_time"], leg["travel_s"]
-            if departs.date() == day:
-                link = leg["stop_tag1"], leg["stop_tag2"]
-                bins[*link, departs.hour, seconds - seconds % 15].append(seconds)
+    for leg in records(defined_result("leg_travel_times", sample)):
+        departs, seconds = leg["depart_time"], leg["travel_s"]
+        if departs.date() in days:
+            link = leg["stop_tag1"], leg["stop_tag2"]
+            bins[*link, departs.hour, seconds - seconds % 15].append(seconds)
     expected = [(*key, len(seconds), sum(seconds)) for key, seconds in bins.items()]
     assert_same_rows(tuples(stats.drop("first_date", "last_date")), expected)

@@ -1,14 +1,16 @@
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kerbside.ingest.legacy import REJECTED_LINES, import_export
 from kerbside.ingest.loads import expire_readings
-from kerbside.schemas import EXPORT_LINES, READINGS, VALIDATION_READINGS
+from kerbside.schemas import EXPORT_LINES, READINGS, SCHEDULES, VALIDATION_READINGS
 from kerbside.sources.database import Database
-from kerbside.sources.table import PERIOD_SETTING, Table
+from kerbside.sources.table import PERIOD_SETTING
 from tests.support import frame, tuples, write_tables
 
 MONDAY, TUESDAY, UNDATED = "a_2024-01-22 08:00", "a_2024-01-23 08:00", "no time in this key"
@@ -47,7 +49,7 @@ def test_upsert_is_idempotent_and_leaves_other_days_untouched(spark, table):
         assert tuples(table.read(), "reading_key", "speed_kmhr", "id") == sorted(
             [(MONDAY, 1, "a"), (TUESDAY, 3, "a"), (UNDATED, None, "a"), ("12:30", 4, None)]
         )
-    assert table.dated_partitions() == ["2024-01-22", "2024-01-23"]
+    assert table.dated_partitions() == ["2024-01-22T08", "2024-01-23T08"]
     assert monday and monday <= data_files(table)
 
 
@@ -74,14 +76,27 @@ def test_update_never_inserts_and_an_empty_batch_writes_nothing(spark, table):
     assert data_files(table) == files
 
 
-def test_a_change_stopped_after_wiping_a_partition_loses_nothing(spark, table, monkeypatch):
-    def wipe_and_stop(self, rows):
-        self._write_empty(self.path, "2024-01-22")
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "_overwrite_partitions", wipe_and_stop)
-        table.upsert(speeds(spark, [("b_2024-01-22 08:00", 2)]))
+def test_a_minute_of_polls_or_a_timetable_is_one_write_of_one_file(spark, database, monkeypatch):
+    readings = [{"reading_key": f"a_2024-01-22 {hour:02d}:00"} for hour in range(24)]
+    cells = [{"schedule_key": f"{route}_w_{n:08d}"} for route in range(40) for n in range(3)]
+    for spec, rows in ((READINGS, readings), (SCHEDULES, cells)):
+        table = database.table(spec)
+        table.create(frame(spark, spec, rows))
+        before, writes = data_files(table), Mock(wraps=DataFrameWriter.parquet)
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", lambda *arguments: writes(*arguments))
+            table.upsert(frame(spark, spec, rows[:1] if spec is READINGS else rows[:3]))
+        assert len(before) > 20 and len(before - data_files(table)) == 1
+        assert sum(str(database.folder) in call.args[1] for call in writes.mock_calls) == 1
+
+
+def test_a_change_stopped_after_wiping_a_partition_loses_nothing(spark, table):
+    table.upsert(speeds(spark, [("b_2024-01-22 08:00", 2)]))
+    # What a stop leaves when Spark has removed the old partition and not yet put in the new one.
+    staged = Path(f"{table.path}/.spark-staging-1")
+    staged.mkdir()
+    (staged / "_SUCCESS").touch()
+    (staged.parent / "period=2024-01-22T08").rename(staged / "period=2024-01-22T08")
     assert stored(table) == {MONDAY: 1, TUESDAY: 1, UNDATED: 1, "b_2024-01-22 08:00": 2}
 
     table.upsert(speeds(spark, [("b_2024-01-22 08:00", 3)]))
