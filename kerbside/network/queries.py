@@ -1,5 +1,6 @@
 """Network lookups, graph builds and graph analyses over a folder of tables."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ from kerbside.sources.database import Database
 from kerbside.sources.scratch import materialize
 from kerbside.trips.visits import read_legs
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_ORIGIN = "5000"
 
 # 07:00, 12:00 and 17:00, in milliseconds since midnight.
@@ -111,6 +114,7 @@ def connections_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Database(spark, data_dir)
     if source.table(CONNECTIONS).exists():
         return source.read(CONNECTIONS)
+    logger.warning("%s has no connections table; deriving the pairs from its stops", data_dir)
     return graph.walking_connections(graph.read_positions(source))
 
 
@@ -166,7 +170,8 @@ def stop_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def critical_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of shortest journeys that pass each stop: where a closure hurts most."""
     network = Network.from_stops(Database(spark, data_dir))
-    return betweenness(network.nodes(), network.links())
+    nodes = graph.with_place(network.nodes(), "node", network.positions)
+    return betweenness(nodes, network.links())
 
 
 def fewest_boardings(

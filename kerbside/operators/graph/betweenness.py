@@ -1,155 +1,227 @@
 """Betweenness centrality, estimated from the shortest paths out of sampled pivot nodes.
 
-The method is that of Brandes and Pich, "Centrality estimation in large networks" (2007). The
+The estimate is that of Brandes and Pich, "Centrality estimation in large networks" (2007). The
 number of pivots follows from Hoeffding's bound and grows with the logarithm of the node count;
 a graph with no more nodes than that is solved exactly.
+
+The search runs on a ``BlockedGraph``, one task per block and batch of pivots. Blocks tell each
+other two things about the nodes on their borders. An *arrival* goes forward: how far a node is
+from each pivot through the sender, and by how many paths. A *credit* comes back: what each of those
+paths earns at the node and beyond it. A block searches again whenever what it was told changes.
 """
 
 import math
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.graph.adjacency import Adjacency
-from kerbside.operators.ordering import Ordering
-from kerbside.session import broadcast_limit
-from kerbside.sources.scratch import ScratchTable, materialize, materialize_and_measure
+from kerbside.operators.graph.blocks import BlockedGraph
+from kerbside.operators.partitioning import shuffle_partitions
+from kerbside.sources.scratch import materialize, materialize_and_measure
 
 # The chance that any node's estimate misses the error bound.
 _FAILURE_CHANCE = 0.01
 
-# Dependencies are summed in whole millionths, which gives the same total in any order.
-_MILLION = 1_000_000
-
-# Two 32-bit node numbers.
-_BYTES_PER_LINK = 8
-
+_PIVOTS_PER_BATCH = 384
 # (pivot, node) pairs that a task searches at once.
 _PAIRS_PER_SEARCH = 200_000
 
+# Where the borders fall changes the order of additions. Dependencies are therefore summed in whole
+# millionths, rounded at a point that no simple fraction hits.
+_MILLION = 1_000_000
+_ROUNDING_POINT = 0.5 - 1e-3 * math.pi
+
+_ARRIVAL, _RELAY, _CREDIT, _TOTAL = range(4)
+# The sender of the arrivals that start the search.
+_NOWHERE = -1
+_SUBJECT = ["kind", "node", "sender"]
+_FIELDS = (
+    "block int, batch int, offer boolean, kind int, node string, sender int,"
+    " depths array<double>, amounts array<double>"
+)
+
 
 def betweenness(nodes: DataFrame, links: DataFrame, max_error: float = 0.05) -> DataFrame:
     """Each ``node`` with the share of shortest paths between other nodes that pass through it.
 
-    ``links`` must be distinct and count as length 1. The estimate is off by at most
-    ``max_error`` and is the same on every run.
-
-    If the numbered links are within the broadcast limit, the pivots are spread over the
-    cluster and each task searches from its own. Otherwise the graph stays partitioned and is
-    searched from all pivots at once, by joins.
+    ``nodes`` have a ``place`` each (see ``least_labels``). ``links`` must be distinct and count as
+    length 1. The estimate is off by at most ``max_error`` and is the same on every run.
     """
-    nodes, counted = materialize_and_measure(nodes.select("node"), nodes=F.count("*"))
+    nodes, counted = materialize_and_measure(nodes.select("node", "place"), nodes=F.count("*"))
     n = counted["nodes"]
     if n < 3:
-        return nodes.withColumn("betweenness", F.lit(0.0))
+        return nodes.select("node", F.lit(0.0).alias("betweenness"))
     pivots = min(n, math.ceil(math.log(2 * n / _FAILURE_CHANCE) / (2 * max_error**2)))
+    batches = math.ceil(pivots / _PIVOTS_PER_BATCH)
+    width = math.ceil(pivots / batches)
+
+    # A loop is on no shortest path, and gives a dead end a home block.
+    looped = links.select("src", "dst").union(nodes.select("node", "node"))
+    edges = looped.join(nodes.toDF("src", "place"), "src").withColumn("cost", F.lit(1))
+    graph = BlockedGraph.cut(materialize(edges), min_blocks=2)
+    state = graph.settle(_starts(graph.homes, pivots, width), partial(_step, batches))
+
+    total = F.sum(F.col("amounts")[0].cast("decimal(20, 0)")).cast("double") / _MILLION
+    estimate = F.round(total * (n / (pivots * (n - 1) * (n - 2))), 10).alias("estimate")
+    estimates = state.where(F.col("kind") == _TOTAL).groupBy("node").agg(estimate)
+    bounded = F.least(F.zeroifnull("estimate"), F.lit(1.0))
+    return nodes.join(estimates, "node", "left").select("node", bounded.alias("betweenness"))
+
+
+def _starts(homes: DataFrame, pivots: int, width: int) -> DataFrame:
+    """An arrival by one path of no length at each pivot. Only the few pivots are numbered."""
+    drawn = homes.orderBy(F.xxhash64("node"), "node").limit(pivots)
+    number = F.row_number().over(Window.orderBy("block", "node")) - 1
+    lanes = F.sequence(F.lit(0), F.lit(width - 1))
+    paths = F.transform(lanes, lambda lane: (lane == F.col("number") % width).cast("double"))
+    return drawn.withColumn("number", number).select(
+        "block",
+        F.floor(F.col("number") / width).cast("int").alias("batch"),
+        F.lit(True).alias("offer"),
+        F.lit(_ARRIVAL).alias("kind"),
+        "node",
+        F.lit(_NOWHERE).alias("sender"),
+        F.array_repeat(F.lit(0.0), width).alias("depths"),
+        paths.alias("amounts"),
+    )
 
-    numbers = _number_in_hash_order(nodes)
-    for end in ("src", "dst"):
-        links = links.join(numbers.toDF(end, f"{end}_number"), end)
-    links, size = materialize_and_measure(
-        links.select("src_number", "dst_number").toDF("src", "dst"), links=F.count("*")
+
+def _step(batches: int, edges: DataFrame, rows: DataFrame) -> DataFrame:
+    per_batch = edges.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+    # A search is much work on few bytes, so the number of tasks is not left to Spark.
+    edge_groups, row_groups = (
+        side.repartition(shuffle_partitions(rows), "block", "batch").groupBy("block", "batch")
+        for side in (per_batch, rows)
     )
-    if max(size["links"], n) * _BYTES_PER_LINK <= broadcast_limit(nodes.sparkSession):
-        dependencies = _search_in_tasks(links, pivots, n)
-    else:
-        dependencies = _search_by_joins(links, pivots)
-
-    total = F.sum(F.col("millionths").cast("decimal(20, 0)")).cast("double") / _MILLION
-    scale = n / (pivots * (n - 1) * (n - 2))
-    estimates = dependencies.groupBy("number").agg((total * scale).alias("estimate"))
-    bounded = F.least(F.zeroifnull("estimate"), F.lit(1.0))
-    return numbers.join(estimates, "number", "left").select("node", bounded.alias("betweenness"))
-
-
-def _number_in_hash_order(nodes: DataFrame) -> DataFrame:
-    """Give each ``node`` a ``number`` from 0, so that the first few are a repeatable sample."""
-    order = Ordering(keys=["graph"], order=["hash", "node"])
-    hashed = nodes.withColumns({"graph": F.lit("all"), "hash": F.xxhash64("node")})
-    numbered = order.with_position(order.prepare(hashed), "position")
-    return materialize(numbered.select("node", (F.col("position") - 1).alias("number")))
-
-
-def _search_by_joins(links: DataFrame, pivots: int) -> DataFrame:
-    """Each pivot's dependency on each node, by one join per level outward and one back."""
-    pair = ["pivot", "node"]
-    steps = links.withColumnRenamed("src", "node")
-    reached = ScratchTable(links.sparkSession)
-
-    def level(table: ScratchTable, depth: int) -> DataFrame:
-        return table.read().where(F.col("depth") == depth)
-
-    depth = 0
-    frontier = links.sparkSession.range(pivots).select("id", "id", F.lit(1.0)).toDF(*pair, "paths")
-    while reached.append(frontier.withColumn("depth", F.lit(depth)), pairs=F.count("*"))["pairs"]:
-        frontier = (
-            level(reached, depth)
-            .join(steps, "node")
-            .groupBy("pivot", F.col("dst").alias("node"))
-            .agg(F.sum("paths").alias("paths"))
-            .join(reached.read(), pair, "left_anti")
-        )
-        depth += 1
-
-    credited = ScratchTable(links.sparkSession)
-    credited.append(level(reached, depth - 1).withColumn("dependency", F.lit(0.0)))
-    for nearer in range(depth - 2, 0, -1):
-        per_path = ((1 + F.col("dependency")) / F.col("paths")).alias("credit")
-        beyond = level(credited, nearer + 1).select("pivot", F.col("node").alias("dst"), per_path)
-        credited.append(
-            level(reached, nearer)
-            .join(steps, "node", "left")
-            .join(beyond, ["pivot", "dst"], "left")
-            .groupBy(*pair, "paths", "depth")
-            .agg((F.col("paths") * F.zeroifnull(F.sum("credit"))).alias("dependency"))
-        )
-    millionths = F.rint(F.col("dependency") * _MILLION).cast("long")
-    return credited.read().select(F.col("node").alias("number"), millionths.alias("millionths"))
-
-
-def _search_in_tasks(links: DataFrame, pivots: int, n: int) -> DataFrame:
-    """The summed dependency of each task's pivots on each node."""
-    context = links.sparkSession.sparkContext
-    ends = links.select(F.col("src").cast("int"), F.col("dst").cast("int")).toArrow()
-    graph = context.broadcast([column.to_numpy() for column in ends.columns])
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        src, dst = graph.value
-        in_order = np.lexsort((dst, src))
-        totals = np.zeros(n, np.int64)
-        for batch in batches:
-            totals += sum(_dependencies(batch["id"].to_numpy(), src[in_order], dst[in_order], n))
-        yield pd.DataFrame({"number": np.flatnonzero(totals), "millionths": totals[totals > 0]})
-
-    sources = links.sparkSession.range(0, pivots, 1, min(pivots, context.defaultParallelism))
-    return sources.mapInPandas(search, "number long, millionths long")
-
-
-def _dependencies(
-    sources: np.ndarray, src: np.ndarray, dst: np.ndarray, n: int
-) -> Iterator[np.ndarray]:
-    """Brandes' accumulation for several sources at a time; pair (i, node) is ``i * n + node``."""
-    adjacency = Adjacency(src, n)
-    width = max(1, _PAIRS_PER_SEARCH // n)
-    for start in range(0, len(sources), width):
-        chunk = sources[start : start + width]
-        frontier = np.arange(len(chunk)) * n + chunk
-        paths = np.zeros(len(chunk) * n)
-        paths[frontier] = 1
-        levels = []
-        while frontier.size:
-            edge, owner = adjacency.leaving(frontier % n)
+    return edge_groups.cogroup(row_groups).applyInPandas(_settle_block, _FIELDS)
+
+
+def _settle_block(key: tuple, edges: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+    """A block's state for one batch and, if its offers hold news, what it now tells the others."""
+    block, batch = key
+    told = rows[rows["kind"] != _TOTAL].sort_values([*_SUBJECT, "offer"])
+    content = [a.tobytes() + b.tobytes() for a, b in zip(told["depths"], told["amounts"])]
+    if not (told["offer"] & ~told[_SUBJECT].assign(content=content).duplicated()).any():
+        return rows[~rows["offer"]]
+    told = told.drop_duplicates(_SUBJECT, keep="last").assign(offer=False)
+    arrivals, credits = told[told["kind"] != _CREDIT], told[told["kind"] == _CREDIT]
+
+    # A place in the search is a node together with the block that carries on from it.
+    edges = edges.sort_values(["src", "dst", "dst_block"])
+    ends = [[*edges["src"], *edges["dst"]], [*edges["block"], *edges["dst_block"]]]
+    numbers, places = pd.MultiIndex.from_arrays(ends).factorize()
+    (src, dst), (names, owners) = np.split(numbers, 2), places.to_frame().to_numpy().T
+    entries = places.get_indexer([(node, block) for node in arrivals["node"]])
+    credited = places.get_indexer(list(zip(credits["node"], credits["sender"])))
+    exits = np.flatnonzero(owners != block)
+    relayed = np.isin(exits, dst[edges["cost"] == 0])
+    at_home = owners == block
+    at_home[entries[arrivals["kind"] == _RELAY]] = False
+
+    search = _Search(src, dst, at_home, entries, credited, exits)
+    depths, paths = np.stack(arrivals["depths"]), np.stack(arrivals["amounts"])
+    earned = np.array(credits["amounts"].tolist()).reshape(len(credits), paths.shape[1])
+    parts = min(paths.shape[1], math.ceil(paths.shape[1] * len(places) / _PAIRS_PER_SEARCH))
+    chunks = (np.array_split(table.T, parts) for table in (depths, paths, earned))
+    exit_depths, exit_paths, owed = (np.vstack(x).T for x in zip(*map(search.run, *chunks)))
+
+    def message(**columns) -> pd.DataFrame:
+        return pd.DataFrame({"batch": batch, "offer": True, "sender": block} | columns)
+
+    forward = message(
+        block=owners[exits],
+        kind=np.where(relayed, _RELAY, _ARRIVAL),
+        node=names[exits],
+        depths=list(exit_depths - relayed[:, None]),
+        amounts=list(exit_paths),
+    )
+    backward = message(
+        block=arrivals["sender"].to_numpy(),
+        kind=_CREDIT,
+        node=arrivals["node"].to_numpy(),
+        depths=list(owed[:, :0]),
+        amounts=list(owed),
+    )
+    sums = search.millionths[at_home, None].astype(np.float64)
+    totals = message(
+        block=block,
+        offer=False,
+        kind=_TOTAL,
+        node=names[at_home],
+        depths=list(sums[:, :0]),
+        amounts=list(sums),
+    )
+    found = [told, totals, forward[exit_paths.any(axis=1)], backward[backward["block"] != _NOWHERE]]
+    return pd.concat(filter(len, found))
+
+
+class _Search:
+    """Brandes' two sweeps over one block, whose nodes may be entered from outside at any depth.
+
+    Attributes:
+        millionths: Per node, the dependency on it of all pivots searched so far.
+    """
+
+    def __init__(
+        self,
+        src: np.ndarray,
+        dst: np.ndarray,
+        at_home: np.ndarray,
+        entries: np.ndarray,
+        credited: np.ndarray,
+        exits: np.ndarray,
+    ) -> None:
+        self._adjacency, self._stride = Adjacency(src, len(at_home)), dst - src
+        self._at_home, self._entries = at_home, entries
+        self._credited, self._exits = credited, exits
+        self.millionths = np.zeros(len(at_home), np.int64)
+
+    def run(
+        self, entry_depths: np.ndarray, entry_paths: np.ndarray, earned: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Depths and paths at the exits, and the credit owed to each entry; a row per pivot."""
+        depth, paths, levels = self._forward(entry_depths, entry_paths)
+        own = np.divide(self._at_home, paths, out=np.zeros_like(paths), where=paths > 0)
+        own[:, self._credited] = earned
+        beyond = np.zeros_like(paths)
+        for tail, head in reversed(levels):
+            np.add.at(beyond.ravel(), tail, own.ravel()[head] + beyond.ravel()[head])
+
+        dependency = paths * beyond * (depth > 0)
+        self.millionths += (dependency * _MILLION + _ROUNDING_POINT).astype(np.int64).sum(axis=0)
+        shortest = (entry_paths > 0) & (entry_depths == depth[:, self._entries])
+        owed = (own[:, self._entries] + beyond[:, self._entries]) * shortest
+        return depth[:, self._exits], paths[:, self._exits], owed
+
+    def _forward(self, entry_depths: np.ndarray, entry_paths: np.ndarray) -> tuple:
+        """Count shortest paths level by level. Pair (pivot, node) is ``pivot * n + node``."""
+        n = len(self._at_home)
+        pivot, entry = np.nonzero(entry_paths)
+        order = np.argsort(entry_depths[pivot, entry], kind="stable")
+        pivot, entry = pivot[order], entry[order]
+        pairs, due = pivot * n + self._entries[entry], entry_depths[pivot, entry]
+        amounts = entry_paths[pivot, entry]
+
+        depth, paths = np.zeros((2, len(entry_paths) * n))
+        tail = head = np.empty(0, np.intp)
+        levels, level, done = [], 0, 0
+        while head.size or done < len(due):
+            level = level + 1 if head.size else due[done]
+            now = slice(done, done := np.searchsorted(due, level, "right"))
+            first = paths[pairs[now]] == 0
+            reached = np.concatenate([head, pairs[now][first]])
+            np.add.at(paths, reached, np.concatenate([paths[tail], amounts[now][first]]))
+            frontier = pd.unique(reached)
+            depth[frontier] = level
+
+            edge, owner = self._adjacency.leaving(frontier % n)
             tail = frontier[owner]
-            head = tail - src[edge] + dst[edge]
-            first_reached = paths[head] == 0
-            tail, head = tail[first_reached], head[first_reached]
-            np.add.at(paths, head, paths[tail])
+            head = tail + self._stride[edge]
+            (unseen,) = np.nonzero(paths[head] == 0)
+            tail, head = tail[unseen], head[unseen]
             levels.append((tail, head))
-            frontier = pd.unique(head)
-        dependency = np.zeros_like(paths)
-        for tail, head in reversed(levels[1:]):
-            np.add.at(dependency, tail, paths[tail] / paths[head] * (1 + dependency[head]))
-        yield np.rint(dependency * _MILLION).astype(np.int64).reshape(-1, n).sum(axis=0)
+        return depth.reshape(-1, n), paths.reshape(-1, n), levels

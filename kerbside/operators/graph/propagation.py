@@ -1,13 +1,4 @@
-"""Spread least labels along edges: shortest paths, earliest arrivals and reachability.
-
-Transit networks are long and thin, so advancing one edge per Spark job would take hundreds of
-jobs. The edges are instead range-partitioned by place into blocks of bounded size. In a step,
-each block that received an offer settles all of its own paths and passes new offers across
-its borders. The number of steps is the number of borders on a path, not its number of edges,
-and a step reads and shuffles only the blocks that have work to do.
-"""
-
-import math
+"""Spread least labels along edges: shortest paths, earliest arrivals and reachability."""
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.graph.adjacency import Adjacency
-from kerbside.operators.joins import look_up
-from kerbside.session import group_limit
-from kerbside.sources.scratch import ScratchTable, materialize
+from kerbside.operators.graph.blocks import BlockedGraph
 
-_MIN_BLOCKS = 4
 _UNREACHED = np.iinfo(np.int64).max
 
 
@@ -38,62 +26,34 @@ def least_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     Scenarios, named by text, are independent searches that share the same jobs. Nodes that
     cannot be reached give no row. The edges are read several times, so pass them materialized.
     """
-    blocks, homes = _cut_into_blocks(edges)
-    log = ScratchTable(edges.sparkSession)
-    found = seeds.join(homes, "node", "left").select(
-        "scenario", "block", "node", F.col("label").cast("long"), F.lit(True).alias("offer")
-    )
-    schema = found.schema.toNullable()
-    offered_to = F.collect_set(F.when(F.col("offer"), F.col("block")))
-
-    step = 0
-    while active := log.append(found.withColumn("step", F.lit(step)), to=offered_to)["to"]:
-        has_work = F.col("block").isin(active)
-        labels = log.read().withColumn("new", F.col("offer") & (F.col("step") == step))
-        busy_edges, busy_labels = (t.where(has_work).groupBy("block") for t in (blocks, labels))
-        found = busy_edges.cogroup(busy_labels).applyInArrow(_settle_block, schema)
-        step += 1
-    return log.read().groupBy("scenario", "node").agg(F.min("label").alias("label"))
-
-
-def _cut_into_blocks(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The edges with their ``block`` and ``dst_block``, and each node's home ``block``."""
     for name, kind in (("departs", "long"), ("scenario", "string")):
         if name not in edges.columns:
             edges = edges.withColumn(name, F.lit(None).cast(kind))
-    block_count = max(_MIN_BLOCKS, math.ceil(edges.count() / group_limit(edges.sparkSession)))
-    blocked = materialize(
-        edges.repartitionByRange(block_count, "place", "src", "dst").select(
-            F.spark_partition_id().alias("block"), "src", "dst", "cost", "departs", "scenario"
-        )
+    graph = BlockedGraph.cut(edges.select("src", "dst", "cost", "place", "departs", "scenario"))
+    # A seed that no edge leaves can wait in any block.
+    offers = seeds.join(graph.homes, "node", "left").select(
+        "scenario",
+        F.zeroifnull("block").alias("block"),
+        "node",
+        F.col("label").cast("long"),
+        F.lit(True).alias("offer"),
     )
 
-    spans = blocked.groupBy("src").agg(F.min("block").alias("block"), F.max("block").alias("last"))
-    homes = spans.select(F.col("src").alias("node"), "block")
-    # The edges of a hub may fill several blocks; its home forwards its label to the others.
-    hubs = spans.where(F.col("last") > F.col("block")).select("src", "block")
-    forwarding = (
-        look_up(blocked.select("src", F.col("block").alias("dst_block")), hubs, "src")
-        .where(F.col("dst_block") != F.col("block"))
-        .distinct()
-        .withColumns({"dst": F.col("src"), "cost": F.lit(0)})
-    )
-    addressed = (
-        look_up(blocked, homes.toDF("dst", "dst_block"), "dst", "left")
-        .withColumn("dst_block", F.coalesce("dst_block", "block"))
-        .unionByName(forwarding, allowMissingColumns=True)
-    )
-    return materialize(addressed), homes
+    def step(edges: DataFrame, labels: DataFrame) -> DataFrame:
+        pairs = edges.groupBy("block").cogroup(labels.groupBy("block"))
+        return pairs.applyInArrow(_settle_block, labels.schema)
+
+    return graph.settle(offers, step).groupBy("scenario", "node").agg(F.min("label").alias("label"))
 
 
 def _settle_block(key: tuple[pa.Scalar, ...], edges: pa.Table, labels: pa.Table) -> pa.Table:
-    """The labels that a block's new offers improve, and the offers that it makes in turn."""
+    """The best label of each node that a block has reached, and the offers that it now makes."""
     block = key[0].as_py()
     names = [edges["src"], edges["dst"], labels["node"]]
     nodes = pa.concat_arrays([column.combine_chunks() for column in names]).dictionary_encode()
     src, dst, labelled = np.split(nodes.indices.to_numpy(), [len(edges), 2 * len(edges)])
     cost, departs, dst_block = (edges[name].to_numpy() for name in ("cost", "departs", "dst_block"))
-    label, new = labels["label"].to_numpy(), labels["new"].to_numpy()
+    label, new = labels["label"].to_numpy(), labels["offer"].to_numpy()
 
     results = []
     for scenario in labels["scenario"].unique():
@@ -107,10 +67,10 @@ def _settle_block(key: tuple[pa.Scalar, ...], edges: pa.Table, labels: pa.Table)
         graph = (column[usable] for column in (src, dst, cost, departs))
         relax(best, np.flatnonzero(best < before), *graph)
 
-        improved = np.flatnonzero(best < before)
+        known = np.flatnonzero(best < _UNREACHED)
         exits = (dst_block != block) & (best[dst] < before[dst])
         offers = np.unique(np.stack([dst_block[exits], dst[exits]]), axis=1)
-        to_block, node = np.hstack([np.stack([np.full(len(improved), block), improved]), offers])
+        to_block, node = np.hstack([np.stack([np.full(len(known), block), known]), offers])
         found = {
             "scenario": pa.repeat(scenario, len(node)),
             "block": to_block.astype(np.int32),

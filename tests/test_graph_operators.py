@@ -1,4 +1,5 @@
 import random
+import re
 
 import pandas as pd
 import pytest
@@ -6,12 +7,13 @@ from pyspark.sql import functions as F
 
 from kerbside.network import queries
 from kerbside.operators.graph.betweenness import betweenness
+from kerbside.operators.graph.blocks import BlockedGraph
 from kerbside.operators.graph.components import connected_components, strong_components
 from kerbside.operators.graph.pagerank import pagerank
 from kerbside.operators.graph.propagation import least_labels
-from kerbside.session import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING
+from kerbside.session import GROUP_LIMIT_SETTING
 from tests import brute_force
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 def name(number: int) -> str:
@@ -87,9 +89,7 @@ def test_pagerank_meets_its_tolerance_with_a_hub_and_dead_ends(spark, any_group_
     assert sum(scores.values()) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1_000_000])
-def test_betweenness_of_a_small_graph_is_exact_by_either_search(spark, set_conf, broadcast_bytes):
-    set_conf(BROADCAST_LIMIT_SETTING, broadcast_bytes)
+def test_betweenness_of_a_small_graph_is_exact_with_a_hub_that_spans_blocks(spark, any_group_limit):
     names, links, node_frame, link_frame = graph_frames(spark, hub_and_spokes(8))
     found = dict(tuples(betweenness(node_frame, link_frame)))
     assert found == pytest.approx(brute_force.betweenness(names, links), abs=1e-9)
@@ -114,3 +114,24 @@ def test_centrality_of_the_sample_network(spark, sample):
     assert scores == pytest.approx(brute_force.pagerank(*network), rel=0.01)
     critical = dict(tuples(queries.critical_stops(spark, sample)))
     assert critical == pytest.approx(brute_force.betweenness(*network), abs=1e-9)
+
+
+@pytest.mark.parametrize("query", [queries.fewest_boardings, queries.critical_stops])
+def test_a_step_opens_only_the_blocks_with_work(spark, small_sample, set_conf, monkeypatch, query):
+    set_conf("spark.sql.maxMetadataStringLength", 1000)
+    settle, steps = BlockedGraph.settle, []
+
+    def watched(graph, offers, step):
+        def checked(edges, rows):
+            busy = {str(block) for (block,) in tuples(rows.where("offer"), "block")}
+            assert re.search(r"PartitionFilters: \[[^]]*block", physical_plan(edges))
+            states = set(re.findall(r"(step-\w+)/shelf=state(\d+)", " ".join(rows.inputFiles())))
+            assert len(states) <= len(busy) and {block for _, block in states} <= busy
+            steps.append(busy)
+            return step(edges, rows)
+
+        return settle(graph, offers, checked)
+
+    monkeypatch.setattr(BlockedGraph, "settle", watched)
+    query(spark, small_sample)
+    assert len(set().union(*steps)) > 1
