@@ -1,10 +1,13 @@
 """Radius join of two sets of positions."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import cartesian_m, distance_m
-from kerbside.session import broadcast_limit
+from kerbside.session import broadcast_limit, group_limit
+from kerbside.sources.scratch import materialize_and_measure
 
 _CELL = ["_cell_x", "_cell_y", "_cell_z"]
 
@@ -35,6 +38,9 @@ def join_within(
 
     Spark's size estimate overlooks those copies, so it is not left to choose a broadcast. The
     right side is broadcast only if its row count is given as ``right_rows`` and is small.
+
+    A crowded cube makes many pairs from few bytes, which adaptive execution does not notice.
+    Its left rows are therefore dealt out over several tasks, each with a copy of its right rows.
     """
     reach = radius_m + _SLACK_M
     side = 2 * reach
@@ -42,14 +48,49 @@ def join_within(
         left = left.withColumn(cell, F.floor(axis / side))
     for cell, axis in zip(_CELL, cartesian_m(*right_position)):
         reached = F.sequence(F.floor((axis - reach) / side), F.floor((axis + reach) / side))
-        right = right.withColumn(f"{cell}_reached", F.explode(reached))
+        right = right.withColumn(cell, F.explode(reached))
+    distance = distance_m(*left_position, *right_position)
+
+    def paired(left: DataFrame, right: DataFrame, keys: list[str], strategy: str) -> DataFrame:
+        offered = right.withColumnsRenamed({key: f"{key}_reached" for key in keys}).hint(strategy)
+        same_cell = [F.col(key) == F.col(f"{key}_reached") for key in keys]
+        return (
+            left.join(offered, [*same_cell, distance <= radius_m], how)
+            .withColumn("distance_meters", distance)
+            .drop(*keys, *(f"{key}_reached" for key in keys))
+        )
+
     most_rows = broadcast_limit(left.sparkSession) // _BYTES_PER_RIGHT_ROW
-    right = right.hint("merge" if right_rows is None or right_rows > most_rows else "broadcast")
+    strategy = "merge" if right_rows is None or right_rows > most_rows else "broadcast"
+    crowded, tasks = _crowded_cells(left, right)
+    if not tasks:
+        return paired(left, right, _CELL, strategy)
 
-    distance = distance_m(*left_position, *right_position)
-    same_cell = [F.col(cell) == F.col(f"{cell}_reached") for cell in _CELL]
-    return (
-        left.join(right, [*same_cell, distance <= radius_m], how)
-        .withColumn("distance_meters", distance)
-        .drop(*_CELL, *(f"{cell}_reached" for cell in _CELL))
+    def dealt(rows: DataFrame, share: Column) -> DataFrame:
+        shared = rows.join(crowded, _CELL).withColumn("_share", share).drop("_shares")
+        # Shares are hashed to tasks; with spare ones, few have to meet in the same.
+        return shared.repartition(2 * tasks, *_CELL, "_share")
+
+    dealt_left = dealt(left, F.pmod(F.xxhash64(*left.columns), F.col("_shares")))
+    copied_right = dealt(right, F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    calm = (rows.join(crowded, _CELL, "left_anti") for rows in (left, right))
+    return paired(*calm, _CELL, strategy).unionByName(
+        paired(dealt_left, copied_right, [*_CELL, "_share"], "merge")
     )
+
+
+def _crowded_cells(left: DataFrame, right: DataFrame) -> tuple[DataFrame | None, int]:
+    """The cubes with more pairs than a task is given, the ``_shares`` of each, and their sum.
+
+    Only cubes with many right rows count. One with few and a great many left rows is large in
+    bytes too, and Spark splits it. So the larger side is seldom read for this.
+    """
+    limit = group_limit(left.sparkSession)
+    full = right.groupBy(*_CELL).agg(F.count("*").alias("_right"))
+    full = full.where(F.col("_right") > math.isqrt(limit))
+    if full.isEmpty():
+        return None, 0
+    shares = F.least(F.count("*"), F.ceil(F.sum("_right") / limit)).alias("_shares")
+    cells = left.join(full, _CELL).groupBy(*_CELL).agg(shares).where(F.col("_shares") > 1)
+    crowded, total = materialize_and_measure(cells, shares=F.sum("_shares"))
+    return crowded, total["shares"] or 0

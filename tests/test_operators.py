@@ -66,7 +66,7 @@ def test_quantile_is_the_value_at_the_ceiling_rank(spark):
 
 
 @pytest.mark.parametrize("radius_m", [0.0, 100.0, 25_000_000.0])
-def test_radius_join_equals_checking_all_pairs_at_poles_and_date_line(spark, radius_m):
+def test_radius_join_equals_all_pairs_at_poles_and_date_line(spark, radius_m, any_group_limit):
     rng = random.Random(2)
     places = [(0.0, 0.0), (0.0, 0.0), (90.0, 0.0)]
     for _ in range(40):
@@ -81,6 +81,18 @@ def test_radius_join_equals_checking_all_pairs_at_poles_and_date_line(spark, rad
     assert tuples(pairs, "index", "other") == [(i, j) for i, j, d in distances if d <= radius_m]
 
 
+def test_the_pairs_of_a_crowded_spot_are_shared_among_tasks(spark):
+    lat, lon = F.col("id") % 50 * 1e-6, F.floor(F.col("id") / 50) * 1e-6
+    points = spark.range(3000).select("id", (lat + 43.6).alias("a"), (lon - 79.4).alias("b"))
+    pairs = join_within(points, points.toDF("other", "c", "d"), ("a", "b"), ("c", "d"), 100.0)
+    per_task = pairs.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("pairs"), F.sum(F.col("id") * 3000 + F.col("other")).alias("numbers")
+    )
+    counts, numbers = zip(*tuples(per_task, "pairs", "numbers"))
+    assert (sum(counts), sum(numbers)) == (3000**2, sum(range(3000**2)))
+    assert max(counts) < 3000**2 / 4
+
+
 def test_ordering_operators_equal_a_sequential_pass(spark, any_group_limit):
     rng = random.Random(3)
     rows = sorted(
