@@ -36,19 +36,27 @@ def to_flag(text: ColumnOrName, true: Sequence[str], false: Sequence[str]) -> Co
     return F.when(text.isin(*true), True).when(text.isin(*false), False)
 
 
-def json_document(text: ColumnOrName, members: Sequence[str] = ()) -> Column:
+def json_document(
+    text: ColumnOrName, members: Sequence[str] = (), nested: Sequence[str] = ()
+) -> Column:
     """Members of a document, as text; null unless it is exactly one well-formed JSON object.
 
-    Nested members come back as JSON, to be opened with ``json_object`` or ``json_list``.
+    Nested members come back as JSON, to be opened with ``json_object`` or ``json_list``. Name them
+    all in ``nested``, so that a string which merely holds JSON is not taken for one.
+
     Spark's parser stops after the first value and ignores whatever follows it. The document
     is therefore read as the head of a list whose end mark is reached only if nothing does.
+    The mark is a hash of the document, which the document itself cannot spell.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":"end"}]}'))
+    text = as_column(text)
+    mark = F.xxhash64(text).cast("string")
+    document = _with_strings_marked(text, nested) if nested else text
+    framed = F.concat(F.lit('{"items":['), document, F.lit(',{"_end":"'), mark, F.lit('"}]}'))
     schema = f"items array<{_text_struct([*members, '_end'])}>, _corrupt string"
 
     def sole_item(parsed: Column) -> Column:
         items = parsed["items"]
-        complete = (F.size(items) == 2) & (F.get(items, 1)["_end"] == "end")
+        complete = (F.size(items) == 2) & (F.get(items, 1)["_end"] == mark)
         return F.when(parsed["_corrupt"].isNull() & complete, F.get(items, 0))
 
     return F.transform(F.array(F.from_json(framed, schema, _STRICT_JSON)), sole_item)[0]
@@ -78,5 +86,14 @@ def json_list(member: ColumnOrName, members: Sequence[str]) -> Column:
     return F.coalesce(entries, one_by_one, F.array())
 
 
+def _with_strings_marked(text: Column, nested: Sequence[str]) -> Column:
+    """Spoil, by a leading mark, strings that look like JSON and stand where an object may.
+
+    Such a string has members only if it holds escaped quotes, so most documents are not searched.
+    """
+    opening = rf'(?:"(?:{"|".join(nested)})"\s*:|[\[,])\s*"(?= *[\\\[{{])'
+    return F.when(text.contains("\\"), F.regexp_replace(text, opening, "$0?")).otherwise(text)
+
+
 def _text_struct(members: Sequence[str]) -> str:
     return "struct<" + ", ".join(f"`{name}`: string" for name in members) + ">"

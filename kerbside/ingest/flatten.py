@@ -3,9 +3,11 @@
 Every parser takes a table of responses of any endpoints and works within each row, so none
 needs a shuffle and all work on streams. A payload that is not one well-formed JSON object
 gives no rows, and a value that cannot be read gives null. A response that landed twice gives
-its rows twice: pass it through ``once_each`` unless the rows are merged by key anyway.
+its rows twice: run the parser through ``once_each`` unless the rows are merged by key anyway.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +43,20 @@ _VEHICLE_MEMBERS = (
     "secsSinceReport",
 )
 
+# The members, at any depth, that hold objects or lists of them.
+_NESTED_MEMBERS = ("route", "direction", "stop", "tr", "vehicle")
+
 # The members of a route configuration that give its bounding box.
 _BOUNDS = ("latMin", "latMax", "lonMin", "lonMax")
 
 
-def once_each(responses: DataFrame) -> DataFrame:
-    """Drop the copies of responses that landed more than once."""
-    # Naming the endpoint lets a later filter on it run before this shuffle.
-    return spread_if_small(responses, "response_id").dropDuplicates(["response_id", "endpoint"])
+def once_each(parser: Callable[[DataFrame], DataFrame], responses: DataFrame) -> DataFrame:
+    """A parser's rows without those of the copies of responses that landed more than once.
+
+    Payloads are parsed where they are read, and only typed rows are shuffled. Every row names its
+    response and its place in it, so equal rows can only come from copies.
+    """
+    return parser(spread_if_small(responses, "response_id")).distinct()
 
 
 def listed_routes(responses: DataFrame) -> DataFrame:
@@ -226,14 +234,14 @@ def latest_poll() -> list[Column]:
 
 def one_reading_per_minute(responses: DataFrame) -> DataFrame:
     """The latest fresh poll of each vehicle and minute, and how many ``polls`` there were."""
-    fresh = fresh_readings(once_each(responses))
+    fresh = once_each(fresh_readings, responses)
     winners = keep_greatest(fresh, ["reading_key"], latest_poll(), polls=F.count("*"))
     return winners.select(*READINGS.columns, "fetched_at", "polls")
 
 
 def _bodies(responses: DataFrame, member: str, *endpoints: str) -> DataFrame:
     """Responses of some endpoints, with the JSON of one top-level member as ``body``."""
-    body = json_document("payload", [member])[member]
+    body = json_document("payload", [member], nested=_NESTED_MEMBERS)[member]
     # A response has no time if its landed line was itself damaged.
     chosen = responses.where(F.col("endpoint").isin(*endpoints) & F.col("fetched_at").isNotNull())
     return chosen.withColumn("body", evaluated_once(body)).drop("payload")

@@ -2,6 +2,7 @@
 
 ``data_dir`` is only read. A job that changes tables copies those it needs into the database
 folder ``target`` (a scratch folder by default), changes them there and returns the outcome.
+One that writes files takes Spark's save ``mode`` for a folder that exists; by default it refuses.
 """
 
 from datetime import date
@@ -31,10 +32,12 @@ from kerbside.sources.scratch import scratch_path
 DEFAULT_AS_OF = date(2024, 1, 31)
 
 
-def feed_scan(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
+def feed_scan(
+    spark: SparkSession, data_dir: str, *, landing: str | None = None, mode: str = "error"
+) -> DataFrame:
     """Land the responses as files, read them back and tell usable ones from broken ones."""
     landing = landing or scratch_path(spark, "landing")
-    feed.land_responses(Database(spark, data_dir).read(RESPONSES), landing)
+    feed.land_responses(Database(spark, data_dir).read(RESPONSES), landing, mode)
     return feed.describe_responses(feed.read_landed(spark, landing))
 
 
@@ -44,46 +47,47 @@ def csv_scan(
     *,
     target: str | None = None,
     options: export.CsvOptions = None,
+    mode: str = "error",
 ) -> DataFrame:
     """Restore the old CSV export as files and read it as readings, setting broken lines aside."""
     target = target or scratch_path(spark, "export")
-    export.write_export_files(Database(spark, data_dir).read(EXPORT_LINES), f"{target}/files")
-    return export.read_export(spark, f"{target}/files", f"{target}/rejected", options)
+    export.write_export_files(Database(spark, data_dir).read(EXPORT_LINES), f"{target}/files", mode)
+    return export.read_export(spark, f"{target}/files", f"{target}/rejected", options, mode)
 
 
 def flatten_route_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every route named by every landed route list."""
-    return flatten.listed_routes(_responses(spark, data_dir))
+    return flatten.once_each(flatten.listed_routes, _responses(spark, data_dir))
 
 
 def flatten_route_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and bounding box in every landed route configuration."""
-    return flatten.route_bounds(_responses(spark, data_dir))
+    return flatten.once_each(flatten.route_bounds, _responses(spark, data_dir))
 
 
 def flatten_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directions in every landed route configuration."""
-    return flatten.directions(_responses(spark, data_dir))
+    return flatten.once_each(flatten.directions, _responses(spark, data_dir))
 
 
 def flatten_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered stops of each direction in every landed route configuration."""
-    return flatten.stops(_responses(spark, data_dir))
+    return flatten.once_each(flatten.stops, _responses(spark, data_dir))
 
 
 def flatten_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every landed timetable."""
-    return flatten.timetable_cells(_responses(spark, data_dir))
+    return flatten.once_each(flatten.timetable_cells, _responses(spark, data_dir))
 
 
 def flatten_vehicle_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings in every landed vehicle poll and route snapshot, stale ones marked."""
-    return flatten.polled_readings(_responses(spark, data_dir))
+    return flatten.once_each(flatten.polled_readings, _responses(spark, data_dir))
 
 
 def drop_stale_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polled readings without the old reports that the feed repeats for parked vehicles."""
-    return flatten.fresh_readings(_responses(spark, data_dir))
+    return flatten.once_each(flatten.fresh_readings, _responses(spark, data_dir))
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,4 +251,4 @@ def import_legacy_readings(
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten.once_each(Database(spark, data_dir).read(RESPONSES))
+    return Database(spark, data_dir).read(RESPONSES)

@@ -39,23 +39,28 @@ def read_csv(
     return spark.read.schema(schema).options(**(options or {})).csv(path)
 
 
-def write_export_files(lines: DataFrame, folder: str) -> None:
+def write_export_files(lines: DataFrame, folder: str, mode: str = "error") -> None:
     """Write stored export lines back out as text, in one subfolder per original file."""
     in_order = lines.sortWithinPartitions("file_name", "line_id").select("file_name", "line_text")
-    in_order.write.partitionBy("file_name").text(folder)
+    in_order.write.mode(mode).partitionBy("file_name").text(folder)
 
 
 def read_export(
-    spark: SparkSession, path: str, rejects_folder: str, options: CsvOptions = None
+    spark: SparkSession,
+    path: str,
+    rejects_folder: str,
+    options: CsvOptions = None,
+    mode: str = "error",
 ) -> DataFrame:
     """The readings in the export files under ``path``, as ``parse_export_lines`` reads them.
 
-    Rejected lines go, with their file and text, to a new Parquet table in ``rejects_folder``.
+    Rejected lines go, with their file and text, to a Parquet table in ``rejects_folder``, which
+    is written in Spark's save ``mode``.
     """
     reader = spark.read.options(**{"recursiveFileLookup": "true", **(options or {})})
     lines = reader.text(path).select("_metadata.file_path", F.col("value").alias("line_text"))
     readings, rejected = parse_export_lines(lines, options)
-    rejected.write.parquet(rejects_folder)
+    rejected.write.parquet(rejects_folder, mode)
     return readings.select(*READINGS.columns)
 
 

@@ -17,10 +17,10 @@ ROUTE_SNAPSHOT = "vehicleLocations"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def land_responses(responses: DataFrame, folder: str) -> None:
-    """Add responses to a landing folder."""
+def land_responses(responses: DataFrame, folder: str, mode: str = "append") -> None:
+    """Write responses to a landing folder; by default they are added to it."""
     writer = responses.select(*RESPONSES.columns).write.option("timestampFormat", _TIME_FORMAT)
-    writer.mode("append").partitionBy("endpoint").json(folder)
+    writer.mode(mode).partitionBy("endpoint").json(folder)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,6 +74,15 @@ def test_a_poll_becomes_a_timed_and_keyed_reading(spark):
     ]
 
 
+def test_neither_a_forged_end_nor_json_inside_a_string_gives_a_reading(spark):
+    report = {"id": '{"quoted"}', "secsSinceReport": 1}
+    honest = json.dumps({"vehicle": [json.dumps(report), report]})
+    forged = json.dumps({"vehicle": report}) + ',{"_end":"end"}]} junk'
+    quoted = [json.dumps({"vehicle": json.dumps(value)}) for value in (report, [report])]
+    found = flatten.polled_readings(responses(spark, feed.VEHICLE_POLL, honest, forged, *quoted))
+    assert tuples(found, "response_id", "entry_index", "id") == [(0, 1, report["id"])]
+
+
 def test_only_an_old_lone_report_is_stale(spark):
     polls = responses(
         spark,
