@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from kerbside.models import forecasts, profiles, service_plan
 from kerbside.models.directions import infer_directions
 from kerbside.network.lookups import of_agency
-from kerbside.schemas import DIRECTIONS, READINGS, ROUTES, SCHEDULES, STOPS, VEHICLES
+from kerbside.schemas import DIRECTIONS, PASSENGER_COUNTS, READINGS, ROUTES, SCHEDULES, STOPS
 from kerbside.service.timetable import current_cells
+from kerbside.session import concurrently
 from kerbside.sources.database import Database
+from kerbside.sources.scratch import materialize
 from kerbside.trips.movement import summarise_trips
 from kerbside.trips.visits import read_legs
 
@@ -68,15 +70,22 @@ def cluster_direction_profiles(
 
 
 def improve_service_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicle moves and skipped stops that shorten weekday journeys with the existing fleet."""
+    """Vehicle moves and skipped stops that shorten journeys with the existing fleet.
+
+    Demand comes from the table ``passenger_counts`` if there is one, and from the timetables.
+    """
     source = Database(spark, data_dir)
-    agency = source.agency()
-    routes = of_agency(source.read(ROUTES), agency).select(F.col("tag").alias("route_tag"))
+    routes = of_agency(source.read(ROUTES), source.agency()).select(F.col("tag").alias("route_tag"))
     directions = source.read(DIRECTIONS).join(routes, "route_tag", "left_semi")
-    fleet = of_agency(source.read(VEHICLES), agency)
-    cells = current_cells(source.read(SCHEDULES)).where(F.col("service_class") == "wkd")
+    counted = source.table(PASSENGER_COUNTS)
+    counts = counted.read() if counted.exists() else spark.createDataFrame([], counted.spec.schema)
+
+    def read_service() -> DataFrame:
+        return service_plan.current_service(summarise_trips(source.read(READINGS)), directions)
+
+    def read_stops() -> DataFrame:
+        return materialize(service_plan.route_stops(directions, source.read(STOPS), counts))
 
-    trips = summarise_trips(source.read(READINGS))
-    service = service_plan.current_service(trips, directions, fleet)
-    stops = service_plan.route_stops(directions, source.read(STOPS))
-    return service_plan.improve(service, service_plan.estimate_demand(stops, cells), stops)
+    service, stops = concurrently(spark, [read_service, read_stops])
+    cells = current_cells(source.read(SCHEDULES))
+    return service_plan.improve(service_plan.with_demand(service, stops, counts, cells), stops)

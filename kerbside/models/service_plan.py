@@ -1,131 +1,157 @@
-"""Search for a weekday service plan that shortens journeys without adding a vehicle.
+"""Search for a service plan that shortens journeys without adding a vehicle.
 
-A journey on a route is a wait of half the headway, a ride of a third of the route (the mean
-distance between two random points on it) and any extra walk. With ``run`` the time from end to
-end, ``k`` vehicles give a headway of ``2 * run / k``. Two kinds of change are searched for in
-each period of the day:
+A journey on a route is a wait of half the headway, a ride over part of the route and any extra
+walk. With ``run`` the time from end to end, ``k`` vehicles give a headway of ``2 * run / k``. Two
+kinds of change are searched for, in each period of weekdays, of Saturdays and of Sundays:
 
 * moving vehicles from one route to another, which changes frequencies;
-* skipping minor stops, which shortens the run but makes their riders walk.
+* skipping stops, which shortens the run but makes their riders walk to a neighbouring one.
 
 Each search finds the best choice given the other, so the demand-weighted journey time of a
-period can only fall.
+period can only fall. The two together need not be the best of all plans.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.columns import ColumnOrName
 from kerbside.functions.geo import distance_m, valid_position
 from kerbside.functions.quantiles import lower_median
 from kerbside.functions.tags import stop_node
-from kerbside.functions.times import PERIOD_HOURS, is_weekend, period_of_day
+from kerbside.functions.times import period_of_day
 from kerbside.network.lookups import direction_routes
 from kerbside.network.routing import WALK_M_PER_S
 from kerbside.operators.joins import look_up
-from kerbside.operators.merge import keep_greatest
 from kerbside.operators.ordering import Ordering
+from kerbside.service.timetable import SERVICE_CLASSES
 from kerbside.sources.scratch import materialize
 
-# What braking, standing and pulling away cost a vehicle at a minor stop.
+# What braking, standing and pulling away cost a vehicle at a stop.
 STOP_DELAY_S = 20.0
-RIDE_SHARE = 1 / 3
 
-_SERVICE = ["period", "route_tag"]
+# The part of a route that is ridden where no rider was counted: the mean distance between two
+# random points on it.
+DEFAULT_RIDE_SHARE = 1 / 3
+
+SLOT = ["service_class", "period"]
+SERVICE = [*SLOT, "route_tag"]
+
 _ALONG = Ordering(keys=["direction_tag"], order=["stop_along_direction", "stop_key"])
-_BY_BENEFIT = Ordering(keys=["period"], order=["change_s", "route_tag", "vehicle"])
 
 
-def current_service(trips: DataFrame, directions: DataFrame, fleet: DataFrame) -> DataFrame:
-    """Per period and route, the median ``run_s`` and the ``vehicles_now`` that serve it.
+def current_service(trips: DataFrame, directions: DataFrame) -> DataFrame:
+    """For every route in every slot in which it ran, the median ``run_s`` and ``vehicles_now``.
 
-    The vehicles are those of the weekday on which most were out in that period. Each counts
-    once, for the route that it mostly worked then, so the plan is one that the fleet can run.
+    Vehicles are averaged over the slot's dates. One that worked several routes is shared among
+    them by time, so the routes add up to the fleet that was out, and a count may be a fraction.
     """
     worked = materialize(
-        trips.where(~is_weekend("trip_id") & (F.col("duration_s") > 0))
-        .join(fleet.select(F.col("id").alias("vehicle_id")), "vehicle_id", "left_semi")
-        .join(direction_routes(directions), "direction_tag")
-        .withColumns({"period": period_of_day("trip_id"), "date": F.to_date("trip_id")})
-        .select(*_SERVICE, "date", "vehicle_id", "duration_s")
+        trips.join(direction_routes(directions), "direction_tag")
+        .withColumns(_slot_of("trip_id"))
+        .select(*SERVICE, "date", "vehicle_id", F.greatest("duration_s", F.lit(1)).alias("s"))
     )
-    shifts = worked.groupBy(*_SERVICE, "date", "vehicle_id").agg(F.sum("duration_s").alias("s"))
-    rosters = keep_greatest(shifts, ["period", "date", "vehicle_id"], ["s", "route_tag"])
-    turnout = rosters.groupBy("period", "date").count()
-    fullest = keep_greatest(turnout, ["period"], ["count", "date"])
-    vehicles = (
-        look_up(rosters, fullest, ["period", "date"], "left_semi")
-        .groupBy(*_SERVICE)
-        .agg(F.count("*").alias("vehicles_now"))
+    shift = [*SLOT, "date", "vehicle_id"]
+    shifts = worked.groupBy(*shift).agg(F.sum("s").alias("shift_s"))
+    service = (
+        look_up(worked, shifts, shift)
+        .groupBy(*SERVICE)
+        .agg(F.sum(F.col("s") / F.col("shift_s")).alias("total"), lower_median("s").alias("run_s"))
     )
-    runs = worked.groupBy(*_SERVICE).agg(lower_median("duration_s").alias("run_s"))
-    return vehicles.join(runs, _SERVICE)
+    return _per_date(service, worked, "vehicles_now")
 
 
-def route_stops(directions: DataFrame, stops: DataFrame) -> DataFrame:
-    """Each route's placed stops, with the ``routes_here`` and the ``walk_s`` of skipping one.
+def route_stops(directions: DataFrame, stops: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each route's placed stops, with the ``walk_s`` that skipping one adds to the mean journey.
 
-    ``walk_s`` is null for a stop that must stay: a terminus, an interchange, and every second
-    stop, so that neighbours are never both skipped.
+    That is null for a terminus. A stop's riders are those counted there, plus one for each route
+    that calls at it, so that interchanges stand out even without counts.
     """
     placed = stops.where(valid_position()).dropna(subset=["tag", *_ALONG.keys, *_ALONG.order])
     ordered = _ALONG.with_neighbours(_ALONG.prepare(placed), "lat", "lon")
+    # Riders spread evenly between gaps a and b walk a * b / (a + b) further on average.
+    a = distance_m("previous.lat", "previous.lon", "lat", "lon")
+    b = distance_m("lat", "lon", "next.lat", "next.lon")
+    detour_s = F.when(a + b == 0, 0.0).otherwise(a * b / (a + b)) / WALK_M_PER_S
     calls = materialize(
         _ALONG.with_position(ordered, "number")
-        .select(
-            "direction_tag",
-            "stop_key",
-            "number",
-            stop_node("tag").alias("node"),
-            distance_m("previous.lat", "previous.lon", "lat", "lon").alias("behind_m"),
-            distance_m("lat", "lon", "next.lat", "next.lon").alias("ahead_m"),
-        )
+        .withColumns({"node": stop_node("tag"), "detour_s": detour_s})
+        .select("direction_tag", "stop_key", "number", "node", "detour_s")
         .join(direction_routes(directions), "direction_tag")
     )
     sharing = calls.groupBy("node").agg(F.count_distinct("route_tag").alias("routes_here"))
-    # Riders spread evenly between gaps a and b walk a * b / (a + b) further on average.
-    a, b = F.col("behind_m"), F.col("ahead_m")
-    may_go = (F.col("routes_here") == 1) & (F.col("number") % 2 == 0)
-    walk = F.when(may_go, F.try_divide(a * b, a + b) / WALK_M_PER_S)
-    return look_up(calls, sharing, "node").select(
-        "route_tag", "direction_tag", "stop_key", "routes_here", walk.alias("walk_s")
+    either_end = F.explode(F.array("from_stop_key", "to_stop_key")).alias("stop_key")
+    counted = _positive(counts).select(either_end, "riders").groupBy("stop_key")
+    used = materialize(
+        look_up(calls, sharing, "node")
+        .join(counted.agg(F.sum("riders").alias("riders")), "stop_key", "left")
+        .withColumn("use", F.zeroifnull("riders") + F.col("routes_here"))
+    )
+    totals = used.groupBy("route_tag").agg(F.sum("use").alias("route_use"))
+    # A rider uses two stops, one to board and one to alight.
+    walk_s = 2 * F.col("detour_s") * F.col("use") / F.col("route_use")
+    return look_up(used, totals, "route_tag").select(
+        "route_tag", "direction_tag", "stop_key", "number", walk_s.alias("walk_s")
     )
 
 
-def estimate_demand(stops: DataFrame, weekday_cells: DataFrame) -> DataFrame:
-    """A relative ``demand`` per period and route, for agencies that do not count riders.
+def with_demand(
+    service: DataFrame, stops: DataFrame, counts: DataFrame, cells: DataFrame
+) -> DataFrame:
+    """Add the riders per date as ``demand``, and the part of the route that they ride.
 
-    It grows with the route's stops, with the routes that meet them there, and with how often
-    the agency's own timetable serves the route in that period.
+    Beside those counted, one rider is assumed per slot and per timetabled run. That keeps a route
+    without counts in service, and lets the timetable stand in where an agency counts nobody.
     """
-    lengths = [len(hours) for hours in PERIOD_HOURS.values()]
-    periods = F.map_from_arrays(F.lit(list(PERIOD_HOURS)), F.lit(lengths))
-    reach = stops.groupBy("route_tag").agg(F.sum("routes_here").alias("reach"))
-    timetabled = weekday_cells.groupBy(
-        period_of_day(F.timestamp_millis("epoch_time")).alias("period"), "route_tag"
-    ).agg((F.count("*") / F.count_distinct("stop_tag")).alias("calls_per_stop"))
-    calls_per_hour = F.zeroifnull("calls_per_stop") / F.col("hours")
+
+    def end(name: str) -> DataFrame:
+        named = stops.select("route_tag", "direction_tag", "stop_key", "number")
+        return named.withColumnsRenamed({"stop_key": f"{name}_stop_key", "number": name})
+
+    boarded = materialize(
+        _positive(counts).join(end("from"), "from_stop_key").withColumns(_slot_of("hour_start"))
+    )
+    riders = boarded.groupBy(*SERVICE).agg(F.sum("riders").alias("total"))
+    lengths = stops.groupBy("direction_tag").agg((F.max("number") - 1).alias("links"))
+    ridden = F.sum(F.col("riders") * (F.col("to") - F.col("from")) / F.col("links"))
+    shares = (
+        boarded.join(end("to"), ["route_tag", "direction_tag", "to_stop_key"])
+        .where(F.col("to") > F.col("from"))
+        .transform(look_up, lengths, "direction_tag")
+        .groupBy("route_tag")
+        .agg((ridden / F.sum("riders")).alias("ride_share"))
+    )
+    runs = (
+        cells.withColumn("period", period_of_day(F.timestamp_millis("epoch_time")))
+        .groupBy(*SERVICE)
+        .agg((F.count("*") / F.count_distinct("stop_tag")).alias("runs"))
+    )
     return (
-        reach.select("*", F.explode(periods).alias("period", "hours"))
-        .join(timetabled, _SERVICE, "left")
-        .select(*_SERVICE, (F.col("reach") * (1 + calls_per_hour)).alias("demand"))
+        service.join(_per_date(riders, boarded, "counted"), SERVICE, "left")
+        .join(runs, SERVICE, "left")
+        .join(shares, "route_tag", "left")
+        .fillna({"ride_share": DEFAULT_RIDE_SHARE})
+        .withColumn("demand", 1 + F.zeroifnull("counted") + F.zeroifnull("runs"))
+        .drop("counted", "runs")
     )
 
 
-def improve(service: DataFrame, demand: DataFrame, stops: DataFrame) -> DataFrame:
-    """Per period and route: the stops to skip; vehicles, headway and journey now and planned."""
-    stops = materialize(stops)
+def improve(service: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per slot and route: the stops to skip; vehicles, headway and journey now and planned."""
     size = stops.groupBy("route_tag").agg(
         F.count("*").alias("stops"), F.count_distinct("direction_tag").alias("directions")
     )
-    plan = materialize(service.join(demand, _SERVICE).join(size, "route_tag"))
-    plan = materialize(_choose_stops(plan, stops, "vehicles_now"))
-    plan = _choose_stops(materialize(allocate_vehicles(plan)), stops, "vehicles_planned")
+    saving_s = F.least(STOP_DELAY_S / F.col("directions"), F.col("run_s") / F.col("stops"))
+    plan = service.join(size, "route_tag", "left").withColumn("saving_s", F.zeroifnull(saving_s))
+    plan = materialize(choose_stops(materialize(plan), stops, "vehicles_now"))
+    plan = choose_stops(materialize(allocate_vehicles(plan)), stops, "vehicles_planned")
 
     run, planned_run = F.col("run_s"), F.col("planned_run_s")
     journey_planned = planned_run * _journey_share("vehicles_planned") + F.col("extra_walk_s")
     return plan.select(
-        *_SERVICE,
+        *SERVICE,
         "demand",
+        "ride_share",
+        "run_s",
         "vehicles_now",
         "vehicles_planned",
         (2 * run / F.col("vehicles_now")).alias("headway_now_s"),
@@ -138,57 +164,81 @@ def improve(service: DataFrame, demand: DataFrame, stops: DataFrame) -> DataFram
 
 
 def allocate_vehicles(plan: DataFrame) -> DataFrame:
-    """Add ``vehicles_planned``: the split of each period's vehicles with the least total wait.
+    """Add ``vehicles_planned``: the split of each slot's vehicles with the least total wait.
 
-    Every route keeps one vehicle. Each further one saves less than the one before, so taking
-    the largest savings across all routes is optimal. That optimum gives a route at most one
-    more than its square-root share of (vehicles + routes), which bounds the savings to list.
+    A route's riders wait ``demand * run / k`` in all. The sum is least where ``k`` is in
+    proportion to the square root of ``demand * run``.
     """
-    waiting = F.col("demand") * F.col("planned_run_s")
-    totals = plan.groupBy("period").agg(
-        F.sum("vehicles_now").alias("fleet"),
-        F.count("*").alias("routes"),
-        F.sum(F.sqrt(waiting)).alias("roots"),
-    )
-    most = F.ceil((F.col("fleet") + F.col("routes")) * F.sqrt(waiting) / F.col("roots")) + 1
-    k = F.col("vehicle")
-    offers = materialize(
-        look_up(plan, totals, "period")
-        .withColumn("vehicle", F.explode(F.sequence(F.lit(2), most)))
-        .select(*_SERVICE, k, (-waiting / (k * (k - 1))).alias("change_s"), "fleet", "routes")
-    )
-    taken = (
-        _BY_BENEFIT.with_position(_BY_BENEFIT.prepare(offers), "position")
-        .where(F.col("position") <= F.col("fleet") - F.col("routes"))
-        .groupBy(*_SERVICE)
-        .agg(F.max(k).alias("vehicles_planned"))
-    )
-    return plan.join(taken, _SERVICE, "left").fillna({"vehicles_planned": 1})
+    claim = F.sqrt(F.col("demand") * F.col("planned_run_s"))
+    rates = plan.groupBy(*SLOT).agg((F.sum("vehicles_now") / F.sum(claim)).alias("rate"))
+    allocated = look_up(plan, rates, SLOT).withColumn("vehicles_planned", claim * F.col("rate"))
+    return allocated.drop("rate")
 
 
-def _choose_stops(plan: DataFrame, stops: DataFrame, vehicles: str) -> DataFrame:
-    """Skip each stop that saves a route's riders more time than it costs those who use it."""
-    saving = F.least(STOP_DELAY_S / F.col("directions"), F.col("run_s") / F.col("stops"))
-    # A rider uses two stops, one to board and one to alight.
-    walk = 2 * F.col("walk_s") / F.col("stops")
+def choose_stops(plan: DataFrame, stops: DataFrame, vehicles: str) -> DataFrame:
+    """Skip, of each direction's inner stops, the best set in which no two are neighbours.
+
+    Skipping a stop takes ``saving_s`` off the run and adds its ``walk_s``. One pass along the
+    direction keeps the best choice up to each stop, and the best that leaves that stop served.
+    """
+    gain = (F.col("saving_s") * _journey_share(vehicles) - F.col("walk_s")).alias("gain")
+    calls = F.sort_array(F.collect_list(F.struct("number", "stop_key", "walk_s", gain)))
+
+    def choice(gain: Column, walk_s: Column, keys: Column) -> Column:
+        return F.struct(gain.alias("gain"), walk_s.alias("walk_s"), keys.alias("keys"))
+
+    def advance(so_far: Column, call: Column) -> Column:
+        best, served = so_far["best"], so_far["served"]
+        skipping = choice(
+            served["gain"] + call["gain"],
+            served["walk_s"] + call["walk_s"],
+            F.array_append(served["keys"], call["stop_key"]),
+        )
+        better = F.when(skipping["gain"] > best["gain"], skipping).otherwise(best)
+        return F.struct(better.alias("best"), best.alias("served"))
+
+    nothing = choice(F.lit(0.0), F.lit(0.0), F.array().cast("array<string>"))
+    start = F.struct(nothing.alias("best"), nothing.alias("served"))
+    keys = F.sort_array(F.flatten(F.collect_list("best.keys")))
     skips = (
         plan.join(stops, "route_tag")
-        .where(saving * _journey_share(vehicles) > walk)
-        .groupBy(*_SERVICE)
+        # A group holds the stops of one direction.
+        .groupBy(*SERVICE, "direction_tag")
+        .agg(F.aggregate(calls, start, advance)["best"].alias("best"))
+        .groupBy(*SERVICE)
         .agg(
-            F.count("*").alias("stops_skipped"),
-            F.array_join(F.sort_array(F.collect_list("stop_key")), " ").alias("skipped_stop_keys"),
-            F.sum(walk).alias("extra_walk_s"),
+            F.size(keys).alias("stops_skipped"),
+            F.array_join(keys, " ").alias("skipped_stop_keys"),
+            F.sum("best.walk_s").alias("extra_walk_s"),
         )
     )
     return (
         plan.drop("stops_skipped", "skipped_stop_keys", "extra_walk_s")
-        .join(skips, _SERVICE, "left")
+        .join(skips, SERVICE, "left")
         .fillna({"stops_skipped": 0, "skipped_stop_keys": "", "extra_walk_s": 0.0})
-        .withColumn("planned_run_s", F.col("run_s") - saving * F.col("stops_skipped"))
+        .withColumn("planned_run_s", F.col("run_s") - F.col("saving_s") * F.col("stops_skipped"))
     )
 
 
 def _journey_share(vehicles: str) -> Column:
     """Wait plus ride, as a multiple of the time from end to end."""
-    return 1 / F.col(vehicles) + RIDE_SHARE
+    return 1 / F.col(vehicles) + F.col("ride_share")
+
+
+def _slot_of(moment: ColumnOrName) -> dict[str, Column]:
+    return {
+        "service_class": F.get(F.lit(SERVICE_CLASSES), F.weekday(moment)),
+        "period": period_of_day(moment),
+        "date": F.to_date(moment),
+    }
+
+
+def _per_date(totals: DataFrame, observed: DataFrame, name: str) -> DataFrame:
+    """Turn each ``total`` into a mean over the dates on which anything was observed in its slot."""
+    dates = observed.groupBy(*SLOT).agg(F.count_distinct("date").alias("dates"))
+    mean = F.col("total") / F.col("dates")
+    return look_up(totals, dates, SLOT).withColumn(name, mean).drop("total", "dates")
+
+
+def _positive(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("riders") > 0)

@@ -2,15 +2,14 @@
 
 Random starts tend to miss a small, distinct group, and tie the result to how the rows are
 partitioned. Here the caller names a coarse grouping instead. Its groups are merged by Ward's
-rule into starting centres, which Lloyd's iteration then refines with one aggregation per step.
+rule into starting centres, which Lloyd's iteration then refines, one aggregation per step, until
+they no longer move.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_STEPS = 100
-
 # Squared distances below this are floating-point noise.
 _SAME_POINT = 1e-20
 
@@ -28,17 +27,17 @@ def k_means(points: DataFrame, vector: str, length: int, k: int, coarse_group: C
     centres = _merge_closest(sizes, [centre for *_, centre in groups] or [[0.0] * length], k)
 
     outermost = F.max(F.struct("squared_distance", vector))
-    for _ in range(_MAX_STEPS):
+    # Every step lowers the total squared distance, so no clustering comes twice.
+    while True:
         members = _with_nearest_centre(points, vector, centres)
         clusters = sorted(members.groupBy("cluster").agg(mean, outermost).collect())
         distance, outlier = max((far for *_, far in clusters), default=(0.0, None))
         if len(clusters) < k and distance > _SAME_POINT:
             centres = [*(centres[cluster] for cluster, *_ in clusters), np.array(outlier)]
         elif all(np.square(centres[c] - found).sum() <= _SAME_POINT for c, found, _ in clusters):
-            break
+            return members
         else:
             centres = [np.array(found) for _, found, _ in clusters]
-    return members
 
 
 def _merge_closest(sizes: list[int], means: list[list[float]], k: int) -> list[np.ndarray]:
