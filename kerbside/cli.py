@@ -25,10 +25,13 @@ from kerbside.sources.inventory import list_table_files
 from kerbside.sources.scratch import materialize
 from kerbside.sources.statements import run_statement
 from kerbside.streaming import loads, monitors, trips
+from kerbside.streaming.live import LiveSystem
+from kerbside.streaming.retention import DETAILED_TABLES, Purging
 from kerbside.streaming.runner import follow
 
 # How to make each streaming job's batch handler from the database and the settings.
 _STREAM_HANDLERS = {
+    "live": lambda _, settings: LiveSystem(settings.retention_days),
     "readings": lambda _, settings: partial(
         loads.store_polls, as_of=settings.as_of, active_days=settings.retention_days
     ),
@@ -42,6 +45,9 @@ _STREAM_HANDLERS = {
     "trips": lambda *_: trips.emit_trips,
 }
 
+# Options whose defaults in Python describe the sample data. On the command line they must be given.
+_REQUIRED_OPTIONS = ("agency", "cutoff", "left", "origin", "right", "since")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -72,18 +78,26 @@ def _stream(arguments: argparse.Namespace) -> None:
     else:
         stream = feed.stream_landed(database.spark, arguments.landing)
     handler = _STREAM_HANDLERS[arguments.job](database, settings)
+    if arguments.purge and arguments.job in DETAILED_TABLES:
+        clock = "read_time" if arguments.job == "trips" else "fetched_at"
+        tables = DETAILED_TABLES[arguments.job]
+        handler = Purging(handler, tables, settings.as_of, settings.retention_days, clock)
     follow(stream, database, arguments.job, handler, arguments.every).awaitTermination()
 
 
 def _query(arguments: argparse.Namespace) -> None:
     query = catalog.all_queries()[arguments.name]
     accepted = inspect.signature(query).parameters
-    options = {}
+    today = {"as_of": date.today(), "settings": Settings()}
+    options = {name: value for name, value in today.items() if name in accepted}
     for name, text in arguments.set:
         if name not in accepted:
             raise SystemExit(f"{arguments.name} has no option {name!r}")
         kind = accepted[name].annotation
         options[name] = text if kind is str or str in get_args(kind) else _literal(text)
+    for name in _REQUIRED_OPTIONS:
+        if name in accepted and name not in options and accepted[name].default is not None:
+            raise SystemExit(f"{arguments.name} needs --set {name}=...")
     _deliver(query(build_session(arguments.master), arguments.database, **options), arguments)
 
 
@@ -188,6 +202,9 @@ def _parser() -> argparse.ArgumentParser:
         "--landing", required=True, help="folder of feed responses; for trips, of Parquet readings"
     )
     stream.add_argument("--every", help="as in '1 minute'; else take what is there and end")
+    stream.add_argument(
+        "--purge", action="store_true", help="apply retention while running; live always does"
+    )
 
     query = add("query", _query, "run a ready-made query", options)
     query.add_argument("name", choices=catalog.all_queries(), metavar="name", help="see: list")

@@ -12,7 +12,12 @@ Schema = T.StructType | str
 
 
 def apply_to_groups(
-    rows: DataFrame, keys: Sequence[str], function: Callable, schema: Schema, output: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable,
+    schema: Schema,
+    output: str,
+    mode: str = "error",
 ) -> DataFrame:
     """Give each key's rows to ``function``, whole and once, and store what it returns.
 
@@ -21,10 +26,10 @@ def apply_to_groups(
     in memory. A group is still the work of one task: where a key may be hot and the
     computation can be split, use ``apply_in_parts``.
 
-    The results go to a new Parquet table in ``output``, which is returned.
+    The results go in Spark's save ``mode`` to a Parquet table in ``output``, which is returned.
     """
     results = spread_if_small(rows, *keys).groupBy(*keys).applyInPandas(function, schema)
-    results.write.parquet(output)
+    results.write.parquet(output, mode)
     return rows.sparkSession.read.schema(results.schema).parquet(output)
 
 

@@ -29,12 +29,11 @@ def vehicle_coverage(
 
     Times come as seconds since 1970, because pandas cannot take in a date far from the present.
     """
-    readings, seconds, speeds = 0, set(), Counter()
+    readings, times, speeds = 0, np.empty(0, np.int64), Counter()
     for batch in batches:
         readings += len(batch)
-        seconds.update(batch["epoch_s"].tolist())
+        times = np.union1d(times, batch["epoch_s"])
         speeds.update(batch["speed_kmhr"].dropna().tolist())
-    times = np.array(sorted(seconds))
     yield pd.DataFrame(
         {
             "id": [key[0]],

@@ -1,18 +1,17 @@
 """Reports over a folder of tables."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.ingest.queries import csv_scan
-from kerbside.operators.grouped import apply_to_groups
 from kerbside.reports import activity, group_functions, quality, storage
+from kerbside.reports.grouped import GroupJob
 from kerbside.schemas import DIRECTIONS, READINGS, RESPONSES, ROUTES, STORAGE_FILES, VEHICLES
 from kerbside.sources.database import Database
 from kerbside.sources.export import CsvOptions
-from kerbside.sources.scratch import scratch_path
 from kerbside.sources.statements import run_statement
 
 DEFAULT_AS_OF = date(2024, 1, 30)
@@ -31,7 +30,8 @@ ROUTE_SPEEDS = """
 def busiest_routes(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Routes ranked by the readings taken on them over the last week."""
     source = Database(spark, data_dir)
-    return activity.route_ranking(source.read(ROUTES), source.read(READINGS), as_of)
+    readings = source.read(READINGS, since=as_of - timedelta(weeks=1))
+    return activity.route_ranking(source.read(ROUTES), readings, as_of)
 
 
 def direction_activity_by_weekday(
@@ -43,9 +43,9 @@ def direction_activity_by_weekday(
     route_tag: str | None = None,
 ) -> DataFrame:
     """The weekdays and clock times at which each direction, of one route or all, is used."""
-    routes, directions, readings = map(
-        Database(spark, data_dir).read, (ROUTES, DIRECTIONS, READINGS)
-    )
+    source = Database(spark, data_dir)
+    routes, directions = source.read(ROUTES), source.read(DIRECTIONS)
+    readings = source.read(READINGS, since=as_of - timedelta(weeks=weeks_back))
     return activity.weekday_activity(routes, directions, readings, as_of, weeks_back, route_tag)
 
 
@@ -58,12 +58,14 @@ def reads_per_day(
     spark: SparkSession, data_dir: str, *, as_of: date = date(2024, 2, 25)
 ) -> DataFrame:
     """Vehicles and readings per day over the last month, with a running total."""
-    return activity.daily_volume(Database(spark, data_dir).read(READINGS), as_of)
+    readings = Database(spark, data_dir).read(READINGS, since=as_of - timedelta(days=31))
+    return activity.daily_volume(readings, as_of)
 
 
 def reads_per_hour(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Vehicles and readings per hour of one day, with a running total."""
-    return activity.hourly_volume(Database(spark, data_dir).read(READINGS), as_of)
+    readings = Database(spark, data_dir).read(READINGS, as_of, datetime.combine(as_of, time.max))
+    return activity.hourly_volume(readings, as_of)
 
 
 def approx_fleet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,28 +111,26 @@ def sql_query(
 
 
 def grouped_apply_csv(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, options: CsvOptions = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    options: CsvOptions = None,
+    mode: str = "error",
 ) -> DataFrame:
     """How well the CSV export covers each vehicle, by a pandas function per vehicle."""
-    return apply_to_groups(
+    function, schema = group_functions.vehicle_coverage, group_functions.VEHICLE_COVERAGE_SCHEMA
+    return GroupJob(["id"], function, schema, target, mode).over(
         csv_scan(spark, data_dir, options=options)
         .dropna(subset=["id", "read_time"])
-        .select("id", F.unix_seconds("read_time").alias("epoch_s"), "speed_kmhr"),
-        keys=["id"],
-        function=group_functions.vehicle_coverage,
-        schema=group_functions.VEHICLE_COVERAGE_SCHEMA,
-        output=target or scratch_path(spark, "vehicle-coverage"),
+        .select("id", F.unix_seconds("read_time").alias("epoch_s"), "speed_kmhr")
     )
 
 
 def grouped_apply_query(
-    spark: SparkSession, data_dir: str, *, target: str | None = None
+    spark: SparkSession, data_dir: str, *, target: str | None = None, mode: str = "error"
 ) -> DataFrame:
     """Each route's hourly speed against its daily mean, by a pandas function over a SQL query."""
-    return apply_to_groups(
-        run_statement(Database(spark, data_dir), ROUTE_SPEEDS),
-        keys=["route_tag", "read_date"],
-        function=group_functions.hourly_speed,
-        schema=group_functions.HOURLY_SPEED_SCHEMA,
-        output=target or scratch_path(spark, "hourly-speed"),
-    )
+    function, schema = group_functions.hourly_speed, group_functions.HOURLY_SPEED_SCHEMA
+    job = GroupJob(["route_tag", "read_date"], function, schema, target, mode)
+    return job.over_query(Database(spark, data_dir), ROUTE_SPEEDS)

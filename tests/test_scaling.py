@@ -1,18 +1,20 @@
 """The plan shapes that keep the jobs efficient on large and skewed data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside.catalog import all_queries
 from kerbside.ingest import flatten
+from kerbside.operators import partitioning
 from kerbside.operators.joins import look_up
 from kerbside.operators.ordering import Ordering
 from kerbside.schemas import READINGS, RESPONSES
 from kerbside.session import GROUP_LIMIT_SETTING
 from kerbside.sources.database import Database
-from tests.support import physical_plan
+from tests.support import at, physical_plan, tuples, write_tables
 
 QUERIES = all_queries()
 
@@ -59,6 +61,41 @@ def test_reading_some_days_prunes_partitions(spark, small_sample):
     assert re.search(r"PartitionFilters: \[[^]]*2024-01-25", plan)
 
 
+@pytest.mark.parametrize(
+    "name, options, first, last",
+    [
+        ("reads_per_hour", {"as_of": date(2024, 1, 23)}, "2024-01-23T00", "2024-01-23T20"),
+        ("segment_trips", {"left": at(0), "right": at(7200)}, "2024-01-22T08", "2024-01-22T12"),
+    ],
+)
+def test_a_time_filter_opens_only_its_hours_and_rows_with_a_wrong_key(
+    spark, set_conf, tmp_path, name, options, first, last
+):
+    set_conf("spark.sql.maxMetadataStringLength", 1000)
+    times = {f"v_{t:%Y-%m-%d %H:%M}": t for t in (at(hours * 3600) for hours in range(-8, 60, 4))}
+    times |= {"v_2024-03-01 00:00": at(60), "no time": at(120), "v_2020-01-01 00:00": at(90_000)}
+    vehicle = {"id": "v", "direction_tag": "A"}
+    rows = [vehicle | {"reading_key": k, "read_time": t} for k, t in times.items()]
+    given = write_tables(tmp_path / "given", vehicle_locations=rows)
+    Database(spark, given).copy([READINGS], f"{tmp_path}/db")
+
+    result = QUERIES[name](spark, f"{tmp_path}/db", **options)
+    assert re.search(r"PartitionFilters: \[[^]]*period", physical_plan(result))
+    hours = re.findall(r"period=([^/]+\d)/", " ".join(result.inputFiles()))
+    assert (min(hours), max(hours)) == (first, last)
+    assert tuples(result) == tuples(QUERIES[name](spark, given, **options)) != []
+
+
+@pytest.mark.parametrize(
+    "name", ["flatten_schedules", "flatten_vehicle_locations", "dedupe_readings"]
+)
+def test_no_payload_of_a_large_feed_is_shuffled(spark, small_sample, monkeypatch, name):
+    monkeypatch.setattr(partitioning, "estimated_bytes", lambda _: 10**14)
+    plan = physical_plan(QUERIES[name](spark, small_sample))
+    assert "payload" not in plan[: plan.rindex("Exchange ")]
+    assert "from_json" in plan[plan.rindex("Exchange ") :]
+
+
 def test_a_hot_key_is_sliced_even_if_all_its_times_are_equal(spark, set_conf):
     set_conf(GROUP_LIMIT_SETTING, 2000)
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100)
