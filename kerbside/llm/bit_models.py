@@ -15,18 +15,22 @@ from kerbside.llm.texts import GOLDEN_MULTIPLIER, LINE_FEED, Texts, bytes_before
 
 
 class Context(NamedTuple):
-    """What a predictor sees: so many bytes, or so many of the current word and its length."""
+    """What a predictor sees: so many bytes, perhaps only of the current word, and some hints."""
 
     order: int
-    within_word: bool
     bucket_bits: int
+    hints: int = 0
+    within_word: bool = False
 
 
+# Where the two hints of ``Symbols`` lie in a key from which the current byte has been dropped.
+_WORD_LENGTH, _LATEST_ACCENT = 15 << 48, 15 << 52
+
 CONTEXTS = (
-    Context(1, False, 13),
-    Context(2, False, 15),
-    Context(4, False, 17),
-    Context(6, True, 18),
+    Context(1, 13),
+    Context(2, 17, _WORD_LENGTH | _LATEST_ACCENT),
+    Context(4, 17),
+    Context(6, 18, _WORD_LENGTH, within_word=True),
 )
 NIBBLES = 16
 
@@ -49,7 +53,8 @@ class Symbols:
 
     Attributes:
         keys: For each byte, all that the predictors need. From the lowest bits up, that is the
-            byte, the six before it in its text, and how far its word has come (at most 15).
+            byte, the six before it in its text, and two hints of four bits: how far its word has
+            come, and a hash of the text's latest character beyond ASCII, a clue to its language.
         offsets: Where each text starts in ``keys``, and the length of ``keys``.
     """
 
@@ -73,7 +78,10 @@ class Symbols:
         for distance in range(1, 16):
             running = running[:-1] & in_word[distance - 1 : -1]
             word_length[distance:] += running.view(np.uint8)
-        self.keys.view(np.uint8)[7::8] = word_length
+        changes = np.flatnonzero((data >> 6 == 2) | (data == LINE_FEED))
+        accents = (data[changes] % 15 + 1) * (data[changes] != LINE_FEED)
+        latest_accent = np.repeat(np.roll(accents, 1), np.diff(changes, prepend=-1))
+        self.keys.view(np.uint8)[7::8] = latest_accent << 4 | word_length
 
 
 def first_buckets(extra_bits: int) -> np.ndarray:
@@ -83,15 +91,14 @@ def first_buckets(extra_bits: int) -> np.ndarray:
 
 def cells_of(keys: np.ndarray, extra_bits: int) -> np.ndarray:
     """Per predictor, half of the byte and key, the count that the nibble belongs to."""
-    history, length = keys >> 8, keys >> 56
+    history, length = keys >> 8, (keys >> 56) & 15
     nibbles = np.stack([(keys >> 4) & 15, keys & 15])
     after_high = ((nibbles[0] + 1) << 56) * GOLDEN_MULTIPLIER
     cells, first = np.empty((len(CONTEXTS), *nibbles.shape), np.uint64), 0
-    for own, (order, within_word, bucket_bits) in zip(cells, CONTEXTS):
-        seen = history & _LOW_BYTES[order]
+    for own, (order, bucket_bits, hints, within_word) in zip(cells, CONTEXTS):
+        seen = history & (_LOW_BYTES[order] | hints)
         if within_word:
-            seen &= _LOW_BYTES.take(length.view(np.int64), mode="clip")
-            seen |= length << 48
+            seen &= (_LOW_BYTES | hints).take(length.view(np.int64), mode="clip")
         np.multiply(seen, GOLDEN_MULTIPLIER, out=own[0])
         np.add(own[0], after_high, out=own[1])
         own >>= 64 - bucket_bits - extra_bits

@@ -61,7 +61,7 @@ class ContextMixingModel:
         Without documents, the model gives every byte eight bits.
 
         Args:
-            extra_bits: Each doubles the table, which starts at 28 MB whatever the corpus.
+            extra_bits: Each doubles the table, which starts at 34 MB whatever the corpus.
             warm_up_documents: The mixer first reads at most this many texts of up to 8 kB. Their
                 counts are taken out meanwhile, or it would learn to trust rare contexts too much.
         """
