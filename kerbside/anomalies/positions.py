@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.geo import segment_distance_m, valid_position
 from kerbside.functions.times import seconds_between
-from kerbside.network.graph import ride_edges, stop_positions, with_end_positions
-from kerbside.network.lookups import of_agency
+from kerbside.network.graph import Network, with_end_positions
 from kerbside.sources.scratch import materialize
 from kerbside.trips.segmentation import READING_ORDER, TRIP_GAP_S, vehicle_readings
 
@@ -14,10 +13,10 @@ OFF_ROUTE_M = 200.0
 STALL_S = 600
 
 
-def direction_paths(directions: DataFrame, stops: DataFrame, agency: str | None) -> DataFrame:
-    """The straight segments between consecutive placed stops of the agency's directions."""
-    edges = ride_edges(of_agency(directions, agency), stops)
-    placed = with_end_positions(edges, stop_positions(of_agency(stops, agency)))
+def direction_paths(network: Network) -> DataFrame:
+    """The straight segments of the network's ride edges whose two stops are placed."""
+    rides = network.edges.where(F.col("is_connection").isNull())
+    placed = with_end_positions(rides, network.positions)
     return placed.select("direction_tag", "lat1", "lon1", "lat2", "lon2")
 
 

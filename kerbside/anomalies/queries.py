@@ -1,9 +1,13 @@
 """Anomaly detection over a folder of tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.anomalies import delays, positions, trip_scores
-from kerbside.schemas import DIRECTIONS, READINGS, STOPS
+from kerbside.anomalies import delays, positions, trip_scores, validation
+from kerbside.network.graph import Network
+from kerbside.schemas import DIRECTIONS, DISRUPTION_LOG, READINGS, STOPS
+from kerbside.session import concurrently
 from kerbside.sources.database import Database
 from kerbside.sources.scratch import materialize
 from kerbside.trips.visits import read_legs
@@ -24,7 +28,7 @@ def off_route_readings(
 ) -> DataFrame:
     """Readings far from their direction's path: detours, wrong tags and GPS faults."""
     source = Database(spark, data_dir)
-    paths = positions.direction_paths(source.read(DIRECTIONS), source.read(STOPS), source.agency())
+    paths = positions.direction_paths(Network.from_stops(source))
     return positions.off_route(source.read(READINGS), paths, limit_m)
 
 
@@ -39,3 +43,11 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip scored by how unusual its path, pace and stopping are, with the reason."""
     readings, directions, stops = map(Database(spark, data_dir).read, (READINGS, DIRECTIONS, STOPS))
     return trip_scores.score_trips(trip_scores.measure_trips(readings, directions, stops))
+
+
+def validate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many detours, standstills and slow legs the disruption log confirms, and the reverse."""
+    detectors = (off_route_readings, stalled_vehicles, slow_leg_anomalies)
+    found = concurrently(spark, [partial(detect, spark, data_dir) for detect in detectors])
+    log = Database(spark, data_dir).read(DISRUPTION_LOG)
+    return validation.agreement(validation.alert_spans(*found), log)

@@ -2,25 +2,34 @@
 
 Normal is learnt without labels, as the median and the median absolute deviation of each
 measure, which the unusual trips themselves hardly move. A trip is compared with the others on
-its direction or, where those are too few, with the whole network.
+its direction or, where those are too few, with the whole network. Its pace is first corrected for
+how much slower than usual the whole network runs in that hour of a weekday or weekend.
+
+A trip is judged on the stretch that it covered, and only for being worse than the norm. One that an
+outage or a short turn cut short is not unusual for that.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.anomalies.positions import direction_paths, off_route
 from kerbside.functions.quantiles import lower_median
-from kerbside.functions.times import seconds_between
+from kerbside.functions.times import day_type, seconds_between
+from kerbside.network.graph import Network, ride_edges, stop_positions
 from kerbside.operators.joins import look_up
 from kerbside.sources.scratch import materialize
-from kerbside.trips.movement import KMH_PER_M_S, trip_steps
+from kerbside.trips.movement import trip_steps
 from kerbside.trips.segmentation import TRIP_ROW_ORDER, ordered_trip_readings
-from kerbside.trips.tracks import Tracks
+from kerbside.trips.tracks import TRACK, Tracks
 from kerbside.trips.visits import VISIT_DISTANCE, stop_times
 
 MIN_PEERS = 10
 STANDING_M_PER_S = 0.5
+CRAWLING_M_PER_S = 2.0
+# A step faster than this is a GPS fault, and was not driven.
+JUMP_M_PER_S = 30.0
 
 # The customary cut-off for robust z-scores.
 UNUSUAL_SCORE = 3.5
@@ -29,11 +38,12 @@ UNUSUAL_SCORE = 3.5
 _SIGMA_PER_MAD = 1.4826
 
 _TRIP = ["vehicle_id", "trip_id"]
+_PACE = "seconds_per_km"
 
 
 @dataclass(frozen=True)
 class Measure:
-    """Something measured on every trip. Differences below ``noise`` never make one stand out."""
+    """Something of which more is worse. Differences below ``noise`` never make a trip stand out."""
 
     name: str
     aspect: str
@@ -42,9 +52,10 @@ class Measure:
 
 MEASURES = (
     Measure("distance_meters", "path", noise=300.0),
-    Measure("missed_stop_share", "path", noise=0.05),
-    Measure("duration_s", "pace", noise=60.0),
-    Measure("speed_kmh", "pace", noise=1.0),
+    Measure("bypassed_stops", "path", noise=1.5),
+    Measure("readings_off_route", "path", noise=0.75),
+    Measure(_PACE, "pace", noise=10.0),
+    Measure("crawled_s", "pace", noise=60.0),
     Measure("halted_s", "stopping", noise=60.0),
 )
 ASPECTS = tuple(dict.fromkeys(measure.aspect for measure in MEASURES))
@@ -57,28 +68,49 @@ def measure_trips(readings: DataFrame, directions: DataFrame, stops: DataFrame)
     """One row per trip with its first direction and the ``MEASURES``, null where unknowable.
 
     ``halted_s`` is the time stood still on the way. Waiting at either terminus is routine and
-    does not count.
+    counts neither there nor in ``seconds_per_km``, the pace while moving. ``bypassed_stops`` are
+    those that it missed between two that it reached.
     """
     trip_rows = materialize(ordered_trip_readings(readings))
-    moving = F.col("step_m") >= STANDING_M_PER_S * F.col("step_s")
+    step_m, step_s = F.col("step_m"), F.col("step_s")
+    moving = step_m >= STANDING_M_PER_S * step_s
     steps = trip_steps(trip_rows).withColumn("moved_at", F.when(moving, F.col("read_time")))
     steps = TRIP_ROW_ORDER.within("trip_id").with_extent(steps, "moved_at", "set_off", "arrived")
     halted = ~moving & F.col("read_time").between(F.col("set_off"), F.col("arrived"))
+    driven = moving & (step_m <= JUMP_M_PER_S * step_s)
+    crawled = moving & (step_m < CRAWLING_M_PER_S * step_s)
+    metres = F.sum(F.when(driven, step_m))
     movement = steps.groupBy(*_TRIP).agg(
         F.min(F.struct("read_time", "direction_tag"))["direction_tag"].alias("direction_tag"),
-        F.sum("step_m").alias("distance_meters"),
+        metres.alias("distance_meters"),
         seconds_between("trip_id", F.max("read_time")).alias("duration_s"),
-        (KMH_PER_M_S * F.try_divide(F.sum("step_m"), F.sum("step_s"))).alias("speed_kmh"),
-        F.sum(F.when(halted, F.col("step_s")).otherwise(0)).alias("halted_s"),
+        F.try_divide(1000 * F.sum(F.when(driven, step_s)), metres).alias(_PACE),
+        F.sum(F.when(crawled, step_s).otherwise(0)).alias("crawled_s"),
+        F.sum(F.when(halted, step_s).otherwise(0)).alias("halted_s"),
     )
-    missed = (F.col("nearest_d") >= VISIT_DISTANCE).cast("int")
+
+    along = F.struct("stop_order", "visit_time")
+    reached_at = F.when(F.col("nearest_d") < VISIT_DISTANCE, along)
+    # A window holds one row per stop of one direction.
+    track = Window.partitionBy(*TRACK)
+    first, last = F.min(reached_at).over(track), F.max(reached_at).over(track)
     coverage = (
         stop_times(Tracks.from_trip_rows(trip_rows), directions, stops)
+        .withColumn("bypassed", along.between(first, last) & reached_at.isNull())
         .groupBy(*_TRIP)
-        .agg(F.avg(missed).alias("missed_stop_share"))
+        .agg(F.count_if("bypassed").alias("bypassed_stops"))
+    )
+
+    paths = direction_paths(Network(ride_edges(directions, stops), stop_positions(stops)))
+    keyed = trip_rows.withColumnsRenamed({"trip_id": "reading_key", "vehicle_id": "id"})
+    astray = off_route(keyed, paths).groupBy("vehicle_id", "reading_key").count()
+    names = ["direction_tag", "duration_s", *(measure.name for measure in MEASURES)]
+    return (
+        movement.join(coverage, _TRIP, "left")
+        .join(astray.toDF(*_TRIP, "readings_off_route"), _TRIP, "left")
+        .fillna({"readings_off_route": 0})
+        .select(*_TRIP, *names)
     )
-    measured = movement.join(coverage, _TRIP, "left")
-    return measured.select(*_TRIP, "direction_tag", *(measure.name for measure in MEASURES))
 
 
 def score_trips(measured: DataFrame) -> DataFrame:
@@ -88,15 +120,16 @@ def score_trips(measured: DataFrame) -> DataFrame:
     out by more than ``UNUSUAL_SCORE``.
     """
     measured = materialize(measured)
-    values = measured.select(*_TRIP, "direction_tag", F.inline(F.array(*map(_in_steps, MEASURES))))
-    values = values.where(F.col("value").isNotNull())
+    in_steps = F.inline(F.array(*map(_in_steps, MEASURES)))
+    values = _at_usual_traffic(measured).select(*_TRIP, "direction_tag", in_steps)
+    values = materialize(values.where(F.col("value").isNotNull()))
     own = _norms(values, ["direction_tag", "measure"], "own").where(F.col("own.peers") >= MIN_PEERS)
     compared = look_up(values, own, ["direction_tag", "measure"], "left")
     compared = look_up(compared, _norms(values, ["measure"], "overall"), "measure")
 
     norm = F.coalesce("own", "overall")
     sigma = F.hypot(_SIGMA_PER_MAD * norm["mad"], F.lit(_STEPS))
-    z = F.abs(F.col("value") - norm["median"]) / sigma
+    z = F.greatest(F.col("value") - norm["median"], F.lit(0)) / sigma
     scores = compared.groupBy(*_TRIP).agg(
         *(F.max(F.when(F.col("aspect") == name, z)).alias(f"{name}_score") for name in ASPECTS),
         F.max(z).alias("score"),
@@ -105,6 +138,24 @@ def score_trips(measured: DataFrame) -> DataFrame:
     return measured.join(scores, _TRIP).withColumn("unusual", F.col("score") > UNUSUAL_SCORE)
 
 
+def _at_usual_traffic(measured: DataFrame) -> DataFrame:
+    """Divide each pace by the median ratio of pace to the direction's usual one in its hour."""
+    pace, hour = F.col(_PACE), ["day_type", "hour"]
+    timed = measured.withColumns(
+        {"day_type": day_type("trip_id"), "hour": F.hour("trip_id"), "rounded": F.rint(pace)}
+    )
+    usual = timed.groupBy("direction_tag").agg(lower_median("rounded").alias("usual"))
+    traffic = (
+        look_up(timed, usual, "direction_tag")
+        .withColumn("percent", F.rint(F.try_divide(100 * pace, F.col("usual"))))
+        .groupBy(*hour)
+        .agg(lower_median("percent").alias("percent"), F.count("percent").alias("peers"))
+        .where((F.col("peers") >= MIN_PEERS) & (F.col("percent") > 0))
+    )
+    corrected = F.coalesce(100 * pace / F.col("percent"), pace)
+    return look_up(timed, traffic, hour, "left").withColumn(_PACE, corrected)
+
+
 def _in_steps(measure: Measure) -> Column:
     return F.struct(
         F.lit(measure.name).alias("measure"),

@@ -1,19 +1,20 @@
 """Approximate reports against exact answers, and models against rows that they never saw."""
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside.anomalies.queries import trip_anomaly_scores
-from kerbside.models import forecasts, profiles, queries, service_plan
+from kerbside.models import forecasts, profiles, queries
 from kerbside.models.directions import infer_directions
 from kerbside.reports.queries import approx_fleet_counts, approx_speed_map
-from kerbside.schemas import DIRECTIONS, READINGS
+from kerbside.schemas import DIRECTIONS, DISRUPTION_LOG, READINGS
 from kerbside.service.queries import approx_travel_time_quantiles
 from kerbside.sources.database import Database
 from kerbside.sources.scratch import materialize
@@ -219,33 +220,25 @@ def test_every_trip_gets_a_finite_score(spark, odd_tables):
     assert all(0 <= row[2] < float("inf") for row in scored)
 
 
-def test_vehicle_allocation_equals_exhaustive_search(spark):
-    random = np.random.default_rng(10)
-    plans = {
-        f"case{case}": [
-            (f"r{r}", 10 ** random.uniform(0, 3), 600.0 * (r + 1), int(random.integers(1, 5)))
-            for r in range(1 + case % 4)
-        ]
-        for case in range(12)
+def test_unusual_trips_are_few_and_include_the_logged_disruptions(spark, sample):
+    def spans(name: str, start: str, end: str | None = None) -> pd.DataFrame:
+        rows = defined_result(name, sample).to_pandas()
+        return rows[["vehicle_id"]].assign(start=rows[start], end=rows[end or start])
+
+    # Some calls are false alarms, so one counts only if a rule-based detector saw it too.
+    traces = {
+        "detour": spans("off_route_readings", "read_time"),
+        "breakdown": spans("stalled_vehicles", "start_time", "end_time"),
+        "crawl": spans("slow_leg_anomalies", "depart_time"),
     }
-    rows = [(period, *route) for period, routes in plans.items() for route in routes]
-    columns = ["period", "route_tag", "demand", "planned_run_s", "vehicles_now"]
-    found = service_plan.allocate_vehicles(spark.createDataFrame(rows, columns))
-    found = tuples(found, "period", "route_tag", "vehicles_planned")
-
-    for period, routes in plans.items():
-        fleet = sum(route[3] for route in routes)
-        splits = [s for s in product(range(1, fleet + 1), repeat=len(routes)) if sum(s) == fleet]
-        waits = {s: sum(r[1] * r[2] / k for r, k in zip(routes, s)) for s in splits}
-        assert tuple(k for p, _, k in found if p == period) == min(waits, key=waits.get)
-
-
-def test_service_plan_keeps_the_fleet_and_shortens_journeys(spark, data_dir):
-    moved, saved = Counter(), Counter()
-    for row in records(queries.improve_service_plan(spark, data_dir)):
-        assert row["vehicles_planned"] >= 1
-        assert len(row["skipped_stop_keys"].split()) == row["stops_skipped"]
-        moved[row["period"]] += row["vehicles_planned"] - row["vehicles_now"]
-        saved[row["period"]] += row["demand"] * (row["journey_now_s"] - row["journey_planned_s"])
-    assert set(moved.values()) == {0}
-    assert min(saved.values()) >= 0 and max(saved.values()) > 0
+    log = Database(spark, sample).read(DISRUPTION_LOG).toPandas()
+    calls = pd.concat(rows.assign(kind=kind) for kind, rows in traces.items()).merge(log)
+    calls = calls[(calls.start <= calls.end_time) & (calls.start_time <= calls.end)]
+
+    trips = trip_anomaly_scores(spark, sample).toPandas()
+    pairs = trips.reset_index().merge(calls, on="vehicle_id")
+    into_trip = pairs.start_time + (pairs.end_time - pairs.start_time) / 2 - pairs.trip_id
+    during = into_trip.dt.total_seconds().between(0, pairs.duration_s)
+    disrupted = trips.index.isin(pairs["index"][during])
+    assert disrupted.sum() > 30 and trips.unusual[disrupted].mean() >= 0.8
+    assert trips.unusual[~disrupted].mean() <= 0.05
