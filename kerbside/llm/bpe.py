@@ -1,20 +1,42 @@
 """Byte-level BPE through a table of distinct words.
 
-Spark splits the texts into words, and the tokenizer sees each distinct word of the corpus once.
-The ids are joined back to the words' positions. Decoding joins the ids with the vocabulary.
+Spark splits the texts into words, which are packed into ``WordBlocks``. The blocks' dictionaries
+are partitioned and sorted by word. In one pass over them, a task lists its distinct words, has the
+tokenizer encode each once, and joins the ids to the block positions where the word stands. Doing
+both on one shuffle takes half the disk of a separate table and join. Decoding joins the ids with
+the vocabulary.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from kerbside.llm.batches import MEGABYTE, binaries_of, binary_parts, for_python, gathered
+from kerbside.llm.batches import (
+    MEGABYTE,
+    binaries_of,
+    binary_parts,
+    for_python,
+    gathered,
+    list_parts,
+    lists_of,
+    offsets_of,
+)
 from kerbside.llm.frames import unpin
-from kerbside.llm.tokenizer import joined_ids, load_tokenizer, pieces, split_words, word_encoder
+from kerbside.llm.tokenizer import (
+    WordEncoder,
+    joined_ids,
+    load_tokenizer,
+    pieces,
+    split_words,
+    word_encoder,
+)
 from kerbside.llm.word_blocks import BLOCK_BYTES, WordBlocks
 
 
@@ -29,40 +51,34 @@ class BpeCodec:
     def __init__(self, tokenizer_path: str | None = None) -> None:
         self._tokenizer = load_tokenizer(tokenizer_path)
 
-    def word_table(self, words: DataFrame) -> DataFrame:
-        """Each distinct ``word`` and its ``ids``."""
-        encode_words = word_encoder(words.sparkSession, self._tokenizer)
-
-        def encode(batch: pa.Array) -> pa.Array:
-            return encode_words(batch)
-
-        ids = F.arrow_udf(encode, "array<int>")("word")
-        return words.select("word").distinct().withColumn("ids", ids)
-
     def encode(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """Turn each whole ``text`` into its ``ids``; none for a null or empty text."""
-
-        def string_together(table: pa.RecordBatch, words: np.ndarray, offsets: np.ndarray) -> dict:
-            return {"ids": joined_ids(table["ids"], words, offsets)}
-
         row = F.struct("*").withField("ids", F.lit(True)).dropFields("text")
         blocks = WordBlocks(for_python(docs), split_words(), row, block_bytes=block_bytes)
-        return blocks.combine(self.word_table(blocks.entries), string_together, "ids array<int>")
+        by_word = blocks.entries.drop("count").repartition("word").sortWithinPartitions("word")
+        encode = partial(_encode_entries, word_encoder(docs.sparkSession, self._tokenizer))
+        return blocks.combine(
+            by_word.mapInArrow(encode, "block long, parcel binary"),
+            _ids_by_position,
+            lambda *words: {"ids": joined_ids(*words)},
+            "ids array<int>",
+        )
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Turn each array of ``ids`` into its ``text``; empty for a null or empty array.
 
-        Null and unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD. The join is
-        with the broadcast vocabulary, whose size is fixed. So a row's pieces stay together and in
-        order, and are strung up again in the same task without a shuffle.
+        Null and unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD. Each row's
+        distinct ids are joined with the broadcast vocabulary, whose size is fixed. So a row's
+        pieces stay together, and are strung up in the same task without a shuffle.
         """
         vocabulary = F.broadcast(rows.sparkSession.createDataFrame(pieces(self._tokenizer)))
         row = F.struct("*").withField("text", F.lit(True)).dropFields("ids")
         ids = F.coalesce(F.col("ids").cast("array<int>"), F.array().cast("array<int>"))
-        # Only the first id of a row is paired with its other columns, which marks its start.
-        tokens = rows.select(F.inline(F.arrays_zip(F.array(row).alias("row"), ids.alias("id"))))
-        found = tokens.join(vocabulary, "id", "left").select("row", "piece")
-        schema = StructType([found.schema["row"]]).add("text", StringType())
+        # Only the first id of a row is paired with the row itself, which marks its start.
+        first = F.array(F.struct(row.alias("row"), ids.alias("ids"))).alias("first")
+        tokens = rows.select(F.inline(F.arrays_zip(first, F.array_distinct(ids).alias("id"))))
+        found = tokens.join(vocabulary, "id", "left")
+        schema = StructType([found.schema["first"].dataType["row"]]).add("text", StringType())
         return unpin(found.mapInArrow(_string_up, schema), text=F.col("text"))
 
     def round_trip(self, docs: DataFrame, keep_ids: bool = False) -> DataFrame:
@@ -79,26 +95,66 @@ class BpeCodec:
         return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
-def _string_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces of each row. A batch's last row may go on in the next, so it is held back."""
+def _encode_entries(
+    encode_words: WordEncoder, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """From entries sorted by word, a parcel per block with its positions and their ids."""
+
+    def word_starts(entries: pa.RecordBatch) -> np.ndarray:
+        return pc.run_end_encode(entries["word"]).run_ends.to_numpy()[:-1]
+
+    for entries in _whole_groups(batches, word_starts):
+        entries = entries.sort_by([("block", "ascending"), ("position", "ascending")])
+        words = entries["word"].dictionary_encode()
+        ids = encode_words(words.dictionary).take(words.indices)
+        blocks, sizes = np.unique(entries["block"], return_counts=True)
+        bounds, positions = offsets_of(sizes), entries["position"].to_numpy()
+        parcels = [_parcel(positions[a:b], ids[a:b]) for a, b in zip(bounds, bounds[1:])]
+        yield pa.record_batch({"block": blocks, "parcel": pa.array(parcels, pa.binary())})
+
+
+def _parcel(positions: np.ndarray, ids: pa.ListArray) -> bytes:
+    """A count, the positions, their numbers of ids and the ids, compressed byte plane by plane."""
+    values, offsets = list_parts(ids)
+    parts = [[len(positions)], np.diff(positions, prepend=0), np.diff(offsets), values]
+    planes = np.concatenate(parts).astype("<i4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes())
+
+
+def _ids_by_position(rows: pa.RecordBatch) -> pa.ListArray:
+    def opened(parcel: bytes) -> tuple[np.ndarray, ...]:
+        planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(4, -1)
+        numbers = np.frombuffer(planes.T.tobytes(), "<i4")
+        steps, sizes, values = np.split(numbers[1:], [numbers[0], 2 * numbers[0]])
+        return np.cumsum(steps), sizes, values
+
+    positions, sizes, values = map(np.concatenate, zip(*map(opened, rows["parcel"].to_pylist())))
+    return lists_of(values, offsets_of(sizes)).take(np.argsort(positions))
+
+
+def _whole_groups(
+    batches: Iterator[pa.RecordBatch], starts_of: Callable[[pa.RecordBatch], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are cut only where a group of adjacent rows starts."""
     held = []
     for batch in gathered(batches, 4 * MEGABYTE):
-        starts = _row_starts(batch)
-        if len(starts):
-            yield _texts(pa.concat_batches([*held, batch[: starts[-1]]]))
+        starts = starts_of(batch)
+        if len(starts) and (held or starts[-1]):
+            yield pa.concat_batches([*held, batch[: starts[-1]]])
             held, batch = [], batch[starts[-1] :]
         held.append(batch)
     if held:
-        yield _texts(pa.concat_batches(held))
-
+        yield pa.concat_batches(held)
 
-def _row_starts(tokens: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(tokens["row"].is_valid().to_numpy(zero_copy_only=False))
 
-
-def _texts(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    starts = _row_starts(tokens)
-    data, offsets = binary_parts(tokens["piece"])
-    raw = binaries_of(data, offsets[np.append(starts, len(tokens))]).to_pylist()
-    texts = pa.array([text.decode(errors="replace") for text in raw], pa.string())
-    return pa.record_batch({"row": tokens["row"].take(starts), "text": texts})
+def _string_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def row_starts(tokens: pa.RecordBatch) -> np.ndarray:
+        return np.flatnonzero(tokens["first"].is_valid().to_numpy(zero_copy_only=False))
+
+    for tokens in _whole_groups(batches, row_starts):
+        row, ids = tokens["first"].take(row_starts(tokens)).flatten()
+        in_order = tokens["piece"].take(pc.index_in(ids.flatten(), value_set=tokens["id"]))
+        data, offsets = binary_parts(in_order)
+        raw = binaries_of(data, offsets[offsets_of(ids.value_lengths().to_numpy())]).to_pylist()
+        texts = pa.array([text.decode(errors="replace") for text in raw], pa.string())
+        yield pa.record_batch({"row": row, "text": texts})

@@ -39,8 +39,8 @@ def unigram_scores(docs: DataFrame, training: Column) -> DataFrame:
     tokens = corpus["tokens"] or 0
     mass = tokens + SMOOTHING * (corpus["distinct"] + 1)
 
-    def score(table: pa.RecordBatch, words: np.ndarray, offsets: np.ndarray) -> dict:
-        seen = table["count"].to_numpy()[words]
+    def score(by_position: pa.Array, words: np.ndarray, offsets: np.ndarray) -> dict:
+        seen = by_position.to_numpy()[words]
         return {
             "n_tokens": np.diff(offsets),
             "n_known": span_sums(seen > 0, offsets),
@@ -49,7 +49,8 @@ def unigram_scores(docs: DataFrame, training: Column) -> DataFrame:
         }
 
     fields = "n_tokens long, n_known long, train_tokens long, base_score double"
-    return blocks.combine(counts, score, fields)
+    found = blocks.entries.drop("count").join(counts, "word").drop("word")
+    return blocks.combine(found, lambda rows: rows.sort_by("position")["count"], score, fields)
 
 
 def _tokens(raw: pa.Array) -> pa.ListArray:

@@ -23,15 +23,18 @@ from kerbside.llm.batches import MEGABYTE, list_parts, lists_of, offsets_of, run
 from kerbside.llm.frames import unpin
 from kerbside.llm.storage import empty_folder, new_file, open_file
 from kerbside.operators.partitioning import shuffle_partitions
-from kerbside.sources.scratch import materialize, scratch_path
+from kerbside.sources.scratch import scratch_path
 
 BLOCK_BYTES = 48 * MEGABYTE
 
 Split = Callable[[pa.Array], pa.ListArray]
-Combine = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Mapping[str, Sequence]]
+Arrange = Callable[[pa.RecordBatch], pa.Array]
+Combine = Callable[[pa.Array, np.ndarray, np.ndarray], Mapping[str, Sequence]]
 
 _WORDS_AT_ONCE = 1 << 18
 _BLOCKS_PER_TASK = 1 << 20
+# Version 2 of Parquet stores rising positions and sorted words as differences.
+_DELTA_ENCODED = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 class WordBlocks:
@@ -63,20 +66,27 @@ class WordBlocks:
         self._row_field = given.schema["row"]
         pack = partial(_pack, folder=self._folder, split=split, block_bytes=block_bytes)
         fields = "block long, position int, word string, count long"
-        self.entries = materialize(given.mapInArrow(pack, fields))
-
-    def combine(self, table: DataFrame, function: Combine, fields: str) -> DataFrame:
-        """Join a table that has one row for every ``word``, and compute ``fields`` per input row.
-
-        ``function`` gets the table's other columns in the order of a block's dictionary, and some
-        of the block's rows as positions in that dictionary, with the offsets that part the rows.
+        entries = given.mapInArrow(pack, fields)
+        entries.write.options(**_DELTA_ENCODED).parquet(f"{self._folder}/entries")
+        self.entries = spark.read.schema(fields).parquet(f"{self._folder}/entries")
+
+    def combine(
+        self, found: DataFrame, arrange: Arrange, function: Combine, fields: str
+    ) -> DataFrame:
+        """Bring what was found for the entries back to the rows, and compute ``fields`` for each.
+
+        Args:
+            found: Rows with a ``block``, which between them cover all its entries.
+            arrange: Turns a block's part of those rows into one value per position.
+            function: Gets these values, some of the block's rows as a run of positions, and the
+                offsets that part the rows.
         """
         folder, results = self._folder, StructType.fromDDL(fields)
         schema = StructType([self._row_field, *results]).toNullable()
         arrow_schema = to_arrow_schema(schema)
 
         def unpack(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            values = pa.concat_batches(list(batches)).sort_by("position")
+            values = arrange(pa.concat_batches(list(batches)))
             with open_file(f"{folder}/{key[0].as_py()}") as file:
                 block = pq.ParquetFile(file)
                 for number in range(block.num_row_groups):
@@ -85,9 +95,8 @@ class WordBlocks:
                     columns = {"row": part["row"].combine_chunks(), **found}
                     yield pa.record_batch(columns).cast(arrow_schema)
 
-        joined = self.entries.drop("count").join(table, "word").drop("word")
         # A block is far more work than its few bytes suggest, so its tasks must not be merged.
-        by_block = joined.repartition(shuffle_partitions(joined), "block").groupBy("block")
+        by_block = found.repartition(shuffle_partitions(found), "block").groupBy("block")
         combined = by_block.applyInArrow(unpack, schema)
         return unpin(combined, **{name: F.col(name) for name in results.names})
 
