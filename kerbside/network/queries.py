@@ -192,6 +192,15 @@ def fastest_routes(
     return routing.fastest_by_period(network, legs, origin)
 
 
+def stop_accessibility(spark: SparkSession, data_dir: str, *, limit_s: int = 900) -> DataFrame:
+    """How much of the network lies within a quarter of an hour of each stop, by period."""
+    source = Database(spark, data_dir)
+    network, legs = concurrently(
+        spark, [lambda: Network.from_stops(source), lambda: read_legs(source)]
+    )
+    return routing.accessibility(network, legs, limit_s)
+
+
 def reroute_around_anomalies(
     spark: SparkSession, data_dir: str, *, origin: str = DEFAULT_ORIGIN
 ) -> DataFrame:

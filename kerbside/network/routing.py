@@ -16,6 +16,7 @@ from kerbside.functions.tags import stop_node
 from kerbside.functions.times import PERIOD_HOURS, period_of_day
 from kerbside.network.graph import Network, walking_connections, with_end_positions, with_place
 from kerbside.operators.graph.propagation import least_labels
+from kerbside.operators.graph.reach import within_reach
 from kerbside.operators.joins import look_up
 from kerbside.sources.scratch import materialize
 
@@ -53,12 +54,31 @@ def fastest_by_period(network: Network, legs: DataFrame, origin: str) -> DataFra
 
     A ride takes the median time observed on it in that period. Waiting is ignored.
     """
-    by_period = legs.withColumn("scenario", period_of_day("depart_time"))
-    edges = _timed_edges(network, by_period, list(PERIOD_HOURS))
-    tree = _fastest_tree(edges, _start(network, origin, list(PERIOD_HOURS)))
+    tree = _fastest_tree(_period_edges(network, legs), _start(network, origin, list(PERIOD_HOURS)))
     return tree.withColumnRenamed("scenario", "period")
 
 
+def accessibility(network: Network, legs: DataFrame, limit_s: int) -> DataFrame:
+    """Per period and node, how many others lie within ``limit_s``, and how far off on average.
+
+    Travel times are those of ``fastest_by_period``. A node that reaches nothing has a row too.
+    """
+    ends = (_state("scenario", end).alias(end) for end in ("src", "dst"))
+    edges = materialize(_period_edges(network, legs).select(*ends, "cost", "place"))
+    reach = (
+        within_reach(edges, limit_s)
+        .groupBy("origin")
+        .agg(F.count("*").alias("reachable_nodes"), F.avg("cost").alias("mean_travel_s"))
+    )
+    return (
+        network.nodes()
+        .select(F.explode(F.lit(list(PERIOD_HOURS))).alias("period"), "node")
+        .join(reach, _state("period", "node") == F.col("origin"), "left")
+        .fillna({"reachable_nodes": 0})
+        .drop("origin")
+    )
+
+
 def blocked_links(legs: DataFrame, slow_legs: DataFrame) -> DataFrame:
     """The pairs of stop tags on which the most recent leg was abnormally slow."""
     latest = legs.groupBy(*_LINK).agg(F.max("depart_time").alias("depart_time"))
@@ -134,6 +154,11 @@ def timetable_arrivals(
     )
 
 
+def _period_edges(network: Network, legs: DataFrame) -> DataFrame:
+    by_period = legs.withColumn("scenario", period_of_day("depart_time"))
+    return _timed_edges(network, by_period, list(PERIOD_HOURS))
+
+
 def _timed_edges(network: Network, legs: DataFrame, scenarios: list[str]) -> DataFrame:
     """Each usable edge in each scenario with its ``cost`` in seconds, from that scenario's legs."""
     observed = legs.groupBy("scenario", *_LINK).agg(lower_median("travel_s").alias("observed_s"))

@@ -111,13 +111,31 @@ def fewest_boardings(data_dir: str) -> list[tuple]:
     return list(found.items())
 
 
-def fastest_routes(data_dir: str) -> list[tuple]:
+def _edges_by_period(data_dir: str) -> dict[str, list[dict]]:
     hours = {"am_peak": range(6, 10), "midday": range(10, 15), "pm_peak": range(15, 19)}
     hours["off_peak"] = [*range(6), *range(19, 24)]
-    legs, rows = _rows("leg_travel_times", data_dir), []
-    for period, within in hours.items():
-        edges = _timed_edges(data_dir, [leg for leg in legs if leg["depart_time"].hour in within])
-        rows += [(period, node, *found) for node, found in _tree(data_dir, edges).items()]
+    legs = _rows("leg_travel_times", data_dir)
+    return {
+        period: _timed_edges(data_dir, [leg for leg in legs if leg["depart_time"].hour in within])
+        for period, within in hours.items()
+    }
+
+
+def fastest_routes(data_dir: str) -> list[tuple]:
+    return [
+        (period, node, *found)
+        for period, edges in _edges_by_period(data_dir).items()
+        for node, found in _tree(data_dir, edges).items()
+    ]
+
+
+def stop_accessibility(data_dir: str) -> list[tuple]:
+    rows, nodes = [], network(data_dir)[0]
+    for period, edges in _edges_by_period(data_dir).items():
+        triples = [(edge["node1"], edge["node2"], edge["cost"]) for edge in edges]
+        for node in nodes:
+            costs = [cost for cost in dijkstra(triples, node).values() if 0 < cost <= 900]
+            rows.append((period, node, len(costs), sum(costs) / len(costs) if costs else None))
     return rows
 
 

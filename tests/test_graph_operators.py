@@ -11,6 +11,7 @@ from kerbside.operators.graph.blocks import BlockedGraph
 from kerbside.operators.graph.components import connected_components, strong_components
 from kerbside.operators.graph.pagerank import pagerank
 from kerbside.operators.graph.propagation import least_labels
+from kerbside.operators.graph.reach import within_reach
 from kerbside.session import GROUP_LIMIT_SETTING
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan, tuples
@@ -58,6 +59,20 @@ def test_least_labels_equal_dijkstra_with_a_hub_that_spans_blocks(spark, any_gro
     )
 
 
+def test_reach_equals_dijkstra_from_every_node_with_a_hub_that_spans_blocks(spark, set_conf):
+    set_conf(GROUP_LIMIT_SETTING, 30)
+    rng = random.Random(12)
+    edges = [(name(a), name(b), rng.randrange(1, 9)) for a, b in hub_and_spokes(12)]
+    table = spark.createDataFrame(pd.DataFrame(edges, columns=["src", "dst", "cost"]))
+    found = within_reach(table.withColumn("place", F.col("src")), 10)
+    assert tuples(found, "origin", "node", "cost") == sorted(
+        (origin, node, cost)
+        for origin in map(name, range(60))
+        for node, cost in brute_force.dijkstra(edges, origin).items()
+        if 0 < cost <= 10
+    )
+
+
 def test_a_timed_edge_is_caught_up_to_its_departure(spark):
     edges = [("a", "missed", 5, 9, 0), ("a", "just", 5, 10, 0), ("just", "waited", 1, 100, 0)]
     found = least_labels(
