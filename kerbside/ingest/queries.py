@@ -2,7 +2,7 @@
 
 ``data_dir`` is only read. A job that changes tables copies those it needs into the database
 folder ``target`` (a scratch folder by default), changes them there and returns the outcome.
-One that writes files takes Spark's save ``mode`` for a folder that exists; by default it refuses.
+One that writes files refuses a folder that exists, unless its ``mode`` is "ignore" or "append".
 """
 
 from datetime import date

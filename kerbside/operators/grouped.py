@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbside.operators.partitioning import spread_if_small
+from kerbside.sources.files import save_mode
 
 Schema = T.StructType | str
 
@@ -26,10 +27,10 @@ def apply_to_groups(
     in memory. A group is still the work of one task: where a key may be hot and the
     computation can be split, use ``apply_in_parts``.
 
-    The results go in Spark's save ``mode`` to a Parquet table in ``output``, which is returned.
+    The results go to a Parquet table in ``output``, which is returned; see ``SAVE_MODES``.
     """
     results = spread_if_small(rows, *keys).groupBy(*keys).applyInPandas(function, schema)
-    results.write.parquet(output, mode)
+    results.write.parquet(output, save_mode(mode))
     return rows.sparkSession.read.schema(results.schema).parquet(output)
 
 

@@ -10,6 +10,7 @@ from kerbside.functions.columns import evaluated_once
 from kerbside.functions.parsing import to_finite, to_flag, to_integer
 from kerbside.functions.tags import null_if_missing
 from kerbside.schemas import READINGS
+from kerbside.sources.files import save_mode
 
 # The fields of an export line, in file order.
 EXPORT_FIELDS = (
@@ -42,7 +43,7 @@ def read_csv(
 def write_export_files(lines: DataFrame, folder: str, mode: str = "error") -> None:
     """Write stored export lines back out as text, in one subfolder per original file."""
     in_order = lines.sortWithinPartitions("file_name", "line_id").select("file_name", "line_text")
-    in_order.write.mode(mode).partitionBy("file_name").text(folder)
+    in_order.write.mode(save_mode(mode)).partitionBy("file_name").text(folder)
 
 
 def read_export(
@@ -55,12 +56,12 @@ def read_export(
     """The readings in the export files under ``path``, as ``parse_export_lines`` reads them.
 
     Rejected lines go, with their file and text, to a Parquet table in ``rejects_folder``, which
-    is written in Spark's save ``mode``.
+    is written in one of the ``SAVE_MODES``.
     """
     reader = spark.read.options(**{"recursiveFileLookup": "true", **(options or {})})
     lines = reader.text(path).select("_metadata.file_path", F.col("value").alias("line_text"))
     readings, rejected = parse_export_lines(lines, options)
-    rejected.write.parquet(rejects_folder, mode)
+    rejected.write.parquet(rejects_folder, save_mode(mode))
     return readings.select(*READINGS.columns)
 
 

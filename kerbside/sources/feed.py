@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import json_document
 from kerbside.schemas import RESPONSES
+from kerbside.sources.files import save_mode
 
 # The feed's names for the endpoints that have a parser. Others are landed and stay raw.
 ROUTE_LIST = "routeList"
@@ -20,7 +21,7 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 def land_responses(responses: DataFrame, folder: str, mode: str = "append") -> None:
     """Write responses to a landing folder; by default they are added to it."""
     writer = responses.select(*RESPONSES.columns).write.option("timestampFormat", _TIME_FORMAT)
-    writer.mode(mode).partitionBy("endpoint").json(folder)
+    writer.mode(save_mode(mode)).partitionBy("endpoint").json(folder)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# What a job may do about an output folder that exists: refuse, keep it as it is, or add to it.
+SAVE_MODES = ("error", "ignore", "append")
+
+
+def save_mode(mode: str) -> str:
+    """One of the ``SAVE_MODES``. Overwriting is not offered, since it would clear any folder."""
+    if mode not in SAVE_MODES:
+        raise ValueError(f"mode must be one of {SAVE_MODES}")
+    return mode
+
 
 class SharedPath:
     """A file or folder that every executor can reach."""

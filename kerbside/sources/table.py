@@ -49,6 +49,7 @@ _CREATED = "_KERBSIDE_LAYOUT_{}"
 _STAGED = "_SUCCESS"
 _FINISHED = "_FINISHED"
 _STAGING_PREFIX = ".spark-staging-"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 Moment = date | datetime | None
 
@@ -240,15 +241,14 @@ class Table:
 
         def write(laid_out: DataFrame) -> None:
             writer = laid_out.write.partitionBy(_FOLDER).option("partitionOverwriteMode", "dynamic")
-            writer.parquet(str(self.path), "overwrite")
+            writer.option(_MARK_SUCCESS, True).parquet(str(self.path), "overwrite")
 
         return write_and_measure(self._laid_out(rows), write, folders=F.collect_set(_FOLDER))
 
     def _empty(self, name: str) -> None:
         """Overwrite a folder with no rows. A partitioned write leaves no file for them."""
         writer = self._no_rows().withColumn(_FOLDER, F.lit(name)).write.partitionBy(_FOLDER)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(str(_subfolder(self.path, name)), "overwrite")
+        writer.option(_MARK_SUCCESS, False).parquet(str(_subfolder(self.path, name)), "overwrite")
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select().to(self.spec.schema)

@@ -47,14 +47,16 @@ def test_the_connections_scan_returns_what_was_built(spark, small_sample, tmp_pa
     "name, folder",
     [("feed_scan", "landing"), ("csv_scan", "target"), ("grouped_apply_query", "target")],
 )
-def test_a_rerun_into_the_same_folder_is_refused_or_replaces_it(
+def test_a_rerun_into_the_same_folder_is_refused_or_reuses_it(
     spark, small_sample, tmp_path, name, folder
 ):
     options = {folder: str(tmp_path / "out")}
     first = tuples(QUERIES[name](spark, small_sample, **options))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         QUERIES[name](spark, small_sample, **options)
-    assert_same_rows(tuples(QUERIES[name](spark, small_sample, mode="overwrite", **options)), first)
+    with pytest.raises(ValueError, match="mode must be"):
+        QUERIES[name](spark, small_sample, mode="overwrite", **options)
+    assert_same_rows(tuples(QUERIES[name](spark, small_sample, mode="ignore", **options)), first)
 
 
 def test_one_call_applies_a_function_to_the_groups_of_a_csv_or_a_query(spark, tmp_path):
