@@ -16,11 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbside.operators.partitioning import estimated_bytes
 from kerbside.session import group_limit
 from kerbside.sources.scratch import materialize
 
 _SLICE = "_slice"
 _UNSLICED = -1
+# Somewhat less than a reading takes in a Parquet file.
+_STORED_ROW_BYTES = 16
 
 
 def _is_sliced(rows: DataFrame) -> bool:
@@ -42,9 +45,12 @@ class Ordering:
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Slice the keys that are too large for one task.
 
-        This runs a counting job over the key columns, so pass stored or materialized rows.
+        Unless all rows together are few enough bytes for one task, this runs a counting job over
+        the key columns. So pass stored or materialized rows.
         """
         limit = group_limit(rows.sparkSession)
+        if estimated_bytes(rows) <= limit * _STORED_ROW_BYTES:
+            return rows
         hot = rows.groupBy(*self.keys).count().where(F.col("count") > limit)
         hot_rows = hot.agg(F.sum("count")).first()[0]
         if not hot_rows:
