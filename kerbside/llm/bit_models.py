@@ -145,7 +145,8 @@ class Mixer:
     """
 
     def __init__(self, weights: np.ndarray, gains: np.ndarray) -> None:
-        self.weights, self.gains = weights, gains
+        # An unpickled array has its own copy of its type, for which ``add.at`` is far slower.
+        self.weights, self.gains = weights.view(np.float32), gains.view(np.float32)
 
     @classmethod
     def untrained(cls) -> "Mixer":
