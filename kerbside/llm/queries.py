@@ -94,7 +94,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     docs = docs.select("doc_id", "text", in_fold(*LANGUAGE_MODEL_FOLD).alias("held_out"))
     training = ~F.col("held_out")
-    scored = unigram_scores(ContextMixingModel.fit(docs.where(training)).score(docs), training)
+    scored = unigram_scores(docs, training, ContextMixingModel.fit(docs.where(training)).measures())
     counts = ["n_tokens", "n_known", "train_tokens"]
     return scored.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
 

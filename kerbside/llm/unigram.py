@@ -6,9 +6,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.batches import lists_of, use_small_batches
+from kerbside.llm.batches import for_python, lists_of
 from kerbside.llm.frames import text_bytes
-from kerbside.llm.texts import Texts, span_sums
+from kerbside.llm.texts import TextMeasures, Texts, span_sums
 from kerbside.llm.word_blocks import WordBlocks
 from kerbside.sources.scratch import materialize_and_measure
 
@@ -17,7 +17,9 @@ END = b"\n"
 SMOOTHING = 0.5
 
 
-def unigram_scores(docs: DataFrame, training: Column) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame, training: Column, also: TextMeasures | None = None
+) -> DataFrame:
     """Score each whole ``text`` by the token counts of all the rows for which ``training`` holds.
 
     Tokens are the words, with A-Z lower-cased, and one ``END``; so a null or blank text has one.
@@ -26,11 +28,15 @@ def unigram_scores(docs: DataFrame, training: Column) -> DataFrame:
 
     ``n_tokens``, ``n_known`` (those with c > 0), ``train_tokens`` (N) and ``base_score`` (the
     log10 probability) replace ``text`` and any input columns of their names. Repeated rows count
-    and are returned as often as they occur.
+    and are returned as often as they occur. The measures in ``also`` are taken in the same pass.
     """
-    use_small_batches(docs.sparkSession)
+
+    def split(texts: pa.Array) -> dict:
+        measured = also.of(texts) if also else pa.record_batch({})
+        return {"words": _tokens(texts), **dict(zip(measured.column_names, measured.columns))}
+
     row = F.struct("*").withField("n_tokens", F.lit(True)).dropFields("text")
-    blocks = WordBlocks(docs, text_bytes(), row, counted=training, split=_tokens)
+    blocks = WordBlocks(for_python(docs), text_bytes(), row, counted=training, split=split)
     counts, corpus = materialize_and_measure(
         blocks.entries.groupBy("word").agg(F.sum("count").alias("count")),
         tokens=F.sum("count"),
@@ -49,6 +55,8 @@ def unigram_scores(docs: DataFrame, training: Column) -> DataFrame:
         }
 
     fields = "n_tokens long, n_known long, train_tokens long, base_score double"
+    if also:
+        fields += f", {also.fields}"
     found = blocks.entries.drop("count").join(counts, "word").drop("word")
     return blocks.combine(found, lambda rows: rows.sort_by("position")["count"], score, fields)
 

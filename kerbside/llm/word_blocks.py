@@ -27,7 +27,7 @@ from kerbside.sources.scratch import scratch_path
 
 BLOCK_BYTES = 48 * MEGABYTE
 
-Split = Callable[[pa.Array], pa.ListArray]
+Split = Callable[[pa.Array], dict[str, pa.Array]]
 Arrange = Callable[[pa.RecordBatch], pa.Array]
 Combine = Callable[[pa.Array, np.ndarray, np.ndarray], Mapping[str, Sequence]]
 
@@ -41,9 +41,11 @@ class WordBlocks:
     """The words of some rows, packed into blocks.
 
     Args:
-        words: An array of strings, or whatever ``split`` turns into one inside the task.
+        words: An array of strings, or the input of ``split``.
         row: A struct of the columns that ``combine`` is to return beside its results.
         counted: Whether a row's words count towards ``count``; by default all do.
+        split: Runs in the task and returns the ``words``, and any further values per row, which
+            ``combine`` hands on as results.
 
     Attributes:
         entries: Per ``block`` and distinct ``word``, its ``position`` and ``count`` there. Every
@@ -90,10 +92,10 @@ class WordBlocks:
             with open_file(f"{folder}/{key[0].as_py()}") as file:
                 block = pq.ParquetFile(file)
                 for number in range(block.num_row_groups):
-                    part = block.read_row_group(number, use_threads=False)
-                    found = function(values, *list_parts(part["positions"].combine_chunks()))
-                    columns = {"row": part["row"].combine_chunks(), **found}
-                    yield pa.record_batch(columns).cast(arrow_schema)
+                    (part,) = block.read_row_group(number, use_threads=False).to_batches()
+                    columns = dict(zip(part.column_names, part.columns))
+                    columns |= function(values, *list_parts(part["positions"]))
+                    yield pa.record_batch(columns).select(schema.names).cast(arrow_schema)
 
         # A block is far more work than its few bytes suggest, so its tasks must not be merged.
         by_block = found.repartition(shuffle_partitions(found), "block").groupBy("block")
@@ -105,16 +107,17 @@ def _pack(
     batches: Iterator[pa.RecordBatch], folder: str, split: Split | None, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     def coded(batch: pa.RecordBatch) -> pa.RecordBatch:
-        lists = split(batch["words"]) if split else batch["words"]
+        derived = split(batch["words"]) if split else {"words": batch["words"]}
+        lists = derived["words"]
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         words = lists_of(lists.flatten().dictionary_encode(), offsets_of(lengths))
         # A copy, because the received columns share one buffer with the texts.
-        others = batch.drop_columns("words").take(np.arange(len(batch)))
-        return others.append_column("words", words)
+        given = {name: batch[name].take(np.arange(len(batch))) for name in ("row", "counted")}
+        return pa.record_batch(given | derived | {"words": words})
 
     # Blocks are named after the attempt, so a retried task never mixes its files with old ones.
     first = TaskContext.get().taskAttemptId() * _BLOCKS_PER_TASK
-    for block, run in enumerate(runs_of(map(coded, batches), block_bytes), first):
+    for block, run in enumerate(runs_of(map(coded, filter(len, batches)), block_bytes), first):
         entries = _write_block(run, f"{folder}/{block}")
         entries = entries.add_column(0, "block", [np.full(len(entries), block)])
         yield from entries.to_batches(max_chunksize=1 << 16)
@@ -138,14 +141,15 @@ def _write_block(run: list[pa.RecordBatch], uri: str) -> pa.Table:
     position = np.empty(len(order), np.int32)
     position[order] = np.arange(len(order))
 
-    schema = pa.schema([run[0].schema.field("row"), ("positions", pa.list_(pa.int32()))])
+    carried = run[0].drop_columns(["words", "counted"]).schema
+    schema = carried.append(pa.field("positions", pa.list_(pa.int32())))
     encoding = {"positions.list.element": "BYTE_STREAM_SPLIT"}
     options = {"compression": "zstd", "use_dictionary": False, "column_encoding": encoding}
     with new_file(uri) as file, pq.ParquetWriter(file, schema, **options) as writer:
         for batch, number in zip(run, numbers):
             words = batch["words"]
             positions = lists_of(position[number][words.values.indices.to_numpy()], words.offsets)
-            stored = pa.record_batch([batch["row"], positions], schema=schema)
+            stored = batch.select(carried.names).append_column("positions", positions)
             for part in slices(words.value_lengths().to_numpy(), _WORDS_AT_ONCE):
                 writer.write_batch(stored[part])
 
