@@ -18,6 +18,7 @@ from kerbside.sources.files import SharedPath
 from kerbside.sources.inventory import list_table_files
 from kerbside.sources.scratch import materialize, scratch_scope, shared_folder
 from kerbside.sources.statements import run_statement
+from kerbside.sources.table import PERIOD_SETTING
 from kerbside.trips.visits import STOP_TIMES
 from tests.support import assert_same_rows, frame, records, tuples
 
@@ -153,7 +154,8 @@ def test_statements_see_the_tables_that_jobs_add(spark, tmp_path):
     assert tuples(run_statement(database, "SELECT count(stop_key) FROM STOP_TIMES")) == [(0,)]
 
 
-def test_inventory_lists_the_files_of_real_databases(spark, small_sample, tmp_path):
+def test_inventory_lists_the_files_of_real_databases(spark, small_sample, set_conf, tmp_path):
+    set_conf(PERIOD_SETTING, "day")
     Database(spark, small_sample).copy([ROUTES, READINGS], str(tmp_path / "north"))
     files = list_table_files(spark, str(tmp_path))
     assert tuples(files.groupBy("table_schema", "stored_table").agg(F.sum("data_length"))) == [
