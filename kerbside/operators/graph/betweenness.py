@@ -92,9 +92,11 @@ def _starts(homes: DataFrame, pivots: int, width: int) -> DataFrame:
 
 def _step(batches: int, edges: DataFrame, rows: DataFrame) -> DataFrame:
     per_batch = edges.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
-    # A search is much work on few bytes, so the number of tasks is not left to Spark.
+    # A search is much work on few bytes, so searches are dealt round the tasks, not hashed.
     edge_groups, row_groups = (
-        side.repartition(shuffle_partitions(rows), "block", "batch").groupBy("block", "batch")
+        side.withColumn("search", F.col("block") * batches + F.col("batch"))
+        .repartitionById(shuffle_partitions(rows), "search")
+        .groupBy("search", "block", "batch")
         for side in (per_batch, rows)
     )
     return edge_groups.cogroup(row_groups).applyInPandas(_settle_block, _FIELDS)
@@ -102,7 +104,7 @@ def _step(batches: int, edges: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _settle_block(key: tuple, edges: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
     """A block's state for one batch and, if its offers hold news, what it now tells the others."""
-    block, batch = key
+    (_, block, batch), rows = key, rows.drop(columns="search")
     told = rows[rows["kind"] != _TOTAL].sort_values([*_SUBJECT, "offer"])
     content = [a.tobytes() + b.tobytes() for a, b in zip(told["depths"], told["amounts"])]
     if not (told["offer"] & ~told[_SUBJECT].assign(content=content).duplicated()).any():
