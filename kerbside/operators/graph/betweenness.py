@@ -26,7 +26,7 @@ from kerbside.sources.scratch import materialize, materialize_and_measure
 # The chance that any node's estimate misses the error bound.
 _FAILURE_CHANCE = 0.01
 
-_PIVOTS_PER_BATCH = 384
+_PIVOTS_PER_BATCH = 512
 # (pivot, node) pairs that a task searches at once.
 _PAIRS_PER_SEARCH = 200_000
 
@@ -55,7 +55,9 @@ def betweenness(nodes: DataFrame, links: DataFrame, max_error: float = 0.05) ->
     n = counted["nodes"]
     if n < 3:
         return nodes.select("node", F.lit(0.0).alias("betweenness"))
-    pivots = min(n, math.ceil(math.log(2 * n / _FAILURE_CHANCE) / (2 * max_error**2)))
+    draws = math.log(2 * n / _FAILURE_CHANCE) / (2 * max_error**2)
+    # No pivot is drawn twice, so by Serfling's bound fewer are enough.
+    pivots = n if n <= draws else math.ceil(draws * (n + 1) / (n + draws))
     batches = math.ceil(pivots / _PIVOTS_PER_BATCH)
     width = math.ceil(pivots / batches)
 

@@ -13,7 +13,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.joins import look_up
@@ -41,9 +41,9 @@ class BlockedGraph:
     def cut(cls, edges: DataFrame, min_blocks: int = MIN_BLOCKS) -> "BlockedGraph":
         """Cut materialized edges (``src``, ``dst``, ``cost``, ``place`` and other columns)."""
         spark = edges.sparkSession
-        count = max(min_blocks, math.ceil(edges.count() / group_limit(spark)))
-        ranged = edges.repartitionByRange(count, "place", "src", "dst").drop("place")
-        blocked = materialize(ranged.withColumn("block", F.spark_partition_id()))
+        # A block may come out half as large again as the mean.
+        count = max(min_blocks, math.ceil(1.5 * edges.count() / group_limit(spark) + 0.5))
+        blocked = materialize(_with_blocks(edges, count))
 
         ends = [F.min("block").alias("block"), F.max("block").alias("last")]
         spans = blocked.groupBy("src").agg(*ends)
@@ -95,3 +95,31 @@ class BlockedGraph:
             inbox = [f"{folder}/shelf=offers{block}" for block in busy]
             inbox += [states[block] for block in busy if block in states]
             rows = step(self.edges.where(F.col("block").isin(busy)), read(inbox))
+
+
+def _with_blocks(edges: DataFrame, count: int) -> DataFrame:
+    """Replace ``place`` by ``block``, with the borders where few edges cross them.
+
+    The edges are cut into equal slices by place. Every second slice is shared between the blocks
+    on its two sides, at the point that fewest edges span: between towns rather than through one.
+    """
+    ranged = edges.repartitionByRange(2 * count - 1, "place", "src", "dst")
+    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
+    tail = F.struct("slice", "place", "src")
+    heads = sliced.groupBy(F.col("src").alias("dst")).agg(F.min(tail).alias("head"))
+    ends = F.posexplode(F.array(F.least(tail, "head"), F.greatest(tail, "head")))
+    spanning = F.sum("change").over(Window.partitionBy("slice").orderBy("at"))
+    borders = (
+        look_up(sliced, heads, "dst")
+        .select(ends.alias("closes", "at"))
+        .where(F.col("at.slice") % 2 == 1)
+        .groupBy(F.col("at.slice").alias("slice"), "at")
+        .agg(F.sum(1 - 2 * F.col("closes")).alias("change"))
+        .withColumn("spanning", spanning)
+        .groupBy("slice")
+        .agg(F.min(F.struct("spanning", "at"))["at"].alias("border"))
+    )
+    beyond = (tail > F.col("border")).eqNullSafe(True).cast("int")
+    placed = look_up(sliced, borders, "slice", "left")
+    block = F.shiftright("slice", 1) + beyond
+    return placed.withColumn("block", block).drop("slice", "place", "border")
