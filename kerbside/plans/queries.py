@@ -27,7 +27,7 @@ from kerbside.schemas import (
 from kerbside.session import concurrently
 from kerbside.settings import Settings
 from kerbside.sources.database import Database
-from kerbside.trips.visits import STOP_TIMES, read_stop_times
+from kerbside.trips.visits import STOP_TIMES, store_stop_times
 
 DEFAULT_SETTINGS = Settings(agency="orvale", as_of=date(2024, 1, 31))
 
@@ -101,7 +101,7 @@ def stop_times_from_feed(
             lambda: database.table(READINGS).upsert(polls, prefer=flatten.latest_poll()),
         ],
     )
-    database.table(STOP_TIMES).rewrite(lambda _: read_stop_times(database))
+    store_stop_times(database)
     return database.read(STOP_TIMES)
 
 

@@ -28,6 +28,10 @@ from kerbside.trips.whole_trips import trips_under_way
 # A track that came closer to a stop than this, in Manhattan degrees, really visited it.
 VISIT_DISTANCE = 0.005
 
+# Set this to "true" to have jobs on visits and legs read the table that ``store_stop_times`` wrote,
+# instead of each cutting the trips again. They then miss readings loaded since.
+STORED_SETTING = "spark.kerbside.useStoredStopTimes"
+
 STOP_TIMES = TableSpec(
     "stop_times",
     columns(
@@ -45,6 +49,7 @@ STOP_TIMES = TableSpec(
     ),
     key=(*TRACK, "stop_key"),
     time="trip_id",
+    period="day",
 )
 
 
@@ -105,9 +110,15 @@ def read_stop_times(database: Database, interval: Interval | None = None) -> Dat
     return stop_times(tracks, database.read(DIRECTIONS), database.read(STOPS))
 
 
+def store_stop_times(database: Database) -> None:
+    """Write the stop times of all the trips in a database to its table ``STOP_TIMES``."""
+    database.open(STOP_TIMES).rewrite(lambda _: read_stop_times(database))
+
+
 def read_visits(database: Database) -> DataFrame:
     """The stop visits of all the trips in a database."""
-    return reached(read_stop_times(database))
+    stored = database.spark.conf.get(STORED_SETTING, "false").lower() == "true"
+    return reached(database.read(STOP_TIMES) if stored else read_stop_times(database))
 
 
 def read_legs(database: Database, day: date | None = None) -> DataFrame:

@@ -65,8 +65,9 @@ def defined_result(name: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql_definition(name)))
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), defined_result(name, data_dir)
+def assert_matches_definition(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = defined_result(name, data_dir)
     assert _without_zones(actual.schema) == _without_zones(expected.schema)
     assert_same_rows(tuples(actual), tuples(expected))
 

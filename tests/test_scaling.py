@@ -11,10 +11,11 @@ from kerbside.ingest import flatten
 from kerbside.operators import partitioning
 from kerbside.operators.joins import look_up
 from kerbside.operators.ordering import Ordering
-from kerbside.schemas import READINGS, RESPONSES
+from kerbside.schemas import DIRECTIONS, READINGS, RESPONSES, STOPS
 from kerbside.session import GROUP_LIMIT_SETTING
 from kerbside.sources.database import Database
-from tests.support import at, physical_plan, tuples, write_tables
+from kerbside.trips.visits import STORED_SETTING, store_stop_times
+from tests.support import assert_matches_definition, at, physical_plan, tuples, write_tables
 
 QUERIES = all_queries()
 
@@ -96,6 +97,15 @@ def test_no_payload_of_a_large_feed_is_shuffled(spark, small_sample, monkeypatch
     assert "from_json" in plan[plan.rindex("Exchange ") :]
 
 
+def test_jobs_on_legs_can_share_stored_stop_times(spark, small_sample, set_conf):
+    database = Database(spark, small_sample).copy([READINGS, DIRECTIONS, STOPS])
+    store_stop_times(database)
+    set_conf(STORED_SETTING, "true")
+    legs = QUERIES["leg_travel_times"](spark, str(database.folder))
+    assert all("/stop_times.parquet/" in file for file in legs.inputFiles())
+    assert_matches_definition(legs, "leg_travel_times", small_sample)
+
+
 def test_a_hot_key_is_sliced_even_if_all_its_times_are_equal(spark, set_conf):
     set_conf(GROUP_LIMIT_SETTING, 2000)
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100)
