@@ -1,8 +1,12 @@
 import math
 import os
 import random
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import odd_documents, prose, write_corpus
@@ -40,7 +44,27 @@ def empty_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_corpus(tmp_path_factory.mktemp("no-corpus"))
 
 
-@pytest.fixture(scope="session", params=["sample", "odd_corpus", "empty_corpus"])
+@pytest.fixture(params=["sample", "odd_corpus", "empty_corpus"])
 def corpus(request: pytest.FixtureRequest) -> str:
     """Run a test on ordinary, on odd and on empty tables."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def results(request: pytest.FixtureRequest, spark: SparkSession) -> dict[tuple, Future]:
+    """Run the queries of all selected tests side by side; small Spark jobs mostly wait."""
+
+    def compute(query: Callable, folder: str) -> pa.Table:
+        return query(spark, folder).toArrow()
+
+    selected = request.session.items
+    tests = [item.callspec.params for item in selected if "result" in item.fixturenames]
+    runs = {(test["query"], request.getfixturevalue(test["corpus"])) for test in tests}
+    with ThreadPoolExecutor(6) as pool:
+        return {run: pool.submit(compute, *run) for run in runs}
+
+
+@pytest.fixture
+def result(results: dict[tuple, Future], query: Callable, corpus: str) -> pa.Table:
+    """What the test's ``query`` returns on its ``corpus``."""
+    return results[query, corpus].result()

@@ -16,8 +16,9 @@ def plain_top(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int, o
     return sorted(scored, key=lambda hit: (-hit[1], hit[0]))[:k]
 
 
-def test_matches_equal_the_sql_over_all_pairs(spark, corpus):
-    assert_matches_definition(queries.best_matches(spark, corpus), "best_matches", corpus)
+@pytest.mark.parametrize("query", [queries.best_matches])
+def test_matches_equal_the_sql_over_all_pairs(result, corpus):
+    assert_matches_definition(result, "best_matches", corpus)
 
 
 def test_many_shards_and_query_blocks_give_the_same_ranking(spark):

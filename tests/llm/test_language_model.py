@@ -30,7 +30,8 @@ def costs(model: ContextMixingModel, *texts: str) -> np.ndarray:
     return text_costs(model.table.value, model.mixer, symbols(*texts), model.extra_bits)
 
 
-def test_base_scores_equal_plain_word_counts(spark, corpus):
+@pytest.mark.parametrize("query", [queries.language_model_scores])
+def test_base_scores_equal_plain_word_counts(result, corpus):
     docs = [(r["doc_id"], [*words_of(r["text"], lower=True), None]) for r in read_rows(corpus)]
     counts = Counter(token for doc_id, own in docs if not is_held_out(doc_id) for token in own)
     total = counts.total()
@@ -40,7 +41,6 @@ def test_base_scores_equal_plain_word_counts(spark, corpus):
         + (math.fsum(math.log10((counts[token] + 0.5) / mass) for token in own),)
         for doc_id, own in docs
     ]
-    result = queries.language_model_scores(spark, corpus).toArrow()
     assert_same_rows(tuples(result, *result.column_names[:6]), expected)
     assert all(-math.inf < row["score"] < 0 for row in records(result))
 

@@ -20,7 +20,8 @@ def reshared_targets(sizes: Counter) -> dict:
     return targets
 
 
-def test_each_source_comes_near_its_capped_target(spark, corpus):
+@pytest.mark.parametrize("query", [queries.source_mix])
+def test_each_source_comes_near_its_capped_target(result, corpus):
     given = [(r["doc_id"], r["source"], len(words_of(r["text"]))) for r in read_rows(corpus)]
     sizes, taken, largest = Counter(), Counter(), Counter()
     for _, source, size in given:
@@ -28,7 +29,6 @@ def test_each_source_comes_near_its_capped_target(spark, corpus):
         largest[source] = max(largest[source], size)
     targets = reshared_targets(sizes)
 
-    result = queries.source_mix(spark, corpus).toArrow()
     expected = [(*row, sizes[row[1]], float(targets[row[1]])) for row in given]
     assert_same_rows(tuples(result, "doc_id", "source", "size", "source_size", "target"), expected)
     for row in records(result):

@@ -1,6 +1,8 @@
 import hashlib
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from kerbside.llm.queries import read_table
 from kerbside.sources.scratch import materialize
@@ -36,12 +38,13 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tokenizer, tmp_pa
     assert all(tokenizer.decode(row["token_ids"]) == texts[row["doc_id"]] for row in records(docs))
 
 
-def test_the_run_returns_distinct_texts_that_decode_to_themselves(spark, corpus):
+@pytest.mark.parametrize("query", [corpus_pipeline.run])
+def test_the_run_returns_distinct_texts_that_decode_to_themselves(result, corpus):
     given = {
         (row["doc_id"], hashlib.sha256((row["text"] or "").encode()).hexdigest())
         for row in read_rows(corpus)
     }
-    copies = Counter(tuples(corpus_pipeline.run(spark, corpus), "doc_id", "decoded_sha256"))
+    copies = Counter(tuples(result, "doc_id", "decoded_sha256"))
     assert copies.keys() <= given and bool(copies) == bool(given)
     assert len({digest for _, digest in copies}) == len(copies)
     assert max(copies.values(), default=0) <= 3

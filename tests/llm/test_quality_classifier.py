@@ -21,8 +21,8 @@ def is_held_out(doc_id: int | None) -> bool:
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 4 == 2
 
 
-def test_every_row_gets_a_probability(spark, corpus):
-    result = queries.quality_scores(spark, corpus).toArrow()
+@pytest.mark.parametrize("query", [queries.quality_scores])
+def test_every_row_gets_a_probability(result, corpus):
     expected = [(row["doc_id"], is_held_out(row["doc_id"])) for row in read_rows(corpus)]
     assert_same_rows(tuples(result, "doc_id", "held_out"), expected)
     for row in records(result):

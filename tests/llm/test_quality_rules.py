@@ -33,8 +33,8 @@ def labelling_scores(field: LinearChainCrf, features: np.ndarray) -> dict[tuple,
     }
 
 
-def test_measures_equal_a_plain_count(spark, corpus):
-    result = queries.line_quality(spark, corpus).toArrow()
+@pytest.mark.parametrize("query", [queries.line_quality])
+def test_measures_equal_a_plain_count(result, corpus):
     expected = [(row["doc_id"], *base_measures(row["text"])) for row in read_rows(corpus)]
     assert_same_rows(tuples(result, *result.column_names[:7]), expected)
     for row in records(result):

@@ -3,6 +3,7 @@ import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm import queries
@@ -12,7 +13,8 @@ from tests.llm.corpora import documents, read_rows, with_clashing_columns
 from tests.support import assert_same_rows, records, tuples
 
 
-def test_shards_equal_cuts_of_one_running_total(spark, corpus):
+@pytest.mark.parametrize("query", [queries.balanced_shards])
+def test_shards_equal_cuts_of_one_running_total(result, corpus):
     encoded = [(row["doc_id"], (row["text"] or "").encode()) for row in read_rows(corpus)]
     rows = [(doc_id, zlib.crc32(text), len(text) + 8) for doc_id, text in encoded]
     rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
@@ -23,7 +25,7 @@ def test_shards_equal_cuts_of_one_running_total(spark, corpus):
         expected.append((doc_id, size, checksum, "bytes", shard, filled[shard], None))
         filled[shard] += 1
         offset += size
-    assert_same_rows(tuples(queries.balanced_shards(spark, corpus)), expected)
+    assert_same_rows(tuples(result), expected)
 
 
 def test_identical_rows_fill_equal_shards_and_keep_their_columns(spark, tmp_path):

@@ -32,7 +32,8 @@ def plain_groups(links: list[tuple[int, int]]) -> dict[int, frozenset]:
     return groups
 
 
-def test_groups_equal_a_comparison_of_all_pairs(spark, corpus):
+@pytest.mark.parametrize("query", [queries.near_duplicates])
+def test_groups_equal_a_comparison_of_all_pairs(result, corpus):
     printed = [(row["doc_id"], plain_fingerprint(row["text"])) for row in read_rows(corpus)]
     groups = plain_groups(plain_pairs({value for _, value in printed}, 2))
 
@@ -41,7 +42,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, corpus):
         return min((n for n, own in printed if own in group and n is not None), default=None)
 
     expected = [(doc_id, f"{value:016x}", smallest_id(value)) for doc_id, value in printed]
-    assert_same_rows(tuples(queries.near_duplicates(spark, corpus)), expected)
+    assert_same_rows(tuples(result), expected)
 
 
 @pytest.mark.parametrize("lanes, radius, tile_size", [(1, 2, 8), (3, 3, 4096), (12, 2, 2)])

@@ -31,13 +31,14 @@ def tricky_texts(count: int) -> list[str]:
     return ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(count)]
 
 
-def test_shards_hold_the_library_ids_in_order_of_doc_id(spark, corpus, tokenizer):
+@pytest.mark.parametrize("query", [queries.stored_tokens])
+def test_shards_hold_the_library_ids_in_order_of_doc_id(result, corpus, tokenizer):
     rows = read_rows(corpus)
     expected = [
         (row["doc_id"], len(ids) + 1, zlib.crc32(np.array([*ids, 0], "<u4")))
         for row, ids in zip(rows, library_ids(tokenizer, [row["text"] for row in rows]))
     ]
-    result = queries.stored_tokens(spark, corpus).toArrow().sort_by("start")
+    result = result.sort_by("start")
     assert_same_rows(tuples(result, "doc_id", "n_tokens", "ids_crc32"), expected)
     assert [(doc_id,) for doc_id in result["doc_id"].to_pylist()] == tuples(result, "doc_id")
     lengths = result["n_tokens"].to_numpy()
@@ -95,7 +96,8 @@ def test_a_tokenizer_that_looks_across_words_is_refused():
         load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def test_the_round_trip_gives_the_library_ids_and_the_text(spark, corpus, tokenizer):
+@pytest.mark.parametrize("query", [queries.bpe_round_trip])
+def test_the_round_trip_gives_the_library_ids_and_the_text(result, corpus, tokenizer):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
@@ -104,7 +106,7 @@ def test_the_round_trip_gives_the_library_ids_and_the_text(spark, corpus, tokeni
         (row["doc_id"], len(ids), digest(",".join(map(str, ids))), digest(row["text"] or ""))
         for row, ids in zip(rows, library_ids(tokenizer, [row["text"] for row in rows]))
     ]
-    assert_same_rows(tuples(queries.bpe_round_trip(spark, corpus)), expected)
+    assert_same_rows(tuples(result), expected)
 
 
 def test_the_word_table_gives_the_library_ids_across_many_blocks(spark, set_conf, tokenizer):

@@ -32,8 +32,9 @@ def record(kind: str, block: bytes) -> bytes:
     )
 
 
-def test_the_archives_hold_what_the_sql_expects(spark, corpus):
-    assert_matches_definition(queries.archived_pages(spark, corpus), "archived_pages", corpus)
+@pytest.mark.parametrize("query", [queries.archived_pages])
+def test_the_archives_hold_what_the_sql_expects(result, corpus):
+    assert_matches_definition(result, "archived_pages", corpus)
 
 
 def test_payloads_come_back_and_revisits_name_their_response(spark, set_conf, tmp_path):
