@@ -109,30 +109,29 @@ def cells_of(keys: np.ndarray, extra_bits: int) -> np.ndarray:
     return cells.view(np.int64)
 
 
-def add_counts(counts: np.ndarray, symbols: Symbols, extra_bits: int, sign: int = 1) -> None:
+def add_counts(counts: np.ndarray, symbols: Symbols, extra_bits: int) -> None:
     """Count every nibble of the texts under each of its contexts."""
     keys, times = np.unique(symbols.keys, return_counts=True)
     for start in range(0, len(keys), 1 << 12):
         some = slice(start, start + (1 << 12))
-        amounts = np.tile(sign * times[some], 2 * len(CONTEXTS))
+        amounts = np.tile(times[some].astype(counts.dtype), 2 * len(CONTEXTS))
         np.add.at(counts, cells_of(keys[some], extra_bits).ravel(), amounts)
 
 
 def predictor_table(counts: np.ndarray) -> np.ndarray:
     """For each count, the log-odds of its nibble's four bits and its bucket's trust, in 32 bits."""
     buckets = counts.reshape(-1, NIBBLES)
-    totals = buckets.sum(axis=1)
-    table = np.zeros((len(buckets), NIBBLES, 4), np.int8)
-    for some in np.array_split(np.flatnonzero(totals), 64):
-        branches = buckets[some].astype(np.float32)
-        for bit in reversed(range(4)):
-            zeros, ones = branches[:, 0::2], branches[:, 1::2]
-            odds = np.log((ones + 0.25) / (zeros + 0.25))
-            for_one = 2 * np.rint(odds / (2 * _ODDS_STEP)).clip(-63, 63)
-            both = np.stack([-for_one, for_one], axis=2).reshape(branches.shape)
-            both += totals[some, None] >= _TRUST_TOTALS[bit]
-            table[some, :, bit] = np.repeat(both, NIBBLES // both.shape[1], axis=1)
-            branches = zeros + ones
+    totals = buckets.sum(axis=1, keepdims=True)
+    table = np.empty((len(buckets), NIBBLES, 4), np.int8)
+    branches = buckets.astype(np.float32)
+    for bit in reversed(range(4)):
+        zeros, ones = branches[:, 0::2], branches[:, 1::2]
+        odds = np.log((ones + 0.25) / (zeros + 0.25))
+        for_one = 2 * np.rint(odds / (2 * _ODDS_STEP)).clip(-63, 63)
+        both = np.stack([-for_one, for_one], axis=2).reshape(branches.shape)
+        both += totals >= _TRUST_TOTALS[bit]
+        table[:, :, bit] = np.repeat(both, NIBBLES // both.shape[1], axis=1)
+        branches = zeros + ones
     return table.view(np.uint32).ravel()
 
 

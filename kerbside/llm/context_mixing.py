@@ -1,11 +1,11 @@
 """Language-model scoring by online logistic context mixing.
 
 Four hashed-context predictors each give the odds of the next bit. Their counts come from every
-training text, are summed across the cluster, and fill a table of a fixed size. A logistic mixer
-combines them with the set of weights that a gate selects by how well the long contexts are known,
-and an adaptive map refines the result. Weights and map keep learning while a text is read, always
-from bytes that have already been paid for. They start afresh with each text, so its score is a
-true probability that depends on no other row.
+training text, are summed across the cluster, and fill a table that grows with the corpus. A
+logistic mixer combines them with the set of weights that a gate selects by how well the long
+contexts are known, and an adaptive map refines the result. Weights and map keep learning while a
+text is read, always from bytes that have already been paid for. They start afresh with each text,
+so its score is a true probability that depends on no other row.
 """
 
 import math
@@ -17,10 +17,10 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from kerbside.llm.batches import for_python, slices
+from kerbside.llm.batches import MEGABYTE, for_python, slices
 from kerbside.llm.bit_models import (
     NIBBLES,
     Mixer,
@@ -32,7 +32,15 @@ from kerbside.llm.bit_models import (
 )
 from kerbside.llm.frames import bounded_sample, text_bytes, with_fields
 from kerbside.llm.texts import TextMeasures, Texts, in_chunks
+from kerbside.sources.scratch import materialize
 
+MAX_TABLE_BYTES = 256 * MEGABYTE
+
+# The amount of text that the smallest table is meant for.
+_SMALL_CORPUS_BYTES = 64 * MEGABYTE
+_CELL = np.dtype(np.uint32)
+# A task hands its counts on before it has read more than this, so that no cell overflows.
+_BYTES_PER_TALLY = 1 << 30
 # The counts are summed in this many pieces, each by a task of its own.
 _PIECES = 512
 _BYTES_AT_ONCE = 1 << 13
@@ -54,29 +62,30 @@ class ContextMixingModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, extra_bits: int = 0, warm_up_documents: int = 256
+        cls, docs: DataFrame, max_table_bytes: int = MAX_TABLE_BYTES, warm_up_documents: int = 256
     ) -> "ContextMixingModel":
         """Count all bits of every ``text``, and find good starting weights for the mixer.
 
         Without documents, the model gives every byte eight bits.
 
         Args:
-            extra_bits: Each doubles the table, which starts at 34 MB whatever the corpus.
+            max_table_bytes: The table is broadcast, so it stops growing here. Every text is still
+                counted, and more contexts then share a bucket.
             warm_up_documents: The mixer first reads at most this many texts of up to 8 kB. Their
                 counts are taken out meanwhile, or it would learn to trust rare contexts too much.
         """
-        counts = _count_corpus(docs, extra_bits)
-        short = docs.where(
+        (corpus_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
+        extra_bits = extra_bits_for(corpus_bytes or 0, max_table_bytes)
+        short = docs.select("doc_id", "text").where(
             (F.pmod(F.hash("doc_id", "text"), F.lit(4)) == 0)
             & (F.octet_length("text") <= _WARM_UP_TEXT_BYTES)
         )
-        sample = bounded_sample(short.select("doc_id", "text"), warm_up_documents, "doc_id", "text")
-        symbols = Symbols(Texts(sample.select(text_bytes()).toArrow()[0].combine_chunks()))
+        sample = materialize(bounded_sample(short, warm_up_documents, "doc_id", "text"))
+        pieces = _table_pieces(for_python(docs), sample, extra_bits).collect()
 
-        add_counts(counts, symbols, extra_bits, -1)
-        mixer = _warmed_up(predictor_table(counts), symbols, extra_bits)
-        add_counts(counts, symbols, extra_bits)
-        table = docs.sparkSession.sparkContext.broadcast(predictor_table(counts))
+        symbols = Symbols(Texts(sample.select(text_bytes()).toArrow()[0].combine_chunks()))
+        mixer = _warmed_up(_assembled(pieces, "for_warm_up", extra_bits), symbols, extra_bits)
+        table = docs.sparkSession.sparkContext.broadcast(_assembled(pieces, "odds", extra_bits))
         return cls(table, mixer, extra_bits)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -103,6 +112,19 @@ class ContextMixingModel:
         return TextMeasures(scores, "score double, bits_per_byte double")
 
 
+def extra_bits_for(corpus_bytes: int, max_table_bytes: int) -> int:
+    """How often the smallest table, of 34 MB, is doubled for a corpus.
+
+    That is once per fourfold text, since by Heaps' law the distinct contexts of a language grow
+    with about the square root of what has been read.
+    """
+    affordable = (max_table_bytes // (_cell_count(0) * _CELL.itemsize)).bit_length() - 1
+    if affordable < 0:
+        raise ValueError("max_table_bytes must allow for the smallest table, of 34 MB")
+    wanted = math.isqrt(max(corpus_bytes // _SMALL_CORPUS_BYTES, 1)).bit_length() - 1
+    return min(wanted, affordable)
+
+
 def text_costs(table: np.ndarray, start: Mixer, symbols: Symbols, extra_bits: int) -> np.ndarray:
     """The cost in nats of each text. Every text has a lane, and all advance stretch by stretch."""
     lengths = np.diff(symbols.offsets)
@@ -131,42 +153,66 @@ def _warmed_up(table: np.ndarray, symbols: Symbols, extra_bits: int) -> Mixer:
     return mixer
 
 
-def _count_corpus(docs: DataFrame, extra_bits: int) -> np.ndarray:
-    """Each task fills a table of its own, and the tables are added up piece by piece."""
-    fields = "piece int, counts binary"
-    texts = for_python(docs.select(text_bytes().alias("text")))
-    tables = texts.mapInArrow(partial(_count_partition, extra_bits=extra_bits), fields)
-    counts = _no_counts(extra_bits)
-    for row in tables.groupBy("piece").applyInArrow(_add_pieces, fields).collect():
-        counts.reshape(_PIECES, -1)[row["piece"]] = _unpacked(row["counts"])
-    return counts
+def _table_pieces(docs: DataFrame, sample: DataFrame, extra_bits: int) -> DataFrame:
+    """Each ``piece`` of the table: its ``odds``, and ``for_warm_up`` those without the sample.
+
+    Every task tallies its own texts. The tallies are added up and turned into odds piece by piece,
+    so the corpus's counts never meet on one machine.
+    """
 
+    def tallies(rows: DataFrame, sampled: bool) -> DataFrame:
+        texts = rows.select(text_bytes().alias("text"))
+        counted = texts.mapInArrow(partial(_tally, extra_bits), "piece int, counts binary")
+        return counted.withColumn("sampled", F.lit(sampled))
 
-def _no_counts(extra_bits: int) -> np.ndarray:
-    return np.zeros(first_buckets(extra_bits)[-1] * NIBBLES, np.int64)
+    by_piece = tallies(docs, False).union(tallies(sample, True)).groupBy("piece")
+    return by_piece.applyInArrow(_piece_odds, "piece int, odds binary, for_warm_up binary")
 
 
-def _count_partition(
-    batches: Iterator[pa.RecordBatch], extra_bits: int
-) -> Iterator[pa.RecordBatch]:
-    counts = _no_counts(extra_bits)
+def _tally(extra_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def handed_on() -> Iterator[pa.RecordBatch]:
+        for number, piece in enumerate(counts.reshape(_PIECES, -1)):
+            if piece.any():
+                yield _packed(number, counts=piece)
+                piece.fill(0)
+
+    counts, tallied = np.zeros(_cell_count(extra_bits), _CELL), 0
     for batch in batches:
         for texts in in_chunks(batch["text"]):
+            if tallied + len(texts.data) > _BYTES_PER_TALLY:
+                yield from handed_on()
+                tallied = 0
             add_counts(counts, Symbols(texts), extra_bits)
-    for number, piece in enumerate(counts.reshape(_PIECES, -1)):
-        if piece.any():
-            yield _packed(number, piece)
+            tallied += len(texts.data)
+    yield from handed_on()
+
+
+def _piece_odds(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = {False: 0, True: 0}
+    for batch in batches:
+        for tally in batch.to_pylist():
+            totals[tally["sampled"]] += _unpacked(tally["counts"]).astype(np.int64)
+    corpus, sample = totals[False], totals[True]
+    # The warm-up reads only its own cells, and blank ones take no room.
+    for_warm_up = predictor_table(corpus - sample) * (sample > 0)
+    yield _packed(key[0].as_py(), odds=predictor_table(corpus), for_warm_up=for_warm_up)
+
+
+def _assembled(pieces: list[Row], column: str, extra_bits: int) -> np.ndarray:
+    table = np.zeros(_cell_count(extra_bits), _CELL)
+    for row in pieces:
+        table.reshape(_PIECES, -1)[row["piece"]] = _unpacked(row[column])
+    return table
 
 
-def _add_pieces(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = (_unpacked(piece) for batch in batches for piece in batch["counts"].to_pylist())
-    yield _packed(key[0].as_py(), sum(pieces))
+def _cell_count(extra_bits: int) -> int:
+    return int(first_buckets(extra_bits)[-1]) * NIBBLES
 
 
-def _packed(number: int, counts: np.ndarray) -> pa.RecordBatch:
-    packed = zstandard.compress(counts.astype("<i8").tobytes(), 1)
-    return pa.record_batch({"piece": pa.array([number], pa.int32()), "counts": [packed]})
+def _packed(number: int, **cells: np.ndarray) -> pa.RecordBatch:
+    packed = {name: [zstandard.compress(own.tobytes(), 1)] for name, own in cells.items()}
+    return pa.record_batch({"piece": pa.array([number], pa.int32()), **packed})
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), "<i8")
+    return np.frombuffer(zstandard.decompress(packed), _CELL)

@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kerbside.llm import bit_models, queries
-from kerbside.llm.context_mixing import ContextMixingModel, text_costs
+from kerbside.llm import bit_models, context_mixing, queries
+from kerbside.llm.batches import MEGABYTE
+from kerbside.llm.context_mixing import ContextMixingModel, extra_bits_for, text_costs
 from kerbside.llm.texts import Texts
 from tests.llm.corpora import documents, prose, read_rows, words_of, write_corpus
 from tests.support import assert_same_rows, records, tuples
@@ -85,3 +86,37 @@ def test_the_mixer_adapts_to_a_text_while_reading_it(model):
 def test_an_untrained_model_spends_eight_bits_on_a_byte(spark):
     scored = ContextMixingModel.fit(documents(spark, [])).score(documents(spark, ["Ab  c", None]))
     assert [row["bits_per_byte"] for row in records(scored)] == pytest.approx([8, 8])
+
+
+def test_the_table_doubles_with_fourfold_text_up_to_its_bound():
+    corpora = [0, *(size * MEGABYTE for size in (255, 256, 1023, 1024, 4096, 10**8))]
+    assert [extra_bits_for(size, 1024 * MEGABYTE) for size in corpora] == [0, 0, 1, 1, 2, 3, 4]
+    with pytest.raises(ValueError, match="smallest table"):
+        extra_bits_for(0, MEGABYTE)
+
+
+def test_a_grown_table_keeps_its_bound_and_predicts_as_well(spark, model, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_SMALL_CORPUS_BYTES", 1)
+    grown = ContextMixingModel.fit(documents(spark, map(prose, range(300))), 100 * MEGABYTE)
+    assert model.table.value.nbytes < grown.table.value.nbytes <= 100 * MEGABYTE
+    unseen = [prose(seed) for seed in range(1000, 1020)]
+    assert costs(grown, *unseen).sum() == pytest.approx(costs(model, *unseen).sum(), rel=0.01)
+
+
+def test_no_count_is_lost_when_a_task_hands_on_its_tally_early(monkeypatch):
+    batches = [pa.record_batch({"text": [prose(seed).encode()]}) for seed in range(3)]
+
+    def tallies() -> list[dict]:
+        return pa.concat_batches(list(context_mixing._tally(0, iter(batches)))).to_pylist()
+
+    def added(rows: list[dict]) -> dict[int, bytes]:
+        pieces = Counter()
+        for row in rows:
+            pieces[row["piece"]] += context_mixing._unpacked(row["counts"])
+        return {number: counts.tobytes() for number, counts in pieces.items()}
+
+    at_once = tallies()
+    monkeypatch.setattr(context_mixing, "_BYTES_PER_TALLY", 1)
+    in_parts = tallies()
+    assert len(in_parts) > len(at_once)
+    assert added(in_parts) == added(at_once)
