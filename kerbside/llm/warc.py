@@ -13,9 +13,10 @@ import io
 import itertools
 import json
 import posixpath
+import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -41,6 +42,9 @@ INDEX_SUFFIX = ".index.jsonl"
 # The identifier that the WARC 1.1 standard gives to revisits of an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_MAX_HEADER_BYTES = 4 * MEGABYTE
+# A member is held back until it is complete, or has grown to this size.
+_HELD_MEMBER_BYTES = 4 * MEGABYTE
 _BLANK_LINE = b"\r\n\r\n"
 _URI_MARKS = "%:/?#[]@!$&'()*+,;="
 _INDEX_FIELDS = "archive string, offset long, length long, record_type string, url string"
@@ -118,8 +122,10 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def normalise(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite each archive (``path``) into the folder with a member per record, and index it.
 
-    Records are copied byte for byte, one at a time. Input that already has several members, cut
-    anywhere, is read just as well. A damaged archive keeps the records before the damage.
+    Records are copied byte for byte, a megabyte at a time, so they may be of any size. Input that
+    already has several members, cut anywhere, is read just as well. A damaged archive keeps the
+    records before the damage. If that lies megabytes into a record, the record's start is left at
+    the end of the file, and the index does not list it.
 
     Returns for each archive its ``source``, the new ``path``, the number of ``records``, and the
     ``damage`` found, if any. Names and bytes depend only on the source, so a retry is harmless.
@@ -147,7 +153,7 @@ def read_records(index: DataFrame) -> DataFrame:
 
     Gives ``record_id``, ``record_type``, ``url``, ``page_id``, ``refers_to`` (a page id) and the
     ``payload``. ``payload_bytes`` and ``payload_digest`` (SHA-1 in hex) are computed from the
-    payload; a revisit has none and states those of its original.
+    payload; a revisit has none and states those of its original. An unreadable value is null.
     """
     members = index.select("path", "offset", "length")
     return members.mapInArrow(_fetch, from_arrow_schema(_RECORDS))
@@ -155,22 +161,43 @@ def read_records(index: DataFrame) -> DataFrame:
 
 def records_in(stream: BinaryIO) -> Iterator[Record]:
     """The records of an inflated archive. Raises ``ValueError`` or ``EOFError`` at any damage."""
-    while line := stream.readline(MEGABYTE):
+    return (Record(header, fields, b"".join(block)) for header, fields, block in _framed(stream))
+
+
+def _framed(stream: BinaryIO) -> Iterator[tuple[bytes, dict[str, str], Iterator[bytes]]]:
+    """Each record's header, its fields, and its block in pieces to be read before going on."""
+    while line := stream.readline(_MAX_HEADER_BYTES):
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError("a record does not start with a WARC version")
-        lines = [line]
-        while lines[-1].strip():
-            lines.append(stream.readline(MEGABYTE))
-        header = b"".join(lines)
+        header = bytearray(line)
+        while line.strip():
+            header += (line := stream.readline(_MAX_HEADER_BYTES))
+            if not line or len(header) > _MAX_HEADER_BYTES:
+                raise ValueError("a record's header does not end")
         fields = _header_fields(header)
         if not fields.get("content-length", "").isdecimal():
             raise ValueError("a record states no length")
-        block = stream.read(length := int(fields["content-length"]))
-        if not lines[-1] or len(block) < length:
+        yield bytes(header), fields, _pieces(stream, int(fields["content-length"]))
+
+
+def _pieces(stream: BinaryIO, length: int) -> Iterator[bytes]:
+    while length:
+        if not (piece := stream.read(min(length, MEGABYTE))):
             raise EOFError("a record is cut short")
-        yield Record(header, fields, block)
+        length -= len(piece)
+        yield piece
+
+
+def _write_member(file: BinaryIO, pieces: Iterable[bytes]) -> None:
+    deflater, held = zlib.compressobj(6, wbits=16 + zlib.MAX_WBITS), bytearray()
+    for piece in pieces:
+        held += deflater.compress(piece)
+        if len(held) >= _HELD_MEMBER_BYTES:
+            file.write(held)
+            held = bytearray()
+    file.write(held + deflater.flush())
 
 
 def _header_fields(header: bytes) -> dict[str, str]:
@@ -229,16 +256,16 @@ def _normalise_one(source: str, folder: str) -> dict[str, Any]:
     # The archive is closed first, so that no index points to a missing file.
     with open_file(source) as old, new_file(path + INDEX_SUFFIX) as index, new_file(path) as new:
         try:
-            for record in records_in(gzip.GzipFile(fileobj=old, mode="rb")):
-                member = gzip.compress(record.header + record.block + _BLANK_LINE, 6, mtime=0)
+            for header, fields, block in _framed(gzip.GzipFile(fileobj=old, mode="rb")):
+                offset = new.tell()
+                _write_member(new, itertools.chain([header], block, [_BLANK_LINE]))
                 entry = {
                     "archive": name,
-                    "offset": new.tell(),
-                    "length": len(member),
-                    "record_type": record.fields.get("warc-type"),
-                    "url": record.fields.get("warc-target-uri"),
+                    "offset": offset,
+                    "length": new.tell() - offset,
+                    "record_type": fields.get("warc-type"),
+                    "url": fields.get("warc-target-uri"),
                 }
-                new.write(member)
                 index.write(f"{json.dumps(entry)}\n".encode())
                 count += 1
         except (ValueError, EOFError, zlib.error, gzip.BadGzipFile) as error:
@@ -280,12 +307,11 @@ def _describe(record: Record) -> dict[str, Any]:
 
 
 def _number(text: str | None) -> int | None:
-    return int(text) if text and text.removeprefix("-").isdecimal() else None
+    readable = text and re.fullmatch(r"-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63
+    return int(text) if readable else None
 
 
 def _sha1_hex(labelled: str) -> str | None:
     """A stated SHA-1 digest, which archives spell in base 32 or in hex."""
-    algorithm, _, value = labelled.lower().partition(":")
-    if algorithm != "sha1":
-        return None
-    return base64.b32decode(value, casefold=True).hex() if len(value) == 32 else value
+    stated = re.fullmatch(r"sha1:(?:(?P<hex>[0-9a-f]{40})|([a-z2-7]{32}))", labelled.lower())
+    return stated and (stated["hex"] or base64.b32decode(stated[2], casefold=True).hex())

@@ -1,11 +1,14 @@
 import gzip
 import io
+import random
+import tracemalloc
 import zlib
 from pathlib import Path
 
 import pytest
 
 from kerbside.llm import queries, warc
+from kerbside.llm.batches import MEGABYTE
 from kerbside.session import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import prose
 from tests.support import assert_matches_definition, records, tuples
@@ -32,6 +35,17 @@ def record(kind: str, block: bytes) -> bytes:
     )
 
 
+def normalised(folder: Path, content: bytes) -> tuple[dict, int]:
+    """What the normaliser reports for one archive, and the most memory that it took."""
+    (folder / "crawl.warc.gz").write_bytes(gzip.compress(content, 0))
+    tracemalloc.start()
+    try:
+        report = warc._normalise_one((folder / "crawl.warc.gz").as_uri(), folder.as_uri())
+        return report, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("query", [queries.archived_pages])
 def test_the_archives_hold_what_the_sql_expects(result, corpus):
     assert_matches_definition(result, "archived_pages", corpus)
@@ -87,3 +101,29 @@ def test_a_folder_in_use_is_left_alone(spark, tmp_path):
     (tmp_path / "precious").touch()
     with pytest.raises(FileExistsError):
         warc.normalise(spark.createDataFrame([], "path string"), str(tmp_path))
+
+
+def test_a_huge_record_is_copied_without_being_held_in_memory(tmp_path):
+    parts = [record("resource", random.Random(0).randbytes(32 * MEGABYTE)), record("metadata", b"")]
+    report, peak = normalised(tmp_path, b"".join(parts))
+    assert peak < 16 * MEGABYTE
+    assert members(stored(report["path"])) == parts
+
+
+# Made-up headers, corrupted on purpose.
+@pytest.mark.parametrize(
+    "header",
+    [b"Content-Length: %d\r\n\r\n" % 10**30, b"Endless: %s\r\n" % (b"x" * 1000) * 20_000],
+    ids=["impossible length", "endless header"],
+)
+def test_a_corrupt_header_is_reported_and_exhausts_no_memory(tmp_path, header):
+    report, peak = normalised(tmp_path, record("resource", b"sound") + b"WARC/1.0\r\n" + header)
+    assert report["damage"] and peak < 16 * MEGABYTE
+    assert members(stored(report["path"])) == [record("resource", b"sound")]
+
+
+def test_unreadable_header_values_become_nulls():
+    # A made-up revisit, corrupted on purpose.
+    fields = {"warc-type": "revisit", "warc-payload-digest": "sha1:" + "1" * 32}
+    found = warc._describe(warc.Record(b"", fields | {"page-id": str(2**63)}, b""))
+    assert found["payload_digest"] is None and found["page_id"] is None
