@@ -6,6 +6,7 @@ the source's target. Sorting all queues by that time interleaves them so that ev
 the sources in their target proportions, and the mix is the prefix that fits the budget.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +35,8 @@ class FairMix:
     weight or size has the target 0 and gives nothing. An empty table gives an empty mix.
 
     Args:
-        weights: One row per ``source`` with its ``weight``.
+        weights: Each ``source`` with its ``weight``. Null and non-finite weights are ignored,
+            and of several for one source the largest counts.
         size: What the budget counts; by default the words of ``text``.
         budget: The size of the mix, which is never exceeded; by default that of the table.
         max_passes: How often a document may be taken. A source's target stops at this many
@@ -66,8 +68,7 @@ class FairMix:
         These replace input columns of the same names. A source is served in order, so its last
         turn decides for all its documents and the texts need no shuffle.
         """
-        last_turns = self._schedule.groupBy("queue").agg(F.max("turn").alias("last_turn"))
-        sources = _by_source(self._sources.join(last_turns, "queue", "left"))
+        sources = _by_source(self._sources.join(self._last_turns(), "queue", "left"))
         copies = F.size(F.filter(self._turns, lambda turn: turn <= F.col("last_turn")))
         return unpin(
             self._docs.join(sources, "queue"),
@@ -78,9 +79,8 @@ class FairMix:
 
     def documents(self) -> DataFrame:
         """The input rows, each as often as the mix takes it, in no particular order."""
-        last_turns = self._schedule.groupBy("queue").agg(F.max("turn").alias("last_turn"))
         taken = F.filter(self._turns, lambda turn: turn <= F.col("last_turn"))
-        joined = self._docs.join(_by_source(last_turns), "queue")
+        joined = self._docs.join(_by_source(self._last_turns()), "queue")
         return unpin(joined.select("row", F.explode(taken)))
 
     def in_order(self) -> DataFrame:
@@ -89,6 +89,9 @@ class FairMix:
         ordered = self._docs.join(served, "row_id").orderBy("mix_offset", "size")
         return unpin(ordered, mix_offset=F.col("mix_offset"))
 
+    def _last_turns(self) -> DataFrame:
+        return self._schedule.groupBy("queue").agg(F.max("turn").alias("last_turn"))
+
     def _serve(self) -> DataFrame:
         """The turns that fit the budget, in the order of their virtual finish times."""
         turns = self._docs.select("queue", "size", F.explode(self._turns).alias("turn"))
@@ -121,9 +124,11 @@ def _turn(number: int, seed: int) -> Column:
 def _targets(docs: DataFrame, weights: DataFrame, budget: int, max_passes: int) -> DataFrame:
     """Each source's size and its share of the budget, with what it cannot supply reshared."""
     sizes = docs.groupBy("queue").agg(F.sum("size").alias("source_size"))
-    weighed = sizes.join(weights.select(_queue().alias("queue"), "weight"), "queue", "left")
-    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
-    sources = materialize(weighed.withColumn("weight", weight))
+    stated = weights.select(_queue().alias("queue"), F.col("weight").cast("double"))
+    finite = stated.where(F.col("weight") < math.inf)
+    largest = finite.groupBy("queue").agg(F.max("weight").alias("weight"))
+    weighed = sizes.join(largest, "queue", "left")
+    sources = materialize(weighed.withColumn("weight", F.greatest("weight", F.lit(0.0))))
 
     supply = F.col("source_size") * max_passes
     per_weight = 0.0

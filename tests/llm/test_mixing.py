@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 
 import pytest
@@ -69,3 +70,12 @@ def test_the_mix_depends_on_the_seed_and_not_on_partitioning(lopsided):
 
     turned = docs.repartition(3).sortWithinPartitions(F.desc("doc_id"))
     assert copies(turned, 0) == copies(docs, 0) != copies(docs, 1)
+
+
+def test_repeated_and_unusable_weights_neither_copy_rows_nor_take_a_share(lopsided):
+    docs, _ = lopsided
+    rows = [("hot", 1.0), ("hot", 3.0), ("hot", 3.0), (None, 1.0), (None, None)]
+    rows += [("warm", math.nan), ("unwanted", math.inf), ("absent", 5.0)]
+    weights = docs.sparkSession.createDataFrame(rows, "source string, weight double")
+    decided = Counter(tuples(FairMix(docs, weights, budget=400).decisions(), "source", "target"))
+    assert decided == {("hot", 300): 600, (None, 100): 100, ("warm", 0): 100, ("unwanted", 0): 20}
