@@ -59,6 +59,8 @@ def quantised(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 class ImpactIndex:
     """An index over every row of a table of whole-number vectors (``vec_id``, ``vector``).
 
+    A row with a null id, vector or component is neither a candidate nor a query.
+
     Attributes:
         shards: One row per shard, with the number of its ``group``.
         groups: How many groups there are. A task searches one group for one block of queries.
@@ -70,14 +72,15 @@ class ImpactIndex:
     @classmethod
     def build(cls, vectors: DataFrame, shard_components: int = 1 << 20) -> "ImpactIndex":
         """Deal the vectors, whatever their values, into shards of about this many components."""
-        spark = use_small_batches(vectors.sparkSession)
+        spark, vectors = use_small_batches(vectors.sparkSession), _complete(vectors)
         total = vectors.agg(F.sum(F.size("vector"))).first()[0] or 0
         groups = max(math.ceil(total / shard_components), spark.sparkContext.defaultParallelism)
 
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(_index_shard, gathered(batches, 9 * shard_components))
+            for batch in gathered(batches, 9 * shard_components):
+                yield from map(_index_shard, _of_similar_length(batch))
 
-        dealt = vectors.select("vec_id", "vector").repartition(groups)
+        dealt = vectors.repartition(groups)
         shards = dealt.mapInArrow(index, _SHARD_FIELDS).withColumn("group", F.spark_partition_id())
         return cls(materialize(shards), groups)
 
@@ -94,7 +97,7 @@ class ImpactIndex:
             raise ValueError("k must be at least 1")
         row = F.monotonically_increasing_id().alias("query_row")
         asked, size = materialize_and_measure(
-            queries.select(row, "vec_id", "vector"), count=F.count("*")
+            _complete(queries).select(row, "*"), count=F.count("*")
         )
         blocks = max(math.ceil(size["count"] / block_queries), 1)
         block = F.pmod(F.xxhash64("query_row"), F.lit(blocks)).cast("int")
@@ -180,6 +183,17 @@ class Shard:
         return rows
 
 
+def _complete(vectors: DataFrame) -> DataFrame:
+    whole = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
+    return vectors.select("vec_id", "vector").where(whole)
+
+
+def _of_similar_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Groups of rows in which padding to the longest vector at most doubles the components."""
+    _, magnitudes = np.frexp(batch["vector"].value_lengths().to_numpy())
+    return (batch.filter(magnitudes == magnitude) for magnitude in np.unique(magnitudes))
+
+
 def _index_shard(batch: pa.RecordBatch) -> pa.RecordBatch:
     values, offsets = list_parts(batch["vector"])
     lengths = np.diff(offsets)

@@ -54,3 +54,26 @@ def test_scores_beyond_64_bits_are_refused(spark):
     vectors = table(spark, np.full((3, 4), 2**40))
     with pytest.raises(PythonException, match="64 bits"):
         ImpactIndex.build(vectors).search(vectors).collect()
+
+
+def test_one_long_vector_does_not_pad_the_short_ones(spark):
+    padded = np.zeros((300, 5000), np.int64)
+    padded[:, :4] = np.random.default_rng(2).integers(-9, 10, size=(300, 4))
+    padded[0] = 7
+    rows = [(0, padded[0].tolist()), *enumerate(padded[1:, :4].tolist(), 1)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    index = ImpactIndex.build(vectors)
+    given = sum(len(vector) for _, vector in rows)
+    assert sum(len(own) for (own,) in tuples(index.shards.select("components"))) <= 2 * given
+    expected = [
+        (query, rank, *hit)
+        for query in range(3)
+        for rank, hit in enumerate(plain_top(padded, np.arange(300), padded[query], 10, query), 1)
+    ]
+    assert_same_rows(tuples(index.search(vectors.where("vec_id < 3"))), expected)
+
+
+def test_rows_with_nulls_are_neither_candidates_nor_queries(spark):
+    rows = [(1, [1, 2]), (2, [3, 4]), (None, [9, 9]), (3, None), (4, [9, None])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    assert tuples(ImpactIndex.build(vectors).search(vectors)) == [(1, 1, 2, 11), (2, 1, 1, 11)]
