@@ -27,6 +27,12 @@ def for_python(rows: DataFrame) -> DataFrame:
     return spread_if_small(rows)
 
 
+def scanned_for_python(rows: DataFrame) -> DataFrame:
+    """``for_python`` for rows that come straight from a table: a file per core needs no shuffle."""
+    cores = use_small_batches(rows.sparkSession).sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= cores else spread_if_small(rows)
+
+
 def runs_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
     """Consecutive batches in lists that end as soon as they hold ``size`` bytes."""
     run, held = [], 0

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from kerbside.llm.batches import MEGABYTE, for_python, slices
+from kerbside.llm.batches import MEGABYTE, scanned_for_python, slices
 from kerbside.llm.bit_models import (
     NIBBLES,
     Mixer,
@@ -81,7 +81,7 @@ class ContextMixingModel:
             & (F.octet_length("text") <= _WARM_UP_TEXT_BYTES)
         )
         sample = materialize(bounded_sample(short, warm_up_documents, "doc_id", "text"))
-        pieces = _table_pieces(for_python(docs), sample, extra_bits).collect()
+        pieces = _table_pieces(scanned_for_python(docs), sample, extra_bits).collect()
 
         symbols = Symbols(Texts(sample.select(text_bytes()).toArrow()[0].combine_chunks()))
         mixer = _warmed_up(_assembled(pieces, "for_warm_up", extra_bits), symbols, extra_bits)
@@ -95,7 +95,7 @@ class ContextMixingModel:
         which is all that a null or blank text has. The new columns replace input columns of their
         names. Equal texts get equal scores, and an empty table stays empty. Nothing is shuffled.
         """
-        return with_fields(for_python(docs), self.measures().column())
+        return with_fields(scanned_for_python(docs), self.measures().column())
 
     def measures(self) -> TextMeasures:
         """What ``score`` adds, for a job that reads the texts in Python anyway."""

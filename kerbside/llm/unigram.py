@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.batches import for_python, lists_of
+from kerbside.llm.batches import lists_of, scanned_for_python
 from kerbside.llm.frames import text_bytes
 from kerbside.llm.texts import TextMeasures, Texts, span_sums
 from kerbside.llm.word_blocks import WordBlocks
@@ -36,7 +36,7 @@ def unigram_scores(
         return {"words": _tokens(texts), **dict(zip(measured.column_names, measured.columns))}
 
     row = F.struct("*").withField("n_tokens", F.lit(True)).dropFields("text")
-    blocks = WordBlocks(for_python(docs), text_bytes(), row, counted=training, split=split)
+    blocks = WordBlocks(scanned_for_python(docs), text_bytes(), row, counted=training, split=split)
     counts, corpus = materialize_and_measure(
         blocks.entries.groupBy("word").agg(F.sum("count").alias("count")),
         tokens=F.sum("count"),

@@ -11,7 +11,7 @@ from kerbside.llm.batches import MEGABYTE
 from kerbside.llm.context_mixing import ContextMixingModel, extra_bits_for, text_costs
 from kerbside.llm.texts import Texts
 from tests.llm.corpora import documents, prose, read_rows, words_of, write_corpus
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_same_rows, physical_plan, records, tuples
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -120,3 +120,10 @@ def test_no_count_is_lost_when_a_task_hands_on_its_tally_early(monkeypatch):
     in_parts = tallies()
     assert len(in_parts) > len(at_once)
     assert added(in_parts) == added(at_once)
+
+
+def test_texts_stored_in_a_file_per_core_are_scored_where_they_lie(spark, model, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(cores, numPartitions=cores).selectExpr("id doc_id", "'a b' text")
+    rows.write.parquet(f"{tmp_path}/docs")
+    assert "Exchange" not in physical_plan(model.score(spark.read.parquet(f"{tmp_path}/docs")))
