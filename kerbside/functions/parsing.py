@@ -10,11 +10,9 @@ from kerbside.functions.columns import ColumnOrName, as_column
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_corrupt",
-}
+# The types that Spark gives to a JSON number with only zeros after its point, and to nested values.
+_WHOLE_DECIMAL_TYPE = r"\ADECIMAL\(([1-9]|1[0-8]),0\)"
+_NESTED_TYPE = r"\A(OBJECT|ARRAY)"
 
 
 def to_integer(text: ColumnOrName) -> Column:
@@ -36,13 +34,13 @@ def to_flag(text: ColumnOrName, true: Sequence[str], false: Sequence[str]) -> Co
     return F.when(text.isin(*true), True).when(text.isin(*false), False)
 
 
-def json_document(
-    text: ColumnOrName, members: Sequence[str] = (), nested: Sequence[str] = ()
-) -> Column:
-    """Members of a document, as text; null unless it is exactly one well-formed JSON object.
+def json_document(text: ColumnOrName, members: Sequence[str] = ()) -> Column:
+    """Members of a document; null unless it is exactly one well-formed JSON object.
 
-    Nested members come back as JSON, to be opened with ``json_object`` or ``json_list``. Name them
-    all in ``nested``, so that a string which merely holds JSON is not taken for one.
+    The document is parsed once, and its members are VARIANT values that know their JSON type. So
+    a string that merely holds JSON is never taken for an object or a list. Open them with
+    ``json_text``, ``json_object`` or ``json_list``. Of two members with one name the last counts,
+    given the ``SESSION_DEFAULTS``.
 
     Spark's parser stops after the first value and ignores whatever follows it. The document
     is therefore read as the head of a list whose end mark is reached only if nothing does.
@@ -50,50 +48,49 @@ def json_document(
     """
     text = as_column(text)
     mark = F.xxhash64(text).cast("string")
-    document = _with_strings_marked(text, nested) if nested else text
-    framed = F.concat(F.lit('{"items":['), document, F.lit(',{"_end":"'), mark, F.lit('"}]}'))
-    schema = f"items array<{_text_struct([*members, '_end'])}>, _corrupt string"
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]'))
+    parsed = F.try_parse_json(framed).try_cast(f"array<{_struct_of([*members, '_end'])}>")
 
-    def sole_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        complete = (F.size(items) == 2) & (F.get(items, 1)["_end"] == mark)
-        return F.when(parsed["_corrupt"].isNull() & complete, F.get(items, 0))
+    def sole_item(items: Column) -> Column:
+        complete = (F.size(items) == 2) & (F.get(items, 1)["_end"].try_cast("string") == mark)
+        return F.when(complete, F.get(items, 0))
 
-    return F.transform(F.array(F.from_json(framed, schema, _STRICT_JSON)), sole_item)[0]
+    return F.transform(F.array(parsed), sole_item)[0]
 
 
-def is_json_object(member: ColumnOrName) -> Column:
-    """True if a nested member is an object rather than a list or a plain value."""
-    return as_column(member).startswith("{")
+def json_text(value: ColumnOrName) -> Column:
+    """A string exactly as it was sent, or a bare number or boolean as text; else null.
 
+    A number with a point keeps it, so ``20.0`` does not pass for an integer.
+    """
+    value = as_column(value)
+    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    return (
+        F.when(kind.isin("STRING", "BIGINT"), text)
+        .when(kind.rlike(_WHOLE_DECIMAL_TYPE), F.concat(text, F.lit(".0")))
+        .when(~kind.rlike(_NESTED_TYPE), text)
+    )
 
-def json_object(member: ColumnOrName, members: Sequence[str]) -> Column:
-    """Members of a nested object, as text; null if it is not an object."""
-    return F.when(is_json_object(member), F.from_json(member, _text_struct(members), _STRICT_JSON))
 
+def json_object(value: ColumnOrName, members: Sequence[str]) -> Column:
+    """Members of an object; null if the value is of any other type."""
+    return as_column(value).try_cast(_struct_of(members))
 
-def json_list(member: ColumnOrName, members: Sequence[str]) -> Column:
-    """Entries of a nested list of objects, their members as text.
 
-    The feed sends a list of one as its lone object and leaves an empty list out; both are
-    read as lists. An entry that is not an object keeps its place and has no members.
-    """
-    entries = F.from_json(member, f"array<{_text_struct(members)}>", _STRICT_JSON)
-    one_by_one = F.transform(
-        F.from_json(member, "array<string>", _STRICT_JSON),
-        lambda entry: json_object(entry, members),
-    )
-    return F.coalesce(entries, one_by_one, F.array())
+def is_json_object(value: ColumnOrName) -> Column:
+    """True for an object, and false for a list, a plain value or nothing."""
+    return json_object(value, ["_"]).isNotNull()
 
 
-def _with_strings_marked(text: Column, nested: Sequence[str]) -> Column:
-    """Spoil, by a leading mark, strings that look like JSON and stand where an object may.
+def json_list(value: ColumnOrName, members: Sequence[str]) -> Column:
+    """Members of each entry in a list of objects.
 
-    Such a string has members only if it holds escaped quotes, so most documents are not searched.
+    The feed sends a list of one as its lone object and leaves an empty list out; both are
+    read as lists. An entry that is not an object keeps its place and has no members.
     """
-    opening = rf'(?:"(?:{"|".join(nested)})"\s*:|[\[,])\s*"(?= *[\\\[{{])'
-    return F.when(text.contains("\\"), F.regexp_replace(text, opening, "$0?")).otherwise(text)
+    entries = as_column(value).try_cast(f"array<{_struct_of(members)}>")
+    return F.coalesce(entries, F.array_compact(F.array(json_object(value, members))))
 
 
-def _text_struct(members: Sequence[str]) -> str:
-    return "struct<" + ", ".join(f"`{name}`: string" for name in members) + ">"
+def _struct_of(members: Sequence[str]) -> str:
+    return "struct<" + ", ".join(f"`{name}`: variant" for name in members) + ">"

@@ -17,6 +17,7 @@ from kerbside.functions.parsing import (
     json_document,
     json_list,
     json_object,
+    json_text,
     to_finite,
     to_flag,
     to_integer,
@@ -25,6 +26,7 @@ from kerbside.functions.tags import compound_key, reading_key
 from kerbside.operators.merge import keep_greatest
 from kerbside.operators.partitioning import spread_if_small
 from kerbside.schemas import READINGS
+from kerbside.session import configure
 from kerbside.sources import feed
 
 # Asked about one vehicle, the feed repeats its last report however old that is.
@@ -43,8 +45,8 @@ _VEHICLE_MEMBERS = (
     "secsSinceReport",
 )
 
-# The members, at any depth, that hold objects or lists of them.
-_NESTED_MEMBERS = ("route", "direction", "stop", "tr", "vehicle")
+# The members of a timetable sheet that hold for all its cells.
+_SHEET_MEMBERS = ("scheduleClass", "serviceClass", "title", "direction")
 
 # The members of a route configuration that give its bounding box.
 _BOUNDS = ("latMin", "latMax", "lonMin", "lonMax")
@@ -65,13 +67,13 @@ def listed_routes(responses: DataFrame) -> DataFrame:
     return (
         _bodies(responses, "route", feed.ROUTE_LIST)
         .select("*", F.posexplode(entries).alias("entry_index", "route"))
-        .where(F.col("route.tag").isNotNull())
+        .where(json_text("route.tag").isNotNull())
         .select(
             "response_id",
             "entry_index",
             "fetched_at",
-            "route.tag",
-            "route.title",
+            json_text("route.tag").alias("tag"),
+            json_text("route.title").alias("title"),
             *(F.lit(None).cast("double").alias(bound.lower()) for bound in _BOUNDS),
             "agency_tag",
         )
@@ -84,8 +86,8 @@ def route_bounds(responses: DataFrame) -> DataFrame:
         "response_id",
         "fetched_at",
         F.col("route_tag").alias("tag"),
-        "route.title",
-        *(to_finite(f"route.{bound}").alias(bound.lower()) for bound in _BOUNDS),
+        json_text("route.title").alias("title"),
+        *(to_finite(json_text(f"route.{bound}")).alias(bound.lower()) for bound in _BOUNDS),
         "agency_tag",
     )
 
@@ -97,11 +99,11 @@ def directions(responses: DataFrame) -> DataFrame:
         "response_id",
         "direction_index",
         "fetched_at",
-        "direction.tag",
-        "direction.title",
-        F.col("direction.name").alias("direction_name"),
+        F.col("direction_tag").alias("tag"),
+        json_text("direction.title").alias("title"),
+        json_text("direction.name").alias("direction_name"),
         "route_tag",
-        "direction.branch",
+        json_text("direction.branch").alias("branch"),
         "agency_tag",
     )
 
@@ -112,12 +114,15 @@ def stops(responses: DataFrame) -> DataFrame:
     Title and coordinates come from the first entry for the tag in the configuration's stop
     catalogue. A stop that the catalogue lacks is dropped and leaves a hole in the numbering.
     """
-    configs = _route_configs(responses, ["stop", "direction"]).withColumn(
-        "catalogue", json_list("route.stop", ["tag", "title", "lat", "lon"])
+    members = ["tag", "title", "lat", "lon"]
+    catalogue = F.transform(
+        json_list("route.stop", members),
+        lambda entry: F.struct(*(json_text(entry[name]).alias(name) for name in members)),
     )
+    configs = _route_configs(responses, ["stop", "direction"]).withColumn("catalogue", catalogue)
 
     def catalogue_entry(call: Column) -> Column:
-        place = F.array_position(F.col("catalogue.tag"), call["tag"]).cast("int")
+        place = F.array_position(F.col("catalogue.tag"), json_text(call["tag"])).cast("int")
         return F.get("catalogue", place - 1)
 
     calls = F.transform(json_list("direction.stop", ["tag"]), catalogue_entry)
@@ -129,13 +134,13 @@ def stops(responses: DataFrame) -> DataFrame:
             "response_id",
             "direction_index",
             "fetched_at",
-            compound_key("stop.tag", "direction.tag").alias("stop_key"),
+            compound_key("stop.tag", "direction_tag").alias("stop_key"),
             "stop.tag",
             "stop.title",
             to_finite("stop.lat").alias("lat"),
             to_finite("stop.lon").alias("lon"),
             "route_tag",
-            F.col("direction.tag").alias("direction_tag"),
+            "direction_tag",
             (F.col("call_index") + 1).alias("stop_along_direction"),
             "agency_tag",
         )
@@ -145,23 +150,23 @@ def stops(responses: DataFrame) -> DataFrame:
 def timetable_cells(responses: DataFrame) -> DataFrame:
     """One row per timetable cell, numbered from 0 across its whole response."""
 
+    def read_run(run: Column) -> Column:
+        calls = json_list(run["stop"], ["tag", "epochTime", "content"])
+        return F.struct(json_text(run["blockID"]).alias("block_id"), calls.alias("calls"))
+
+    def read_sheet(sheet: Column) -> Column:
+        heading = F.struct(*(json_text(sheet[name]).alias(name) for name in _SHEET_MEMBERS))
+        runs = F.transform(json_list(sheet["tr"], ["blockID", "stop"]), read_run)
+        return F.struct(heading.alias("heading"), runs.alias("runs"))
+
     def cells_of_sheet(sheet: Column) -> Column:
         def cells_of_run(run: Column) -> Column:
-            return F.transform(
-                json_list(run["stop"], ["tag", "epochTime", "content"]),
-                lambda cell: F.struct(
-                    sheet["scheduleClass"].alias("schedule_class"),
-                    sheet["serviceClass"].alias("service_class"),
-                    sheet["title"].alias("route_title"),
-                    sheet["direction"].alias("direction_name"),
-                    run["blockID"].alias("block_id"),
-                    cell.alias("call"),
-                ),
-            )
-
-        return F.flatten(F.transform(json_list(sheet["tr"], ["blockID", "stop"]), cells_of_run))
-
-    sheets = json_list("body", ["scheduleClass", "serviceClass", "title", "direction", "tr"])
+            shared = sheet["heading"].alias("sheet"), run["block_id"].alias("block_id")
+            return F.transform(run["calls"], lambda call: F.struct(*shared, call.alias("call")))
+
+        return F.flatten(F.transform(sheet["runs"], cells_of_run))
+
+    sheets = F.transform(json_list("body", [*_SHEET_MEMBERS, "tr"]), read_sheet)
     cells = F.flatten(F.transform(sheets, cells_of_sheet))
     serial = F.format_string("%08d", "cell_index")
     return (
@@ -170,16 +175,16 @@ def timetable_cells(responses: DataFrame) -> DataFrame:
         .select(
             "response_id",
             "cell_index",
-            compound_key("route_tag", "cell.schedule_class", serial).alias("schedule_key"),
-            "cell.schedule_class",
-            "cell.service_class",
+            compound_key("route_tag", "cell.sheet.scheduleClass", serial).alias("schedule_key"),
+            F.col("cell.sheet.scheduleClass").alias("schedule_class"),
+            F.col("cell.sheet.serviceClass").alias("service_class"),
             "route_tag",
-            "cell.route_title",
-            "cell.direction_name",
+            F.col("cell.sheet.title").alias("route_title"),
+            F.col("cell.sheet.direction").alias("direction_name"),
             "cell.block_id",
-            F.col("cell.call.tag").alias("stop_tag"),
-            to_integer("cell.call.epochTime").alias("epoch_time"),
-            F.col("cell.call.content").alias("eta"),
+            json_text("cell.call.tag").alias("stop_tag"),
+            to_integer(json_text("cell.call.epochTime")).alias("epoch_time"),
+            json_text("cell.call.content").alias("eta"),
             "agency_tag",
             F.col("fetched_at").alias("last_extracted"),
         )
@@ -193,11 +198,13 @@ def polled_readings(responses: DataFrame) -> DataFrame:
     are reporting, so the entries of a list are never stale.
     """
     entries = json_list("body", _VEHICLE_MEMBERS)
+    texts = F.struct(*(json_text(f"vehicle.{name}").alias(name) for name in _VEHICLE_MEMBERS))
     age = to_integer("vehicle.secsSinceReport")
     return (
         _bodies(responses, "vehicle", feed.VEHICLE_POLL, feed.ROUTE_SNAPSHOT)
         .withColumn("lone", is_json_object("body"))
         .select("*", F.posexplode(entries).alias("entry_index", "vehicle"))
+        .withColumn("vehicle", evaluated_once(texts))
         .withColumn("age", evaluated_once(age))
         .where(F.col("vehicle.id").isNotNull() & F.col("age").isNotNull())
         .withColumn("read_time", F.timestamp_seconds(F.unix_seconds("fetched_at") - F.col("age")))
@@ -240,8 +247,9 @@ def one_reading_per_minute(responses: DataFrame) -> DataFrame:
 
 
 def _bodies(responses: DataFrame, member: str, *endpoints: str) -> DataFrame:
-    """Responses of some endpoints, with the JSON of one top-level member as ``body``."""
-    body = json_document("payload", [member], nested=_NESTED_MEMBERS)[member]
+    """Responses of some endpoints, with the value of one top-level member as ``body``."""
+    configure(responses.sparkSession)
+    body = json_document("payload", [member])[member]
     # A response has no time if its landed line was itself damaged.
     chosen = responses.where(F.col("endpoint").isin(*endpoints) & F.col("fetched_at").isNotNull())
     return chosen.withColumn("body", evaluated_once(body)).drop("payload")
@@ -258,4 +266,5 @@ def _route_configs(responses: DataFrame, members: list[str]) -> DataFrame:
 def _direction_entries(configs: DataFrame, members: list[str]) -> DataFrame:
     entries = json_list("route.direction", ["tag", *members])
     numbered = configs.select("*", F.posexplode(entries).alias("direction_index", "direction"))
-    return numbered.where(F.col("direction.tag").isNotNull())
+    tagged = numbered.withColumn("direction_tag", json_text("direction.tag"))
+    return tagged.where(F.col("direction_tag").isNotNull())

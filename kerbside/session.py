@@ -17,6 +17,8 @@ TIME_ZONE = "UTC"
 SESSION_DEFAULTS = {
     # Unlike the default encoding, this one lets time filters skip Parquet row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A payload that names a member twice is still well-formed JSON.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A hot join key is split over several tasks, even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Payloads and packed tracks are much work per shuffled byte, so tasks get fewer bytes.
