@@ -1,7 +1,9 @@
 """Paths on whichever file system the session is set up for: local, HDFS or an object store."""
 
 import uuid
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # What a job may do about an output folder that exists: refuse, keep it as it is, or add to it.
@@ -56,6 +58,21 @@ class SharedPath:
         """Create an empty file here, unless one exists."""
         self._file_system.createNewFile(self._path)
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        if not self.exists():
+            raise FileNotFoundError(self._location)
+        try:
+            with closing(self._file_system.open(self._path)) as stream:
+                return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            raise OSError(f"cannot read {self}") from error
+
+    def write_text(self, text: str) -> None:
+        """Set the content of a small file. A stop may leave it cut short."""
+        with closing(self._file_system.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
     def rename(self, target: "SharedPath") -> None:
         """Give this entry a name that is not yet taken."""
         if target.exists() or not self._file_system.rename(self._path, target._path):

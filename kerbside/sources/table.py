@@ -6,7 +6,8 @@ Other tables, such as routes, have the single partition ``undated``.
 
 Spark first writes the new partitions in full to a hidden folder and then swaps them in one by one.
 If that swap is cut short, readers see the rows in the hidden folder and the next writer finishes
-the change from them. A table takes one writer at a time.
+the change from them. A table takes one writer at a time. This recovery relies on the staging folder
+and the success marker of Spark's default commit protocol, so changes under another are refused.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -25,6 +26,7 @@ from kerbside.schemas import TEXT, TableSpec
 from kerbside.session import concurrently
 from kerbside.sources.files import OwnFolder, SharedPath
 from kerbside.sources.scratch import materialize_and_measure, write_and_measure
+from kerbside.sources.sweep import SweepMark
 
 # How finely a new table is cut; it keeps the layout that it was created with. "hour" suits tables
 # that change all day. "day" gives fewer and larger files, and no hash buckets.
@@ -50,6 +52,8 @@ _STAGED = "_SUCCESS"
 _FINISHED = "_FINISHED"
 _STAGING_PREFIX = ".spark-staging-"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_PROTOCOL_SETTING = "spark.sql.sources.commitProtocolClass"
+_PROTOCOL = "org.apache.spark.sql.execution.datasources.SQLHadoopMapReduceCommitProtocol"
 
 Moment = date | datetime | None
 
@@ -98,11 +102,12 @@ class Table:
     def read_around(self, since: Moment = None, until: Moment = None) -> DataFrame:
         """The rows of the folders that can hold an event time in this range, ends included.
 
-        Other folders are not even listed. The caller still has to filter the rows.
+        Other folders are not even listed, nor are those that retention has cleared. The caller
+        still has to filter the rows.
         """
         if not self._is_writable() or (since is None and until is None):
             return self.read()
-        return self._read(partial(self._may_hold, since, until))
+        return self._read(self._folders_around(since, until))
 
     def create(self, rows: DataFrame | None = None) -> bool:
         """Create the table, empty or holding ``rows``, unless it exists. True if it was made."""
@@ -129,15 +134,25 @@ class Table:
         """As ``upsert``, but keys that the table lacks are ignored."""
         return self._merge(batch, prefer, insert=False)
 
-    def expire(self, cutoff: date | datetime, since: Moment = None) -> None:
+    def expire(self, cutoff: date | datetime) -> None:
         """Delete the rows whose event time is before the cutoff. Rows without one stay.
 
-        Give ``since`` if no older rows can be left, and their folders are not searched.
+        A ``SweepMark`` records how far the table is clear. So a purge opens the folders that have
+        expired or received late rows since the last one, however old the table is.
         """
+        self.recover()
         expired = F.expr(self.spec.event_time or self.spec.time) < wall_clock(cutoff)
-        old = self.read_around(since, cutoff).where(expired)
-        hit = old.agg(F.collect_set(self.partition)).first()[0]
-        self.rewrite(lambda stored: stored.where(~expired.eqNullSafe(True)), hit)
+        in_doubt = self._folders_around(None, cutoff)
+        hit, occupied = (
+            self._read_with_folders(in_doubt)
+            .agg(*(F.collect_set(F.when(test, F.col(_FOLDER))) for test in (expired, ~expired)))
+            .first()
+        )
+        partitions = set(map(_partition_of, hit))
+        self.rewrite(lambda stored: stored.where(~expired.eqNullSafe(True)), partitions)
+        examined = list(filter(in_doubt, _folders_in(self.path)))
+        mark = SweepMark.load(self._mark_file)
+        mark.revised(examined, occupied, self.partition_at(cutoff)).save(self._mark_file)
 
     def rewrite(
         self,
@@ -158,13 +173,21 @@ class Table:
             for folder in _folders_in(self.path)
             if partitions is None or _partition_of(folder) in partitions
         }
-        written = self._overwrite(transform(self.read(partitions)))["folders"]
+        rows, mark = transform(self.read(partitions)), SweepMark.load(self._mark_file)
+        # Late rows may refill cleared folders, so the mark is withdrawn until it is known which.
+        if mark.before:
+            SweepMark().save(self._mark_file)
+        written = self._overwrite(rows)["folders"]
         concurrently(self.spark, [partial(self._empty, name) for name in replaced - set(written)])
+        if mark.before:
+            mark.revised(replaced, written).save(self._mark_file)
 
     def recover(self) -> None:
         """Finish a change that was staged in full but stopped while it was being swapped in."""
         if not self._is_writable():
             raise PermissionError(f"{self.path} was not created as a writable table")
+        if self.spark.conf.get(_PROTOCOL_SETTING) != _PROTOCOL:
+            raise RuntimeError(f"tables can be changed only with the default {_PROTOCOL_SETTING}")
         for staged in self._unfinished():
             self._overwrite(self._scan(staged, _folders_in(staged)))
             (staged / _FINISHED).touch()
@@ -182,14 +205,25 @@ class Table:
             raise ValueError(f"{PERIOD_SETTING} must be one of {list(_PERIOD_FORMATS)}")
         return period
 
+    @cached_property
+    def _mark_file(self) -> SharedPath:
+        return self.path / "_KERBSIDE_SWEPT"
+
     def _period_of(self, time: str) -> Column:
         name = F.date_format(F.expr(time), _PERIOD_FORMATS[self._period])
         return F.coalesce(name, F.lit(UNDATED))
 
-    def _may_hold(self, since: Moment, until: Moment, folder: str) -> bool:
+    def _folders_around(self, since: Moment, until: Moment) -> Callable[[str], bool]:
+        """A test for the folders that may now hold an event time in this range."""
         first, last = map(self.partition_at, (since or datetime.min, until or datetime.max))
-        # A year that does not fit four digits starts with a sign, and does not sort by name.
-        return first <= folder <= last or folder.endswith(_STRAY) or not folder[0].isalnum()
+        mark = SweepMark.load(self._mark_file)
+
+        def may_hold(folder: str) -> bool:
+            # A year that does not fit four digits starts with a sign, and does not sort by name.
+            named = first <= folder <= last or folder.endswith(_STRAY) or not folder[0].isalnum()
+            return named and not mark.clears(folder)
+
+        return may_hold
 
     def _merge(self, batch: DataFrame, prefer: Sequence[ColumnOrName], insert: bool) -> DataFrame:
         key = list(self.spec.key)
@@ -204,11 +238,14 @@ class Table:
         return winners
 
     def _read(self, wanted: Callable[[str], bool] | None) -> DataFrame:
+        return self._read_with_folders(wanted).selectExpr(*self.spec.columns)
+
+    def _read_with_folders(self, wanted: Callable[[str], bool] | None) -> DataFrame:
         rows = self._scan(self.path, wanted and list(filter(wanted, _folders_in(self.path))))
         for staged in self._unfinished():
             folders = list(filter(wanted, _folders_in(staged)))
             rows = rows.where(~F.col(_FOLDER).isin(folders)).union(self._scan(staged, folders))
-        return rows.selectExpr(*self.spec.columns)
+        return rows
 
     def _scan(self, table: SharedPath, folders: list[str] | None) -> DataFrame:
         schema = T.StructType([*self.spec.schema, T.StructField(_FOLDER, TEXT)])

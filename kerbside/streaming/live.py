@@ -111,8 +111,8 @@ class LiveSystem:
         if before is None or before.date() < now.date():
             expire(database, DETAILED_TABLES["readings"], cutoff)
             expire(database, [HOURLY_TRIPS, HOURLY_STOP_TIMES], first)
-        elif (oldest := time_range(polls, "read_time")[0] or now) < cutoff:
-            expire(database, DETAILED_TABLES["readings"], cutoff, since=oldest)
+        elif (time_range(polls, "read_time")[0] or now) < cutoff:
+            expire(database, DETAILED_TABLES["readings"], cutoff)
         done = database.spark.range(1).select(wall_clock(now).alias("clock")).to(PROGRESS.schema)
         progress.rewrite(lambda _: done)
 

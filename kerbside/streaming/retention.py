@@ -25,12 +25,10 @@ DETAILED_TABLES = {
 }
 
 
-def expire(
-    database: Database, specs: Iterable[TableSpec], cutoff: datetime, since: datetime | None = None
-) -> None:
+def expire(database: Database, specs: Iterable[TableSpec], cutoff: datetime) -> None:
     """Apply ``Table.expire`` to those of the tables that exist."""
     tables = [table for table in map(database.table, specs) if table.exists()]
-    concurrently(database.spark, [partial(table.expire, cutoff, since) for table in tables])
+    concurrently(database.spark, [partial(table.expire, cutoff) for table in tables])
 
 
 @dataclass
