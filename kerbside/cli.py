@@ -21,8 +21,10 @@ from kerbside.session import build_session
 from kerbside.settings import Settings
 from kerbside.sources import feed
 from kerbside.sources.database import Database
+from kerbside.sources.files import SAVE_MODES
 from kerbside.sources.inventory import list_table_files
 from kerbside.sources.scratch import materialize
+from kerbside.sources.sinks import sink_for
 from kerbside.sources.statements import run_statement
 from kerbside.streaming import loads, monitors, trips
 from kerbside.streaming.live import LiveSystem
@@ -131,8 +133,8 @@ def _settings(arguments: argparse.Namespace) -> Settings:
 
 
 def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
-    if arguments.output:
-        rows.write.parquet(arguments.output)
+    if sink := sink_for(arguments.output, arguments.table, arguments.mode):
+        sink(rows)
     else:
         rows.show(truncate=False)
 
@@ -169,7 +171,12 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--walking-distance-m", type=float, help="longest walk between stops")
 
     output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", help="new folder for the result; else its first rows are shown")
+    sinks = output.add_mutually_exclusive_group()
+    sinks.add_argument("--output", help="folder for the result; else its first rows are shown")
+    sinks.add_argument("--table", help="name in the session's catalog for the result")
+    output.add_argument(
+        "--mode", choices=SAVE_MODES, default="error", help="what to do if folder or table exists"
+    )
 
     options = argparse.ArgumentParser(add_help=False, parents=[database, output])
     options.add_argument(

@@ -7,18 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbside.operators.partitioning import spread_if_small
-from kerbside.sources.files import save_mode
+from kerbside.sources.sinks import FolderSink, Sink
 
 Schema = T.StructType | str
 
 
 def apply_to_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    function: Callable,
-    schema: Schema,
-    output: str,
-    mode: str = "error",
+    rows: DataFrame, keys: Sequence[str], function: Callable, schema: Schema, output: Sink | str
 ) -> DataFrame:
     """Give each key's rows to ``function``, whole and once, and store what it returns.
 
@@ -27,11 +22,10 @@ def apply_to_groups(
     in memory. A group is still the work of one task: where a key may be hot and the
     computation can be split, use ``apply_in_parts``.
 
-    The results go to a Parquet table in ``output``, which is returned; see ``SAVE_MODES``.
+    The results go to ``output``, a sink or a new Parquet folder, whose rows are returned.
     """
-    results = spread_if_small(rows, *keys).groupBy(*keys).applyInPandas(function, schema)
-    results.write.parquet(output, save_mode(mode))
-    return rows.sparkSession.read.schema(results.schema).parquet(output)
+    sink = FolderSink(output) if isinstance(output, str) else output
+    return sink(spread_if_small(rows, *keys).groupBy(*keys).applyInPandas(function, schema))
 
 
 def apply_in_parts(

@@ -11,6 +11,7 @@ from kerbside.operators.grouped import Schema, apply_to_groups
 from kerbside.sources.database import Database
 from kerbside.sources.export import CsvOptions, read_csv
 from kerbside.sources.scratch import scratch_path
+from kerbside.sources.sinks import Sink
 from kerbside.sources.statements import run_statement
 
 
@@ -21,12 +22,11 @@ class GroupJob:
     keys: Sequence[str]
     function: Callable
     schema: Schema
-    output: str | None = None
-    mode: str = "error"
+    output: Sink | str | None = None
 
     def over(self, rows: DataFrame) -> DataFrame:
         output = self.output or scratch_path(rows.sparkSession, "groups")
-        return apply_to_groups(rows, self.keys, self.function, self.schema, output, self.mode)
+        return apply_to_groups(rows, self.keys, self.function, self.schema, output)
 
     def over_csv(
         self, spark: SparkSession, path: str, csv_schema: Schema, options: CsvOptions = None

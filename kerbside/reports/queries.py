@@ -12,6 +12,7 @@ from kerbside.reports.grouped import GroupJob
 from kerbside.schemas import DIRECTIONS, READINGS, RESPONSES, ROUTES, STORAGE_FILES, VEHICLES
 from kerbside.sources.database import Database
 from kerbside.sources.export import CsvOptions
+from kerbside.sources.sinks import sink_for
 from kerbside.sources.statements import run_statement
 
 DEFAULT_AS_OF = date(2024, 1, 30)
@@ -115,12 +116,16 @@ def grouped_apply_csv(
     data_dir: str,
     *,
     target: str | None = None,
+    table: str | None = None,
     options: CsvOptions = None,
     mode: str = "error",
 ) -> DataFrame:
-    """How well the CSV export covers each vehicle, by a pandas function per vehicle."""
+    """How well the CSV export covers each vehicle, by a pandas function per vehicle.
+
+    The result is stored in the folder ``target`` or as the catalog's ``table``.
+    """
     function, schema = group_functions.vehicle_coverage, group_functions.VEHICLE_COVERAGE_SCHEMA
-    return GroupJob(["id"], function, schema, target, mode).over(
+    return GroupJob(["id"], function, schema, sink_for(target, table, mode)).over(
         csv_scan(spark, data_dir, options=options)
         .dropna(subset=["id", "read_time"])
         .select("id", F.unix_seconds("read_time").alias("epoch_s"), "speed_kmhr")
@@ -128,9 +133,17 @@ def grouped_apply_csv(
 
 
 def grouped_apply_query(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, mode: str = "error"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    table: str | None = None,
+    mode: str = "error",
 ) -> DataFrame:
-    """Each route's hourly speed against its daily mean, by a pandas function over a SQL query."""
+    """Each route's hourly speed against its daily mean, by a pandas function over a SQL query.
+
+    The result is stored in the folder ``target`` or as the catalog's ``table``.
+    """
     function, schema = group_functions.hourly_speed, group_functions.HOURLY_SPEED_SCHEMA
-    job = GroupJob(["route_tag", "read_date"], function, schema, target, mode)
+    job = GroupJob(["route_tag", "read_date"], function, schema, sink_for(target, table, mode))
     return job.over_query(Database(spark, data_dir), ROUTE_SPEEDS)
