@@ -55,11 +55,11 @@ def _contract(
         nodes = pd.unique(ends)
         nodes = nodes[np.argsort(pd.util.hash_array(nodes ^ salt))]
         left, right = np.split(pd.Index(nodes).get_indexer(ends), 2)
-        roots = _lowest_connected(len(nodes), left, right)
+        roots = lowest_connected(len(nodes), left, right)
         yield pa.record_batch({"node": nodes, "root": nodes[roots]})
 
 
-def _lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each number below ``count``, the lowest that it is connected with."""
     parent = np.arange(count)
     while len(left):

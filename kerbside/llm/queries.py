@@ -7,12 +7,14 @@ which the job can be audited. The modules that they call return the texts, ids a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import sharding, simhash, warc
+from kerbside.llm import sharding, simhash, spelling, warc
+from kerbside.llm.alignment import TokenAligner
 from kerbside.llm.batches import use_small_batches
 from kerbside.llm.bpe import BpeCodec
 from kerbside.llm.context_mixing import ContextMixingModel
 from kerbside.llm.frames import in_fold, text_bytes, word_count
 from kerbside.llm.impact_search import ImpactIndex, quantised
+from kerbside.llm.minhash import SimilarTexts
 from kerbside.llm.mixing import FairMix, cycled_weights
 from kerbside.llm.quality_classifier import QualityClassifier
 from kerbside.llm.quality_rules import QualityRules
@@ -127,3 +129,24 @@ def bpe_round_trip(
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return BpeCodec(tokenizer_path).round_trip(docs)
+
+
+def similar_documents(spark: SparkSession, data_dir: str, shingle_words: int = 2) -> DataFrame:
+    """Each document's number of shingles, and the smallest id among those that overlap it by 80%.
+
+    Overlap is followed from document to document, and the one with that id is ``kept``.
+    """
+    return SimilarTexts(shingle_words).groups(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(
+    spark: SparkSession, data_dir: str, a_path: str | None = None, b_path: str | None = None
+) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual their links are."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return TokenAligner(a_path, b_path).link(docs).per_document()
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's longer words, each with the far more frequent spelling that is one edit away."""
+    return spelling.variant_groups(spelling.word_counts(read_table(spark, data_dir, "documents")))

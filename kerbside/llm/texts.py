@@ -115,10 +115,20 @@ def bytes_before(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), ">u8", padded, strides=(1,))
 
 
-def in_chunks(texts: pa.Array) -> Iterable[Texts]:
+def lower_cased(texts: pa.Array) -> pa.Array:
+    """Texts or their bytes with A-Z, and nothing else, in lower case."""
+    return pc.ascii_lower(texts.cast(pa.binary()).view(pa.string()))
+
+
+def chunks_of(texts: pa.Array) -> Iterable[pa.Array]:
     """Whole texts, about a megabyte at a time, which bounds the arrays derived from them."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
-    return (Texts(texts[part]) for part in slices(sizes, MEGABYTE))
+    return (texts[part] for part in slices(sizes, MEGABYTE))
+
+
+def in_chunks(texts: pa.Array) -> Iterable[Texts]:
+    """The ``chunks_of`` some texts, each as one array of bytes."""
+    return map(Texts, chunks_of(texts))
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ those of its words, one after the other.
 """
 
 import itertools
+import json
 import os
 import re
 import string
@@ -34,15 +35,23 @@ _SPACE_LEADS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
 _WORDS_PER_TEXT = 128
 
 WordEncoder = Callable[[pa.Array], pa.ListArray]
+# From the bytes and offsets of some texts, the offsets of their words.
+WordSplitter = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def load_tokenizer(path: str | None = None) -> Tokenizer:
+def load_tokenizer(path: str | None = None, special_tokens: bool = True) -> Tokenizer:
     """Load a tokenizer file, by default ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``.
 
     Only the submitting machine needs the file. Truncation and padding are switched off. A
-    tokenizer that cannot be applied word by word is refused.
+    tokenizer that cannot be applied word by word is refused. Without ``special_tokens``, their
+    strings in a text are plain text.
     """
     tokenizer = Tokenizer.from_file(path or os.path.join(os.environ[FOLDER_VARIABLE], DEFAULT_FILE))
+    if not special_tokens:
+        # The library's own switch for this is lost when a tokenizer is sent to a task.
+        described = json.loads(tokenizer.to_str())
+        described["added_tokens"] = [t for t in described["added_tokens"] if not t["special"]]
+        tokenizer = Tokenizer.from_str(json.dumps(described))
     tokenizer.no_truncation()
     tokenizer.no_padding()
     splitter = tokenizer.pre_tokenizer
@@ -97,15 +106,18 @@ def pieces(tokenizer: Tokenizer) -> pa.Table:
 class CachingEncoder:
     """Encodes batches of texts within one task, and remembers up to ``max_words`` words."""
 
-    def __init__(self, encode_words: WordEncoder, max_words: int = 1 << 20) -> None:
+    def __init__(
+        self, encode_words: WordEncoder, max_words: int = 1 << 20, split: WordSplitter | None = None
+    ) -> None:
         self._encode_words, self._max_words = encode_words, max_words
+        self._split = split or _word_bounds
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. The texts must be valid UTF-8 and not null."""
         data, offsets = binary_parts(texts)
-        bounds = _word_bounds(data, offsets)
+        bounds = self._split(data, offsets)
         coded = binaries_of(data, bounds).dictionary_encode()
         # The batch's words are hashed and the larger cache only probes them.
         places = pc.index_in(self._words, value_set=coded.dictionary).fill_null(-1).to_numpy()

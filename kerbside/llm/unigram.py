@@ -2,13 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.batches import lists_of, scanned_for_python
 from kerbside.llm.frames import text_bytes
-from kerbside.llm.texts import TextMeasures, Texts, span_sums
+from kerbside.llm.texts import TextMeasures, Texts, lower_cased, span_sums
 from kerbside.llm.word_blocks import WordBlocks
 from kerbside.sources.scratch import materialize_and_measure
 
@@ -62,7 +61,7 @@ def unigram_scores(
 
 
 def _tokens(raw: pa.Array) -> pa.ListArray:
-    texts = Texts(pc.ascii_lower(raw.cast(pa.binary()).view(pa.string())))
+    texts = Texts(lower_cased(raw))
     words = pa.concat_arrays([texts.words(), pa.array([END], pa.large_binary())])
     order = np.insert(np.arange(len(words) - 1), texts.word_offsets[1:], len(words) - 1)
     return lists_of(words.take(order), texts.word_offsets + np.arange(len(texts) + 1))
