@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from kerbside.network.graph import read_positions, walking_connections
 from kerbside.schemas import DIRECTIONS, READINGS, SCHEDULES, STOPS
-from kerbside.service import timetable, travel_times, usage, waits
+from kerbside.service import blocking, timetable, travel_times, usage, waits
 from kerbside.sources.database import Database
 from kerbside.sources.scratch import materialize_and_measure, scratch_path
 from kerbside.trips.movement import summarise_trips
+from kerbside.trips.segmentation import trip_readings
 from kerbside.trips.tracks import Tracks
 from kerbside.trips.visits import reached, read_legs, read_visits, stop_times
 
@@ -109,6 +110,29 @@ def direction_usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.direction_usage(summarise_trips(source.read(READINGS)), source.read(DIRECTIONS))
 
 
+def minimum_fleet(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_distance_m: float = blocking.Deadhead.max_distance_m,
+    turnaround_s: float = blocking.Deadhead.turnaround_s,
+    speed_m_s: float = blocking.Deadhead.speed_m_s,
+    tolerance: float = 0.05,
+) -> DataFrame:
+    """Each day's trips chained, across routes, into as few vehicle blocks as possible.
+
+    A date may keep the share ``tolerance`` more blocks than it must; 0 gives the exact minimum.
+    """
+    trips = blocking.trip_endpoints(trip_readings(Database(spark, data_dir).read(READINGS)))
+    deadhead = blocking.Deadhead(max_distance_m, turnaround_s, speed_m_s)
+    return blocking.vehicle_blocks(trips, deadhead, tolerance)
+
+
+def fleet_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the vehicles that ran against the very fewest that could run the same trips."""
+    return blocking.fleet_savings(minimum_fleet(spark, data_dir, tolerance=0))
+
+
 def _delays(source: Database) -> DataFrame:
     directions, cells = source.read(DIRECTIONS), timetable.current_cells(source.read(SCHEDULES))
     stops = timetable.timed_stops(source.read(STOPS), cells)
