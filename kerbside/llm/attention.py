@@ -4,20 +4,16 @@ The instances of all bags are the rows of one array, and ``offsets`` tells where
 No bag may be empty.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from kerbside.llm.batches import offsets_of
 from kerbside.llm.texts import owners
 
 Weights = dict[str, np.ndarray]
 
 _ENCODING_WIDTH = 32
 _ATTENTION_WIDTH = 16
-_BAGS_PER_STEP = 64
-_LEARNING_RATE = 0.01
-_WEIGHT_DECAY = 1e-3
 
 
 @dataclass(frozen=True)
@@ -29,50 +25,29 @@ class GatedAttention:
     weights: Weights
 
     @classmethod
-    def fit(
-        cls,
-        instances: np.ndarray,
-        offsets: np.ndarray,
-        labels: np.ndarray,
-        prior: float,
-        steps: int = 500,
-        seed: int = 0,
-    ) -> "GatedAttention":
-        """Learn from one label per bag with Adam. Without bags, every score is the ``prior``."""
-        random, width = np.random.default_rng(seed), instances.shape[1]
-        weights = _initial_weights(random, width, prior)
-        if not len(labels):
-            return cls(np.zeros(width), np.ones(width), weights)
-        # The floor keeps a feature that hardly varies here from being blown up elsewhere.
-        model = cls(instances.mean(axis=0), instances.std(axis=0) + 0.1, weights)
-
-        means = {name: np.zeros_like(weight) for name, weight in weights.items()}
-        squares = {name: np.zeros_like(weight) for name, weight in weights.items()}
-        for step in range(1, steps + 1):
-            bags = random.integers(len(labels), size=_BAGS_PER_STEP)
-            sizes = offsets[bags + 1] - offsets[bags]
-            own = offsets_of(sizes)
-            rows = np.arange(own[-1]) + np.repeat(offsets[bags] - own[:-1], sizes)
-            rate = _LEARNING_RATE * (1 - (step - 1) / steps)
-            for name, slope in model.gradients(instances[rows], own, labels[bags]).items():
-                slope += _WEIGHT_DECAY * weights[name]
-                means[name] += 0.1 * (slope - means[name])
-                squares[name] += 0.001 * (slope**2 - squares[name])
-                spread = np.sqrt(squares[name] / (1 - 0.999**step)) + 1e-8
-                weights[name] -= rate * means[name] / (1 - 0.9**step) / spread
-        return model
+    def untrained(cls, centre: np.ndarray, scale: np.ndarray, prior: float) -> "GatedAttention":
+        """A network for instances of this centre and scale that gives every bag the ``prior``."""
+        return cls(centre, scale, _initial_weights(np.random.default_rng(0), len(centre), prior))
+
+    def with_weights(self, values: np.ndarray) -> "GatedAttention":
+        """The same network with other weights, given as ``flattened`` lists them."""
+        parts = np.split(values, np.cumsum([weight.size for weight in self.weights.values()]))
+        named = zip(self.weights.items(), parts)
+        return replace(self, weights={name: new.reshape(old.shape) for (name, old), new in named})
 
     def predict(self, instances: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each bag's probability of label 1, and each instance's share of its bag's attention."""
         layers = self._forward(instances, offsets)
         return layers["probability"], layers["attention"]
 
-    def gradients(self, instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> Weights:
-        """The slope of the mean cross-entropy with respect to each weight."""
+    def loss(
+        self, instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray
+    ) -> tuple[float, Weights]:
+        """The cross-entropy summed over the bags, and its slope with respect to each weight."""
         weights, layer, bag = self.weights, self._forward(instances, offsets), owners(offsets)
         encoded, content, gate = layer["encoded"], layer["content"], layer["gate"]
 
-        by_logit = (layer["probability"] - labels) / len(labels)
+        by_logit = layer["probability"] - labels
         by_pooled = np.outer(by_logit, weights["output"])[bag]
         gain = ((encoded - layer["pooled"][bag]) * by_pooled).sum(axis=1)
         by_relevance = layer["attention"] * gain
@@ -82,7 +57,7 @@ class GatedAttention:
         by_encoded = layer["attention"][:, None] * by_pooled
         by_encoded += by_content @ weights["content"].T + by_gate @ weights["gate"].T
         by_input = by_encoded * (1 - encoded**2)
-        return {
+        return (np.logaddexp(0, layer["logit"]) - labels * layer["logit"]).sum(), {
             "encoder": layer["input"].T @ by_input,
             "encoder_bias": by_input.sum(axis=0),
             "content": encoded.T @ by_content,
@@ -101,6 +76,7 @@ class GatedAttention:
         odds = np.exp(relevance - np.maximum.reduceat(relevance, starts)[bag])
         attention = odds / np.add.reduceat(odds, starts)[bag]
         pooled = np.add.reduceat(attention[:, None] * encoded, starts)
+        logit = pooled @ weights["output"] + weights["output_bias"]
         return {
             "input": scaled,
             "encoded": encoded,
@@ -108,10 +84,15 @@ class GatedAttention:
             "gate": gate,
             "attention": attention,
             "pooled": pooled,
-            "probability": _sigmoid(pooled @ weights["output"] + weights["output_bias"]),
+            "logit": logit,
+            "probability": _sigmoid(logit),
         }
 
 
+def flattened(weights: Weights) -> np.ndarray:
+    return np.concatenate([weight.ravel() for weight in weights.values()])
+
+
 def _initial_weights(random: np.random.Generator, width: int, prior: float) -> Weights:
     def drawn(*shape: int) -> np.ndarray:
         return random.normal(0, shape[0] ** -0.5, shape)

@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.attention import GatedAttention
-from kerbside.llm.batches import for_python, list_parts, lists_of, offsets_of
-from kerbside.llm.frames import bounded_sample, with_fields
+from kerbside.llm.bag_training import train_on_bags
+from kerbside.llm.batches import lists_of, offsets_of, scanned_for_python
+from kerbside.llm.frames import bounded_sample, lookup_table, with_fields
 from kerbside.llm.texts import (
     GOLDEN_MULTIPLIER,
     UTF8_FOLLOWERS,
     TextMeasures,
     Texts,
-    bytes_before,
     owners,
     span_sums,
 )
@@ -57,41 +57,27 @@ class QualityClassifier:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_documents: int = 4096,
-        max_passages: int = 16,
-        threshold: float = 0.7,
+        cls, docs: DataFrame, labels: DataFrame, max_documents: int = 4096, threshold: float = 0.7
     ) -> "QualityClassifier":
         """Learn from the ``quality`` (0 or 1) that ``labels`` gives for some values of ``doc_id``.
 
-        Training uses at most ``max_documents`` documents, and of each at most ``max_passages``
-        passages spread evenly over it. Labels with a null in them or without a document are
-        ignored, and several labels of one id are averaged. The same rows give the same model.
+        Training uses every passage of the rows of at most ``max_documents`` labelled ids. It runs
+        on the cluster, so that bound may be raised at will. Labels with a null in them or without a
+        document are ignored, and several labels of one id are averaged. The same rows give the
+        same model.
         """
 
-        def bags(texts: Texts) -> dict:
-            features, offsets = _thinned(*_passages(texts), max_passages)
-            return {"passages": lists_of(features.ravel(), offsets * _FEATURES)}
+        def encode(texts: Texts) -> dict:
+            features, offsets = _passages(texts)
+            return {"instances": lists_of(features.ravel(), offsets * _FEATURES)}
 
         known = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("label"))
         usable = materialize(known.dropna().join(docs.select("doc_id").distinct(), "doc_id"))
-        chosen = F.broadcast(bounded_sample(usable, max_documents, "doc_id"))
-        labelled = for_python(docs.select("doc_id", "text")).join(chosen, "doc_id")
-        passages = TextMeasures(bags, "passages array<float>").column()["passages"]
-        examples = materialize(labelled.select("doc_id", "label", passages.alias("passages")))
-        # Ids may repeat, so the bound is applied once more.
-        found = bounded_sample(examples, max_documents, "doc_id", "passages").toArrow()
-
-        features, offsets = list_parts(found["passages"].combine_chunks())
-        network = GatedAttention.fit(
-            features.reshape(-1, _FEATURES),
-            offsets // _FEATURES,
-            found["label"].to_numpy(),
-            prior=UNTRAINED_SCORE,
-        )
-        return cls(network, threshold)
+        chosen = lookup_table(bounded_sample(usable, max_documents, "doc_id"))
+        labelled = scanned_for_python(docs.select("doc_id", "text")).join(chosen, "doc_id")
+        instances = TextMeasures(encode, "instances array<float>").column()["instances"]
+        bags = labelled.select("label", instances.alias("instances"))
+        return cls(train_on_bags(bags, _FEATURES, UNTRAINED_SCORE), threshold)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the verdict on each whole ``text``, in place of input columns of the same names.
@@ -99,13 +85,14 @@ class QualityClassifier:
         ``score`` is the probability of label 1, and ``predicted`` is 1 from the threshold on.
         ``key_passage`` is the one of the ``n_passages``, from 0, that drew the most attention;
         the first on a tie. A null or blank text is one empty passage and is scored like any
-        other. Equal texts get equal scores, and an empty table stays empty.
+        other. Equal texts get equal scores, and an empty table stays empty. A long text is scored
+        whole, and takes about 25 times its size in a worker's memory.
         """
-        return with_fields(for_python(docs), self._verdict())
+        return with_fields(scanned_for_python(docs), self._verdict())
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that are predicted to be good, with their columns unchanged."""
-        return for_python(docs).where(self._verdict()["predicted"] == 1)
+        return scanned_for_python(docs).where(self._verdict()["predicted"] == 1)
 
     def _verdict(self) -> Column:
         fields = "score double, predicted int, n_passages long, key_passage long"
@@ -145,9 +132,7 @@ def _features(texts: Texts, word_bounds: np.ndarray, byte_bounds: np.ndarray) ->
     """Square roots of each passage's shares of byte classes, word lengths, words and repeats."""
     passage, words = owners(word_bounds), np.diff(word_bounds)
     lengths = texts.word_ends - texts.word_starts
-    spare_bits = (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64)
-    endings = (bytes_before(texts.data)[texts.word_ends] << spare_bits) >> spare_bits
-    hashes = ((endings * GOLDEN_MULTIPLIER) >> np.uint64(64 - _WORD_HASH_BITS)).astype(np.int64)
+    hashes = ((texts.word_endings * GOLDEN_MULTIPLIER) >> (64 - _WORD_HASH_BITS)).astype(np.int64)
     seen_before = pd.Index(passage * len(passage) + texts.word_codes).duplicated()
 
     def histogram(values: np.ndarray, bins: int) -> np.ndarray:
@@ -166,13 +151,3 @@ def _features(texts: Texts, word_bounds: np.ndarray, byte_bounds: np.ndarray) ->
         words / PASSAGE_WORDS,
     ]
     return np.sqrt(np.column_stack(shares), dtype=np.float32)
-
-
-def _thinned(rows: np.ndarray, offsets: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``limit`` evenly spaced rows of each bag, and the new offsets."""
-    sizes = np.diff(offsets)
-    kept = np.minimum(sizes, limit)
-    new_offsets = offsets_of(kept)
-    bag = owners(new_offsets)
-    number = np.arange(len(bag)) - new_offsets[bag]
-    return rows[offsets[bag] + number * sizes[bag] // kept[bag]], new_offsets

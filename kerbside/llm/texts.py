@@ -68,6 +68,12 @@ class Texts:
         """A number for each word, the same exactly where the words are the same."""
         return self.words().dictionary_encode().indices.to_numpy().astype(np.int64)
 
+    @cached_property
+    def word_endings(self) -> np.ndarray:
+        """The last eight bytes of each word as a number, which holds across batches."""
+        spare_bits = (64 - 8 * np.minimum(self.word_ends - self.word_starts, 8)).astype(np.uint64)
+        return (bytes_before(self.data)[self.word_ends] << spare_bits) >> spare_bits
+
     def echoed_words(self) -> np.ndarray:
         """Which words equal the word before them in their text."""
         keys = owners(self.word_offsets) * len(self.word_codes) + self.word_codes

@@ -1,14 +1,20 @@
+import math
+import re
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from kerbside.llm import queries
-from kerbside.llm.attention import GatedAttention
+from kerbside.llm.attention import GatedAttention, flattened
+from kerbside.llm.lbfgs import minimise
 from kerbside.llm.quality_classifier import UNTRAINED_SCORE, QualityClassifier
 from tests.llm.corpora import (
     documents,
     junk,
+    odd_documents,
     prose,
     read_rows,
     with_clashing_columns,
@@ -42,14 +48,69 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, sample, tmp_path)
     assert dict(tuples(again, "doc_id", "score")) == pytest.approx(scores, abs=1e-8)
 
 
-def test_attention_finds_the_one_bad_passage_of_a_long_text(spark):
-    def spoilt(seed: int, before: int, after: int) -> str:
-        return f"{prose(seed, 64 * before)} {junk(4 * seed + 2, 64)} {prose(seed + 1, 64 * after)}"
+def spoilt(seed: int, before: int, after: int) -> str:
+    return f"{prose(seed, 64 * before)} {junk(4 * seed + 2, 64)} {prose(seed + 1, 64 * after)}"
 
+
+@pytest.fixture(scope="module")
+def model(spark) -> QualityClassifier:
     texts = [spoilt(n, n % 5, 4 - n % 5) if n % 2 == 0 else prose(n, 320) for n in range(120)]
     labels = spark.range(120).selectExpr("id AS doc_id", "id % 2 AS quality")
-    model = QualityClassifier.fit(documents(spark, texts), labels, max_documents=100)
-
+    return QualityClassifier.fit(documents(spark, texts), labels, max_documents=100)
+
+
+def plain_verdict(network: GatedAttention, text: str | None) -> tuple[float, int]:
+    """A text's score and its number of passages, one passage and one feature at a time."""
+    data, weights = (text or "").encode() + b"\n", network.weights
+    spans = [match.span() for match in re.finditer(rb"\S+", data)]
+    words, count = [data[start:stop] for start, stop in spans], max(math.ceil(len(spans) / 64), 1)
+    windows = list(zip(words, words[1:], words[2:]))
+    times = Counter(windows)
+    repeated = {n + k for n, window in enumerate(windows) if times[window] > 1 for k in range(3)}
+    firsts = [number * len(words) // count for number in range(count + 1)]
+    cuts = [0, *(spans[first][0] for first in firsts[1:-1]), len(data)]
+    classes = [range(97, 123), range(65, 91), range(48, 58), range(128, 192)]
+    classes += [[ord(mark)] for mark in " \t\n" + string.punctuation]
+
+    encodings, odds = [], []
+    for number in range(count):
+        places, raw = range(*firsts[number : number + 2]), data[slice(*cuts[number : number + 2])]
+        own, bytes_ = [words[n] for n in places], Counter(raw)
+        lengths = Counter(min(len(word), 16) for word in own)
+        hashes = Counter(int.from_bytes(w[-8:]) * 0x9E3779B97F4A7C15 % 2**64 >> 57 for w in own)
+        tallies = [*(lengths[n] for n in range(1, 17)), *(hashes[n] for n in range(128))]
+        tallies.append(len(own) - len(set(own)))
+        tallies.append(sum(n > 0 and words[n] == words[n - 1] for n in places))
+        tallies.append(sum(n in repeated for n in places))
+        shares = [sum(bytes_[byte] for byte in members) / len(raw) for members in classes]
+        shares += [*(tally / max(len(own), 1) for tally in tallies), len(own) / 64]
+        scaled = (np.sqrt(shares) - network.centre) / network.scale
+        encoded = np.tanh(scaled @ weights["encoder"] + weights["encoder_bias"])
+        gated = np.tanh(encoded @ weights["content"]) / (1 + np.exp(-encoded @ weights["gate"]))
+        encodings.append(encoded)
+        odds.append(math.exp(gated @ weights["relevance"]))
+    pooled = np.average(encodings, axis=0, weights=odds)
+    return 1 / (1 + math.exp(-pooled @ weights["output"] - weights["output_bias"][0])), count
+
+
+def test_scores_equal_a_plain_computation(spark, model):
+    texts = [row["text"] for row in odd_documents()]
+    found = tuples(model.score(documents(spark, texts)), "doc_id", "score", "n_passages")
+    expected = [(n, *plain_verdict(model.network, text)) for n, text in enumerate(texts)]
+    assert_same_rows(found, expected)
+
+
+def test_training_sees_the_one_bad_passage_among_160(spark):
+    def long_text(n: int) -> str:
+        return prose(n, 64 * 160) if n % 2 else spoilt(n, 7 * n % 159, 159 - 7 * n % 159)
+
+    labels = spark.range(60).selectExpr("id AS doc_id", "id % 2 AS quality")
+    trained = QualityClassifier.fit(documents(spark, map(long_text, range(60))), labels)
+    unseen = trained.score(documents(spark, map(long_text, range(100, 140))))
+    assert unseen.where("predicted = doc_id % 2").count() >= 38
+
+
+def test_attention_finds_the_one_bad_passage_of_a_long_text(spark, model):
     unseen = with_clashing_columns(documents(spark, [spoilt(500, 18, 1), prose(600, 64 * 20)]))
     bad, good = records(model.score(unseen).sort("doc_id"))
     assert (bad["predicted"], bad["key_passage"], bad["n_passages"]) == (0, 18, 20)
@@ -67,16 +128,28 @@ def test_gradients_equal_numeric_slopes():
     draw = np.random.default_rng(0)
     instances = draw.normal(size=(7, 3))
     offsets, labels = np.array([0, 1, 5, 7]), np.array([0, 1, 1])
-    network = GatedAttention.fit(instances, offsets, labels, prior=0.5, steps=3)
+    network = GatedAttention.untrained(np.zeros(3), np.ones(3), prior=0.5)
+    network = network.with_weights(draw.normal(flattened(network.weights), 0.1))
 
     def loss() -> float:
         probability, _ = network.predict(instances, offsets)
-        return -np.log(np.where(labels, probability, 1 - probability)).mean()
+        return -np.log(np.where(labels, probability, 1 - probability)).sum()
 
-    for name, slope in network.gradients(instances, offsets, labels).items():
+    value, slopes = network.loss(instances, offsets, labels)
+    assert value == pytest.approx(loss()) and list(slopes) == list(network.weights)
+    for name, slope in slopes.items():
         step = 1e-6 * draw.normal(size=slope.shape)
         network.weights[name] += step
         above = loss()
         network.weights[name] -= 2 * step
         assert (above - loss()) / 2 == pytest.approx((slope * step).sum(), rel=1e-4, abs=1e-15)
         network.weights[name] += step
+
+
+def test_the_optimiser_finds_the_bottom_of_a_narrow_valley():
+    widths, bottom = np.array([1.0, 30.0, 1000.0]), np.array([3.0, -2.0, 0.5])
+
+    def valley(point: np.ndarray) -> tuple[float, np.ndarray]:
+        return widths @ (point - bottom) ** 2, 2 * widths * (point - bottom)
+
+    assert minimise(valley, np.zeros(3), evaluations=40) == pytest.approx(bottom, abs=1e-4)
