@@ -6,11 +6,13 @@ it. Predictions are handled as log-odds in favour of the bit that really came. M
 are odd functions of them, so the two values of a bit always have probabilities that add up to 1.
 """
 
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from kerbside.llm.batches import offsets_of
+from kerbside.llm.lbfgs import minimise
 from kerbside.llm.texts import GOLDEN_MULTIPLIER, LINE_FEED, Texts, bytes_before
 
 
@@ -43,8 +45,13 @@ _TRUST_LEVELS = len(_TRUST_TOTALS) + 1
 # The half of the byte and the trust in the two longest contexts select the mixer's weights.
 _GATES = 2 * _TRUST_LEVELS**2
 _REFINER_BINS = 12
-# The mixer learns from one byte in so many, which costs little accuracy and saves much time.
-_LEARNING_STRIDE = 7
+# To find the mixer's starting weights, log-odds are tallied under the nearest of these levels.
+_LEVELS = np.array([-8.5, -5.5, -3.7, -2.4, -1.6, -1, -0.5, 0, 0.5, 1, 1.6, 2.4, 3.7, 5.5, 8.5])
+_LEVEL_BITS = np.uint32(0x0F0F0F0F)
+# A set of weights serves one gate and one bit of the nibble. A pattern is a level per predictor.
+WEIGHT_SETS, PATTERNS = 4 * _GATES, 16 ** len(CONTEXTS)
+# How strongly a set of weights that is seldom used is drawn to the plain average.
+_PRIOR_STRENGTH = 8
 _LOW_BYTES = np.array([256**count - 1 for count in range(8)], np.uint64)
 
 
@@ -109,32 +116,83 @@ def cells_of(keys: np.ndarray, extra_bits: int) -> np.ndarray:
     return cells.view(np.int64)
 
 
-def add_counts(counts: np.ndarray, symbols: Symbols, extra_bits: int) -> None:
-    """Count every nibble of the texts under each of its contexts."""
-    keys, times = np.unique(symbols.keys, return_counts=True)
-    for start in range(0, len(keys), 1 << 12):
-        some = slice(start, start + (1 << 12))
-        amounts = np.tile(times[some].astype(counts.dtype), 2 * len(CONTEXTS))
-        np.add.at(counts, cells_of(keys[some], extra_bits).ravel(), amounts)
+def add_counts(counts: np.ndarray, keys: np.ndarray, extra_bits: int) -> None:
+    """Count both nibbles of every key under each of their contexts."""
+    for some, times in _distinct(keys):
+        np.add.at(counts, cells_of(some, extra_bits).ravel(), np.tile(times, 2 * len(CONTEXTS)))
+
+
+def add_patterns(counts: np.ndarray, keys: np.ndarray, levels: np.ndarray, extra_bits: int) -> None:
+    """Count every bit of every key under its set of weights and the pattern of its ``levels``."""
+    for some, times in _distinct(keys):
+        predicted = levels.take(cells_of(some, extra_bits), mode="clip")
+        own = (predicted >> 1) & _LEVEL_BITS
+        # From the lowest byte up, a cell's number holds four levels and then the set of weights.
+        cells = np.zeros((2, len(some), 4, 4), np.uint8)
+        cells[..., 0], cells[..., 1] = (own[0::2] | own[1::2] << 4)[..., None].view(np.uint8)
+        sets = _gates(predicted) * np.uint32(0x04040404) + np.uint32(0x03020100)
+        cells[..., 2] = sets[..., None].view(np.uint8)
+        np.add.at(counts, cells.view("<u4").ravel().astype(np.intp), np.tile(times.repeat(4), 2))
+
+
+def best_weights(counts: np.ndarray) -> np.ndarray:
+    """The weight per predictor that codes bits with these counts of patterns in the least space."""
+    patterns = np.flatnonzero(counts)
+    inputs = _LEVELS[patterns[:, None] >> 4 * np.arange(len(CONTEXTS)) & 15]
+    even, total = np.full(len(CONTEXTS), 1 / len(CONTEXTS)), counts.sum()
+    shares, prior = counts[patterns] / total, _PRIOR_STRENGTH / total
+
+    def cost(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        nats, drift = np.logaddexp(0, -(inputs @ weights)), weights - even
+        slope = (shares * np.expm1(-nats)) @ inputs + prior * drift
+        return shares @ nats + prior * (drift @ drift) / 2, slope
+
+    return minimise(cost, even, evaluations=30)
 
 
 def predictor_table(counts: np.ndarray) -> np.ndarray:
     """For each count, the log-odds of its nibble's four bits and its bucket's trust, in 32 bits."""
+    return _table(counts, 0, lambda odds: np.rint(odds / (2 * _ODDS_STEP)).clip(-63, 63))
+
+
+def held_out_levels(counts: np.ndarray) -> np.ndarray:
+    """Like ``predictor_table``, but in levels, and as if the nibble had been counted once less.
+
+    That is what a training byte would have met as a stranger. A mixer that saw each byte predicted
+    by its own count would learn to trust rare contexts far too much.
+    """
+    borders = (_LEVELS[:-1] + _LEVELS[1:]) / 2
+    return _table(counts, 1, borders.searchsorted) * (counts > 0)
+
+
+def _table(counts: np.ndarray, left_out: int, encode: Callable) -> np.ndarray:
     buckets = counts.reshape(-1, NIBBLES)
-    totals = buckets.sum(axis=1, keepdims=True)
+    totals = buckets.sum(axis=1, keepdims=True) - left_out
     table = np.empty((len(buckets), NIBBLES, 4), np.int8)
     branches = buckets.astype(np.float32)
     for bit in reversed(range(4)):
-        zeros, ones = branches[:, 0::2], branches[:, 1::2]
-        odds = np.log((ones + 0.25) / (zeros + 0.25))
-        for_one = 2 * np.rint(odds / (2 * _ODDS_STEP)).clip(-63, 63)
-        both = np.stack([-for_one, for_one], axis=2).reshape(branches.shape)
-        both += totals >= _TRUST_TOTALS[bit]
-        table[:, :, bit] = np.repeat(both, NIBBLES // both.shape[1], axis=1)
-        branches = zeros + ones
+        pairs = branches.reshape(len(buckets), -1, 2)
+        odds = np.log(np.maximum(pairs - left_out, 0) + 0.25) - np.log(pairs + 0.25)[:, :, ::-1]
+        coded = 2 * encode(odds).reshape(branches.shape) + (totals >= _TRUST_TOTALS[bit])
+        table[:, :, bit] = np.repeat(coded.astype(np.int8), NIBBLES // coded.shape[1], axis=1)
+        branches = pairs[:, :, 0] + pairs[:, :, 1]
     return table.view(np.uint32).ravel()
 
 
+def _distinct(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct keys and how often each occurs, in portions that fit the processor's cache."""
+    keys, times = np.unique(keys, return_counts=True)
+    cuts = range(1 << 12, len(keys), 1 << 12)
+    return zip(np.split(keys, cuts), np.split(times.astype(np.uint32), cuts))
+
+
+def _gates(predicted: np.ndarray) -> np.ndarray:
+    trust = np.bitwise_count(predicted[-2:] & _TRUST_BITS)
+    gates = 2 * (trust[0] * _TRUST_LEVELS + trust[1])
+    gates[1] += 1
+    return gates
+
+
 class Mixer:
     """Weights that learn as they predict. Each lane has its own, and all advance together.
 
@@ -148,9 +206,12 @@ class Mixer:
         self.weights, self.gains = weights.view(np.float32), gains.view(np.float32)
 
     @classmethod
-    def untrained(cls) -> "Mixer":
-        weights = np.full((len(CONTEXTS), _GATES, 4), _ODDS_STEP / len(CONTEXTS))
-        return cls(weights, np.ones(_REFINER_BINS, np.float32))
+    def starting_from(cls, learnt: Mapping[int, Sequence[float]]) -> "Mixer":
+        """A mixer with the ``best_weights`` of some sets. The others average their predictors."""
+        weights = np.full((len(CONTEXTS), WEIGHT_SETS), 1 / len(CONTEXTS), np.float32)
+        for number, own in learnt.items():
+            weights[:, number] = own
+        return cls(_ODDS_STEP * weights.reshape(-1, _GATES, 4), np.ones(_REFINER_BINS, np.float32))
 
     def copies(self, lanes: int) -> "Mixer":
         """From a mixer of one lane, one with many that all start alike."""
@@ -161,27 +222,24 @@ class Mixer:
 
         ``predicted`` holds the table's values at the ``cells_of`` the bytes, lane after lane.
         """
-        trust = np.bitwise_count(predicted[-2:] & _TRUST_BITS)
-        gate = 2 * (trust[0] * _TRUST_LEVELS + trust[1])
-        gate[1] += 1
-        chosen = np.repeat(lanes * _GATES, sizes) + gate
+        chosen = np.repeat(lanes * _GATES, sizes) + _gates(predicted)
         inputs = (predicted & ~_TRUST_BITS)[..., None].view(np.int8).astype(np.float32)
 
         weighted = self.weights.take(chosen, axis=1, mode="clip")
         weighted *= inputs
         mixed = weighted.sum(axis=0).clip(0.5 - _REFINER_BINS, _REFINER_BINS - 0.5)
-        first_bins = np.repeat((lanes * _REFINER_BINS).astype(np.int32), 4 * sizes).reshape(-1, 4)
-        bins = np.abs(mixed).astype(np.int32) + first_bins
+        bins = np.abs(mixed).astype(np.intp)
+        bins += np.repeat(lanes * _REFINER_BINS, 4 * sizes).reshape(-1, 4)
         surprise = 1 + np.exp(-mixed * self.gains.take(bins, mode="clip"))
 
-        bounds, lessons = offsets_of(sizes), offsets_of(-(-sizes // _LEARNING_STRIDE))
-        some = np.arange(lessons[-1]) * _LEARNING_STRIDE
-        some += np.repeat(bounds[:-1] - lessons[:-1] * _LEARNING_STRIDE, np.diff(lessons))
-        error = (1 - 1 / surprise.take(some, axis=1)) * np.float32(rate)
-        places = (4 * chosen.take(some, axis=1)[..., None] + np.arange(4)).ravel()
-        for own, slope in zip(self.weights, inputs.take(some, axis=2) * (error * _ODDS_STEP**2)):
-            np.add.at(own.ravel(), places, slope.ravel())
-        touched = bins.take(some, axis=1).ravel().astype(np.intp)
-        np.add.at(self.gains, touched, (error * mixed.take(some, axis=1)).ravel())
-        self.gains[touched] = self.gains.take(touched).clip(0.25, 2)
-        return np.add.reduceat(np.log(surprise[0] * surprise[1]).ravel(), 4 * bounds[:-1])
+        error = (1 - 1 / surprise) * np.float32(rate)
+        inputs *= error * _ODDS_STEP**2
+        # As a complex number, two neighbouring weights are updated at the price of one.
+        places = np.stack([2 * chosen, 2 * chosen + 1], axis=-1).ravel()
+        for own, slope in zip(self.weights, inputs):
+            np.add.at(own.ravel().view(np.complex64), places, slope.ravel().view(np.complex64))
+        np.add.at(self.gains, bins.ravel(), (error * mixed).ravel())
+        by_lane = self.gains.reshape(-1, _REFINER_BINS)
+        by_lane[lanes] = by_lane[lanes].clip(0.25, 2)
+        nats = np.log(surprise[0] * surprise[1]).ravel()
+        return np.add.reduceat(nats, 4 * offsets_of(sizes)[:-1])

@@ -1,15 +1,19 @@
 """Language-model scoring by online logistic context mixing.
 
-Four hashed-context predictors each give the odds of the next bit. Their counts come from every
-training text, are summed across the cluster, and fill a table that grows with the corpus. A
-logistic mixer combines them with the set of weights that a gate selects by how well the long
-contexts are known, and an adaptive map refines the result. Weights and map keep learning while a
-text is read, always from bytes that have already been paid for. They start afresh with each text,
-so its score is a true probability that depends on no other row.
+Four hashed-context predictors each give the odds of the next bit, from counts over every training
+text. A logistic mixer combines them with the set of weights that a gate selects by how well the
+long contexts are known, and an adaptive map refines the result.
+
+Training is two passes that shuffle only tallies. The first counts the nibbles in each context. The
+second counts, for every bit, what the predictors would have said had they not seen it. From those
+sums, a task per set of weights finds the set that codes the whole corpus best.
+
+Weights and map keep learning while a text is read, from every byte once it has been paid for. They
+start afresh with each text, so its score is a true probability that depends on no other row.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,39 +21,44 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from kerbside.llm.batches import MEGABYTE, scanned_for_python, slices
 from kerbside.llm.bit_models import (
     NIBBLES,
+    PATTERNS,
+    WEIGHT_SETS,
     Mixer,
     Symbols,
     add_counts,
+    add_patterns,
+    best_weights,
     cells_of,
     first_buckets,
+    held_out_levels,
     predictor_table,
 )
-from kerbside.llm.frames import bounded_sample, text_bytes, with_fields
+from kerbside.llm.frames import text_bytes, with_fields
 from kerbside.llm.texts import TextMeasures, Texts, in_chunks
-from kerbside.sources.scratch import materialize
+from kerbside.operators.partitioning import shuffle_partitions
 
-MAX_TABLE_BYTES = 256 * MEGABYTE
+TABLE_BYTES = 72 * MEGABYTE
 
-# The amount of text that the smallest table is meant for.
-_SMALL_CORPUS_BYTES = 64 * MEGABYTE
 _CELL = np.dtype(np.uint32)
 # A task hands its counts on before it has read more than this, so that no cell overflows.
 _BYTES_PER_TALLY = 1 << 30
-# The counts are summed in this many pieces, each by a task of its own.
+# The predictors' counts are summed in this many pieces.
 _PIECES = 512
 _BYTES_AT_ONCE = 1 << 13
-_LEARNING_RATE = 0.008
-# The mixer learns after each stretch of a text. Stretches grow, and the rate falls in proportion.
+_LEARNING_RATE = 0.002
+# The mixer learns after each stretch of a text. Stretches grow, and beyond the length for the full
+# rate it falls in proportion.
 _FIRST_STRETCH = 128
+_FULL_RATE_STRETCH = 256
 _LONGEST_STRETCH = 8192
-_WARM_UP_STRETCH = 512
-_WARM_UP_TEXT_BYTES = 1 << 13
+
+# Adds to an array of counts what it finds in the keys of some ``Symbols``.
+Tally = Callable[[np.ndarray, np.ndarray], None]
 
 
 @dataclass(frozen=True)
@@ -61,32 +70,34 @@ class ContextMixingModel:
     extra_bits: int
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, max_table_bytes: int = MAX_TABLE_BYTES, warm_up_documents: int = 256
-    ) -> "ContextMixingModel":
-        """Count all bits of every ``text``, and find good starting weights for the mixer.
+    def fit(cls, docs: DataFrame, table_bytes: int = TABLE_BYTES) -> "ContextMixingModel":
+        """Train the predictors and the mixer on every bit of every ``text``.
 
-        Without documents, the model gives every byte eight bits.
+        The same texts give the same model, in any order. Without documents, every byte costs eight
+        bits.
 
         Args:
-            max_table_bytes: The table is broadcast, so it stops growing here. Every text is still
-                counted, and more contexts then share a bucket.
-            warm_up_documents: The mixer first reads at most this many texts of up to 8 kB. Their
-                counts are taken out meanwhile, or it would learn to trust rare contexts too much.
+            table_bytes: The most that the predictors' table may take, on the driver and in every
+                worker. It is 34 MB times a power of two, whatever the size of the corpus. In a
+                larger one, fewer contexts share a bucket.
         """
-        (corpus_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
-        extra_bits = extra_bits_for(corpus_bytes or 0, max_table_bytes)
-        short = docs.select("doc_id", "text").where(
-            (F.pmod(F.hash("doc_id", "text"), F.lit(4)) == 0)
-            & (F.octet_length("text") <= _WARM_UP_TEXT_BYTES)
+        extra_bits, context = extra_bits_for(table_bytes), docs.sparkSession.sparkContext
+        texts = scanned_for_python(docs).select(text_bytes().alias("text"))
+        shape = (_PIECES, _cell_count(extra_bits) // _PIECES)
+        count = partial(add_counts, extra_bits=extra_bits)
+        pieces = _summed(texts, count, shape, odds=predictor_table, levels=held_out_levels)
+
+        levels = context.broadcast(_assembled(pieces["levels"], shape))
+        fitted = _summed(
+            texts,
+            lambda counts, keys: add_patterns(counts, keys, levels.value, extra_bits),
+            (WEIGHT_SETS, PATTERNS),
+            weights=best_weights,
         )
-        sample = materialize(bounded_sample(short, warm_up_documents, "doc_id", "text"))
-        pieces = _table_pieces(scanned_for_python(docs), sample, extra_bits).collect()
-
-        symbols = Symbols(Texts(sample.select(text_bytes()).toArrow()[0].combine_chunks()))
-        mixer = _warmed_up(_assembled(pieces, "for_warm_up", extra_bits), symbols, extra_bits)
-        table = docs.sparkSession.sparkContext.broadcast(_assembled(pieces, "odds", extra_bits))
-        return cls(table, mixer, extra_bits)
+        levels.destroy()
+        weights = {number: _unpacked(own, np.float64) for number, own in fitted["weights"].items()}
+        table = context.broadcast(_assembled(pieces["odds"], shape))
+        return cls(table, Mixer.starting_from(weights), extra_bits)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each whole text's ``score`` (its log10 probability) and its ``bits_per_byte``.
@@ -94,6 +105,7 @@ class ContextMixingModel:
         What is scored is the words with A-Z lower-cased, one space between them, and an end byte,
         which is all that a null or blank text has. The new columns replace input columns of their
         names. Equal texts get equal scores, and an empty table stays empty. Nothing is shuffled.
+        A long text takes about 20 times its size in a worker's memory.
         """
         return with_fields(scanned_for_python(docs), self.measures().column())
 
@@ -112,17 +124,12 @@ class ContextMixingModel:
         return TextMeasures(scores, "score double, bits_per_byte double")
 
 
-def extra_bits_for(corpus_bytes: int, max_table_bytes: int) -> int:
-    """How often the smallest table, of 34 MB, is doubled for a corpus.
-
-    That is once per fourfold text, since by Heaps' law the distinct contexts of a language grow
-    with about the square root of what has been read.
-    """
-    affordable = (max_table_bytes // (_cell_count(0) * _CELL.itemsize)).bit_length() - 1
-    if affordable < 0:
-        raise ValueError("max_table_bytes must allow for the smallest table, of 34 MB")
-    wanted = math.isqrt(max(corpus_bytes // _SMALL_CORPUS_BYTES, 1)).bit_length() - 1
-    return min(wanted, affordable)
+def extra_bits_for(table_bytes: int) -> int:
+    """How often the smallest table, of 34 MB, can be doubled within a size."""
+    doublings = (table_bytes // (_cell_count(0) * _CELL.itemsize)).bit_length() - 1
+    if doublings < 0:
+        raise ValueError("table_bytes must allow for the smallest table, of 34 MB")
+    return doublings
 
 
 def text_costs(table: np.ndarray, start: Mixer, symbols: Symbols, extra_bits: int) -> np.ndarray:
@@ -132,7 +139,7 @@ def text_costs(table: np.ndarray, start: Mixer, symbols: Symbols, extra_bits: in
     done, stretch = 0, _FIRST_STRETCH
     while len(active := np.flatnonzero(lengths > done)):
         sizes = np.minimum(lengths[active] - done, stretch)
-        rate = _LEARNING_RATE * min(1, _WARM_UP_STRETCH / stretch)
+        rate = _LEARNING_RATE * min(1, _FULL_RATE_STRETCH / stretch)
         for part in slices(sizes, _BYTES_AT_ONCE):
             lanes, starts = active[part], symbols.offsets[active[part]] + done
             keys = [symbols.keys[at : at + size] for at, size in zip(starts, sizes[part])]
@@ -142,67 +149,55 @@ def text_costs(table: np.ndarray, start: Mixer, symbols: Symbols, extra_bits: in
     return nats
 
 
-def _warmed_up(table: np.ndarray, symbols: Symbols, extra_bits: int) -> Mixer:
-    mixer = Mixer.untrained()
-    # Bytes from all over the sample make up each step, so that no single text has the last word.
-    keys = np.random.default_rng(0).permutation(symbols.keys)
-    for start in range(0, len(keys), _WARM_UP_STRETCH):
-        some = keys[start : start + _WARM_UP_STRETCH]
-        rate = 2 * _LEARNING_RATE * (1 - start / len(keys))
-        mixer.code(table[cells_of(some, extra_bits)], np.array([0]), np.array([len(some)]), rate)
-    return mixer
-
-
-def _table_pieces(docs: DataFrame, sample: DataFrame, extra_bits: int) -> DataFrame:
-    """Each ``piece`` of the table: its ``odds``, and ``for_warm_up`` those without the sample.
+def _summed(
+    texts: DataFrame, tally: Tally, shape: tuple[int, int], **results: Callable
+) -> dict[str, dict[int, bytes]]:
+    """Tally all texts into an array, and apply some functions to each row that is not blank.
 
-    Every task tallies its own texts. The tallies are added up and turned into odds piece by piece,
-    so the corpus's counts never meet on one machine.
+    Every task tallies its own texts. The tallies are added up and handed to the functions row by
+    row, so the corpus's counts never meet on one machine. The arrays that the functions return come
+    back packed, by name and row.
     """
 
-    def tallies(rows: DataFrame, sampled: bool) -> DataFrame:
-        texts = rows.select(text_bytes().alias("text"))
-        counted = texts.mapInArrow(partial(_tally, extra_bits), "piece int, counts binary")
-        return counted.withColumn("sampled", F.lit(sampled))
+    def finish(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape[1], np.int64)
+        for batch in batches:
+            for counts in batch["counts"].to_pylist():
+                total += _unpacked(counts)
+        yield _packed(key[0].as_py(), **{name: result(total) for name, result in results.items()})
 
-    by_piece = tallies(docs, False).union(tallies(sample, True)).groupBy("piece")
-    return by_piece.applyInArrow(_piece_odds, "piece int, odds binary, for_warm_up binary")
+    tallies = texts.mapInArrow(partial(_tally, tally, shape), "piece int, counts binary")
+    by_piece = tallies.repartitionById(shuffle_partitions(texts), "piece").groupBy("piece")
+    fields = ", ".join(["piece int", *(f"{name} binary" for name in results)])
+    rows = by_piece.applyInArrow(finish, fields).collect()
+    return {name: {row["piece"]: row[name] for row in rows} for name in results}
 
 
-def _tally(extra_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(
+    tally: Tally, shape: tuple[int, int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def handed_on() -> Iterator[pa.RecordBatch]:
-        for number, piece in enumerate(counts.reshape(_PIECES, -1)):
+        for number, piece in enumerate(counts):
             if piece.any():
                 yield _packed(number, counts=piece)
                 piece.fill(0)
 
-    counts, tallied = np.zeros(_cell_count(extra_bits), _CELL), 0
-    for batch in batches:
-        for texts in in_chunks(batch["text"]):
-            if tallied + len(texts.data) > _BYTES_PER_TALLY:
-                yield from handed_on()
-                tallied = 0
-            add_counts(counts, Symbols(texts), extra_bits)
-            tallied += len(texts.data)
+    counts, tallied = np.zeros(shape, np.uint32), 0
+    for batch in filter(len, batches):
+        keys = np.concatenate([Symbols(texts).keys for texts in in_chunks(batch["text"])])
+        if tallied + len(keys) > _BYTES_PER_TALLY:
+            yield from handed_on()
+            tallied = 0
+        tally(counts.ravel(), keys)
+        tallied += len(keys)
     yield from handed_on()
 
 
-def _piece_odds(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = {False: 0, True: 0}
-    for batch in batches:
-        for tally in batch.to_pylist():
-            totals[tally["sampled"]] += _unpacked(tally["counts"]).astype(np.int64)
-    corpus, sample = totals[False], totals[True]
-    # The warm-up reads only its own cells, and blank ones take no room.
-    for_warm_up = predictor_table(corpus - sample) * (sample > 0)
-    yield _packed(key[0].as_py(), odds=predictor_table(corpus), for_warm_up=for_warm_up)
-
-
-def _assembled(pieces: list[Row], column: str, extra_bits: int) -> np.ndarray:
-    table = np.zeros(_cell_count(extra_bits), _CELL)
-    for row in pieces:
-        table.reshape(_PIECES, -1)[row["piece"]] = _unpacked(row[column])
-    return table
+def _assembled(pieces: dict[int, bytes], shape: tuple[int, int]) -> np.ndarray:
+    table = np.zeros(shape, _CELL)
+    for number, packed in pieces.items():
+        table[number] = _unpacked(packed)
+    return table.ravel()
 
 
 def _cell_count(extra_bits: int) -> int:
@@ -214,5 +209,5 @@ def _packed(number: int, **cells: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"piece": pa.array([number], pa.int32()), **packed})
 
 
-def _unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), _CELL)
+def _unpacked(packed: bytes, kind: type = np.uint32) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), kind)

@@ -1,16 +1,28 @@
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.llm import bit_models, context_mixing, queries
 from kerbside.llm.batches import MEGABYTE
 from kerbside.llm.context_mixing import ContextMixingModel, extra_bits_for, text_costs
 from kerbside.llm.texts import Texts
-from tests.llm.corpora import documents, prose, read_rows, words_of, write_corpus
+from kerbside.llm.unigram import unigram_scores
+from tests.llm.corpora import (
+    documents,
+    prose,
+    read_rows,
+    with_clashing_columns,
+    words_of,
+    write_corpus,
+)
 from tests.support import assert_same_rows, physical_plan, records, tuples
 
 
@@ -31,6 +43,52 @@ def costs(model: ContextMixingModel, *texts: str) -> np.ndarray:
     return text_costs(model.table.value, model.mixer, symbols(*texts), model.extra_bits)
 
 
+def plain_nibbles(text: str | None) -> Iterator[tuple[list[tuple], int]]:
+    """Each nibble of a text, after the buckets of its four contexts in the default table."""
+    data, length, accent = " ".join(words_of(text, lower=True)).encode() + b"\n", 0, 0
+    for at, byte in enumerate(data):
+        last = [int.from_bytes(data[max(at - order, 0) : at]) for order in range(7)]
+        contexts = [
+            (last[1], 14),
+            (last[2] | length << 48 | accent << 52, 18),
+            (last[4], 18),
+            (last[min(length, 6)] | length << 48, 19),
+        ]
+        for known, nibble in ((0, byte >> 4), ((byte >> 4) + 1, byte & 15)):
+            hashes = ((seen | known << 56) * 0x9E3779B97F4A7C15 % 2**64 for seen, _ in contexts)
+            yield [(n, own >> 64 - contexts[n][1]) for n, own in enumerate(hashes)], nibble
+        length = 0 if byte == 32 else min(length + 1, 15)
+        accent = byte % 15 + 1 if 128 <= byte < 192 else accent
+
+
+def plain_score(counts: dict, weights: np.ndarray, text: str | None) -> float:
+    """Code one bit at a time, and apply what was learnt at the end of each stretch."""
+    gains, weight_steps, gain_steps = np.ones(12), np.zeros_like(weights), np.zeros(12)
+    score, stretch, stretch_end = 0.0, 128, 128
+    for at, (buckets, nibble) in enumerate(plain_nibbles(text)):
+        if at == 2 * stretch_end:
+            rate = 0.002 * min(1, 256 / stretch)
+            weights = weights + rate * weight_steps
+            gains = (gains + rate * gain_steps).clip(0.25, 2)
+            weight_steps[:], gain_steps[:] = 0, 0
+            stretch += 128
+            stretch_end += stretch
+        trust = [sum(sum(counts[own]) >= total for total in (1, 4, 32, 1024)) for own in buckets]
+        gate = 2 * (5 * trust[2] + trust[3]) + at % 2
+        for bit in range(4):
+            span, came, odds = 8 >> bit, nibble >> 3 - bit, []
+            for own in buckets:
+                right, wrong = (sum(counts[own][n * span :][:span]) for n in (came, came ^ 1))
+                odds.append(round(6 * math.log((right + 0.25) / (wrong + 0.25))))
+            odds = np.clip(odds, -63, 63) / 6
+            mixed = max(-11.5, min(11.5, weights[:, gate, bit] @ odds))
+            probability = 1 / (1 + math.exp(-mixed * gains[int(abs(mixed))]))
+            score += math.log10(probability)
+            weight_steps[:, gate, bit] += (1 - probability) * odds
+            gain_steps[int(abs(mixed))] += (1 - probability) * mixed
+    return score
+
+
 @pytest.mark.parametrize("query", [queries.language_model_scores])
 def test_base_scores_equal_plain_word_counts(result, corpus):
     docs = [(r["doc_id"], [*words_of(r["text"], lower=True), None]) for r in read_rows(corpus)]
@@ -88,26 +146,52 @@ def test_an_untrained_model_spends_eight_bits_on_a_byte(spark):
     assert [row["bits_per_byte"] for row in records(scored)] == pytest.approx([8, 8])
 
 
-def test_the_table_doubles_with_fourfold_text_up_to_its_bound():
-    corpora = [0, *(size * MEGABYTE for size in (255, 256, 1023, 1024, 4096, 10**8))]
-    assert [extra_bits_for(size, 1024 * MEGABYTE) for size in corpora] == [0, 0, 1, 1, 2, 3, 4]
+def test_the_table_has_the_size_that_is_asked_for_and_a_smaller_one_predicts_as_well(spark, model):
+    assert [extra_bits_for(size * MEGABYTE) for size in (33, 64, 65, 1024)] == [0, 0, 1, 4]
     with pytest.raises(ValueError, match="smallest table"):
-        extra_bits_for(0, MEGABYTE)
+        extra_bits_for(MEGABYTE)
+    small = ContextMixingModel.fit(documents(spark, map(prose, range(300))), 40 * MEGABYTE)
+    assert 2 * small.table.value.nbytes == model.table.value.nbytes <= context_mixing.TABLE_BYTES
+    unseen = [prose(seed) for seed in range(1000, 1020)]
+    assert costs(small, *unseen).sum() == pytest.approx(costs(model, *unseen).sum(), rel=0.01)
 
 
-def test_a_grown_table_keeps_its_bound_and_predicts_as_well(spark, model, monkeypatch):
-    monkeypatch.setattr(context_mixing, "_SMALL_CORPUS_BYTES", 1)
-    grown = ContextMixingModel.fit(documents(spark, map(prose, range(300))), 100 * MEGABYTE)
-    assert model.table.value.nbytes < grown.table.value.nbytes <= 100 * MEGABYTE
-    unseen = [prose(seed) for seed in range(1000, 1020)]
-    assert costs(grown, *unseen).sum() == pytest.approx(costs(model, *unseen).sum(), rel=0.01)
+def test_one_long_text_trains_the_mixer_as_well_as_many_short_ones(spark, model):
+    long = ContextMixingModel.fit(documents(spark, [" ".join(map(prose, range(300)))]))
+    untrained = replace(long, mixer=bit_models.Mixer.starting_from({}))
+    unseen = " ".join(map(prose, range(1000, 1003)))
+    assert costs(long, unseen) == pytest.approx(costs(model, unseen), rel=0.01)
+    assert costs(long, unseen) < 0.995 * costs(untrained, unseen)
+
+
+def test_scores_equal_coding_bit_by_bit(spark, model):
+    counts = defaultdict(lambda: [0] * 16)
+    for text in map(prose, range(300)):
+        for buckets, nibble in plain_nibbles(text):
+            for bucket in buckets:
+                counts[bucket][nibble] += 1
+
+    texts = [None, "A", prose(3), prose(1000, 400), "Señor  日本語\t" * 40, "x" * 700]
+    docs = with_clashing_columns(documents(spark, texts))
+    found = tuples(model.score(docs), "doc_id", "score", "row")
+    expected = [plain_score(counts, 12 * model.mixer.weights.astype(float), t) for t in texts]
+    assert found == [(n, pytest.approx(own, rel=1e-4), "row") for n, own in enumerate(expected)]
+
+
+def test_base_scores_pass_clashing_columns_through(spark):
+    docs = with_clashing_columns(documents(spark, ["a b", "a"]))
+    scored = unigram_scores(docs, F.col("doc_id") == 1)
+    found = tuples(scored, "doc_id", "n_tokens", "n_known", "row", "word", "count", "a.b")
+    assert found == [(n, 3 - n, 2, "row", "word", "count", "a.b") for n in range(2)]
 
 
 def test_no_count_is_lost_when_a_task_hands_on_its_tally_early(monkeypatch):
     batches = [pa.record_batch({"text": [prose(seed).encode()]}) for seed in range(3)]
 
     def tallies() -> list[dict]:
-        return pa.concat_batches(list(context_mixing._tally(0, iter(batches)))).to_pylist()
+        count, cells = partial(bit_models.add_counts, extra_bits=0), context_mixing._cell_count(0)
+        found = context_mixing._tally(count, (512, cells // 512), iter(batches))
+        return pa.concat_batches(list(found)).to_pylist()
 
     def added(rows: list[dict]) -> dict[int, bytes]:
         pieces = Counter()
