@@ -5,16 +5,22 @@ into segments by the quantised size of the component. A query goes through the s
 dimensions by descending impact: the most that a segment can change a score. From time to time it
 bounds every vector's score from above. It stops once those bounds prove that only a few vectors
 can still be among the best, and it scores these exactly.
+
+Shards stay in their files, where a task reads one group of them and one block of queries. They are
+searched in waves that grow fourfold. The k-th best score after one wave is the floor for all shards
+of the next, so that they reach their proof sooner and return only what beats it.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbside.llm.batches import (
     binaries_of,
@@ -25,8 +31,9 @@ from kerbside.llm.batches import (
     offsets_of,
     use_small_batches,
 )
-from kerbside.operators.partitioning import shuffle_partitions
-from kerbside.sources.scratch import materialize, materialize_and_measure
+from kerbside.llm.storage import read_partition
+from kerbside.sources.files import SharedPath
+from kerbside.sources.scratch import materialize, materialize_and_measure, scratch_path
 
 LEVELS = 64
 
@@ -34,10 +41,14 @@ LEVELS = 64
 _PROOF_ATTEMPTS = 8
 # It stops when no more than this share of a shard is left to score exactly.
 _RESCORED_SHARE = 1 / 16
-_MAX_SCORE = 2.0**62
+_WAVE_GROWTH = 4
+# Products whose sizes add up to less than this are summed in 64 bits, and others without a limit.
+_SAFE_SCORE = 2.0**62
+_OVERFLOW = "a score among the best does not fit 64 bits"
 
 _SHARD_FIELDS = (
-    "ids array<long>, components array<long>, step long, postings array<int>, sizes array<long>"
+    "ids array<long>, components array<long>, steps array<long>, "
+    "postings array<int>, sizes array<long>"
 )
 _HIT_FIELDS = "query_row long, query_id long, vec_id long, score long"
 
@@ -46,7 +57,7 @@ def quantised(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``vector``, in which each component x of ``embedding`` is floor(scale * x).
 
     Rows without an id are left out, as are vectors that are null or hold a null or non-finite
-    component.
+    component. A result beyond 64 bits becomes the nearest number within them.
     """
     components = F.col("embedding").cast("array<double>")
     finite = F.forall(components, lambda x: F.abs(x) < math.inf)
@@ -63,11 +74,13 @@ class ImpactIndex:
 
     Attributes:
         shards: One row per shard, with the number of its ``group``.
-        groups: How many groups there are. A task searches one group for one block of queries.
+        groups: How many groups there are.
+        folder: Where the shards lie, by group.
     """
 
     shards: DataFrame
     groups: int
+    folder: str
 
     @classmethod
     def build(cls, vectors: DataFrame, shard_components: int = 1 << 20) -> "ImpactIndex":
@@ -82,7 +95,8 @@ class ImpactIndex:
 
         dealt = vectors.repartition(groups)
         shards = dealt.mapInArrow(index, _SHARD_FIELDS).withColumn("group", F.spark_partition_id())
-        return cls(materialize(shards), groups)
+        folder = _stored_by(shards, "group")
+        return cls(spark.read.schema(shards.schema).parquet(folder), groups, folder)
 
     def search(self, queries: DataFrame, k: int = 10, block_queries: int = 4096) -> DataFrame:
         """The ``k`` best matches of each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -91,7 +105,7 @@ class ImpactIndex:
         with the query's own id are no candidates. Ties go to the smaller id, and a query with
         fewer than ``k`` candidates gets them all. Repeated rows are separate candidates, and
         separate queries with a ranking each. A short vector counts as padded with zeros. Empty
-        tables give no rows. Vectors so long that a score might not fit 64 bits raise an error.
+        tables give no rows. It is an error only if a score that is returned exceeds 64 bits.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
@@ -99,22 +113,25 @@ class ImpactIndex:
         asked, size = materialize_and_measure(
             _complete(queries).select(row, "*"), count=F.count("*")
         )
-        blocks = max(math.ceil(size["count"] / block_queries), 1)
-        block = F.pmod(F.xxhash64("query_row"), F.lit(blocks)).cast("int")
-
-        def paired(rows: DataFrame, other: str, count: int):
-            copies = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-            dealt = copies.repartition(shuffle_partitions(rows), "group", "block")
-            return dealt.groupBy("group", "block")
-
-        hits = (
-            paired(self.shards, "block", blocks)
-            .cogroup(paired(asked.withColumn("block", block), "group", self.groups))
-            .applyInArrow(lambda shards, some: _search_block(shards, some, k), _HIT_FIELDS)
-        )
+        spark = asked.sparkSession
+        cores = spark.sparkContext.defaultParallelism
         best_first = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
-        ranked = hits.withColumn("rank", F.row_number().over(best_first))
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        best = spark.range(0).select().to(StructType.fromDDL(f"{_HIT_FIELDS}, rank int"))
+        for wave in _waves(self.groups):
+            blocks = max(math.ceil(size["count"] / block_queries), math.ceil(cores / len(wave)))
+            floors = best.where(F.col("rank") == k).selectExpr("query_row", "score AS floor")
+            dealt = asked.join(floors, "query_row", "left").withColumn(
+                "block", F.pmod(F.xxhash64("query_row"), F.lit(blocks)).cast("int")
+            )
+            folder = _stored_by(dealt.repartitionById(blocks, "block"), "block")
+            search = partial(_search_blocks, self.folder, folder, blocks, k)
+            tasks = min(len(wave) * blocks, 8 * cores)
+            work = spark.range(wave.start * blocks, wave.stop * blocks, numPartitions=tasks)
+            hits = work.mapInArrow(search, _HIT_FIELDS).union(best.drop("rank"))
+            ranked = hits.withColumn("rank", F.row_number().over(best_first))
+            best = materialize(ranked.where(F.col("rank") <= k))
+        score = F.coalesce("score", F.raise_error(_OVERFLOW)).alias("score")
+        return best.select("query_id", "rank", "vec_id", score)
 
 
 class Shard:
@@ -125,8 +142,8 @@ class Shard:
     """
 
     def __init__(self, row: pa.RecordBatch) -> None:
-        self.ids, components, postings, sizes = (
-            list_parts(row[name])[0] for name in ("ids", "components", "postings", "sizes")
+        self.ids, components, steps, postings, sizes = (
+            list_parts(row[name])[0] for name in ("ids", "components", "steps", "postings", "sizes")
         )
         self.vectors = components.reshape(len(self.ids), -1)
         self.postings_read = 0
@@ -136,25 +153,34 @@ class Shard:
 
         shape = (self.vectors.shape[1], 2, LEVELS)
         self._dimension, negative, level = np.unravel_index(filled, shape)
-        step = row["step"][0].as_py()
+        step = steps[self._dimension].astype(np.float64)
         self._ends = np.stack([level * step, level * step + step - 1]) * (1 - 2 * negative)
-        self._largest = float(LEVELS * step)
+        self._largest = LEVELS * steps.astype(np.float64)
 
-    def top(self, query: np.ndarray, k: int, excluded_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the shard's best ``k`` vectors for the query."""
+    def top(
+        self, query: np.ndarray, k: int, excluded_id: int, floor: float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the shard's best ``k`` vectors, less those below the floor."""
         width = self.vectors.shape[1]
         query = np.pad(query[:width], (0, max(width - len(query), 0)))
-        if np.abs(query.astype(np.float64)).sum() * self._largest >= _MAX_SCORE:
-            raise OverflowError("inner products of these vectors may not fit 64 bits")
         rows = np.flatnonzero(self.ids != excluded_id)
         if len(rows) > k:
-            rows = self._possible_members(query, k, rows)
-        scores = self.vectors[rows] @ query
-        best = np.lexsort((self.ids[rows], -scores))[:k]
+            rows = self._possible_members(query.astype(np.float64), k, rows, floor)
+        may_overflow = np.abs(query.astype(np.float64)) @ self._largest >= _SAFE_SCORE
+        scores = self.vectors[rows] @ (query.astype(object) if may_overflow else query)
+        by_id = np.argsort(self.ids[rows], kind="stable")
+        best = by_id[np.argsort(-scores[by_id], kind="stable")[:k]]
+        best = best[scores[best] >= floor]
         return self.ids[rows[best]], scores[best]
 
-    def _possible_members(self, query: np.ndarray, k: int, rows: np.ndarray) -> np.ndarray:
-        """Those of the rows that cannot be proved to lie outside the best ``k``."""
+    def _possible_members(
+        self, query: np.ndarray, k: int, rows: np.ndarray, floor: float
+    ) -> np.ndarray:
+        """Those of the rows that cannot be proved to lie below the floor or outside the best ``k``.
+
+        Bounds are floating-point numbers, which cannot overflow, widened by their worst rounding.
+        """
+        rounding = (len(query) + 8) * 2.0**-50 * (np.abs(query) @ self._largest)
         products = query[self._dimension] * self._ends
         most, impact = products.max(axis=0), np.abs(products[1])
         waiting = np.argsort(-impact)[: np.count_nonzero(impact)]
@@ -162,7 +188,7 @@ class Shard:
         marks = np.linspace(0, work.max(initial=0), _PROOF_ATTEMPTS + 1)
         stops = np.searchsorted(work, marks, "right")
 
-        gained, met = np.zeros((2, len(self.ids)), np.int64)
+        gained, met = np.zeros(len(self.ids)), np.zeros(len(self.ids), np.int64)
         few = max(k, _RESCORED_SHARE * len(rows))
         for start, stop in zip(stops, stops[1:]):
             now, later = waiting[start:stop], waiting[stop:]
@@ -172,17 +198,32 @@ class Shard:
             self.postings_read += len(postings)
 
             # A vector has one posting per dimension, so only those not yet met can add to it.
-            open_gains = np.zeros(len(query), np.int64)
+            open_gains = np.zeros(len(query))
             np.maximum.at(open_gains, self._dimension[later], most[later])
-            headroom = offsets_of(np.sort(open_gains)[::-1])
+            headroom = np.cumulative_sum(np.sort(open_gains)[::-1], include_initial=True)
             ceiling = gained[rows] + headroom[np.count_nonzero(query) - met[rows]]
             leaders = rows[np.argpartition(gained[rows], -k)[-k:]]
-            rows = rows[ceiling >= (self.vectors[leaders] @ query).min()]
+            floor = max(floor, (self.vectors[leaders] @ query).min())
+            rows = rows[ceiling + rounding >= floor]
             if len(rows) <= few:
                 break
         return rows
 
 
+def _waves(groups: int) -> Iterator[range]:
+    done = 0
+    while done < groups:
+        yield (wave := range(done, min(max(_WAVE_GROWTH * done, 1), groups)))
+        done = wave.stop
+
+
+def _stored_by(rows: DataFrame, column: str) -> str:
+    """Write rows to the shared folder, partitioned by a column, and return where."""
+    folder = SharedPath(rows.sparkSession, scratch_path(rows.sparkSession, column))
+    rows.write.partitionBy(column).parquet(str(folder))
+    return folder.uri()
+
+
 def _complete(vectors: DataFrame) -> DataFrame:
     whole = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     return vectors.select("vec_id", "vector").where(whole)
@@ -200,10 +241,10 @@ def _index_shard(batch: pa.RecordBatch) -> pa.RecordBatch:
     vectors = np.zeros((len(batch), max(lengths.max(), 1)), np.int64)
     vectors[np.arange(vectors.shape[1]) < lengths[:, None]] = values
 
-    step = max(int(vectors.max()), -int(vectors.min())) // LEVELS + 1
+    steps = np.abs(vectors).view(np.uint64).max(axis=0) // LEVELS + 1
     rows, dimensions = np.nonzero(vectors)
     components = vectors[rows, dimensions]
-    levels = (np.abs(components).view(np.uint64) // np.uint64(step)).astype(np.int64)
+    levels = (np.abs(components).view(np.uint64) // steps[dimensions]).astype(np.int64)
     segments = (2 * dimensions + (components < 0)) * LEVELS + levels
 
     def cell(values: np.ndarray) -> pa.ListArray:
@@ -213,18 +254,37 @@ def _index_shard(batch: pa.RecordBatch) -> pa.RecordBatch:
         {
             "ids": cell(batch["vec_id"].to_numpy()),
             "components": cell(vectors.ravel()),
-            "step": [step],
+            "steps": cell(steps.astype(np.int64)),
             "postings": cell(rows[np.argsort(segments, kind="stable")].astype(np.int32)),
             "sizes": cell(np.bincount(segments, minlength=vectors.shape[1] * 2 * LEVELS)),
         }
     )
 
 
-def _search_block(shards: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    values, offsets = list_parts(queries["vector"].combine_chunks())
-    rows, ids = queries["query_row"].to_pylist(), queries["vec_id"].to_pylist()
-    hits = [np.empty((4, 0), np.int64)]
-    for shard in map(Shard, filter(len, shards.to_batches(max_chunksize=1))):
-        for row, query_id, query in zip(rows, ids, np.split(values, offsets[1:-1])):
-            hits.append(np.broadcast_arrays(row, query_id, *shard.top(query, k, query_id)))
-    return pa.table(list(np.hstack(hits)), names=["query_row", "query_id", "vec_id", "score"])
+def _search_blocks(
+    shard_folder: str, query_folder: str, blocks: int, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each ``id`` stands for a group of shards and a block of queries."""
+    for number in (number for batch in batches for number in batch["id"].to_pylist()):
+        group, block = divmod(number, blocks)
+        asked = read_partition(query_folder, "block", block)
+        for rows in read_partition(shard_folder, "group", group) if asked else ():
+            for shard in (Shard(rows.slice(at, 1)) for at in range(len(rows))):
+                yield from (_hits(shard, queries, k) for queries in asked)
+
+
+def _hits(shard: Shard, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """A shard's best matches. A score that is too low for 64 bits is null, which ranks last."""
+    values, offsets = list_parts(queries["vector"])
+    hits = {"query_row": [], "query_id": [], "vec_id": [], "score": []}
+    described = queries.drop_columns("vector").to_pylist()
+    for query, vector in zip(described, np.split(values, offsets[1:-1])):
+        floor = -math.inf if query["floor"] is None else query["floor"]
+        ids, scores = (own.tolist() for own in shard.top(vector, k, query["vec_id"], floor))
+        if scores and scores[0] >= 2**63:
+            raise OverflowError(_OVERFLOW)
+        hits["query_row"] += [query["query_row"]] * len(ids)
+        hits["query_id"] += [query["vec_id"]] * len(ids)
+        hits["vec_id"] += ids
+        hits["score"] += [score if score >= -(2**63) else None for score in scores]
+    return pa.record_batch({name: pa.array(own, pa.int64()) for name, own in hits.items()})

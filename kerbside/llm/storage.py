@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,20 @@ def open_file(uri: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
+def read_partition(uri: str, column: str, value: int) -> list[pa.RecordBatch]:
+    """The rows of a Parquet table, written by Spark, that have a value in its partition column."""
+    file_system, path = _locate(uri)
+    folder = fs.FileSelector(f"{path}/{column}={value}", allow_not_found=True)
+    files = [f.path for f in file_system.get_file_info(folder) if f.base_name.startswith("part-")]
+    if not files and file_system.get_file_info(path).type != fs.FileType.Directory:
+        raise FileNotFoundError(uri)
+    batches = []
+    for file in files:
+        with pq.ParquetFile(file, filesystem=file_system) as part:
+            batches += part.read(use_threads=False).to_batches()
+    return batches
+
+
 @contextmanager
 def new_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only once it is complete.

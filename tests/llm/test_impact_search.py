@@ -1,9 +1,9 @@
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 
 from kerbside.llm import queries
-from kerbside.llm.impact_search import ImpactIndex, Shard
+from kerbside.llm.impact_search import ImpactIndex, Shard, quantised
 from tests.support import assert_matches_definition, assert_same_rows, tuples
 
 
@@ -77,3 +77,33 @@ def test_rows_with_nulls_are_neither_candidates_nor_queries(spark):
     rows = [(1, [1, 2]), (2, [3, 4]), (None, [9, 9]), (3, None), (4, [9, None])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     assert tuples(ImpactIndex.build(vectors).search(vectors)) == [(1, 1, 2, 11), (2, 1, 1, 11)]
+
+
+def test_huge_components_are_no_error_while_the_best_scores_fit(spark):
+    given = np.random.default_rng(3).normal(0, 0.1, size=(300, 64))
+    given[7, 5] = 2e12
+    # These two cancel in every query's score, and the next vector is too bad for 64 bits.
+    given[:3, 1:3], given[8, 1:3], given[9, 1] = 0.5, (4e15, -4e15), -4e15
+    embeddings = spark.createDataFrame(enumerate(given.tolist()), ["vec_id", "embedding"])
+    vectors, exact = quantised(embeddings), np.floor(1024 * given).astype(np.int64).astype(object)
+    expected = [
+        (query, rank, *hit)
+        for query in range(3)
+        for rank, hit in enumerate(plain_top(exact, np.arange(300), exact[query], 10, query), 1)
+    ]
+    index, asked = ImpactIndex.build(vectors), vectors.where("vec_id < 3")
+    assert tuples(index.search(asked)) == expected
+    with pytest.raises(PySparkException, match="64 bits"):
+        index.search(asked, k=299).collect()
+
+
+def test_a_floor_from_other_shards_saves_postings_and_loses_no_match(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(0, 300, size=(16_000, 12)).astype(np.int64)
+    row = ImpactIndex.build(table(spark, vectors), 6000).shards.limit(1).toArrow().to_batches()[0]
+    alone, helped = Shard(row), Shard(row)
+    for query in draw.normal(0, 300, size=(40, 12)).astype(np.int64):
+        floor = plain_top(vectors, np.arange(16_000), query, 10, -1)[-1][1]
+        own = list(zip(*alone.top(query, 10, -1)))
+        assert list(zip(*helped.top(query, 10, -1, floor))) == [h for h in own if h[1] >= floor]
+    assert helped.postings_read < 0.8 * alone.postings_read
