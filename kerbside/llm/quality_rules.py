@@ -1,8 +1,10 @@
 """Quality rules: repetition checks, and lines labelled as content or boilerplate.
 
 A conditional random field labels the lines of a document as a sequence, so that a line which
-says little by itself follows its neighbours. It needs no annotated data: seed rules label the
-obvious lines of a sample, and the field learns its weights from those and their surroundings.
+says little by itself follows its neighbours. It needs neither annotated data nor a list of phrases.
+Its labels come from the corpus: a line that recurs across unrelated texts is boilerplate, and one
+that does not is content. That count is no feature, so the field has to learn what such lines look
+like, and it then also finds those that it never saw. Plain noise is labelled by its shape.
 """
 
 import string
@@ -10,34 +12,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow.compute as pc
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.batches import binaries_of, for_python, list_parts, lists_of
+from kerbside.llm.batches import binaries_of, list_parts, lists_of, offsets_of, scanned_for_python
 from kerbside.llm.crf import UNLABELLED, LinearChainCrf
 from kerbside.llm.frames import bounded_sample, with_fields
-from kerbside.llm.texts import (
-    LINE_FEED,
-    UTF8_FOLLOWERS,
-    WHITE_SPACE,
-    TextMeasures,
-    Texts,
-    owners,
-    span_sums,
-)
+from kerbside.llm.recurrence import MIN_FAMILIES, Lines, StockWording, line_families
+from kerbside.llm.texts import UTF8_FOLLOWERS, WHITE_SPACE, TextMeasures, Texts, span_sums
 
 CONTENT, BOILERPLATE = 0, 1
 
 SYMBOLS = b"#*$%&|<>"
 SENTENCE_ENDS = b".!?\"')"
 
-# Wording of legal notices and site furniture, as a pattern that ignores case.
-STOCK_PHRASES = (
-    "all rights reserved|copyright|licensed under|released under|privacy policy|terms of use"
-    "|terms of service|uses? cookies|click here|sign up|log in|subscribe|read more|skip to"
-)
-
 # How strongly each line feature, which lies between 0 and 1, speaks for boilerplate before any
 # learning. These weights also stand wherever a corpus gives no evidence.
 PRIOR_WEIGHTS = {
@@ -52,13 +41,14 @@ PRIOR_WEIGHTS = {
     "echoes": 7.0,
     "repeats": 1.0,
     "duplicate": 5.0,
-    "stock_phrase": 5.0,
+    "stock_wording": 5.0,
 }
 
 _FIELDS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, content_share double, boilerplate_lines array<long>"
 )
+_EXAMPLE_FIELDS = "lines array<struct<shape: array<double>, key: long, pairs: array<long>>>"
 
 
 @dataclass(frozen=True)
@@ -67,12 +57,14 @@ class QualityRules:
 
     Attributes:
         field: Labels the lines.
+        wording: What it knows of the words in recurring lines.
         min_words: A text with fewer words fails the base checks.
         max_repeat_percent: So does one with more of its words in repeated three-word windows.
         min_content_share: Any other is kept if this share of its characters is in content lines.
     """
 
     field: LinearChainCrf
+    wording: StockWording
     min_words: int = 50
     max_repeat_percent: int = 50
     min_content_share: float = 0.5
@@ -83,21 +75,31 @@ class QualityRules:
     ) -> "QualityRules":
         """Train the field on a run of ``max_lines`` lines from each of ``max_documents`` texts.
 
-        With nothing to learn from, the field has the ``PRIOR_WEIGHTS``.
+        Those lines are labelled by how often they recur in all of ``docs``. With nothing to learn
+        from, the field has the ``PRIOR_WEIGHTS``.
         """
 
         def examples(texts: Texts) -> dict:
             return _Lines(texts).examples(max_lines)
 
         sample = bounded_sample(docs.select("doc_id", "text"), max_documents, "doc_id", "text")
-        lines = TextMeasures(examples, "features array<double>, seeds array<long>").column()
-        found = sample.select(lines.alias("lines")).select("lines.*").toArrow()
-        features, _ = list_parts(found["features"].combine_chunks())
-        seeds, offsets = list_parts(found["seeds"].combine_chunks())
+        runs = TextMeasures(examples, _EXAMPLE_FIELDS).column()["lines"]
+        runs = sample.select(runs).toArrow()[0].combine_chunks()
+        shapes, keys, pairs = runs.flatten().flatten()
+        shapes = list_parts(shapes)[0].reshape(-1, len(PRIOR_WEIGHTS) - 1)
+
+        brief = pairs.value_lengths().to_numpy() > 0
+        families = np.ones(len(keys), np.int64)
+        families[brief] = line_families(docs, keys.to_numpy()[brief])
+        wording, stock = StockWording.learn(*list_parts(pairs), families >= MIN_FAMILIES)
 
         emission = np.outer(list(PRIOR_WEIGHTS.values()), [-0.5, 0.5])
-        prior = LinearChainCrf(emission, transition=np.eye(2))
-        return cls(prior.fitted(features.reshape(-1, len(emission)), offsets, seeds), **limits)
+        field = LinearChainCrf(emission, transition=np.eye(2)).fitted(
+            np.column_stack([shapes, stock]),
+            offsets_of(runs.value_lengths().to_numpy()),
+            _labels(shapes, families),
+        )
+        return cls(field, wording, **limits)
 
     def assess(self, docs: DataFrame) -> DataFrame:
         """Add the measures and the verdict of each whole ``text``.
@@ -112,20 +114,23 @@ class QualityRules:
         - ``base_failed`` and ``kept``, by the attributes of these rules.
 
         A null or blank text has zeros throughout and is not kept. The verdict depends on the text
-        alone, so repeated rows get the same one. An empty table stays empty.
+        alone, so repeated rows get the same one. An empty table stays empty. A long text is
+        labelled whole, and takes about 20 times its size in a worker's memory.
         """
-        return with_fields(for_python(docs), self._verdict())
+        return with_fields(scanned_for_python(docs), self._verdict())
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that ``assess`` marks as kept, with their columns unchanged."""
-        return for_python(docs).where(self._verdict()["kept"])
+        return scanned_for_python(docs).where(self._verdict()["kept"])
 
     def _verdict(self) -> Column:
         return TextMeasures(self._judge, _FIELDS).column()
 
     def _judge(self, texts: Texts) -> dict:
         lines = _Lines(texts)
-        boilerplate = self.field.decode(lines.features(), lines.offsets) == BOILERPLATE
+        stock = self.wording.of(*lines.brief_pairs())
+        features = np.column_stack([lines.shapes(), stock])
+        boilerplate = self.field.decode(features, lines.offsets) == BOILERPLATE
         words, chars, repeats = map(lines.per_text, (lines.words, lines.chars, lines.repeats))
         failed = (words < self.min_words) | (100 * repeats > self.max_repeat_percent * words)
         share = lines.per_text(lines.chars * ~boilerplate) / np.maximum(chars, 1)
@@ -154,19 +159,12 @@ def without_boilerplate() -> Column:
     )[0]
 
 
-class _Lines:
-    """Counts for the lines of a batch that hold a word; ``offsets`` groups them by text."""
+class _Lines(Lines):
+    """The lines of a batch, with the counts that describe their shape."""
 
     def __init__(self, texts: Texts) -> None:
-        bounds = np.append(0, np.flatnonzero(texts.data == LINE_FEED) + 1)
-        word_bounds = np.searchsorted(texts.word_starts, bounds)
-        filled = np.flatnonzero(np.diff(word_bounds))
-        first_lines = np.searchsorted(bounds, texts.offsets)
-        self.offsets = np.searchsorted(filled, first_lines)
-        self.text = owners(self.offsets)
-        self.numbers = filled - first_lines[self.text]
-
-        self.words = np.diff(word_bounds)[filled]
+        super().__init__(texts)
+        bounds, word_bounds, filled = self._bounds, self._word_bounds, self._filled
         self.repeats = span_sums(texts.repeated_words(), word_bounds)[filled]
         self.echoes = span_sums(texts.echoed_words(), word_bounds)[filled]
         self.last_byte = texts.data[texts.word_ends[word_bounds[filled + 1] - 1] - 1]
@@ -177,19 +175,14 @@ class _Lines:
         uncounted, self.symbols, self.capitals, self.digits, self.exclamations = counts
         self.chars = np.diff(bounds)[filled] - uncounted
 
-        self.content = binaries_of(texts.data, bounds).take(filled)
-        codes = self.content.dictionary_encode().indices.to_numpy()
+        codes = binaries_of(texts.data, bounds).take(filled).dictionary_encode().indices.to_numpy()
         self.duplicate = pd.Index(self.text * len(filled) + codes).duplicated()
 
     def per_text(self, counts: np.ndarray) -> np.ndarray:
         return span_sums(counts, self.offsets)
 
-    def features(self) -> np.ndarray:
-        """A row per line, with a column for each of the ``PRIOR_WEIGHTS``."""
-        brief = np.flatnonzero(self.words <= 20)
-        matches = pc.match_substring_regex(self.content.take(brief), f"(?i){STOCK_PHRASES}")
-        stock_phrase = np.zeros(len(self.words))
-        stock_phrase[brief] = matches.to_numpy(zero_copy_only=False)
+    def shapes(self) -> np.ndarray:
+        """A row per line, with a column for each of the ``PRIOR_WEIGHTS`` but the last."""
         new_text = np.diff(self.text, prepend=-1, append=-1) != 0
         values = {
             "constant": np.ones(len(self.words)),
@@ -203,28 +196,29 @@ class _Lines:
             "echoes": self.echoes / (self.words + 1),
             "repeats": self.repeats / self.words,
             "duplicate": self.duplicate,
-            "stock_phrase": stock_phrase,
         }
-        return np.column_stack([values[name] for name in PRIOR_WEIGHTS]).clip(0, 1)
+        return np.column_stack([values[name] for name in list(PRIOR_WEIGHTS)[:-1]]).clip(0, 1)
 
     def examples(self, max_lines: int) -> dict:
-        """Per text, the features and seed labels of a run of lines that its size picks."""
+        """Per text, a run of ``lines`` that its size picks."""
         lengths = np.diff(self.offsets)
         taken = np.minimum(lengths, max_lines)
         starts = self.offsets[:-1] + self.per_text(self.chars) % (lengths - taken + 1)
         in_run = np.arange(len(self.text)) - starts[self.text]
-        chosen = np.flatnonzero((in_run >= 0) & (in_run < max_lines))
-        features, offsets = self.features()[chosen], np.searchsorted(chosen, self.offsets)
-        return {
-            "features": lists_of(features.ravel(), offsets * features.shape[1]),
-            "seeds": lists_of(_seed_labels(features, self.words[chosen]), offsets),
+        chosen, shapes = np.flatnonzero((in_run >= 0) & (in_run < max_lines)), self.shapes()
+        fields = {
+            "shape": lists_of(shapes.ravel(), np.arange(len(shapes) + 1) * shapes.shape[1]),
+            "key": self.keys(),
+            "pairs": lists_of(*self.brief_pairs()),
         }
+        lines = pa.record_batch(fields).to_struct_array().take(chosen)
+        return {"lines": lists_of(lines, np.searchsorted(chosen, self.offsets))}
 
 
-def _seed_labels(features: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Labels for the lines that leave no doubt."""
-    line = dict(zip(PRIOR_WEIGHTS, features.T))
-    noise = np.max([line["symbols"], line["capitals"], line["echoes"]], axis=0)
-    boilerplate = ((noise >= 0.5) & (words >= 3)) | (line["duplicate"] + line["stock_phrase"] > 0)
-    prose = (noise < 0.15) & ((words >= 30) | ((words >= 5) & (line["ends_sentence"] > 0)))
-    return np.select([boilerplate, prose], [BOILERPLATE, CONTENT], UNLABELLED)
+def _labels(shapes: np.ndarray, families: np.ndarray) -> np.ndarray:
+    """Labels for the lines that leave no doubt, from how widely they recur or from plain noise."""
+    line = dict(zip(PRIOR_WEIGHTS, shapes.T))
+    noise = np.max([line["symbols"], line["capitals"], line["echoes"], line["duplicate"]], axis=0)
+    boilerplate = (families >= MIN_FAMILIES) | (noise >= 0.5)
+    content = (families == 1) & (noise < 0.15)
+    return np.select([boilerplate, content], [BOILERPLATE, CONTENT], UNLABELLED)

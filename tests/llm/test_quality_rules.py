@@ -1,18 +1,90 @@
 import itertools
+import math
+import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from kerbside.llm import queries
 from kerbside.llm.crf import UNLABELLED, LinearChainCrf
 from kerbside.llm.quality_rules import QualityRules, without_boilerplate
-from tests.llm.corpora import documents, junk, prose, read_rows, with_clashing_columns, words_of
+from kerbside.llm.recurrence import StockWording
+from tests.llm.corpora import (
+    documents,
+    junk,
+    odd_documents,
+    prose,
+    read_rows,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_same_rows, records, tuples
 
+MARKS = ("doc_id", "boilerplate_lines")
 OFFSETS = np.array([0, 0, 1, 6, 6, 9])
 
 
+# Made-up notices, worded like prose, that the pages of a made-up site share.
+NOTICES = [
+    "All rights reserved.",
+    "Please log in or sign up to leave a remark.",
+    "Dieser Beitrag wurde von unserem Verlag geprüft und freigegeben.",
+    "The views given here are those of the writer and not of the harbour board.",
+]
+
+
+def page(seed: int) -> tuple[str, list[int]]:
+    """A text with two of the notices somewhere in it, and the numbers of their lines."""
+    draw, lines = random.Random(seed), prose(seed).split("\n")
+    at = draw.randint(0, len(lines))
+    return "\n".join([*lines[:at], *draw.sample(NOTICES, 2), *lines[at:]]), [at, at + 1]
+
+
+@pytest.fixture(scope="module")
+def rules(spark) -> QualityRules:
+    copies = [f"{prose(500)} {number}" for number in range(30)] + [prose(501)] * 30
+    texts = [*(page(seed)[0] for seed in range(80)), *map(junk, range(12)), *copies]
+    return QualityRules.fit(documents(spark, texts))
+
+
+def plain_content_share(field: LinearChainCrf, text: str | None) -> float:
+    """Line features and Viterbi decoding in plain loops, for a text without stock wording."""
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+    words = words_of(text)
+    windows = list(zip(words, words[1:], words[2:]))
+    times = Counter(windows)
+    repeated = {n + k for n, window in enumerate(windows) if times[window] > 1 for k in range(3)}
+    best, seen, done = None, set(), 0
+    for number, line in enumerate(lines):
+        own = words_of(line)
+        count, chars, places = len(own), len("".join(own)), range(done, done + len(own))
+        features = [
+            1,
+            math.log(count, 64),
+            own[-1][-1] in ".!?\"')",
+            number in (0, len(lines) - 1),
+            sum("0" <= c <= "9" for c in line) / (chars + 1),
+            sum("A" <= c <= "Z" for c in line) / (chars + 3),
+            line.count("!") / (count + 1),
+            2 * sum(c in "#*$%&|<>" for c in line) / (count + 1),
+            sum(n > 0 and words[n] == words[n - 1] for n in places) / (count + 1),
+            sum(n in repeated for n in places) / count,
+            line in seen,
+            0,
+        ]
+        scores, onward = np.minimum(features, 1) @ field.emission, []
+        for label in (0, 1):
+            ways = [(s + field.transition[y, label], c) for y, (s, c) in enumerate(best or [])]
+            score, content = max(ways, default=(0, 0))
+            onward.append((score + scores[label], content + chars * (label == 0)))
+        best, done = onward, done + count
+        seen.add(line)
+    return max(best)[1] / len("".join(words)) if lines else 0.0
+
+
 def base_measures(text: str | None) -> tuple:
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
@@ -77,15 +149,40 @@ def test_the_gradient_is_that_of_the_likelihood_of_the_known_labels():
     assert found.ravel() == pytest.approx(numeric, abs=1e-5)
 
 
-def test_a_neutral_line_follows_its_neighbours_and_the_content_share_decides(spark):
-    rules = QualityRules.fit(documents(spark, [*map(prose, range(40)), *map(junk, range(12))]))
+def test_a_neutral_line_follows_its_neighbours_and_the_content_share_decides(spark, rules):
     menu, links = "Home | News | Shop | Help | Jobs", "One > Two > Three > Four > Five"
     first, second = (prose(seed, 40).replace("\n", " ") for seed in (1, 2))
-    page = "\n".join([menu, "Contact", links, "", first, "Results", second, "All rights reserved."])
-    docs = with_clashing_columns(documents(spark, [page, f"{first}\n{junk(0, 200)}", None]))
+    text = "\n".join([menu, "Contact", links, "", first, "Results", second, "All rights reserved."])
+    docs = with_clashing_columns(documents(spark, [text, f"{first}\n{junk(0, 200)}", None]))
 
     found = records(rules.assess(docs).withColumn("clean", without_boilerplate()).sort("doc_id"))
     assert found[0]["boilerplate_lines"] == [0, 1, 2, 7]
     assert [row["clean"] for row in found] == [f"\n{first}\nResults\n{second}", first, None]
     assert [row["kept"] for row in found] == [True, False, False]
     assert records(rules.keep(docs)) == records(docs.where("doc_id = 0"))
+
+
+def test_notices_are_found_in_unseen_texts_because_they_recur(spark, rules):
+    texts, planted = zip(*map(page, range(1000, 1200)))
+    found = [own for _, own in tuples(rules.assess(documents(spark, texts)), *MARKS)]
+    wrong = sum(len(set(own) ^ set(true)) for own, true in zip(found, planted))
+    assert wrong <= 0.01 * sum(text.count("\n") + 1 for text in texts)
+
+
+def test_wording_decides_and_neither_a_substring_nor_the_copies_of_a_page(spark, rules):
+    texts = [
+        "The library keeps its old catalog in the basement near the stairs.",
+        "The design update gave the old station a far brighter hall.",
+        prose(500),
+        prose(501),
+        f"{prose(7)}\nThe views given here are those of the writer and not of the town council.",
+    ]
+    found = [own for _, own in tuples(rules.assess(documents(spark, texts)), *MARKS)]
+    assert found == [[], [], [], [], [texts[-1].count("\n")]]
+
+
+def test_the_content_share_equals_plain_features_and_decoding(spark, rules):
+    texts = [row["text"] for row in odd_documents()]
+    unworded = replace(rules, wording=StockWording(pd.Index([], np.int64), np.empty(0)))
+    found = tuples(unworded.assess(documents(spark, texts)), "doc_id", "content_share")
+    assert_same_rows(found, enumerate(plain_content_share(rules.field, text) for text in texts))
