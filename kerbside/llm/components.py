@@ -35,6 +35,10 @@ def component_labels(links: DataFrame) -> DataFrame:
         contract = partial(_contract, block_links=limit, salt=len(levels))
         blocks = links.repartition(math.ceil(size["links"] / limit))
         roots = materialize(blocks.mapInArrow(contract, "node long, root long"))
+        if 2 * size["links"] <= limit:
+            # They all fitted one block, so no two roots share a node.
+            levels.append(roots.toDF("node", "component"))
+            break
         chosen = roots.groupBy("node").agg(F.min("root").alias("component"))
         levels.append(chosen)
         shared = look_up(roots, chosen, "node").where(F.col("root") != F.col("component"))

@@ -2,14 +2,14 @@
 
 A bucket may hold a third of the corpus, as near copies or as texts with one passage in common. So
 its pairs are never listed, and no bucket is capped either. Only links that can still join two
-groups are looked for, in three ever narrower passes:
+groups are looked for:
 
 1. Overlapping buckets are merged into *crowds*, so that a text travels about once and not once per
-   bucket. A crowd is cut into tiles of bounded size that each hold its most central text, and every
-   tile is compared within itself. A crowd that fits one tile is then settled.
-2. What a larger crowd leaves in several groups is bucketed again, by its rarest shingles. That is
-   the prefix filter of Xiao, Wang, Lin and Yu (2008), which loses no link. The first pass repeats.
-3. In a crowd that is still divided, the tiles outside its largest group meet all its other tiles.
+   bucket. A crowd that fits a tile of bounded size is compared within itself and is then settled.
+   A larger one is cut into tiles in two ways, in one of which each gets its most central text.
+2. What such a crowd leaves in several groups is bucketed again, by its rarest shingles. That is the
+   prefix filter of Xiao, Wang, Lin and Yu (2008), which loses no link. In the smaller crowds that
+   result, the tiles outside the largest group meet all the other tiles.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,9 +25,8 @@ from kerbside.llm.components import component_labels, lowest_connected
 from kerbside.llm.frames import lookup_table
 from kerbside.llm.shingles import Shingles
 from kerbside.llm.texts import chunks_of
-from kerbside.operators.joins import look_up
 from kerbside.operators.partitioning import shuffle_partitions
-from kerbside.sources.scratch import ScratchTable, materialize, materialize_and_measure
+from kerbside.sources.scratch import materialize
 
 TILE_SHINGLES = 1 << 18
 
@@ -55,112 +54,114 @@ class JaccardGroups:
         ``buckets`` has a row per ``bucket`` and ``node``, with the ``size`` of the node's set. It
         is read twice.
         """
-        crowds = _merged(buckets)
-        members = lookup_table(crowds.select("node").distinct())
+        crowds = _merged(buckets, F.count("*") > 1)
+        members = lookup_table(crowds.select("node"))
         texts = materialize(self._texts.join(members, "node", "left_semi"))
-        links = ScratchTable(buckets.sparkSession)
-
-        def compare(tiles: DataFrame) -> DataFrame:
-            link = partial(_link_tiles, width=self._width, min_percent=self._percent)
-            links.append(_with_texts(tiles, texts).mapInArrow(link, "left long, right long"))
-            return materialize(component_labels(links.read()))
-
-        labels = compare(self._anchored_tiles(crowds))
-        if divided := self._divided(crowds, labels):
-            crowds = _merged(self._prefix_buckets(divided.join(texts, "node")))
-            labels = compare(self._anchored_tiles(crowds))
-            if divided := self._divided(crowds, labels):
-                labels = compare(self._tile_pairs(divided))
-        return labels
-
-    def _parts(self) -> Column:
-        """The number of tiles for a group of members."""
-        share = F.col("size") / self._tile_shingles
-        room = F.least(F.greatest(share, F.lit(1 / _MOST_TEXTS)), F.lit(1 / _FEWEST_TEXTS))
-        return F.ceil(F.sum(room)).alias("parts")
-
-    def _anchored_tiles(self, crowds: DataFrame) -> DataFrame:
-        """Each member in one ``tile`` of its crowd, and the one in the most buckets in them all."""
-        anchor = F.max(F.struct("buckets", "node"))["node"].alias("anchor")
-        cut = look_up(crowds, crowds.groupBy("crowd").agg(self._parts(), anchor), "crowd")
-        parts = F.when(F.col("node") == F.col("anchor"), F.sequence(F.lit(0), F.col("parts") - 1))
-        placed = cut.withColumn("part", F.explode(parts.otherwise(F.array(_own_part("parts")))))
-        return placed.select(F.struct("crowd", "part").alias("tile"), "node")
-
-    def _divided(self, crowds: DataFrame, labels: DataFrame) -> DataFrame | None:
-        """The members, with their ``component``, of crowds with several tiles and components."""
-        component = F.coalesce("component", "node")
-        labelled = crowds.join(labels, "node", "left").withColumn("component", component)
-        state = labelled.groupBy("crowd").agg(self._parts(), _is_divided())
-        unsettled = state.where(F.col("divided") & (F.col("parts") > 1)).select("crowd")
-        members, found = materialize_and_measure(
-            look_up(labelled, unsettled, "crowd"), members=F.count("*")
-        )
-        return members if found["members"] else None
+        link = partial(_link_tiles, width=self._width, min_percent=self._percent)
+
+        def links_in(tiles: DataFrame) -> DataFrame:
+            return _with_texts(tiles, texts).mapInArrow(link, "left long, right long")
 
-    def _prefix_buckets(self, members: DataFrame) -> DataFrame:
+        anchor = F.max(F.struct("buckets", "node"))["node"].alias("anchor")
+        sized = crowds.groupBy("crowd").agg(self._tiles_for(self._room()).alias("parts"), anchor)
+        cut = crowds.join(lookup_table(sized.where(F.col("parts") > 1)), "crowd", "left")
+        labels = lookup_table(component_labels(links_in(_overlapping_tiles(cut))))
+
+        large = _labelled(cut.where(F.col("parts") > 1), labels)
+        unsettled = lookup_table(large.groupBy("crowd").agg(_is_divided()).where("divided"))
+        if unsettled.isEmpty():
+            return labels
+        doubtful = large.join(unsettled, "crowd").select("crowd", "node", "size", "component")
+        crowds = _merged(self._prefixes(texts.join(lookup_table(doubtful), "node")), _is_divided())
+        more_links = links_in(self._tile_pairs(_labelled(crowds, labels)))
+        return lookup_table(component_labels(more_links.union(labels)))
+
+    def _room(self) -> Column:
+        """The shingles that a group of members counts for in a tile."""
+        least, most = (F.lit(self._tile_shingles // n) for n in (_MOST_TEXTS, _FEWEST_TEXTS))
+        return F.sum(F.least(F.greatest("size", least), most))
+
+    def _tiles_for(self, room: Column) -> Column:
+        return F.ceil(room / self._tile_shingles)
+
+    def _prefixes(self, members: DataFrame) -> DataFrame:
         """Buckets in which any similar members of a crowd's different components are sure to meet.
 
         Take the rarest shingle that two texts have in common. Their overlap is at most the ``rest``
         of either: that shingle and its commoner ones. So a text is listed only under the shingles
-        whose rest is enough for a link, even with the smallest text listed there.
+        whose rest is enough for a link, at least with the smallest text that holds them.
         """
         percent, size, rest = self._percent, F.col("size"), F.col("rest")
         hashes = F.arrow_udf(_shingle_hashes(self._width), "array<long>")("text")
         cells = members.select("crowd", "node", "size", "component", F.explode(hashes).alias("of"))
         cells = materialize(cells.withColumn("bucket", F.xxhash64("crowd", "of")).drop("of"))
-        held = cells.groupBy("bucket").agg(F.count("*").alias("holders"), _is_divided())
+        held = cells.groupBy("bucket").agg(
+            F.count("*").alias("holders"), F.min(size).alias("smallest"), _is_divided()
+        )
         commonest_first = Window.partitionBy("crowd", "node").orderBy(F.desc("holders"), "bucket")
-        prefixes = materialize(
-            look_up(cells, held.where("divided").drop("divided"), "bucket")
+        return materialize(
+            cells.join(lookup_table(held.where("divided")), "bucket")
             .withColumn("rest", F.row_number().over(commonest_first).cast("long"))
             .where(100 * rest >= percent * size)
+            .where((100 + percent) * rest >= percent * (size + F.col("smallest")))
+            .select("bucket", "node", "size", "component")
         )
-        smallest = prefixes.groupBy("bucket").agg(F.min(size).alias("smallest"))
-        enough = (100 + percent) * rest >= percent * (size + F.col("smallest"))
-        listed = materialize(look_up(prefixes, smallest, "bucket").where(enough))
-        mixed = listed.groupBy("bucket").agg(_is_divided()).where("divided")
-        return look_up(listed, mixed, "bucket").select("bucket", "node", "size")
 
     def _tile_pairs(self, members: DataFrame) -> DataFrame:
-        """A ``tile`` for every two tiles of a crowd that are not both of its largest component.
+        """A ``tile`` for every two parts of a crowd that are not both of its largest component.
 
-        Outsiders get the parts below 0. Every part meets those of them that are not above it.
+        Outsiders get the parts below 0, which meet all parts. The others meet only those.
         """
-        sizes = members.groupBy("crowd", "component").count()
-        largest = sizes.groupBy("crowd").agg(F.max(F.struct("count", "component")).alias("top"))
-        outside = F.col("component") != F.col("top.component")
-        sided = materialize(look_up(members, largest, "crowd").withColumn("outside", outside))
-        sides = sided.groupBy("crowd", "outside").agg(self._parts())
-        counts = sides.groupBy("crowd").agg(
-            F.max(F.when(F.col("outside"), F.col("parts"))).alias("outer"),
-            F.max(F.when(~F.col("outside"), F.col("parts"))).alias("inner"),
+        components = members.groupBy("crowd", "component").agg(self._room().alias("room"))
+        layouts = components.groupBy("crowd").agg(
+            F.max(F.struct("room", "component"))["component"].alias("largest"),
+            self._tiles_for(F.max("room")).alias("inner"),
+            self._tiles_for(F.sum("room") - F.max("room")).alias("outer"),
         )
-        own = F.when(F.col("outside"), -1 - _own_part("outer")).otherwise(_own_part("inner"))
-        last = F.when(F.col("outside"), F.col("inner") - 1).otherwise(-1)
-        met = look_up(sided, counts, "crowd").select(
-            "crowd", "node", own.alias("own"), F.explode(F.sequence(-F.col("outer"), last))
-        )
-        pair = F.struct("crowd", F.least("own", "col"), F.greatest("own", "col"))
+        outside = F.col("component") != F.col("largest")
+        own = F.when(outside, -1 - _own_part("outer")).otherwise(_own_part("inner"))
+        last = F.when(outside, F.col("inner") - 1).otherwise(-1)
+        other = F.explode(F.sequence(-F.col("outer"), last))
+        met = members.join(lookup_table(layouts), "crowd").withColumn("other", other)
+        pair = F.struct("crowd", F.least(own, "other"), F.greatest(own, "other"))
         return met.select(pair.alias("tile"), "node")
 
 
-def _merged(buckets: DataFrame) -> DataFrame:
+def _merged(buckets: DataFrame, wanted: Column) -> DataFrame:
     """Each ``crowd`` with its members, and the number of its ``buckets`` that hold them.
 
-    A bucket joins the largest bucket that any of its members is in. That is one step and not a
-    closure, so chance collisions cannot chain the whole corpus into a single crowd.
+    Every bucket for which the aggregate ``wanted`` holds joins the largest bucket that any of its
+    members is in. That is one step and not a closure, so chance collisions cannot chain the whole
+    corpus into a single crowd.
     """
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    filled = materialize(buckets.join(lookup_table(shared), "bucket"))
-    homes = filled.groupBy("node").agg(F.max(F.struct("members", "bucket")).alias("home"))
-    crowd = F.max("home")["bucket"].alias("crowd")
-    joined = look_up(filled, filled.join(homes, "node").groupBy("bucket").agg(crowd), "bucket")
-    return materialize(joined.groupBy("crowd", "node", "size").agg(F.count("*").alias("buckets")))
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members"), wanted.alias("wanted"))
+    home = F.max(F.struct("members", "bucket")).over(Window.partitionBy("node")).alias("home")
+    filled = buckets.join(lookup_table(sizes.where("wanted")), "bucket")
+    homed = materialize(filled.select("bucket", "node", "size", home))
+    crowds = lookup_table(homed.groupBy("bucket").agg(F.max("home")["bucket"].alias("crowd")))
+    members = homed.join(crowds, "bucket").groupBy("crowd", "node", "size")
+    return materialize(members.agg(F.count("*").alias("buckets")))
+
+
+def _overlapping_tiles(members: DataFrame) -> DataFrame:
+    """Each ``tile`` of each member. Only those of large crowds have ``parts`` and an ``anchor``."""
+    parts = F.col("parts")
+    own = (
+        F.when(F.col("node") == F.col("anchor"), F.sequence(F.lit(0), parts - 1))
+        .when(parts > 1, F.array(_own_part("parts"), parts + _own_part("parts", salt=1)))
+        .otherwise(F.array(F.lit(0)))
+    )
+    placed = members.withColumn("part", F.explode(own))
+    return placed.select(F.struct("crowd", "part").alias("tile"), "node")
+
+
+def _own_part(parts: str, salt: int = 0) -> Column:
+    return F.pmod(F.xxhash64("crowd", "node", F.lit(salt)), F.col(parts))
 
 
-def _own_part(parts: str) -> Column:
-    return F.pmod(F.xxhash64("crowd", "node"), F.col(parts))
+def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    component = F.coalesce("component", "node")
+    return members.join(labels, "node", "left").withColumn("component", component)
 
 
 def _is_divided() -> Column:
@@ -169,7 +170,7 @@ def _is_divided() -> Column:
 
 def _with_texts(tiles: DataFrame, texts: DataFrame) -> DataFrame:
     # A tile is more work than its bytes suggest, so its tasks must not be merged.
-    dealt = tiles.join(texts, "node").repartition(shuffle_partitions(tiles), "tile")
+    dealt = texts.join(lookup_table(tiles), "node").repartition(shuffle_partitions(tiles), "tile")
     members = F.collect_list(F.struct("node", "text")).alias("members")
     return dealt.groupBy("tile").agg(members).select("members")
 

@@ -19,8 +19,6 @@ from kerbside.llm.frames import lookup_table, pin, text_bytes, unpin
 from kerbside.llm.jaccard import TILE_SHINGLES, JaccardGroups
 from kerbside.llm.shingles import Shingles
 from kerbside.llm.texts import GOLDEN_MULTIPLIER, chunks_of
-from kerbside.operators.joins import look_up
-from kerbside.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -133,22 +131,21 @@ class SimilarTexts:
 
     def _with_group_minimum(self, rows: DataFrame, value: Column) -> DataFrame:
         """Add the ``minimum`` of the value over each row's group. Equal texts act as one node."""
-        size, node = F.col("signature.size").alias("size"), F.col("row_id").alias("node")
-        distinct = materialize(
-            rows.where(size > 0)
-            .groupBy("digest")
-            .agg(F.min("row_id").alias("node"), F.min(value).alias("minimum"))
-        )
-        signed = rows.select(node, size, "signature.buckets").join(distinct, "node", "left_semi")
-        confirmed = JaccardGroups(
-            rows.select(node, "row.text"), self.shingle_words, self.min_percent, self.tile_shingles
-        )
-        bucket = F.explode("buckets").alias("bucket")
-        labels = confirmed.labels(signed.select(bucket, "node", "size"))
-
-        linked = materialize(distinct.join(labels, "node"))
-        least = linked.groupBy("component").agg(F.min("minimum").alias("least"))
-        merged = look_up(linked, least, "component").select("node", "least")
-        firsts = distinct.join(merged, "node", "left").drop("node")
-        minimum = F.coalesce("least", "minimum", value)
-        return look_up(rows, firsts, "digest", "left").withColumn("minimum", minimum)
+        size = F.col("signature.size").alias("size")
+        texts = rows.select(F.col("row_id").alias("node"), "row.text")
+        equal = rows.where(size > 0).groupBy("digest")
+        firsts = equal.agg(F.min("row_id").alias("original"), F.count("*").alias("copies"))
+        copied = lookup_table(firsts.where(F.col("copies") > 1), F.length("digest"))
+        rows = rows.join(copied, "digest", "left")
+        rows = rows.withColumn("node", F.coalesce("original", "row_id"))
+
+        nodes = rows.where("node = row_id").select("node", size, "signature.buckets")
+        buckets = nodes.select(F.explode("buckets").alias("bucket"), "node", "size")
+        confirmed = JaccardGroups(texts, self.shingle_words, self.min_percent, self.tile_shingles)
+        labelled = rows.join(confirmed.labels(buckets), "node", "left")
+
+        grouped = labelled.withColumn("group", F.coalesce("component", "node"))
+        in_company = grouped.where(F.coalesce("component", "original").isNotNull())
+        least = lookup_table(in_company.groupBy("group").agg(F.min(value).alias("least")))
+        minimum = F.coalesce("least", value)
+        return grouped.join(least, "group", "left").withColumn("minimum", minimum)

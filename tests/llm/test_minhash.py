@@ -92,7 +92,7 @@ def test_crowds_that_span_many_tiles_lose_no_link(spark, shipped):
     rows = numbered([*loose, *passage, *(f"{text} more" for text in passage[::7])])
     groups = SimilarTexts(2, tile_shingles=600).groups(documents(spark, rows))
     assert_same_rows(tuples(groups), plain_groups(rows, 2))
-    assert len(shipped) == 3
+    assert len(shipped) == 2 and shipped[1] > 0
 
 
 def test_near_copies_and_a_common_passage_cost_a_few_trips_per_text(spark, shipped):
@@ -101,7 +101,8 @@ def test_near_copies_and_a_common_passage_cost_a_few_trips_per_text(spark, shipp
     passage = [f"{run_of('p', 0, 60)} {run_of(f'o{n}_', 0, 10 + n % 20)}" for n in range(1500)]
     groups = SimilarTexts(2, tile_shingles=2000).groups(documents(spark, copies + passage))
     assert tuples(groups, "doc_id", "component_id") == [(n, n * (n >= 1500)) for n in range(3000)]
-    assert sum(shipped) < 2 * 3000
+    # A large crowd is cut in two ways, and leaves nothing for pairs of tiles to do.
+    assert shipped[0] < 2.5 * 3000 and not any(shipped[1:])
 
 
 def test_minima_and_maxima_estimate_the_overlap_without_bias_and_with_less_variance():
