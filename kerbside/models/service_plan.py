@@ -1,244 +1,168 @@
-"""Search for a service plan that shortens journeys without adding a vehicle.
+"""The service plan that costs riders the least time without adding a vehicle.
 
-A journey on a route is a wait of half the headway, a ride over part of the route and any extra
-walk. With ``run`` the time from end to end, ``k`` vehicles give a headway of ``2 * run / k``. Two
-kinds of change are searched for, in each period of weekdays, of Saturdays and of Sundays:
+In each period of the day, two kinds of change are open:
 
-* moving vehicles from one route to another, which changes frequencies;
-* skipping stops, which shortens the run but makes their riders walk to a neighbouring one.
+* Vehicles may move between routes. A rider waits a route's trip time divided by its vehicles.
+* Stops may be skipped, but no two in a row and no terminus. That saves time for all who ride past,
+  and costs those who board or alight there a walk.
 
-Each search finds the best choice given the other, so the demand-weighted journey time of a
-period can only fall. The two together need not be the best of all plans.
+The two costs do not depend on each other, and each is brought to its exact minimum.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.columns import ColumnOrName
-from kerbside.functions.geo import distance_m, valid_position
-from kerbside.functions.quantiles import lower_median
-from kerbside.functions.tags import stop_node
 from kerbside.functions.times import period_of_day
 from kerbside.network.lookups import direction_routes
-from kerbside.network.routing import WALK_M_PER_S
 from kerbside.operators.joins import look_up
 from kerbside.operators.ordering import Ordering
-from kerbside.service.timetable import SERVICE_CLASSES
+from kerbside.service.usage import trip_starts_under_way
 from kerbside.sources.scratch import materialize
 
-# What braking, standing and pulling away cost a vehicle at a stop.
-STOP_DELAY_S = 20.0
+# What a skipped stop saves each rider who passes it, and costs each one who would have used it.
+STOP_DELAY_S = 20
+EXTRA_WALK_S = 240
 
-# The part of a route that is ridden where no rider was counted: the mean distance between two
-# random points on it.
-DEFAULT_RIDE_SHARE = 1 / 3
+SERVICE = ["route_tag", "period"]
 
-SLOT = ["service_class", "period"]
-SERVICE = [*SLOT, "route_tag"]
-
-_ALONG = Ordering(keys=["direction_tag"], order=["stop_along_direction", "stop_key"])
+_RUN = ["direction_tag", "period"]
+_CLAIMS = Ordering(keys=["period"], order=["loss", "route_tag", "vehicle"])
 
 
 def current_service(trips: DataFrame, directions: DataFrame) -> DataFrame:
-    """For every route in every slot in which it ran, the median ``run_s`` and ``vehicles_now``.
-
-    Vehicles are averaged over the slot's dates. One that worked several routes is shared among
-    them by time, so the routes add up to the fleet that was out, and a count may be a fraction.
-    """
-    worked = materialize(
-        trips.join(direction_routes(directions), "direction_tag")
-        .withColumns(_slot_of("trip_id"))
-        .select(*SERVICE, "date", "vehicle_id", F.greatest("duration_s", F.lit(1)).alias("s"))
-    )
-    shift = [*SLOT, "date", "vehicle_id"]
-    shifts = worked.groupBy(*shift).agg(F.sum("s").alias("shift_s"))
-    service = (
-        look_up(worked, shifts, shift)
-        .groupBy(*SERVICE)
-        .agg(F.sum(F.col("s") / F.col("shift_s")).alias("total"), lower_median("s").alias("run_s"))
+    """Per route and period, over all dates: the mean ``trip_s``, and ``old_vehicles`` at peak."""
+    return (
+        trip_starts_under_way(trips, directions)
+        .groupBy("route_tag", period_of_day("time").alias("period"))
+        .agg(F.avg("duration_s").alias("trip_s"), F.max("under_way").alias("old_vehicles"))
     )
-    return _per_date(service, worked, "vehicles_now")
 
 
-def route_stops(directions: DataFrame, stops: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each route's placed stops, with the ``walk_s`` that skipping one adds to the mean journey.
+def stop_use(stops: DataFrame, counts: DataFrame) -> DataFrame:
+    """The riders ``boarding`` and ``alighting`` at each stop, by period of their boarding.
 
-    That is null for a terminus. A stop's riders are those counted there, plus one for each route
-    that calls at it, so that interchanges stand out even without counts.
+    Only positive counts of rides forwards along one direction are believed.
     """
-    placed = stops.where(valid_position()).dropna(subset=["tag", *_ALONG.keys, *_ALONG.order])
-    ordered = _ALONG.with_neighbours(_ALONG.prepare(placed), "lat", "lon")
-    # Riders spread evenly between gaps a and b walk a * b / (a + b) further on average.
-    a = distance_m("previous.lat", "previous.lon", "lat", "lon")
-    b = distance_m("lat", "lon", "next.lat", "next.lon")
-    detour_s = F.when(a + b == 0, 0.0).otherwise(a * b / (a + b)) / WALK_M_PER_S
-    calls = materialize(
-        _ALONG.with_position(ordered, "number")
-        .withColumns({"node": stop_node("tag"), "detour_s": detour_s})
-        .select("direction_tag", "stop_key", "number", "node", "detour_s")
-        .join(direction_routes(directions), "direction_tag")
-    )
-    sharing = calls.groupBy("node").agg(F.count_distinct("route_tag").alias("routes_here"))
-    either_end = F.explode(F.array("from_stop_key", "to_stop_key")).alias("stop_key")
-    counted = _positive(counts).select(either_end, "riders").groupBy("stop_key")
-    used = materialize(
-        look_up(calls, sharing, "node")
-        .join(counted.agg(F.sum("riders").alias("riders")), "stop_key", "left")
-        .withColumn("use", F.zeroifnull("riders") + F.col("routes_here"))
-    )
-    totals = used.groupBy("route_tag").agg(F.sum("use").alias("route_use"))
-    # A rider uses two stops, one to board and one to alight.
-    walk_s = 2 * F.col("detour_s") * F.col("use") / F.col("route_use")
-    return look_up(used, totals, "route_tag").select(
-        "route_tag", "direction_tag", "stop_key", "number", walk_s.alias("walk_s")
+    placed = _positioned(stops).select(F.struct("*").alias("stop"))
+    rides = counts.where(F.col("riders") > 0).dropna(subset=["hour_start"])
+    for end in ("from", "to"):
+        rides = rides.join(placed.toDF(end), F.col(f"{end}_stop_key") == F.col(f"{end}.stop_key"))
+    same_direction = F.col("from.direction_tag") == F.col("to.direction_tag")
+    riders, alights = F.col("riders").cast("long"), F.col("alights")
+    return (
+        rides.where(same_direction & (F.col("from.position") < F.col("to.position")))
+        .select("*", F.posexplode(F.array("from", "to")).alias("alights", "stop"))
+        .select("stop.*", period_of_day("hour_start").alias("period"), "alights", "riders")
+        .groupBy(*_RUN, "position", "stop_key")
+        .agg(
+            F.sum(riders * (1 - alights)).alias("boarding"),
+            F.sum(riders * alights).alias("alighting"),
+        )
     )
 
 
-def with_demand(
-    service: DataFrame, stops: DataFrame, counts: DataFrame, cells: DataFrame
+def improve(
+    service: DataFrame, directions: DataFrame, stops: DataFrame, use: DataFrame
 ) -> DataFrame:
-    """Add the riders per date as ``demand``, and the part of the route that they ride.
+    """The ``current_service`` with its riders, the best plan, and what either costs those riders.
 
-    Beside those counted, one rider is assumed per slot and per timetabled run. That keeps a route
-    without counts in service, and lets the timetable stand in where an agency counts nobody.
+    ``use`` is the ``stop_use``, and is read several times.
     """
+    routes = direction_routes(directions)
+    riders = use.join(routes, "direction_tag").groupBy(*SERVICE).agg(F.sum("boarding"))
+    skipped = F.sort_array(F.flatten(F.collect_list("keys"))).alias("skipped")
+    skips = best_skips(stops, use).join(routes, "direction_tag").groupBy(*SERVICE)
+    demand = service.join(riders.toDF(*SERVICE, "riders"), SERVICE, "left").fillna({"riders": 0})
 
-    def end(name: str) -> DataFrame:
-        named = stops.select("route_tag", "direction_tag", "stop_key", "number")
-        return named.withColumnsRenamed({"stop_key": f"{name}_stop_key", "number": name})
-
-    boarded = materialize(
-        _positive(counts).join(end("from"), "from_stop_key").withColumns(_slot_of("hour_start"))
-    )
-    riders = boarded.groupBy(*SERVICE).agg(F.sum("riders").alias("total"))
-    lengths = stops.groupBy("direction_tag").agg((F.max("number") - 1).alias("links"))
-    ridden = F.sum(F.col("riders") * (F.col("to") - F.col("from")) / F.col("links"))
-    shares = (
-        boarded.join(end("to"), ["route_tag", "direction_tag", "to_stop_key"])
-        .where(F.col("to") > F.col("from"))
-        .transform(look_up, lengths, "direction_tag")
-        .groupBy("route_tag")
-        .agg((ridden / F.sum("riders")).alias("ride_share"))
-    )
-    runs = (
-        cells.withColumn("period", period_of_day(F.timestamp_millis("epoch_time")))
-        .groupBy(*SERVICE)
-        .agg((F.count("*") / F.count_distinct("stop_tag")).alias("runs"))
-    )
+    waiting = F.col("riders") * F.col("trip_s")
     return (
-        service.join(_per_date(riders, boarded, "counted"), SERVICE, "left")
-        .join(runs, SERVICE, "left")
-        .join(shares, "route_tag", "left")
-        .fillna({"ride_share": DEFAULT_RIDE_SHARE})
-        .withColumn("demand", 1 + F.zeroifnull("counted") + F.zeroifnull("runs"))
-        .drop("counted", "runs")
-    )
-
-
-def improve(service: DataFrame, stops: DataFrame) -> DataFrame:
-    """Per slot and route: the stops to skip; vehicles, headway and journey now and planned."""
-    size = stops.groupBy("route_tag").agg(
-        F.count("*").alias("stops"), F.count_distinct("direction_tag").alias("directions")
-    )
-    saving_s = F.least(STOP_DELAY_S / F.col("directions"), F.col("run_s") / F.col("stops"))
-    plan = service.join(size, "route_tag", "left").withColumn("saving_s", F.zeroifnull(saving_s))
-    plan = materialize(choose_stops(materialize(plan), stops, "vehicles_now"))
-    plan = choose_stops(materialize(allocate_vehicles(plan)), stops, "vehicles_planned")
-
-    run, planned_run = F.col("run_s"), F.col("planned_run_s")
-    journey_planned = planned_run * _journey_share("vehicles_planned") + F.col("extra_walk_s")
-    return plan.select(
-        *SERVICE,
-        "demand",
-        "ride_share",
-        "run_s",
-        "vehicles_now",
-        "vehicles_planned",
-        (2 * run / F.col("vehicles_now")).alias("headway_now_s"),
-        (2 * planned_run / F.col("vehicles_planned")).alias("headway_planned_s"),
-        "stops_skipped",
-        "skipped_stop_keys",
-        (run * _journey_share("vehicles_now")).alias("journey_now_s"),
-        journey_planned.alias("journey_planned_s"),
+        allocate_vehicles(materialize(demand))
+        .join(skips.agg(skipped, F.sum("gain").alias("gain")), SERVICE, "left")
+        .select(
+            *SERVICE,
+            "trip_s",
+            "riders",
+            "old_vehicles",
+            "new_vehicles",
+            F.coalesce("skipped", F.array()).alias("skipped_stops"),
+            (waiting / F.col("old_vehicles")).alias("old_cost_s"),
+            (waiting / F.col("new_vehicles") - F.zeroifnull("gain")).alias("new_cost_s"),
+        )
     )
 
 
-def allocate_vehicles(plan: DataFrame) -> DataFrame:
-    """Add ``vehicles_planned``: the split of each slot's vehicles with the least total wait.
+def allocate_vehicles(demand: DataFrame) -> DataFrame:
+    """Add ``new_vehicles``: the split of each period's fleet with the least total wait.
 
-    A route's riders wait ``demand * run / k`` in all. The sum is least where ``k`` is in
-    proportion to the square root of ``demand * run``.
+    Every route keeps one vehicle. Its k-th saves ``riders * trip_s / (k * (k - 1))``, which falls
+    as k rises, so the others go to the greatest savings. A route claims only up to what the square
+    root rule gives it of a fleet with one more vehicle per route, which keeps the claims within a
+    few times the fleet. A period without riders stays as it is.
     """
-    claim = F.sqrt(F.col("demand") * F.col("planned_run_s"))
-    rates = plan.groupBy(*SLOT).agg((F.sum("vehicles_now") / F.sum(claim)).alias("rate"))
-    allocated = look_up(plan, rates, SLOT).withColumn("vehicles_planned", claim * F.col("rate"))
-    return allocated.drop("rate")
+    waiting, vehicle = F.col("riders") * F.col("trip_s"), F.col("vehicle")
+    fleet, routes = F.sum("old_vehicles"), F.count("*")
+    periods = demand.groupBy("period").agg(
+        (fleet - routes).alias("spare"),
+        F.try_divide(fleet + routes, F.sum(F.sqrt(waiting))).alias("rate"),
+    )
+    rated = look_up(demand, periods, "period")
+    most = F.floor(F.sqrt(waiting) * F.col("rate")) + 2
+    claims = materialize(
+        rated.where(waiting > 0)
+        .withColumn("vehicle", F.explode(F.sequence(F.lit(2), most)))
+        .select(*SERVICE, "spare", vehicle, (-waiting / (vehicle * (vehicle - 1))).alias("loss"))
+    )
+    ranked = _CLAIMS.with_position(_CLAIMS.prepare(claims), "rank")
+    granted = ranked.where(F.col("rank") <= F.col("spare")).groupBy(*SERVICE).count()
+    new = F.when(F.col("rate").isNull(), F.col("old_vehicles")).otherwise(F.zeroifnull("count") + 1)
+    return rated.join(granted, SERVICE, "left").select(*demand.columns, new.alias("new_vehicles"))
 
 
-def choose_stops(plan: DataFrame, stops: DataFrame, vehicles: str) -> DataFrame:
-    """Skip, of each direction's inner stops, the best set in which no two are neighbours.
+def best_skips(stops: DataFrame, use: DataFrame) -> DataFrame:
+    """Per direction and period, the ``keys`` of the stops that are best skipped, and the ``gain``.
 
-    Skipping a stop takes ``saving_s`` off the run and adds its ``walk_s``. One pass along the
-    direction keeps the best choice up to each stop, and the best that leaves that stop served.
+    One pass along the positions that are worth skipping keeps the best choice so far, and the best
+    that serves the latest of them. Windows and groups hold the stops of one direction.
     """
-    gain = (F.col("saving_s") * _journey_share(vehicles) - F.col("walk_s")).alias("gain")
-    calls = F.sort_array(F.collect_list(F.struct("number", "stop_key", "walk_s", gain)))
-
-    def choice(gain: Column, walk_s: Column, keys: Column) -> Column:
-        return F.struct(gain.alias("gain"), walk_s.alias("walk_s"), keys.alias("keys"))
-
-    def advance(so_far: Column, call: Column) -> Column:
-        best, served = so_far["best"], so_far["served"]
-        skipping = choice(
-            served["gain"] + call["gain"],
-            served["walk_s"] + call["walk_s"],
-            F.array_append(served["keys"], call["stop_key"]),
-        )
-        better = F.when(skipping["gain"] > best["gain"], skipping).otherwise(best)
-        return F.struct(better.alias("best"), best.alias("served"))
-
-    nothing = choice(F.lit(0.0), F.lit(0.0), F.array().cast("array<string>"))
-    start = F.struct(nothing.alias("best"), nothing.alias("served"))
-    keys = F.sort_array(F.flatten(F.collect_list("best.keys")))
-    skips = (
-        plan.join(stops, "route_tag")
-        # A group holds the stops of one direction.
-        .groupBy(*SERVICE, "direction_tag")
-        .agg(F.aggregate(calls, start, advance)["best"].alias("best"))
-        .groupBy(*SERVICE)
-        .agg(
-            F.size(keys).alias("stops_skipped"),
-            F.array_join(keys, " ").alias("skipped_stop_keys"),
-            F.sum("best.walk_s").alias("extra_walk_s"),
-        )
-    )
-    return (
-        plan.drop("stops_skipped", "skipped_stop_keys", "extra_walk_s")
-        .join(skips, SERVICE, "left")
-        .fillna({"stops_skipped": 0, "skipped_stop_keys": "", "extra_walk_s": 0.0})
-        .withColumn("planned_run_s", F.col("run_s") - F.col("saving_s") * F.col("stops_skipped"))
+    position = F.col("position")
+    along = Window.partitionBy(*_RUN).orderBy(position)
+
+    def within(total: Column, first: int, last: int) -> Column:
+        return total.over(along.rangeBetween(first, last))
+
+    start = Window.unboundedPreceding
+    passing = within(F.sum("boarding"), start, -1) - within(F.sum("alighting"), start, 0)
+    inner = (within(F.count("*"), -1, -1) > 0) & (within(F.count("*"), 1, 1) > 0)
+    gain = STOP_DELAY_S * passing - EXTRA_WALK_S * (F.col("boarding") + F.col("alighting"))
+    candidates = (
+        look_up(_positioned(stops), use.select(*_RUN).distinct(), "direction_tag")
+        .join(use, [*_RUN, "position", "stop_key"], "left")
+        .fillna({"boarding": 0, "alighting": 0})
+        .withColumn("gain", F.when(inner, gain))
+        .where(F.col("gain") > 0)
+        .groupBy(*_RUN, position)
+        .agg(F.sum("gain").alias("gain"), F.collect_list("stop_key").alias("keys"))
     )
 
+    def choice(gain: Column, keys: Column) -> Column:
+        return F.struct(gain.alias("gain"), keys.alias("keys"))
 
-def _journey_share(vehicles: str) -> Column:
-    """Wait plus ride, as a multiple of the time from end to end."""
-    return 1 / F.col(vehicles) + F.col("ride_share")
-
-
-def _slot_of(moment: ColumnOrName) -> dict[str, Column]:
-    return {
-        "service_class": F.get(F.lit(SERVICE_CLASSES), F.weekday(moment)),
-        "period": period_of_day(moment),
-        "date": F.to_date(moment),
-    }
+    def state(best: Column, served: Column, latest: Column) -> Column:
+        return F.struct(best.alias("best"), served.alias("served"), latest.alias("latest"))
 
+    def advance(so_far: Column, own: Column) -> Column:
+        best, adjacent = so_far["best"], own["position"] == so_far["latest"] + 1
+        before = F.when(adjacent, so_far["served"]).otherwise(best)
+        skipping = choice(before["gain"] + own["gain"], F.concat(before["keys"], own["keys"]))
+        better = F.when(skipping["gain"] > best["gain"], skipping).otherwise(best)
+        return state(better, best, own["position"])
 
-def _per_date(totals: DataFrame, observed: DataFrame, name: str) -> DataFrame:
-    """Turn each ``total`` into a mean over the dates on which anything was observed in its slot."""
-    dates = observed.groupBy(*SLOT).agg(F.count_distinct("date").alias("dates"))
-    mean = F.col("total") / F.col("dates")
-    return look_up(totals, dates, SLOT).withColumn(name, mean).drop("total", "dates")
+    nothing = choice(F.lit(0).cast("long"), F.array().cast("array<string>"))
+    in_order = F.sort_array(F.collect_list(F.struct(position, "gain", "keys")))
+    best = F.aggregate(in_order, state(nothing, nothing, F.lit(None).cast("long")), advance)["best"]
+    return candidates.groupBy(*_RUN).agg(best.alias("best")).select(*_RUN, "best.*")
 
 
-def _positive(counts: DataFrame) -> DataFrame:
-    return counts.where(F.col("riders") > 0)
+def _positioned(stops: DataFrame) -> DataFrame:
+    position = F.col("stop_along_direction").cast("long").alias("position")
+    return stops.select("direction_tag", position, "stop_key").dropna()

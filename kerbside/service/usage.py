@@ -18,8 +18,8 @@ LONGEST_LAYOVER_S = 1800
 _ROUTE_EVENTS = Ordering(keys=["route_tag"], order=["time", "is_end"])
 
 
-def vehicle_demand(trips: DataFrame, directions: DataFrame) -> DataFrame:
-    """Per route and day: trips, vehicles, service time and the most trips under way at once.
+def trip_starts_under_way(trips: DataFrame, directions: DataFrame) -> DataFrame:
+    """Each trip of a route at its starting ``time``, with the route's trips then ``under_way``.
 
     The number under way is a running sum over starts and ends; trips are never paired.
     """
@@ -34,9 +34,14 @@ def vehicle_demand(trips: DataFrame, directions: DataFrame) -> DataFrame:
         )
     )
     change = F.when(F.col("is_end"), -1).otherwise(1)
+    counted = _ROUTE_EVENTS.with_running_sum(_ROUTE_EVENTS.prepare(events), "under_way", change)
+    return counted.where(~F.col("is_end"))
+
+
+def vehicle_demand(trips: DataFrame, directions: DataFrame) -> DataFrame:
+    """Per route and day: trips, vehicles, service time and the most trips under way at once."""
     return (
-        _ROUTE_EVENTS.with_running_sum(_ROUTE_EVENTS.prepare(events), "under_way", change)
-        .where(~F.col("is_end"))
+        trip_starts_under_way(trips, directions)
         .groupBy("route_tag", F.to_date("time").alias("service_date"))
         .agg(
             F.count("*").alias("trips"),

@@ -1,137 +1,120 @@
-"""The service plan against exhaustive search, and against journeys worked out by hand."""
+"""The service plan, against costs and optima worked out rider by rider."""
 
-from collections import Counter
-from itertools import combinations, pairwise, product
+import random
+from collections import Counter, defaultdict
+from functools import cache
 
-import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from kerbside.functions.times import PERIOD_HOURS
 from kerbside.models import queries, service_plan
-from kerbside.schemas import DIRECTIONS, ROUTES
-from kerbside.service.timetable import SERVICE_CLASSES
-from kerbside.sources.database import Database
-from tests.brute_force import metres
-from tests.support import at, defined_result, records, tuples, write_tables
-
-SATURDAY = 5 * 86_400
-
-
-def allowed_skips(stops: int) -> list[tuple[int, ...]]:
-    """Every set of inner stops without two neighbours."""
-    sets = (own for size in range(stops) for own in combinations(range(1, stops - 1), size))
-    return [own for own in sets if all(b - a > 1 for a, b in pairwise(own))]
-
-
-def test_no_split_of_the_fleet_gives_less_waiting(spark):
-    draw = np.random.default_rng(10)
-    plans = {
-        f"case{case}": [
-            (f"r{r}", 10 ** draw.uniform(0, 3), 600.0 * (r + 1), float(draw.integers(1, 4)))
-            for r in range(1 + case % 3)
+from kerbside.schemas import DIRECTIONS, PASSENGER_COUNTS, STOPS
+from tests.support import START, defined_result, frame, records
+
+PERIOD_AT = {hour: period for period, hours in PERIOD_HOURS.items() for hour in hours}
+
+
+def assert_best_plan(plan: list[dict], directions: list, stops: list, counts: list) -> None:
+    """The plan is allowed, costs what it says, and no allowed plan costs less."""
+    route_of = {row["tag"]: row["route_tag"] for row in directions}
+    place = {s["stop_key"]: (s["direction_tag"], s["stop_along_direction"]) for s in stops}
+    keys_at, riders, gains = defaultdict(list), Counter(), defaultdict(Counter)
+    for key, own in place.items():
+        keys_at[own].append(key)
+    for count in counts:
+        ends = count["from_stop_key"], count["to_stop_key"]
+        (direction, first), (other, last) = (place.get(key, (None, None)) for key in ends)
+        known = None not in (direction, first, last, count["hour_start"], count["riders"])
+        if known and direction == other and first < last and count["riders"] > 0:
+            row = route_of.get(direction), PERIOD_AT[count["hour_start"].hour]
+            riders[row] += count["riders"]
+            gains[row].subtract(dict.fromkeys(ends, 240 * count["riders"]))
+            for between in range(first + 1, min(last, first + 1000)):
+                passed = keys_at.get((direction, between), ())
+                gains[row].update(dict.fromkeys(passed, 20 * count["riders"]))
+
+    def neighbours(own: tuple) -> list[tuple]:
+        return [(own[0], own[1] + step) for step in (-1, 1)]
+
+    def best_gain(own: Counter) -> int:
+        inner = {place[key] for key in +own if all(n in keys_at for n in neighbours(place[key]))}
+
+        @cache
+        def onward(direction: str, at: int) -> int:
+            if (direction, at) not in inner:
+                return 0
+            gain = sum(max(own[key], 0) for key in keys_at[direction, at])
+            after = onward(direction, at + 2) if (direction, at + 1) in inner else 0
+            return max(gain + after, onward(direction, at + 1))
+
+        return sum(onward(*first) for first in inner if neighbours(first)[0] not in inner)
+
+    for row in plan:
+        own, skipped = gains[row["route_tag"], row["period"]], row["skipped_stops"]
+        around = {other for key in skipped for other in neighbours(place[key])}
+        assert skipped == sorted(set(skipped))
+        assert around <= keys_at.keys() and not around & {place[key] for key in skipped}
+        assert sum(own[key] for key in skipped) == best_gain(own)
+        assert row["riders"] == riders[row["route_tag"], row["period"]]
+        waiting = row["riders"] * row["trip_s"]
+        assert row["old_cost_s"] == pytest.approx(waiting / row["old_vehicles"])
+        assert row["new_cost_s"] == pytest.approx(waiting / row["new_vehicles"] - best_gain(own))
+
+    for period in {row["period"] for row in plan}:
+        rows = [row for row in plan if row["period"] == period]
+        shares = [(row["riders"] * row["trip_s"], row["new_vehicles"]) for row in rows]
+        assert sum(k for _, k in shares) == sum(row["old_vehicles"] for row in rows)
+        # Waits are convex, so the split is the best if no single vehicle is worth moving.
+        most_gained = max(w / k - w / (k + 1) for w, k in shares)
+        assert all(w / (k - 1) - w / k >= most_gained - 1e-6 for w, k in shares if k > 1)
+
+
+@pytest.mark.parametrize("tables", ["small_sample", "odd_tables"])
+def test_the_plan_starts_from_the_service_that_ran_and_is_the_best(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    names = ("directions", "stops", "passenger_counts")
+    directions, *others = (pq.read_table(f"{data_dir}/{n}.parquet").to_pylist() for n in names)
+    plan = records(queries.improve_service_plan(spark, data_dir))
+    assert_best_plan(plan, directions, *others)
+
+    route_of, trips = {row["tag"]: row["route_tag"] for row in directions}, defaultdict(list)
+    for trip in records(defined_result("trip_summaries", data_dir)):
+        trips[route_of.get(trip["direction_tag"])].append(trip)
+    trips.pop(None, None)
+    rows = {(route, PERIOD_AT[t["trip_id"].hour]) for route, own in trips.items() for t in own}
+    assert sorted((row["route_tag"], row["period"]) for row in plan) == sorted(rows)
+    for row in plan:
+        route = trips[row["route_tag"]]
+        own = [trip for trip in route if PERIOD_AT[trip["trip_id"].hour] == row["period"]]
+        under_way = (sum(t["trip_id"] <= s["trip_id"] <= t["trip_end"] for t in route) for s in own)
+        assert row["old_vehicles"] == max(under_way)
+        assert row["trip_s"] == pytest.approx(sum(t["duration_s"] for t in own) / len(own))
+
+
+def test_holes_shared_positions_and_lopsided_demand(spark):
+    draw = random.Random(0)
+    directions = [{"tag": f"d{n}", "route_tag": f"r{n // 2}"} for n in range(20)]
+    stops, counts = [], []
+    for number, direction in enumerate(row["tag"] for row in directions):
+        positions = sorted(draw.choices(range(1, 13), k=22))
+        keys = [f"{direction}_{n}" for n in range(len(positions))]
+        stops += [
+            {"stop_key": key, "direction_tag": direction, "stop_along_direction": position}
+            for key, position in zip(keys, positions)
         ]
-        for case in range(12)
-    }
-    rows = [("wkd", period, *route) for period, routes in plans.items() for route in routes]
-    columns = [*service_plan.SERVICE, "demand", "planned_run_s", "vehicles_now"]
-    found = service_plan.allocate_vehicles(spark.createDataFrame(rows, columns))
-    found = tuples(found, "period", "route_tag", "vehicles_planned")
-
-    for period, routes in plans.items():
-        fleet, planned = sum(r[3] for r in routes), [k for p, _, k in found if p == period]
-        quarters = product(np.arange(1, 4 * fleet + 1) / 4, repeat=len(routes))
-        splits = [planned, *(split for split in quarters if sum(split) == fleet)]
-        waits = [sum(r[1] * r[2] / k for r, k in zip(routes, split)) for split in splits]
-        assert (sum(planned), waits[0]) == pytest.approx((fleet, min(waits)))
-
-
-def test_the_choice_of_stops_equals_exhaustive_search(spark):
-    draw = np.random.default_rng(11)
-    walks = {f"r{n}": [None, *draw.uniform(0, 14, n % 11).tolist(), None] for n in range(33)}
-    stops = spark.createDataFrame(
-        [(r, r, f"{n:02d}", n, walk) for r, own in walks.items() for n, walk in enumerate(own)],
-        "route_tag string, direction_tag string, stop_key string, number long, walk_s double",
-    )
-    plan = spark.createDataFrame(
-        [("sun", "midday", route, 10.0, 2.0, 0.5, 900) for route in walks],
-        [*service_plan.SERVICE, "saving_s", "vehicles", "ride_share", "run_s"],
-    )
-    for row in records(service_plan.choose_stops(plan, stops, "vehicles")):
-        own = walks[row["route_tag"]]
-        best = max(allowed_skips(len(own)), key=lambda skips: sum(10 - own[n] for n in skips))
-        assert tuple(map(int, row["skipped_stop_keys"].split())) == best
-
-
-def test_a_saturday_plan_saves_what_its_riders_would_notice(spark, tmp_path):
-    lats = [0.0, 0.0004, 0.0010, 0.0013, 0.0022, 0.0025, 0.0030, 0.0031]
-    rides = {"busy": [(0, 7, 400), (2, 7, 300)], "quiet": [(0, 4, 3)]}
-    run_s, vehicles = {"busy": 500, "quiet": 400}, {"busy": ["a"], "quiet": ["b", "c", "d"]}
-    tables = write_tables(
-        tmp_path,
-        agencies=[{"id": 1, "tag": "x"}],
-        routes=[{"tag": route, "agency_tag": "x"} for route in rides],
-        directions=[{"tag": route, "route_tag": route} for route in rides],
-        stops=[
-            {"stop_key": f"{r}{n}", "tag": f"{r}{n}", "direction_tag": r}
-            | {"lat": lat, "lon": 0.0, "stop_along_direction": n}
-            for r in rides
-            for n, lat in enumerate(lats)
-        ],
-        vehicle_locations=[
-            {"reading_key": f"{v}{t}", "id": v, "direction_tag": r, "read_time": at(SATURDAY + t)}
-            for r in rides
-            for v, t in product(vehicles[r], (0, run_s[r]))
-        ],
-        passenger_counts=[
-            {"from_stop_key": f"{r}{a}", "to_stop_key": f"{r}{b}"}
-            | {"riders": riders, "hour_start": at(SATURDAY)}
-            for r in rides
-            for a, b, riders in rides[r]
-        ],
+        rides = [(keys[0], keys[-1], number**3), *((*draw.sample(keys, 2), 9) for _ in range(20))]
+        counts += [
+            {"from_stop_key": a, "to_stop_key": b, "riders": n * (number > 1), "hour_start": START}
+            for a, b, n in rides
+        ]
+    service = spark.createDataFrame(
+        [(f"r{n}", period, 900.0, 12 - n) for n in range(10) for period in ("am_peak", "midday")],
+        "route_tag string, period string, trip_s double, old_vehicles long",
     )
-
-    def journey_s(route: str, fleet: float, skips: tuple[int, ...]) -> float:
-        riders = sum(n for *_, n in rides[route])
-        gaps = [metres((a, 0), (b, 0)) for a, b in pairwise(lats)]
-        use = [1 + sum(n for *ends, n in rides[route] if stop in ends) for stop in range(8)]
-        walk = sum(2 * use[s] / sum(use) / (1 / gaps[s - 1] + 1 / gaps[s]) / 1.25 for s in skips)
-        ridden = sum(n * (b - a) / 7 for a, b, n in rides[route]) / riders
-        return (run_s[route] - 20 * len(skips)) * (1 / fleet + ridden) + walk
-
-    plan = {row["route_tag"]: row for row in records(queries.improve_service_plan(spark, tables))}
-    saved = 0
-    for route, row in plan.items():
-        skips = tuple(int(key[-1]) for key in row["skipped_stop_keys"].split())
-        times = {own: journey_s(route, row["vehicles_planned"], own) for own in allowed_skips(8)}
-        now = journey_s(route, len(vehicles[route]), ())
-        assert (row["service_class"], skips) == ("sat", min(times, key=times.get))
-        assert row["journey_now_s"] == pytest.approx(now)
-        assert row["journey_planned_s"] == pytest.approx(times[skips])
-        saved += sum(n for *_, n in rides[route]) * (now - times[skips])
-    assert plan["busy"]["vehicles_planned"] > 3 and saved > 700 * 300
-
-
-@pytest.mark.parametrize("tables", ["sample", "odd_tables"])
-def test_every_route_that_ran_is_planned_with_the_same_fleet(spark, request, tables):
-    source = Database(spark, data_dir := request.getfixturevalue(tables))
-    own = {row["tag"] for row in records(source.read(ROUTES)) if row["agency_tag"] == "orvale"}
-    route_of = dict(tuples(source.read(DIRECTIONS), "tag", "route_tag"))
-    period_of = {hour: period for period, hours in PERIOD_HOURS.items() for hour in hours}
-    trips = tuples(defined_result("trip_summaries", data_dir), "trip_id", "direction_tag")
-    ran = {
-        (SERVICE_CLASSES[start.weekday()], period_of[start.hour], route_of[direction])
-        for start, direction in trips
-        if route_of.get(direction) in own
-    }
-    plan = queries.improve_service_plan(spark, data_dir).toArrow()
-    assert tuples(plan, *service_plan.SERVICE) == sorted(ran)
-
-    moved, saved = Counter(), Counter()
-    for row in records(plan):
-        slot = row["service_class"], row["period"]
-        assert row["vehicles_planned"] > 0
-        assert len(row["skipped_stop_keys"].split()) == row["stops_skipped"]
-        moved[slot] += row["vehicles_planned"] - row["vehicles_now"]
-        saved[slot] += row["demand"] * (row["journey_now_s"] - row["journey_planned_s"])
-    assert max(map(abs, moved.values())) < 1e-9
-    assert min(saved.values()) >= -1e-6 and max(saved.values()) > 0
+    stop_table = frame(spark, STOPS, stops)
+    use = service_plan.stop_use(stop_table, frame(spark, PASSENGER_COUNTS, counts))
+    found = service_plan.improve(service, frame(spark, DIRECTIONS, directions), stop_table, use)
+    plan = records(found)
+    assert_best_plan(plan, directions, stops, counts)
+    assert sum(len(row["skipped_stops"]) for row in plan) > 50
