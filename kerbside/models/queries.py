@@ -9,10 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.models import forecasts, profiles, service_plan
+from kerbside.models import forecasts, profiles, service_plan, synchronization
 from kerbside.models.directions import infer_directions
-from kerbside.network.lookups import of_agency
-from kerbside.schemas import DIRECTIONS, PASSENGER_COUNTS, READINGS, ROUTES, SCHEDULES, STOPS
+from kerbside.network.graph import interchanges, read_positions
+from kerbside.schemas import DIRECTIONS, PASSENGER_COUNTS, READINGS, SCHEDULES, STOPS
 from kerbside.service.timetable import current_cells
 from kerbside.session import concurrently
 from kerbside.sources.database import Database
@@ -70,22 +70,31 @@ def cluster_direction_profiles(
 
 
 def improve_service_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicle moves and skipped stops that shorten journeys with the existing fleet.
+    """Per route and period, the vehicles and skipped stops that cost its riders the least time.
 
-    Demand comes from the table ``passenger_counts`` if there is one, and from the timetables.
+    No period gets more vehicles than it had. Demand comes from the table ``passenger_counts``.
     """
     source = Database(spark, data_dir)
-    routes = of_agency(source.read(ROUTES), source.agency()).select(F.col("tag").alias("route_tag"))
-    directions = source.read(DIRECTIONS).join(routes, "route_tag", "left_semi")
-    counted = source.table(PASSENGER_COUNTS)
-    counts = counted.read() if counted.exists() else spark.createDataFrame([], counted.spec.schema)
+    directions, stops = source.read(DIRECTIONS), source.read(STOPS)
 
     def read_service() -> DataFrame:
         return service_plan.current_service(summarise_trips(source.read(READINGS)), directions)
 
-    def read_stops() -> DataFrame:
-        return materialize(service_plan.route_stops(directions, source.read(STOPS), counts))
+    def read_use() -> DataFrame:
+        return materialize(service_plan.stop_use(stops, source.read(PASSENGER_COUNTS)))
 
-    service, stops = concurrently(spark, [read_service, read_stops])
-    cells = current_cells(source.read(SCHEDULES))
-    return service_plan.improve(service_plan.with_demand(service, stops, counts, cells), stops)
+    service, use = concurrently(spark, [read_service, read_use])
+    return service_plan.improve(service, directions, stops, use)
+
+
+def synchronize_transfers(
+    spark: SparkSession, data_dir: str, *, service_class: str = "wkd", max_regret: float = 0.05
+) -> DataFrame:
+    """A shift of a few minutes for each route's timetable that shortens the waits at interchanges.
+
+    Shifting single routes further could add at most the share ``max_regret`` to the saving.
+    """
+    source = Database(spark, data_dir)
+    cells = current_cells(source.read(SCHEDULES)).where(F.col("service_class") == service_class)
+    calls = synchronization.interchange_calls(cells, interchanges(read_positions(source)))
+    return synchronization.synchronize(calls, max_regret)
