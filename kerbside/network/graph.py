@@ -93,8 +93,8 @@ def interchanges(positions: DataFrame, distance_m: float = WALKING_DISTANCE_M) -
     return connected_components(tags, links).toDF("stop_tag", "cluster_id", "cluster_size")
 
 
-def ride_edges(directions: DataFrame, stops: DataFrame) -> DataFrame:
-    """An edge from stop n to stop n + 1 of each direction; a hole in the numbering gives none.
+def consecutive_stops(stops: DataFrame) -> DataFrame:
+    """Per direction and ``link`` n, the tags of stops n and n + 1; a hole in the numbers has none.
 
     Of stops that share a number, only the smallest tag counts.
     """
@@ -110,6 +110,13 @@ def ride_edges(directions: DataFrame, stops: DataFrame) -> DataFrame:
             F.min(F.when(F.col("link") < number, F.col("tag"))).alias("stop_tag2"),
         )
         .dropna()
+    )
+
+
+def ride_edges(directions: DataFrame, stops: DataFrame) -> DataFrame:
+    """An edge between the ``consecutive_stops`` of each direction."""
+    return (
+        consecutive_stops(stops)
         .join(directions.select(F.col("tag").alias("direction_tag")), "direction_tag", "left_semi")
         .transform(
             _as_edges,

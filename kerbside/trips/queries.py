@@ -4,9 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.schemas import READINGS, VALIDATION_READINGS
+from kerbside.network.graph import Network, consecutive_stops
+from kerbside.schemas import READINGS, STOPS, VALIDATION_READINGS
+from kerbside.session import concurrently
 from kerbside.sources.database import Database
-from kerbside.trips import movement, segmentation, visits
+from kerbside.trips import map_matching, movement, segmentation, visits
 from kerbside.trips.tracks import Tracks
 
 
@@ -70,6 +72,19 @@ def validate_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.estimate_errors(tracks, source.read(VALIDATION_READINGS))
 
 
+def map_match_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's readings placed along its direction's path, despite jumps, loops and detours."""
+    source = Database(spark, data_dir)
+
+    def read_tracks() -> Tracks:
+        rows = segmentation.ordered_trip_readings(source.read(READINGS))
+        return Tracks.from_trip_rows(rows, map_matching.PAGE_SIZE)
+
+    tracks, network = concurrently(spark, [read_tracks, lambda: Network.from_stops(source)])
+    paths = map_matching.numbered_paths(network, consecutive_stops(source.read(STOPS)))
+    return map_matching.match_tracks(tracks, paths)
+
+
 def leg_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time each trip took from each stop to the next."""
     return visits.read_legs(Database(spark, data_dir))
