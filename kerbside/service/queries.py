@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.network.graph import read_positions, walking_connections
 from kerbside.schemas import DIRECTIONS, READINGS, SCHEDULES, STOPS
-from kerbside.service import blocking, timetable, travel_times, usage, waits
+from kerbside.service import blocking, delivery, timetable, travel_times, usage, waits
 from kerbside.sources.database import Database
 from kerbside.sources.scratch import materialize_and_measure, scratch_path
 from kerbside.trips.movement import summarise_trips
@@ -92,6 +92,19 @@ def timetable_slack(spark: SparkSession, data_dir: str) -> DataFrame:
     return timetable.running_times(_delays(Database(spark, data_dir)))
 
 
+def service_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timetable reconciled with the trips driven: runs operated or missed, and extra trips."""
+    source = Database(spark, data_dir)
+    cells = timetable.current_cells(source.read(SCHEDULES))
+    trips = summarise_trips(source.read(READINGS))
+    return delivery.reconcile(cells, trips, source.read(DIRECTIONS))
+
+
+def delivery_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and day, how much of the timetable was operated, and how much of it on time."""
+    return delivery.delivery_rates(service_delivery(spark, data_dir))
+
+
 def vehicle_duties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's working day: its span, trips, routes, and time in service and laying over."""
     source = Database(spark, data_dir)

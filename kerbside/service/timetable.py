@@ -19,9 +19,10 @@ EARLY_S, LATE_S = -60, 300
 # A timetable should allow enough time for this share of runs.
 PLANNING_SHARE = 0.85
 
-_MS_PER_DAY = 86_400_000
+MS_PER_DAY = 86_400_000
+
 _PARTS_PER_DAY = 8
-_MICROS_PER_PART = _MS_PER_DAY * 1000 // _PARTS_PER_DAY
+_MICROS_PER_PART = MS_PER_DAY * 1000 // _PARTS_PER_DAY
 
 _TIMED_STOP = ["route_tag", "direction_name", "stop_tag"]
 
@@ -33,7 +34,7 @@ def current_cells(schedules: DataFrame) -> DataFrame:
     a negative time; a service day may run on through the following calendar day.
     """
     latest = schedules.groupBy("route_tag").agg(F.max("last_extracted").alias("last_extracted"))
-    is_call = F.col("stop_tag").isNotNull() & F.col("epoch_time").between(0, 2 * _MS_PER_DAY - 1)
+    is_call = F.col("stop_tag").isNotNull() & F.col("epoch_time").between(0, 2 * MS_PER_DAY - 1)
     return look_up(schedules.where(is_call), latest, ["route_tag", "last_extracted"], "left_semi")
 
 
@@ -84,7 +85,7 @@ def visit_delays(visits: DataFrame, directions: DataFrame, cells: DataFrame) ->
         .agg(F.collect_set(call).alias("calls"))
     )
 
-    clock = F.pmod(F.unix_micros("visit_time"), F.lit(_MS_PER_DAY * 1000))
+    clock = F.pmod(F.unix_micros("visit_time"), F.lit(MS_PER_DAY * 1000))
     names = directions.select(F.col("tag").alias("direction_tag"), "route_tag", "direction_name")
     placed = visits.join(names, "direction_tag").withColumns(
         {
