@@ -167,11 +167,14 @@ def stop_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank(network.nodes(), network.links())
 
 
-def critical_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of shortest journeys that pass each stop: where a closure hurts most."""
+def critical_stops(spark: SparkSession, data_dir: str, *, max_error: float = 0.05) -> DataFrame:
+    """The share of shortest journeys that pass each stop: where a closure hurts most.
+
+    No share is off by more than ``max_error``; 0 gives the exact ones.
+    """
     network = Network.from_stops(Database(spark, data_dir))
     nodes = graph.with_place(network.nodes(), "node", network.positions)
-    return betweenness(nodes, network.links())
+    return betweenness(nodes, network.links(), max_error)
 
 
 def fewest_boardings(

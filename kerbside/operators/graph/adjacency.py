@@ -11,6 +11,11 @@ class Adjacency:
         self._degree = np.bincount(sources, minlength=node_count)
         self._start = np.cumsum(self._degree) - self._degree
 
+    def portions(self, nodes: np.ndarray, edges: int) -> list[np.ndarray]:
+        """The indexes into ``nodes``, in runs that about so many edges leave."""
+        run = np.cumsum(self._degree[nodes]) // edges
+        return np.split(np.arange(len(nodes)), np.flatnonzero(np.diff(run)) + 1)
+
     def leaving(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The edges out of ``nodes`` and, for each edge, the index of its source in ``nodes``."""
         degree = self._degree[nodes]

@@ -1,8 +1,8 @@
 """Betweenness centrality, estimated from the shortest paths out of sampled pivot nodes.
 
 The estimate is that of Brandes and Pich, "Centrality estimation in large networks" (2007). The
-number of pivots follows from Hoeffding's bound and grows with the logarithm of the node count;
-a graph with no more nodes than that is solved exactly.
+number of pivots follows from the allowed error by Serfling's bound for draws without replacement.
+It grows with the logarithm of the node count, and is all the nodes if no error is allowed.
 
 The search runs on a ``BlockedGraph``, one task per block and batch of pivots. Blocks tell each
 other two things about the nodes on their borders. An *arrival* goes forward: how far a node is
@@ -49,15 +49,14 @@ def betweenness(nodes: DataFrame, links: DataFrame, max_error: float = 0.05) ->
     """Each ``node`` with the share of shortest paths between other nodes that pass through it.
 
     ``nodes`` have a ``place`` each (see ``least_labels``). ``links`` must be distinct and count as
-    length 1. The estimate is off by at most ``max_error`` and is the same on every run.
+    length 1. The estimate is off by at most ``max_error`` and is the same on every run. With 0 it
+    is exact, at the price of a search from every node.
     """
     nodes, counted = materialize_and_measure(nodes.select("node", "place"), nodes=F.count("*"))
     n = counted["nodes"]
     if n < 3:
         return nodes.select("node", F.lit(0.0).alias("betweenness"))
-    draws = math.log(2 * n / _FAILURE_CHANCE) / (2 * max_error**2)
-    # No pivot is drawn twice, so by Serfling's bound fewer are enough.
-    pivots = n if n <= draws else math.ceil(draws * (n + 1) / (n + draws))
+    pivots = pivots_for(n, max_error)
     batches = math.ceil(pivots / _PIVOTS_PER_BATCH)
     width = math.ceil(pivots / batches)
 
@@ -74,6 +73,12 @@ def betweenness(nodes: DataFrame, links: DataFrame, max_error: float = 0.05) ->
     return nodes.join(estimates, "node", "left").select("node", bounded.alias("betweenness"))
 
 
+def pivots_for(nodes: int, max_error: float) -> int:
+    """How many pivots keep every node's estimate within the error, but for a small chance."""
+    slack = 2 * max_error**2 * nodes / math.log(2 * nodes / _FAILURE_CHANCE)
+    return min(math.ceil((nodes + 1) / (1 + slack)), nodes)
+
+
 def _starts(homes: DataFrame, pivots: int, width: int) -> DataFrame:
     """An arrival by one path of no length at each pivot. Only the few pivots are numbered."""
     drawn = homes.orderBy(F.xxhash64("node"), "node").limit(pivots)

@@ -4,6 +4,7 @@ A search stops at the limit, so it stays near its origin and seldom leaves that
 held only for the pairs that are within reach, never in a table of all nodes by all nodes.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -13,18 +14,21 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.graph.adjacency import Adjacency
 from kerbside.operators.graph.blocks import BlockedGraph
+from kerbside.session import group_limit
 
 _SEARCH = ["block", "batch"]
 _NO_PAIR = np.iinfo(np.int64).max
+_EDGES_AT_ONCE = 1 << 19
 
 
-def within_reach(edges: DataFrame, limit: int, batches: int = 8) -> DataFrame:
+def within_reach(edges: DataFrame, limit: int) -> DataFrame:
     """Each ``origin`` and every other ``node`` whose least ``cost`` from it is within the limit.
 
     ``edges`` are as for ``least_labels``, without its optional columns. The origins are dealt into
-    ``batches``, each a task of its own per block; use more where much is within reach.
+    batches, each a task of its own per block: the more, the more there is within reach.
     """
     graph = BlockedGraph.cut(edges.select("src", "dst", "cost", "place"))
+    batches = _batches_for(graph, limit)
     starts = graph.homes.select(
         "block",
         F.pmod(F.hash("node"), F.lit(batches)).alias("batch"),
@@ -44,8 +48,26 @@ def within_reach(edges: DataFrame, limit: int, batches: int = 8) -> DataFrame:
     return reached.groupBy("origin", "node").agg(F.min("cost").alias("cost"))
 
 
+def _batches_for(graph: BlockedGraph, limit: int) -> int:
+    """Enough batches to use all cores, and to keep a task's pairs near the session's group limit.
+
+    A network spreads over a plane, so what a node reaches grows with the square of the edges that
+    it can afford. The estimate changes only how the work is shared.
+    """
+    spark = graph.edges.sparkSession
+    nodes = graph.edges.groupBy("block", "src").agg(F.count("*").alias("degree"), F.avg("cost"))
+    hops = limit / F.greatest(F.avg("avg(cost)"), F.lit(1.0))
+    pairs = F.least(F.count("*") ** 2, F.sum("degree") * hops**2).alias("pairs")
+    blocks, most = nodes.groupBy("block").agg(pairs).agg(F.count("*"), F.max("pairs")).first()
+    for_cores = spark.sparkContext.defaultParallelism / max(blocks, 1)
+    return math.ceil(max((most or 0) / group_limit(spark), for_cores))
+
+
 def _settle_block(limit: int, key: tuple, edges: pa.Table, labels: pa.Table) -> pa.Table:
-    """A block's known costs and its offers. Pair (origin, node) is ``origin * n + node``."""
+    """A block's known costs, and its cheapest offer for each pair and other block.
+
+    Pair (origin, node) is ``origin * n + node``.
+    """
     block = key[0].as_py()
     names = [edges["src"], edges["dst"], labels["node"]]
     nodes = pa.concat_arrays([column.combine_chunks() for column in names]).dictionary_encode()
@@ -57,7 +79,20 @@ def _settle_block(limit: int, key: tuple, edges: pa.Table, labels: pa.Table) ->
     pairs = origins.indices.to_numpy().astype(np.int64) * n + labelled
     costs, offered = labels["cost"].to_numpy(), labels["offer"].to_numpy()
     known, best = _cheapest(np.append(pairs[~offered], _NO_PAIR), np.append(costs[~offered], 0))
-    pairs, costs, found = pairs[offered], costs[offered], []
+    # A move is a pair and the block that it is for, as ``pair * len(targets) + target``.
+    targets, target = np.unique(dst_block, return_inverse=True)
+    offers, offer_costs = np.empty((2, 0), np.int64)
+
+    def cheapest_moves(pairs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        moves, totals = np.empty((2, 0), np.int64)
+        for some in adjacency.portions(pairs % n, _EDGES_AT_ONCE):
+            edge, owner = adjacency.leaving(pairs[some] % n)
+            moved = (pairs[some[owner]] + dst[edge] - src[edge]) * len(targets) + target[edge]
+            near = (total := costs[some[owner]] + length[edge]) <= limit
+            moves, totals = _cheapest(np.append(moves, moved[near]), np.append(totals, total[near]))
+        return moves, totals
+
+    pairs, costs = pairs[offered], costs[offered]
     while pairs.size:
         pairs, costs = _cheapest(pairs, costs)
         place = np.searchsorted(known, pairs)
@@ -67,16 +102,16 @@ def _settle_block(limit: int, key: tuple, edges: pa.Table, labels: pa.Table) ->
         known = np.insert(known, place[new], pairs[new])
         best = np.insert(best, place[new], costs[new])
 
-        pairs, costs = pairs[new | lower], costs[new | lower]
-        edge, owner = adjacency.leaving(pairs % n)
-        moved = pairs[owner] + dst[edge] - src[edge]
-        onward = np.stack([dst_block[edge], moved, costs[owner] + length[edge]])
-        onward = onward[:, onward[2] <= limit]
-        found.append(onward[:, onward[0] != block])
-        _, pairs, costs = onward[:, onward[0] == block]
+        moves, costs = cheapest_moves(pairs[new | lower], costs[new | lower])
+        away = targets[moves % len(targets)] != block
+        offers, offer_costs = _cheapest(
+            np.append(offers, moves[away]), np.append(offer_costs, costs[away])
+        )
+        pairs, costs = moves[~away] // len(targets), costs[~away]
 
     state = np.stack([np.full(len(known), block), known, best])[:, :-1]
-    to_block, pairs, costs = np.hstack([state, *found])
+    sent = [targets[offers % len(targets)], offers // len(targets), offer_costs]
+    to_block, pairs, costs = np.hstack([state, sent])
     return pa.table(
         {
             "block": to_block.astype(np.int32),
@@ -92,5 +127,5 @@ def _settle_block(limit: int, key: tuple, edges: pa.Table, labels: pa.Table) ->
 def _cheapest(pairs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs in order, each with its least cost."""
     order = np.lexsort((costs, pairs))
-    first = order[np.diff(pairs[order], prepend=pairs[order[0]] - 1) != 0]
+    first = order[np.diff(pairs[order], prepend=-1) != 0]
     return pairs[first], costs[first]

@@ -2,16 +2,17 @@ import random
 import re
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside.network import queries
-from kerbside.operators.graph.betweenness import betweenness
+from kerbside.operators.graph.betweenness import betweenness, pivots_for
 from kerbside.operators.graph.blocks import BlockedGraph
 from kerbside.operators.graph.components import connected_components, strong_components
 from kerbside.operators.graph.pagerank import pagerank
 from kerbside.operators.graph.propagation import least_labels
-from kerbside.operators.graph.reach import within_reach
+from kerbside.operators.graph.reach import _settle_block, within_reach
 from kerbside.session import GROUP_LIMIT_SETTING
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan, tuples
@@ -73,6 +74,23 @@ def test_reach_equals_dijkstra_from_every_node_with_a_hub_that_spans_blocks(spar
     )
 
 
+def test_a_block_of_a_large_station_makes_one_offer_per_pair():
+    # The first quarter of 400 stops that all connect, and 13 origins among them.
+    pairs = [(a, b) for a in range(100) for b in range(400) if a != b]
+    edges = [{"src": name(a), "dst": name(b), "cost": 60, "dst_block": b // 100} for a, b in pairs]
+    starts = [{"origin": name(n), "node": name(n), "cost": 0, "offer": True} for n in range(13)]
+    tables = map(pa.Table.from_pylist, (edges, starts))
+    found = _settle_block(900, (pa.scalar(0), pa.scalar(0)), *tables)
+    offers = tuples(found.filter(found["offer"]), "origin", "node", "block", "cost")
+    assert offers == [(name(a), name(b), b // 100, 60) for a in range(13) for b in range(100, 400)]
+
+
+def test_the_number_of_pivots_grows_smoothly_with_the_graph():
+    counts = [pivots_for(nodes, 0.05) for nodes in range(3, 6000)]
+    assert {later - count for count, later in zip(counts, counts[1:])} == {0, 1}
+    assert pivots_for(10**9, 0.05) < 6000 and pivots_for(10**9, 0) == 10**9
+
+
 def test_a_timed_edge_is_caught_up_to_its_departure(spark):
     edges = [("a", "missed", 5, 9, 0), ("a", "just", 5, 10, 0), ("just", "waited", 1, 100, 0)]
     found = least_labels(
@@ -104,9 +122,9 @@ def test_pagerank_meets_its_tolerance_with_a_hub_and_dead_ends(spark, any_group_
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_betweenness_of_a_small_graph_is_exact_with_a_hub_that_spans_blocks(spark, any_group_limit):
+def test_betweenness_without_error_is_exact_with_a_hub_that_spans_blocks(spark, any_group_limit):
     names, links, node_frame, link_frame = graph_frames(spark, hub_and_spokes(8))
-    found = dict(tuples(betweenness(node_frame, link_frame)))
+    found = dict(tuples(betweenness(node_frame, link_frame, max_error=0)))
     assert found == pytest.approx(brute_force.betweenness(names, links), abs=1e-9)
 
 
@@ -127,7 +145,7 @@ def test_centrality_of_the_sample_network(spark, sample):
     network = brute_force.network(sample)
     scores = dict(tuples(queries.stop_importance(spark, sample), "node", "score"))
     assert scores == pytest.approx(brute_force.pagerank(*network), rel=0.01)
-    critical = dict(tuples(queries.critical_stops(spark, sample)))
+    critical = dict(tuples(queries.critical_stops(spark, sample, max_error=0)))
     assert critical == pytest.approx(brute_force.betweenness(*network), abs=1e-9)
 
 
