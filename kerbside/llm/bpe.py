@@ -45,7 +45,8 @@ class BpeCodec:
 
     Both directions give one row per input row, whatever its other columns hold, so null ids and
     repeated rows pass through, and an empty table stays empty. The result takes the place of its
-    source column and of any input column that has its name.
+    source column and of any input column that has its name. A long text is coded whole, so its
+    words and ids have to fit in a task's memory together.
     """
 
     def __init__(self, tokenizer_path: str | None = None) -> None:

@@ -32,7 +32,9 @@ class FairMix:
     A null source is a source like any other, and a null id or size (which counts as 0) is no
     obstacle. Repeated rows are separate documents. Equal finish times go by source, so the same
     rows and seed give the same mix however they are partitioned. A source without a positive
-    weight or size has the target 0 and gives nothing. An empty table gives an empty mix.
+    weight or size has the target 0 and gives nothing. An empty table gives an empty mix. No
+    document is cut: one larger than its source's target finishes after the others have met theirs,
+    so it is taken only if budget is left, and it holds back those queued behind it.
 
     Args:
         weights: Each ``source`` with its ``weight``. Null and non-finite weights are ignored,

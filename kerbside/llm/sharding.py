@@ -27,7 +27,8 @@ def assign_shards(
 
     The rows are laid end to end in the given order, and the line is cut at equal byte targets.
     A row goes where its middle lies, so a shard misses the target by at most the largest row.
-    Shards are empty only if some row is larger than the target.
+    A shard may be empty if some row is larger than the target. So may the last ones of a tiny
+    table, because the target is rounded up to whole bytes.
 
     Null keys come first. Rows with equal keys follow each other by size; repeated rows each get
     a slot, and may be cut apart. An empty table stays empty. Input columns named ``shard`` or

@@ -43,6 +43,7 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     A-Z are lower-cased and words are parted by ASCII white space. Every run of ``shingle_words``
     words, repeats included, is joined by spaces and hashed with XXH64; a shorter text is a single
     shingle. A bit is set if over half of the hashes have it. A null or blank text gives 0.
+    A long text is used whole, and takes about ten times its size in a worker's memory.
     """
 
     def apply(texts: pa.Array) -> pa.Array:

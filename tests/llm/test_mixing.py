@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from kerbside.llm import queries
@@ -41,6 +42,38 @@ def test_each_source_comes_near_its_capped_target(result, corpus):
         assert target - largest[source] <= taken[source] <= target + slack
 
 
+def draw(turn: int, doc_id: int | None, size: int) -> int:
+    """XXH64 chained over the seed 0, the pass, the id and the size, as a signed number."""
+    state = 42
+    for value, width in ((0, 4), (turn, 4), (doc_id, 8), (size, 8)):
+        if value is not None:
+            state = xxhash.xxh64_intdigest(value.to_bytes(width, "little", signed=True), state)
+    return state - (state >> 63 << 64)
+
+
+@pytest.mark.parametrize("query", [queries.source_mix])
+def test_the_words_taken_equal_a_plain_fair_queue(result, corpus):
+    docs = [(r["doc_id"], r["source"], len(words_of(r["text"]))) for r in read_rows(corpus)]
+    sizes, turns = Counter(), []
+    for _, source, size in docs:
+        sizes[source] += size
+    for source, target in reshared_targets(sizes).items():
+        own = [(n, doc_id, size) for n, (doc_id, of, size) in enumerate(docs) if of == source]
+        queue = sorted((t, draw(t, i, size), n, size) for n, i, size in own for t in range(3))
+        served = 0
+        for place, (*_, n, size) in enumerate(queue if target else []):
+            served += size
+            turns.append((served / target, source is not None, source, place, n, size))
+
+    taken, budget = [0] * len(docs), sizes.total()
+    for *_, n, size in sorted(turns):
+        if (budget := budget - size) < 0:
+            break
+        taken[n] += size
+    expected = [(doc[0], doc[2], own) for doc, own in zip(docs, taken)]
+    assert_same_rows(tuples(result, "doc_id", "size", "taken"), expected)
+
+
 @pytest.fixture(scope="module")
 def lopsided(spark):
     sources = ["hot"] * 600 + ["warm"] * 100 + [None] * 100 + ["unwanted"] * 20

@@ -127,3 +127,15 @@ def test_any_ids_decode_as_in_the_library_without_a_shuffle(spark, tokenizer):
     assert physical_plan(decoded).count("Exchange") == physical_plan(decoded).count("BroadcastEx")
     expected = [*enumerate(tokenizer.decode_batch(lists, skip_special_tokens=False)), (999, "")]
     assert tuples(decoded) == expected
+
+
+def test_clashing_columns_pass_through_decoding_and_a_round_trip(spark):
+    codec, text = BpeCodec(), prose(0)
+    docs = with_clashing_columns(documents(spark, [text, None]))
+    docs = docs.withColumnsRenamed({"lang": "first", "source": "id", "n_chars": "piece"})
+    others = ("row", "word", "block", "a.b")
+    decoded = tuples(codec.decode(codec.encode(docs)), "doc_id", "text", "first", "id", *others)
+    assert decoded == [(n, own, None, None, *others) for n, own in enumerate([text, ""])]
+    digests = [hashlib.sha256(own.encode()).hexdigest() for own in (text, "")]
+    found = tuples(codec.round_trip(docs), "doc_id", "decoded_sha256", *others)
+    assert found == [(n, own, *others) for n, own in enumerate(digests)]

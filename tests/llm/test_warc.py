@@ -1,4 +1,5 @@
 import gzip
+import hashlib
 import io
 import random
 import tracemalloc
@@ -10,8 +11,8 @@ import pytest
 from kerbside.llm import queries, warc
 from kerbside.llm.batches import MEGABYTE
 from kerbside.session import BROADCAST_LIMIT_SETTING
-from tests.llm.corpora import prose
-from tests.support import assert_matches_definition, records, tuples
+from tests.llm.corpora import prose, read_rows
+from tests.support import assert_matches_definition, assert_same_rows, records, tuples
 
 
 def stored(uri: str) -> bytes:
@@ -127,3 +128,15 @@ def test_unreadable_header_values_become_nulls():
     fields = {"warc-type": "revisit", "warc-payload-digest": "sha1:" + "1" * 32}
     found = warc._describe(warc.Record(b"", fields | {"page-id": str(2**63)}, b""))
     assert found["payload_digest"] is None and found["page_id"] is None
+
+
+@pytest.mark.parametrize("query", [queries.archived_pages])
+def test_sizes_digests_and_revisits_equal_a_plain_loop(result, corpus):
+    pages = [(row["page_id"], (row["html"] or "").encode()) for row in read_rows(corpus, "pages")]
+    expected = []
+    for page_id, payload in pages:
+        same = [other for other, own in pages if own == payload and other is not None]
+        revisits = len(payload) >= 1000 and page_id != max(same, default=None)
+        kind = ("revisit", max(same)) if revisits else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert_same_rows(tuples(result), expected)
