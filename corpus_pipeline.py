@@ -17,7 +17,10 @@ from kerbside.sources.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive or mostly boilerplate."""
+    """Drop texts that are null, short, repetitive or mostly boilerplate.
+
+    A very long text is judged on all its lines. Repeated rows stay or go together.
+    """
     return QualityRules.fit(docs).keep(docs)
 
 
@@ -25,23 +28,34 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop the texts that the classifier rejects; without labels it rejects none.
 
     It learns from the labelled rows of the raw table, because the rules have already removed
-    most of the examples of what is bad.
+    most of the examples of what is bad. A very long text is judged on all its passages, and a null
+    one as empty. Repeated rows stay or go together.
     """
     return queries.trained_classifier(spark, sf_dir).keep(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the one with the smallest id, of each group of close SimHash fingerprints."""
+    """Keep one row, the one with the smallest id, of each group of close SimHash fingerprints.
+
+    A fingerprint covers the whole text, however long. Repeated rows are one group, and so are all
+    null and blank texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a row is dropped, kept, or given up to three times."""
+    """Bring the sources to their weights: a row is dropped, kept, or given up to three times.
+
+    A very long text is taken whole or not at all. Repeated rows are separate documents.
+    """
     return FairMix(docs, cycled_weights(docs, queries.SOURCE_WEIGHTS)).documents()
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's ``token_ids``, with digests of them and of the text that they decode to."""
+    """Give every row's ``token_ids``, with digests of them and of the text that they decode to.
+
+    No text is truncated, a null one has no ids, and repeated rows are each returned.
+    """
     encoded = BpeCodec().round_trip(docs.select("doc_id", "text"), keep_ids=True)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids")
 
