@@ -149,4 +149,5 @@ def aligned_tokens(
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus's longer words, each with the far more frequent spelling that is one edit away."""
-    return spelling.variant_groups(spelling.word_counts(read_table(spark, data_dir, "documents")))
+    words = spelling.occurrences(read_table(spark, data_dir, "documents"))
+    return spelling.variant_groups(spelling.word_counts(words))

@@ -10,7 +10,7 @@ first, which keeps the join to one row per cut instead of one per two neighbours
 
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.prefix_sums import with_prefix_sums
@@ -20,25 +20,36 @@ from kerbside.operators.joins import look_up
 from kerbside.sources.scratch import materialize
 
 # The letters of ASCII and the upper range of Latin-1.
-LETTER_RUN = r"[A-Za-z\xC0-\xFF]+"
+LETTER = r"[A-Za-z\xC0-\xFF]"
+
+# Among shorter words, too many that are one edit apart are simply different words.
+MIN_LENGTH = 6
 
 _PAIR = ["prefix", "suffix"]
 
 
-def words(text: str = "text") -> Column:
-    """The longest runs of letters in a whole text, with only A-Z lower-cased; null for null."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(LETTER_RUN), 0)
+def occurrences(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """A row with ``doc_id`` and ``word`` for each run of enough letters in every whole ``text``.
+
+    Only A-Z are lower-cased. A null or empty text has no words, and repeated rows give theirs as
+    often as they occur. Other columns are ignored.
+    """
+    runs = F.regexp_extract_all("text", F.lit(f"{LETTER}{{{min_length},}}"), 0)
+    run = F.col("run")
+    # Translating is slow, and most words have no need of it.
+    translated = F.translate(run, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(run.rlike("[A-Z]"), translated).otherwise(run)
+    found = docs.select("doc_id", F.explode(runs).alias("run"))
+    return found.select("doc_id", lowered.alias("word"))
 
 
-def word_counts(docs: DataFrame, min_length: int = 6, min_count: int = 5) -> DataFrame:
-    """Each ``word`` that is long and frequent enough, with its number ``n`` of occurrences.
+def word_counts(words: DataFrame, min_length: int = MIN_LENGTH, min_count: int = 5) -> DataFrame:
+    """Each ``word`` that is long and frequent enough, with its number ``n`` of ``occurrences``.
 
-    A null or empty text has no words, and repeated rows count as often as they occur. Other columns
-    are ignored. Every task adds up its own words first, so a very frequent one is no hot key.
+    Every task adds up its own words first, so a very frequent one is no hot key.
     """
-    found = docs.select(F.explode(words()).alias("word")).where(F.length("word") >= min_length)
-    return found.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+    n = F.count(F.when(F.length("word") >= min_length, True)).alias("n")
+    return words.groupBy("word").agg(n).where(F.col("n") >= max(min_count, 1))
 
 
 def variant_groups(counts: DataFrame, min_ratio: float = 5) -> DataFrame:

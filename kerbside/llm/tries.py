@@ -4,6 +4,9 @@ In sorted order, a string shares with its predecessor all the nodes that it shar
 string. Each of its further characters opens a new node, which is numbered by that character's
 offset in the sorted table. A shared node is the last one opened at its depth. So the numbers are
 exact rather than hashes, and the work is linear in the characters however long a string is.
+
+The first three letters, the *stem*, fit one number. That names the top nodes at once, and parts the
+rest of the trie into branches that are numbered independently.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +16,8 @@ from kerbside.llm.prefix_sums import with_prefix_sums
 from kerbside.operators.ordering import Ordering
 from kerbside.sources.scratch import materialize
 
-_LEVELS = Ordering(keys=["depth"], order=["offset"])
+_STEM_LETTERS, _LETTER_BITS = 3, 21
+_LEVELS = Ordering(keys=["stem", "depth"], order=["offset"])
 
 
 def trie_nodes(paths: DataFrame) -> DataFrame:
@@ -29,17 +33,25 @@ def trie_nodes(paths: DataFrame) -> DataFrame:
     letters = F.split("path", "")
     agreeing = F.zip_with(letters, F.split("before", ""), lambda own, other: own.eqNullSafe(other))
     shared = F.coalesce(F.array_position(agreeing, False) - 1, F.lit(0))
+    stem, depth = F.lit(0).cast("long"), F.col("depth")
+    for place in range(1, _STEM_LETTERS + 1):
+        stem = F.shiftleft(stem, _LETTER_BITS) + F.ascii(F.substring("path", place, 1)) + 1
+    compared = placed.join(before, "start", "left").withColumns({"shared": shared, "stem": stem})
     steps = materialize(
-        placed.join(before, "start", "left")
-        .withColumn("shared", shared)
-        .select(*carried, "start", "shared", F.posexplode(letters).alias("depth", "letter"))
-        .select(
+        compared.select("*", F.posexplode(letters).alias("depth", "letter")).select(
             *carried,
+            "stem",
             "depth",
             F.ascii("letter").alias("letter"),
-            (F.col("start") + F.col("depth")).alias("offset"),
-            (F.col("depth") >= F.col("shared")).alias("opens"),
+            (F.col("start") + depth).alias("offset"),
+            (depth >= F.col("shared")).alias("opens"),
         )
     )
-    numbered = _LEVELS.with_latest_mark(_LEVELS.prepare(steps), "node", F.col("opens"))
-    return numbered.select(*carried, "depth", "letter", "node")
+
+    unused_bits = _LETTER_BITS * (_STEM_LETTERS - 1 - depth)
+    top = steps.where(depth < _STEM_LETTERS)
+    top = top.withColumn("node", -F.call_function("shiftright", "stem", unused_bits))
+    branches = _LEVELS.prepare(steps.where(depth >= _STEM_LETTERS))
+    branches = _LEVELS.with_latest_mark(branches, "node", F.col("opens"))
+    columns = [*carried, "depth", "letter", "node"]
+    return top.select(*columns).union(branches.select(*columns))

@@ -45,7 +45,7 @@ def test_variants_equal_those_from_trying_every_edit(result, corpus):
 
 
 def test_dense_words_with_runs_and_ties_even_when_trie_levels_are_split(spark, set_conf):
-    set_conf(GROUP_LIMIT_SETTING, 150)
+    set_conf(GROUP_LIMIT_SETTING, 20)
     draw = random.Random(0)
     words = ("".join(draw.choices("aab>é😀", k=draw.randint(1, 6))) for _ in range(900))
     counts = {word: draw.choice([1, 4, 5, 25, 125, 625]) for word in words}
