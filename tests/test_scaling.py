@@ -53,7 +53,7 @@ def test_spatial_and_time_matches_are_equi_joins_in_the_jvm(spark, small_sample,
 def test_flattening_needs_no_shuffle_and_opens_each_payload_once(spark, small_sample, parser):
     plan = physical_plan(parser(Database(spark, small_sample).read(RESPONSES)))
     assert shuffles(plan) == 0
-    assert plan.count('{"items":[') == 1
+    assert plan.count("parseJson(") == 1
 
 
 def test_reading_some_days_prunes_partitions(spark, small_sample):
@@ -94,7 +94,7 @@ def test_no_payload_of_a_large_feed_is_shuffled(spark, small_sample, monkeypatch
     monkeypatch.setattr(partitioning, "estimated_bytes", lambda _: 10**14)
     plan = physical_plan(QUERIES[name](spark, small_sample))
     assert "payload" not in plan[: plan.rindex("Exchange ")]
-    assert "from_json" in plan[plan.rindex("Exchange ") :]
+    assert "parseJson(" in plan[plan.rindex("Exchange ") :]
 
 
 def test_jobs_on_legs_can_share_stored_stop_times(spark, small_sample, set_conf):
