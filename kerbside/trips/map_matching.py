@@ -30,13 +30,18 @@ _ENDS = ["lat1", "lon1", "lat2", "lon2"]
 _PLACES = "array<struct<stop_order: int, fraction: double, offset_meters: double>>"
 
 
-def numbered_paths(network: Network, links: DataFrame) -> DataFrame:
-    """Each direction's ``segments``: its placed ride edges, numbered by ``consecutive_stops``."""
+def placed_segments(network: Network, links: DataFrame) -> DataFrame:
+    """The ``consecutive_stops`` that are ride edges, with the positions of both their ends."""
     rides = network.edges.where(F.col("is_connection").isNull())
     in_graph = links.join(rides, ["direction_tag", "stop_tag1", "stop_tag2"], "left_semi")
+    return with_end_positions(in_graph, network.positions)
+
+
+def numbered_paths(segments: DataFrame) -> DataFrame:
+    """Each direction's ``placed_segments`` in order, as the array ``segments``."""
     segment = F.struct(F.col("link").cast("int").alias("stop_order"), *_ENDS)
-    by_direction = with_end_positions(in_graph, network.positions).groupBy("direction_tag")
-    return by_direction.agg(F.sort_array(F.collect_list(segment)).alias("segments"))
+    in_order = F.sort_array(F.collect_list(segment)).alias("segments")
+    return segments.groupBy("direction_tag").agg(in_order)
 
 
 def match_tracks(tracks: Tracks, paths: DataFrame) -> DataFrame:

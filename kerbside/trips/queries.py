@@ -8,7 +8,8 @@ from kerbside.network.graph import Network, consecutive_stops
 from kerbside.schemas import READINGS, STOPS, VALIDATION_READINGS
 from kerbside.session import concurrently
 from kerbside.sources.database import Database
-from kerbside.trips import map_matching, movement, segmentation, visits
+from kerbside.sources.scratch import materialize
+from kerbside.trips import interpolation, map_matching, movement, segmentation, visits
 from kerbside.trips.tracks import Tracks
 
 
@@ -74,17 +75,27 @@ def validate_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_match_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's readings placed along its direction's path, despite jumps, loops and detours."""
-    source = Database(spark, data_dir)
+    tracks, segments = _tracks_and_segments(Database(spark, data_dir))
+    return map_matching.match_tracks(tracks, map_matching.numbered_paths(segments))
 
-    def read_tracks() -> Tracks:
-        rows = segmentation.ordered_trip_readings(source.read(READINGS))
-        return Tracks.from_trip_rows(rows, map_matching.PAGE_SIZE)
 
-    tracks, network = concurrently(spark, [read_tracks, lambda: Network.from_stops(source)])
-    paths = map_matching.numbered_paths(network, consecutive_stops(source.read(STOPS)))
-    return map_matching.match_tracks(tracks, paths)
+def matched_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each trip passed the stops on its way, interpolated along its map-matched track."""
+    tracks, segments = _tracks_and_segments(Database(spark, data_dir))
+    stops = materialize(interpolation.measured_stops(segments))
+    matched = map_matching.match_tracks(tracks, interpolation.unbroken_paths(stops))
+    return interpolation.interpolate_stop_times(matched, stops)
 
 
 def leg_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time each trip took from each stop to the next."""
     return visits.read_legs(Database(spark, data_dir))
+
+
+def _tracks_and_segments(source: Database) -> tuple[Tracks, DataFrame]:
+    def read_tracks() -> Tracks:
+        rows = segmentation.ordered_trip_readings(source.read(READINGS))
+        return Tracks.from_trip_rows(rows, map_matching.PAGE_SIZE)
+
+    tracks, network = concurrently(source.spark, [read_tracks, lambda: Network.from_stops(source)])
+    return tracks, map_matching.placed_segments(network, consecutive_stops(source.read(STOPS)))

@@ -3,12 +3,15 @@
 import itertools
 import math
 from collections import defaultdict
+from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from kerbside.trips import map_matching, queries
-from tests.support import at, defined_result, tuples, write_tables
+from kerbside.trips import interpolation, map_matching, queries
+from kerbside.trips.tracks import TRACK
+from tests.support import assert_same_rows, at, defined_result, tuples, write_tables
 
 
 def projected(lat: float, lon: float, *ends: tuple[float, float]) -> tuple[float, float]:
@@ -62,25 +65,84 @@ def test_every_track_gets_its_cheapest_order(spark, request, monkeypatch, tables
         assert sum(min(row[-1], 200) for row in rows) == pytest.approx(min(best), abs=1e-6)
 
 
-def test_a_path_that_doubles_back_and_a_jump_do_not_mislead(spark, tmp_path):
-    # Out along one kerb and back along the other, with every reading nearer to the wrong one.
-    corners = [(0, 0), (0.01, 0), (0.02, 0), (0.02, 0.0002), (0.01, 0.0002), (0, 0.0002)]
-    fixes = [(0.004, 0.00015), (0.014, 0.00015), (40, 40), (0.016, 0.00015), (0.006, 0.00005)]
+def one_trip(folder: Path, corners: dict[int, tuple], fixes: list[tuple]) -> str:
+    """Tables with one direction, by stop number, and a reading on it every minute."""
     stops = [
         {"stop_key": str(n), "tag": str(n), "lat": lat, "lon": lon, "stop_along_direction": n}
-        for n, (lat, lon) in enumerate(corners, 1)
+        for n, (lat, lon) in corners.items()
     ]
     readings = [
         {"reading_key": str(n), "id": "v", "read_time": at(60 * n), "lat": lat, "lon": lon}
         for n, (lat, lon) in enumerate(fixes)
     ]
     shared = {"direction_tag": "d", "agency_tag": "x"}
-    tables = write_tables(
-        tmp_path,
+    return write_tables(
+        folder,
         agencies=[{"id": 1, "tag": "x"}],
         directions=[{"tag": "d", "agency_tag": "x"}],
         stops=[stop | shared for stop in stops],
         vehicle_locations=[reading | shared for reading in readings],
     )
+
+
+def test_a_path_that_doubles_back_and_a_jump_do_not_mislead(spark, tmp_path):
+    # Out along one kerb and back along the other, with every reading nearer to the wrong one.
+    corners = [(0, 0), (0.01, 0), (0.02, 0), (0.02, 0.0002), (0.01, 0.0002), (0, 0.0002)]
+    fixes = [(0.004, 0.00015), (0.014, 0.00015), (40, 40), (0.016, 0.00015), (0.006, 0.00005)]
+    tables = one_trip(tmp_path, dict(enumerate(corners, 1)), fixes)
     found = tuples(queries.map_match_trips(spark, tables), "point_number", "stop_order")
     assert [stop_order for _, stop_order in found] == [1, 4, 4, 4, 5]
+
+
+def metres_along(path: dict[int, tuple]) -> dict[int, float]:
+    def on_sphere(place: tuple) -> tuple:
+        lat, lon = map(math.radians, place)
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    places = {n + end: on_sphere(ends[end]) for n, ends in path.items() for end in (0, 1)}
+    chords = itertools.starmap(math.dist, itertools.pairwise(places.values()))
+    arcs = (2 * 6_373_000 * math.asin(chord / 2) for chord in chords)
+    return dict(zip(places, itertools.accumulate(arcs, initial=0.0)))
+
+
+@pytest.mark.parametrize("tables", ["small_sample", "odd_tables"])
+def test_stop_times_lie_between_the_readings_on_either_side(spark, request, monkeypatch, tables):
+    data_dir = request.getfixturevalue(tables)
+    watched = Mock(wraps=interpolation.interpolate_stop_times)
+    monkeypatch.setattr(interpolation, "interpolate_stop_times", watched)
+    columns = ("stop_order", "along_m", "seconds_into_trip", "gap_s")
+    found = tuples(queries.matched_stop_times(spark, data_dir), *TRACK, *columns)
+
+    along = {direction: metres_along(path) for direction, path in paths_in(data_dir).items()}
+    tracks, expected = defaultdict(list), []
+    for *track, _, time, n, fraction, offset in tuples(watched.call_args.args[0]):
+        start, end, *_ = (metres for stop, metres in along[track[1]].items() if stop >= n)
+        if offset < 200:
+            seconds = (time - track[2]).total_seconds()
+            tracks[tuple(track)].append((n, seconds, start + fraction * (end - start)))
+    for track, points in tracks.items():
+        for n, metres in along[track[1]].items():
+            before, after = [p for p in points if p[0] < n], [p for p in points if p[0] >= n]
+            if before and after:
+                (_, left, start), (_, right, end) = before[-1], after[0]
+                share = (metres - start) / (end - start) if end > start else 0.0
+                expected.append((*track, n, metres, left + share * (right - left), right - left))
+
+    assert_same_rows(found, expected)
+    assert found and all(a[5] <= b[5] for a, b in itertools.pairwise(found) if a[:3] == b[:3])
+
+
+@pytest.mark.usefixtures("any_group_limit")
+def test_a_steady_vehicle_is_timed_exactly_across_a_hole_and_a_jump(spark, tmp_path):
+    # Stop n is passed after 600 n - 630 seconds. Stop 4 is missing, and stop 8 is never reached.
+    corners = {n: (0.01 * n, 0) for n in (1, 2, 3, 5, 6, 7, 8, 9)}
+    fixes = [(0.0105 + 0.001 * minute, 0) for minute in range(65)]
+    fixes[9] = (40, 40)
+    times = queries.matched_stop_times(spark, one_trip(tmp_path, corners, fixes))
+    assert tuples(times, "stop_tag", "visit_time", "gap_s") == [
+        (str(n), at(600 * n - 630), 120 if n == 2 else 60) for n in (2, 3, 5, 6, 7)
+    ]
+
+
+def test_no_readings_give_no_stop_times(spark, tmp_path):
+    assert queries.matched_stop_times(spark, one_trip(tmp_path, {}, [])).isEmpty()
