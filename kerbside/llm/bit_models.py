@@ -222,24 +222,34 @@ class Mixer:
 
         ``predicted`` holds the table's values at the ``cells_of`` the bytes, lane after lane.
         """
-        chosen = np.repeat(lanes * _GATES, sizes) + _gates(predicted)
-        inputs = (predicted & ~_TRUST_BITS)[..., None].view(np.int8).astype(np.float32)
-
-        weighted = self.weights.take(chosen, axis=1, mode="clip")
-        weighted *= inputs
-        mixed = weighted.sum(axis=0).clip(0.5 - _REFINER_BINS, _REFINER_BINS - 0.5)
-        bins = np.abs(mixed).astype(np.intp)
-        bins += np.repeat(lanes * _REFINER_BINS, 4 * sizes).reshape(-1, 4)
-        surprise = 1 + np.exp(-mixed * self.gains.take(bins, mode="clip"))
-
-        error = (1 - 1 / surprise) * np.float32(rate)
-        inputs *= error * _ODDS_STEP**2
-        # As a complex number, two neighbouring weights are updated at the price of one.
-        places = np.stack([2 * chosen, 2 * chosen + 1], axis=-1).ravel()
-        for own, slope in zip(self.weights, inputs):
-            np.add.at(own.ravel().view(np.complex64), places, slope.ravel().view(np.complex64))
-        np.add.at(self.gains, bins.ravel(), (error * mixed).ravel())
+        chosen = (np.repeat(lanes * _GATES, sizes) + _gates(predicted)).ravel()
+        inputs = (predicted & ~_TRUST_BITS).view(np.int8).astype(np.float32)
+        inputs = inputs.reshape(len(CONTEXTS), -1)
+
+        # Working on one predictor at a time, and in place, keeps the arrays in the cache.
+        mixed, term = np.zeros((2, inputs.shape[1]), np.float32)
+        for own, odds in zip(self.weights, inputs):
+            own.take(chosen, axis=0, out=term.reshape(-1, 4), mode="wrap")
+            mixed += np.multiply(term, odds, out=term)
+        mixed.clip(0.5 - _REFINER_BINS, _REFINER_BINS - 0.5, out=mixed)
+        bins = np.abs(mixed, out=term).astype(np.int32).reshape(2, -1)
+        bins += np.repeat((lanes * _REFINER_BINS).astype(np.int32), 4 * sizes)
+        bins = bins.ravel().astype(np.intp)
+        against = self.gains.take(bins, mode="wrap")
+        against *= np.negative(mixed, out=term)
+        surprise = np.exp(against, out=against) + 1
+
+        error = np.divide(against, surprise, out=against)
+        error *= np.float32(rate)
+        np.add.at(self.gains, bins, np.multiply(error, mixed, out=term))
         by_lane = self.gains.reshape(-1, _REFINER_BINS)
         by_lane[lanes] = by_lane[lanes].clip(0.25, 2)
-        nats = np.log(surprise[0] * surprise[1]).ravel()
+        error *= _ODDS_STEP**2
+        for own, odds in zip(self.weights, inputs):
+            # As a complex number, two neighbouring weights are updated at the price of one.
+            slopes = np.multiply(error, odds, out=term).view(np.complex64).reshape(-1, 2)
+            for pair, slope in zip(own.view(np.complex64).T, slopes.T):
+                np.add.at(pair, chosen, slope)
+
+        nats = np.log(np.multiply(*surprise.reshape(2, -1)))
         return np.add.reduceat(nats, 4 * offsets_of(sizes)[:-1])

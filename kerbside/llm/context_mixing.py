@@ -49,7 +49,7 @@ _CELL = np.dtype(np.uint32)
 _BYTES_PER_TALLY = 1 << 30
 # The predictors' counts are summed in this many pieces.
 _PIECES = 512
-_BYTES_AT_ONCE = 1 << 13
+_BYTES_AT_ONCE = 1 << 14
 _LEARNING_RATE = 0.002
 # The mixer learns after each stretch of a text. Stretches grow, and beyond the length for the full
 # rate it falls in proportion.
