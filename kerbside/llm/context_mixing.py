@@ -114,6 +114,7 @@ class ContextMixingModel:
         table, mixer, extra_bits = self.table, self.mixer, self.extra_bits
 
         def scores(texts: Texts) -> dict:
+            _reuse_freed_memory()
             symbols = Symbols(texts)
             nats = text_costs(table.value, mixer, symbols, extra_bits)
             return {
@@ -182,6 +183,7 @@ def _tally(
                 yield _packed(number, counts=piece)
                 piece.fill(0)
 
+    _reuse_freed_memory()
     counts, tallied = np.zeros(shape, np.uint32), 0
     for batch in filter(len, batches):
         keys = np.concatenate([Symbols(texts).keys for texts in in_chunks(batch["text"])])
@@ -193,6 +195,15 @@ def _tally(
     yield from handed_on()
 
 
+def _reuse_freed_memory() -> None:
+    """Have the worker keep up to 62 MB of freed arrays, rather than fault them in for each chunk.
+
+    The GNU C library keeps twice the largest block under 32 MB that it has seen freed. This block
+    is never touched, so it costs nothing under other allocators.
+    """
+    np.empty(31 * MEGABYTE, np.uint8)
+
+
 def _assembled(pieces: dict[int, bytes], shape: tuple[int, int]) -> np.ndarray:
     table = np.zeros(shape, _CELL)
     for number, packed in pieces.items():
