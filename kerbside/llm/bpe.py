@@ -3,8 +3,8 @@
 Spark splits the texts into words, which are packed into ``WordBlocks``. The blocks' dictionaries
 are partitioned and sorted by word. In one pass over them, a task lists its distinct words, has the
 tokenizer encode each once, and joins the ids to the block positions where the word stands. Doing
-both on one shuffle takes half the disk of a separate table and join. Decoding joins the ids with
-the vocabulary.
+both on one shuffle takes half the disk of a separate table and join. The ids return to their blocks
+in ``parcels``. Decoding joins the ids with the vocabulary.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,7 +13,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -24,11 +23,10 @@ from kerbside.llm.batches import (
     binary_parts,
     for_python,
     gathered,
-    list_parts,
-    lists_of,
     offsets_of,
 )
 from kerbside.llm.frames import unpin
+from kerbside.llm.parcels import opened, parcels_by_block
 from kerbside.llm.tokenizer import (
     WordEncoder,
     joined_ids,
@@ -59,7 +57,7 @@ class BpeCodec:
         by_word = blocks.entries.drop("count").repartition("word").sortWithinPartitions("word")
         encode = partial(_encode_entries, word_encoder(docs.sparkSession, self._tokenizer))
         return blocks.combine(
-            by_word.mapInArrow(encode, "block long, parcel binary"),
+            parcels_by_block(by_word, encode, blocks.block_count),
             _ids_by_position,
             lambda *words: {"ids": joined_ids(*words)},
             "ids array<int>",
@@ -99,38 +97,20 @@ class BpeCodec:
 def _encode_entries(
     encode_words: WordEncoder, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """From entries sorted by word, a parcel per block with its positions and their ids."""
+    """Entries that are sorted by word, with its ``ids`` in place of each word."""
 
     def word_starts(entries: pa.RecordBatch) -> np.ndarray:
         return pc.run_end_encode(entries["word"]).run_ends.to_numpy()[:-1]
 
     for entries in _whole_groups(batches, word_starts):
-        entries = entries.sort_by([("block", "ascending"), ("position", "ascending")])
         words = entries["word"].dictionary_encode()
         ids = encode_words(words.dictionary).take(words.indices)
-        blocks, sizes = np.unique(entries["block"], return_counts=True)
-        bounds, positions = offsets_of(sizes), entries["position"].to_numpy()
-        parcels = [_parcel(positions[a:b], ids[a:b]) for a, b in zip(bounds, bounds[1:])]
-        yield pa.record_batch({"block": blocks, "parcel": pa.array(parcels, pa.binary())})
+        yield entries.drop_columns("word").append_column("ids", ids)
 
 
-def _parcel(positions: np.ndarray, ids: pa.ListArray) -> bytes:
-    """A count, the positions, their numbers of ids and the ids, compressed byte plane by plane."""
-    values, offsets = list_parts(ids)
-    parts = [[len(positions)], np.diff(positions, prepend=0), np.diff(offsets), values]
-    planes = np.concatenate(parts).astype("<i4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes())
-
-
-def _ids_by_position(rows: pa.RecordBatch) -> pa.ListArray:
-    def opened(parcel: bytes) -> tuple[np.ndarray, ...]:
-        planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(4, -1)
-        numbers = np.frombuffer(planes.T.tobytes(), "<i4")
-        steps, sizes, values = np.split(numbers[1:], [numbers[0], 2 * numbers[0]])
-        return np.cumsum(steps), sizes, values
-
-    positions, sizes, values = map(np.concatenate, zip(*map(opened, rows["parcel"].to_pylist())))
-    return lists_of(values, offsets_of(sizes)).take(np.argsort(positions))
+def _ids_by_position(parcels: pa.RecordBatch) -> pa.ListArray:
+    entries = opened(parcels)
+    return entries["ids"].take(np.argsort(entries["position"].to_numpy()))
 
 
 def _whole_groups(

@@ -32,7 +32,6 @@ Arrange = Callable[[pa.RecordBatch], pa.Array]
 Combine = Callable[[pa.Array, np.ndarray, np.ndarray], Mapping[str, Sequence]]
 
 _WORDS_AT_ONCE = 1 << 18
-_BLOCKS_PER_TASK = 1 << 20
 # Version 2 of Parquet stores rising positions and sorted words as differences.
 _DELTA_ENCODED = {"compression": "zstd", "parquet.writer.version": "v2"}
 
@@ -50,6 +49,7 @@ class WordBlocks:
     Attributes:
         entries: Per ``block`` and distinct ``word``, its ``position`` and ``count`` there. Every
             block also lists the empty word, so that one with only empty texts is not lost.
+        block_count: Blocks are numbered below this, with few gaps, and so can be dealt out evenly.
     """
 
     def __init__(
@@ -67,10 +67,17 @@ class WordBlocks:
         given = rows.select(row.alias("row"), words.alias("words"), counted.alias("counted"))
         self._row_field = given.schema["row"]
         pack = partial(_pack, folder=self._folder, split=split, block_bytes=block_bytes)
-        fields = "block long, position int, word string, count long"
+        fields = "attempt long, turn int, position int, word string, count long"
         entries = given.mapInArrow(pack, fields)
         entries.write.options(**_DELTA_ENCODED).parquet(f"{self._folder}/entries")
-        self.entries = spark.read.schema(fields).parquet(f"{self._folder}/entries")
+        stored = spark.read.schema(fields).parquet(f"{self._folder}/entries")
+
+        extent = stored.agg(F.min("attempt"), F.max("attempt"), F.max("turn")).first()
+        first, last, last_turn = (value or 0 for value in extent)
+        self._attempts = range(first, last + 1)
+        self.block_count = len(self._attempts) * (last_turn + 1)
+        block = (F.col("turn") * len(self._attempts) + F.col("attempt") - first).cast("int")
+        self.entries = stored.select(block.alias("block"), "position", "word", "count")
 
     def combine(
         self, found: DataFrame, arrange: Arrange, function: Combine, fields: str
@@ -83,13 +90,14 @@ class WordBlocks:
             function: Gets these values, some of the block's rows as a run of positions, and the
                 offsets that part the rows.
         """
-        folder, results = self._folder, StructType.fromDDL(fields)
+        folder, attempts, results = self._folder, self._attempts, StructType.fromDDL(fields)
         schema = StructType([self._row_field, *results]).toNullable()
         arrow_schema = to_arrow_schema(schema)
 
         def unpack(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values = arrange(pa.concat_batches(list(batches)))
-            with open_file(f"{folder}/{key[0].as_py()}") as file:
+            turn, task = divmod(key[0].as_py(), len(attempts))
+            with open_file(f"{folder}/{attempts[task]}-{turn}") as file:
                 block = pq.ParquetFile(file)
                 for number in range(block.num_row_groups):
                     (part,) = block.read_row_group(number, use_threads=False).to_batches()
@@ -98,7 +106,7 @@ class WordBlocks:
                     yield pa.record_batch(columns).select(schema.names).cast(arrow_schema)
 
         # A block is far more work than its few bytes suggest, so its tasks must not be merged.
-        by_block = found.repartition(shuffle_partitions(found), "block").groupBy("block")
+        by_block = found.repartitionById(shuffle_partitions(found), "block").groupBy("block")
         combined = by_block.applyInArrow(unpack, schema)
         return unpin(combined, **{name: F.col(name) for name in results.names})
 
@@ -116,10 +124,11 @@ def _pack(
         return pa.record_batch(given | derived | {"words": words})
 
     # Blocks are named after the attempt, so a retried task never mixes its files with old ones.
-    first = TaskContext.get().taskAttemptId() * _BLOCKS_PER_TASK
-    for block, run in enumerate(runs_of(map(coded, filter(len, batches)), block_bytes), first):
-        entries = _write_block(run, f"{folder}/{block}")
-        entries = entries.add_column(0, "block", [np.full(len(entries), block)])
+    attempt = TaskContext.get().taskAttemptId()
+    for turn, run in enumerate(runs_of(map(coded, filter(len, batches)), block_bytes)):
+        entries = _write_block(run, f"{folder}/{attempt}-{turn}")
+        entries = entries.add_column(0, "attempt", [np.full(len(entries), attempt, np.int64)])
+        entries = entries.add_column(1, "turn", [np.full(len(entries), turn, np.int32)])
         yield from entries.to_batches(max_chunksize=1 << 16)
 
 

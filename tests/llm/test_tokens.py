@@ -7,12 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
-from kerbside.llm import queries
+from kerbside.llm import parcels, queries
 from kerbside.llm.bpe import BpeCodec
 from kerbside.llm.token_store import TokenShard, TokenStore
 from kerbside.llm.tokenizer import CachingEncoder, load_tokenizer, word_encoder
 from kerbside.llm.wavelet import WaveletMatrix
+from kerbside.llm.word_blocks import WordBlocks
 from tests.llm.corpora import documents, prose, read_rows, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan, records, tuples
 
@@ -118,6 +120,51 @@ def test_the_word_table_gives_the_library_ids_across_many_blocks(spark, set_conf
     assert {(row["word"], row["row"], row["a.b"]) for row in found} == {("word", "row", "a.b")}
 
 
+def test_ids_reach_their_blocks_over_several_legs(spark, set_conf, monkeypatch, tokenizer):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
+    texts = [*tricky_texts(900), None]
+    found = records(BpeCodec().encode(documents(spark, texts), block_bytes=1).sort("doc_id"))
+    assert [row["ids"] for row in found] == library_ids(tokenizer, texts)
+
+
+def test_parcels_do_not_multiply_with_the_blocks(spark, set_conf):
+    blocks, words = 5000, 40
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", blocks)
+    # Every batch holds one entry for each block.
+    entries = spark.range(blocks * words, numPartitions=4).selectExpr(
+        f"int(id % {blocks}) block",
+        f"int(id div {blocks}) position",
+        "array_repeat(int(id), int(id % 3)) ids",
+    )
+    (given,) = entries.toArrow().combine_chunks().to_batches()
+    assert len(parcels.packed(given[:blocks], parcels.range_spans(blocks)[0])) <= parcels.FAN_OUT
+
+    arrived = parcels.parcels_by_block(entries, iter, blocks).toArrow().combine_chunks()
+    assert len(arrived) <= 2 * blocks
+    found = parcels.opened(arrived.to_batches()[0])
+    in_order = found.sort_by([("position", "ascending"), ("block", "ascending")])
+    assert in_order.to_pydict() == given.to_pydict()
+    for parcel in arrived.to_batches(max_chunksize=1):
+        assert parcels.opened(parcel)["block"].unique() == parcel["block"]
+
+
+def test_blocks_are_dealt_evenly_round_the_tasks(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    rows, word = spark.range(24, numPartitions=4), F.array(F.col("id").cast("string"))
+    blocks = WordBlocks(rows, word, F.struct("id"), block_bytes=1)
+    assert blocks.block_count == 24
+    combined = blocks.combine(
+        blocks.entries,
+        lambda entries: entries.sort_by("position")["word"],
+        lambda words, positions, _: {"word": words.take(positions)},
+        "word string",
+    )
+    found = tuples(combined.withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(n, str(n)) for n in range(24)]
+    assert sorted(row[2] for row in found) == sorted([*range(8)] * 3)
+
+
 def test_any_ids_decode_as_in_the_library_without_a_shuffle(spark, tokenizer):
     draw = random.Random(0)
     lists = [draw.choices(range(draw.choice([256, 50_300])), k=n % 30) for n in range(400)]
