@@ -1,10 +1,15 @@
 """Running totals over a whole table in a given order, without a global window."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.partitioning import shuffle_partitions
-from kerbside.sources.scratch import materialize
+from kerbside.sources.scratch import materialize, materialize_and_measure
+
+# This bounds the list of borders that every task holds. Beyond it, ranges grow instead.
+_MAX_RANGES = 1 << 18
 
 
 def with_prefix_sums(rows: DataFrame, order: Column, **amounts: Column) -> DataFrame:
@@ -21,16 +26,41 @@ def with_prefix_sums(rows: DataFrame, order: Column, **amounts: Column) -> DataF
     keyed = rows.withColumns({"_key": order, **amounts})
     ranges = _ranges(keyed.select("_key", *amounts), count, list(amounts))
 
+    placed = _with_range(keyed, ranges, count)
+    within = Window.partitionBy("_range")
+    own = F.get(ranges, F.col("_range"))
+    sums = {name: own[name] + _sum_before(name, within) for name in amounts}
+    return placed.repartitionById(count, "_range").withColumns(sums).drop("_key", "_range")
+
+
+def sorted_in_even_ranges(rows: DataFrame, order: Column, size: Column, target: int) -> DataFrame:
+    """Sort rows into partitions of nearly equal total ``size``, each about ``target`` or less.
+
+    Spark's own ranges hold equal numbers of rows, however large those are. Here the borders come
+    from prefix sums over the keys and sizes alone. Rows with equal keys stay together. The
+    partitions are a multiple of the cores, so that none idles in the last wave.
+    """
+    per_key = rows.groupBy(order.alias("key")).agg(F.sum(size).alias("size"))
+    sizes, measured = materialize_and_measure(per_key, total=F.sum("size"))
+    total, cores = measured["total"] or 1, rows.sparkSession.sparkContext.defaultParallelism
+    count = min(cores * math.ceil(total / target / cores), _MAX_RANGES)
+
+    middle = F.col("offset") + F.col("size") / 2
+    laid_out = with_prefix_sums(sizes, F.col("key"), offset=F.col("size"))
+    starts = laid_out.groupBy(F.floor(middle * count / (total + 1))).agg(F.min("key").alias("_key"))
+    placed = _with_range(rows.withColumn("_key", order), _listed(starts.select("_key")), count)
+    in_order = placed.repartitionById(count, "_range").sortWithinPartitions("_key")
+    return in_order.drop("_key", "_range")
+
+
+def _with_range(keyed: DataFrame, ranges: Column, count: int) -> DataFrame:
+    """Add ``_range``: the last of at most ``count`` ranges that starts at or before ``_key``."""
     placed = keyed.withColumn("_range", F.lit(0))
     for power in reversed(range((count - 1).bit_length())):
         further = F.col("_range") + (1 << power)
         reached = F.col("_key") >= F.get(ranges, further)["_key"]
         placed = placed.withColumn("_range", F.when(reached, further).otherwise(F.col("_range")))
-
-    within = Window.partitionBy("_range")
-    own = F.get(ranges, F.col("_range"))
-    sums = {name: own[name] + _sum_before(name, within) for name in amounts}
-    return placed.repartitionById(count, "_range").withColumns(sums).drop("_key", "_range")
+    return placed
 
 
 def _ranges(keyed: DataFrame, count: int, names: list[str]) -> Column:
@@ -42,6 +72,10 @@ def _ranges(keyed: DataFrame, count: int, names: list[str]) -> Column:
     )
     across = Window.partitionBy()
     starts = totals.select("_key", *(_sum_before(name, across).alias(name) for name in names))
+    return _listed(starts)
+
+
+def _listed(starts: DataFrame) -> Column:
     listed = starts.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("ranges"))
     return materialize(listed).scalar()
 

@@ -9,7 +9,6 @@ A shard file is a checksummed Zstandard frame around an Arrow stream of one row,
 It is written last, and files that it does not name are leftovers of retried tasks.
 """
 
-import math
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -30,19 +29,20 @@ from kerbside.llm.batches import (
     slices,
     use_small_batches,
 )
-from kerbside.llm.prefix_sums import with_prefix_sums
+from kerbside.llm.prefix_sums import sorted_in_even_ranges, with_prefix_sums
+from kerbside.llm.sharding import ID_BYTES
 from kerbside.llm.storage import empty_folder, new_file, open_file
 from kerbside.llm.tokenizer import CachingEncoder, load_tokenizer, word_encoder
 from kerbside.llm.wavelet import BitPlane, WaveletMatrix
-from kerbside.operators.partitioning import estimated_bytes, shuffle_partitions
+from kerbside.operators.partitioning import shuffle_partitions
 from kerbside.sources.files import SharedPath
 from kerbside.sources.scratch import materialize
 
 END_ID = 0
 
 _MANIFEST_FIELDS = "file string, start long, n_tokens long, n_documents long"
-# Long tasks get more out of their cache of words.
-_TASK_BYTES = 64 * MEGABYTE
+# The text that a task encodes. Long tasks get more out of their cache of words.
+_TASK_BYTES = 128 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -117,10 +117,8 @@ class TokenStore:
 
         text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
         rows = docs.select(F.col("doc_id").cast("long"), text, F.xxhash64("text").alias("tie"))
-        by_size = min(math.ceil(estimated_bytes(rows) / _TASK_BYTES), shuffle_partitions(rows))
-        tasks = max(by_size, spark.sparkContext.defaultParallelism)
-        order = ("doc_id", "tie")
-        ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        size = F.octet_length("text") + ID_BYTES
+        ordered = sorted_in_even_ranges(rows, F.struct("doc_id", "tie"), size, _TASK_BYTES)
         shards = ordered.mapInArrow(write_shards, "file string, n_tokens long, n_documents long")
         manifest = with_prefix_sums(materialize(shards), F.col("file"), start=F.col("n_tokens"))
         manifest.hint("rebalance").write.parquet(f"{target}/manifest")
