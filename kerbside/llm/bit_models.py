@@ -6,7 +6,7 @@ it. Predictions are handled as log-odds in favour of the bit that really came. M
 are odd functions of them, so the two values of a bit always have probabilities that add up to 1.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -116,23 +116,23 @@ def cells_of(keys: np.ndarray, extra_bits: int) -> np.ndarray:
     return cells.view(np.int64)
 
 
-def add_counts(counts: np.ndarray, keys: np.ndarray, extra_bits: int) -> None:
-    """Count both nibbles of every key under each of their contexts."""
-    for some, times in _distinct(keys):
-        np.add.at(counts, cells_of(some, extra_bits).ravel(), np.tile(times, 2 * len(CONTEXTS)))
+def add_counts(counts: np.ndarray, keys: np.ndarray, times: np.ndarray, extra_bits: int) -> None:
+    """Count both nibbles of every key, so many ``times``, under each of their contexts."""
+    np.add.at(counts, cells_of(keys, extra_bits).ravel(), np.tile(times, 2 * len(CONTEXTS)))
 
 
-def add_patterns(counts: np.ndarray, keys: np.ndarray, levels: np.ndarray, extra_bits: int) -> None:
+def add_patterns(
+    counts: np.ndarray, keys: np.ndarray, times: np.ndarray, levels: np.ndarray, extra_bits: int
+) -> None:
     """Count every bit of every key under its set of weights and the pattern of its ``levels``."""
-    for some, times in _distinct(keys):
-        predicted = levels.take(cells_of(some, extra_bits), mode="clip")
-        own = (predicted >> 1) & _LEVEL_BITS
-        # From the lowest byte up, a cell's number holds four levels and then the set of weights.
-        cells = np.zeros((2, len(some), 4, 4), np.uint8)
-        cells[..., 0], cells[..., 1] = (own[0::2] | own[1::2] << 4)[..., None].view(np.uint8)
-        sets = _gates(predicted) * np.uint32(0x04040404) + np.uint32(0x03020100)
-        cells[..., 2] = sets[..., None].view(np.uint8)
-        np.add.at(counts, cells.view("<u4").ravel().astype(np.intp), np.tile(times.repeat(4), 2))
+    predicted = levels.take(cells_of(keys, extra_bits), mode="clip")
+    own = (predicted >> 1) & _LEVEL_BITS
+    # From the lowest byte up, a cell's number holds four levels and then the set of weights.
+    cells = np.zeros((2, len(keys), 4, 4), np.uint8)
+    cells[..., 0], cells[..., 1] = (own[0::2] | own[1::2] << 4)[..., None].view(np.uint8)
+    sets = _gates(predicted) * np.uint32(0x04040404) + np.uint32(0x03020100)
+    cells[..., 2] = sets[..., None].view(np.uint8)
+    np.add.at(counts, cells.view("<u4").ravel().astype(np.intp), np.tile(times.repeat(4), 2))
 
 
 def best_weights(counts: np.ndarray) -> np.ndarray:
@@ -179,13 +179,6 @@ def _table(counts: np.ndarray, left_out: int, encode: Callable) -> np.ndarray:
     return table.view(np.uint32).ravel()
 
 
-def _distinct(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct keys and how often each occurs, in portions that fit the processor's cache."""
-    keys, times = np.unique(keys, return_counts=True)
-    cuts = range(1 << 12, len(keys), 1 << 12)
-    return zip(np.split(keys, cuts), np.split(times.astype(np.uint32), cuts))
-
-
 def _gates(predicted: np.ndarray) -> np.ndarray:
     trust = np.bitwise_count(predicted[-2:] & _TRUST_BITS)
     gates = 2 * (trust[0] * _TRUST_LEVELS + trust[1])

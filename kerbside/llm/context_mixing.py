@@ -4,9 +4,10 @@ Four hashed-context predictors each give the odds of the next bit, from counts o
 text. A logistic mixer combines them with the set of weights that a gate selects by how well the
 long contexts are known, and an adaptive map refines the result.
 
-Training is two passes that shuffle only tallies. The first counts the nibbles in each context. The
-second counts, for every bit, what the predictors would have said had they not seen it. From those
-sums, a task per set of weights finds the set that codes the whole corpus best.
+Training reads the texts once, and stores how often each byte follows each history. Two passes over
+those counts shuffle only tallies. The first counts the nibbles in each context. The second counts,
+for every bit, what the predictors would have said had they not seen it. From those sums, a task per
+set of weights finds the set that codes the whole corpus best.
 
 Weights and map keep learning while a text is read, from every byte once it has been paid for. They
 start afresh with each text, so its score is a true probability that depends on no other row.
@@ -23,6 +24,7 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from kerbside.llm import key_counts
 from kerbside.llm.batches import MEGABYTE, scanned_for_python, slices
 from kerbside.llm.bit_models import (
     NIBBLES,
@@ -41,6 +43,7 @@ from kerbside.llm.bit_models import (
 from kerbside.llm.frames import text_bytes, with_fields
 from kerbside.llm.texts import TextMeasures, Texts, in_chunks
 from kerbside.operators.partitioning import shuffle_partitions
+from kerbside.sources.scratch import materialize
 
 TABLE_BYTES = 72 * MEGABYTE
 
@@ -57,8 +60,8 @@ _FIRST_STRETCH = 128
 _FULL_RATE_STRETCH = 256
 _LONGEST_STRETCH = 8192
 
-# Adds to an array of counts what it finds in the keys of some ``Symbols``.
-Tally = Callable[[np.ndarray, np.ndarray], None]
+# Adds to an array of counts what it finds in keys of ``Symbols`` that each occur so many times.
+Tally = Callable[[np.ndarray, np.ndarray, np.ndarray], None]
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,8 @@ class ContextMixingModel:
         """Train the predictors and the mixer on every bit of every ``text``.
 
         The same texts give the same model, in any order. Without documents, every byte costs eight
-        bits.
+        bits. The counted histories wait in the shared folder. For prose they are smaller than the
+        texts; for random characters, several times larger.
 
         Args:
             table_bytes: The most that the predictors' table may take, on the driver and in every
@@ -83,14 +87,15 @@ class ContextMixingModel:
         """
         extra_bits, context = extra_bits_for(table_bytes), docs.sparkSession.sparkContext
         texts = scanned_for_python(docs).select(text_bytes().alias("text"))
+        counted = materialize(texts.mapInArrow(_counted_keys, key_counts.FIELDS))
         shape = (_PIECES, _cell_count(extra_bits) // _PIECES)
         count = partial(add_counts, extra_bits=extra_bits)
-        pieces = _summed(texts, count, shape, odds=predictor_table, levels=held_out_levels)
+        pieces = _summed(counted, count, shape, odds=predictor_table, levels=held_out_levels)
 
         levels = context.broadcast(_assembled(pieces["levels"], shape))
         fitted = _summed(
-            texts,
-            lambda counts, keys: add_patterns(counts, keys, levels.value, extra_bits),
+            counted,
+            lambda counts, keys, times: add_patterns(counts, keys, times, levels.value, extra_bits),
             (WEIGHT_SETS, PATTERNS),
             weights=best_weights,
         )
@@ -150,12 +155,18 @@ def text_costs(table: np.ndarray, start: Mixer, symbols: Symbols, extra_bits: in
     return nats
 
 
+def _counted_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _reuse_freed_memory()
+    chunks = (texts for batch in filter(len, batches) for texts in in_chunks(batch["text"]))
+    return key_counts.counted_rows(Symbols(texts).keys for texts in chunks)
+
+
 def _summed(
-    texts: DataFrame, tally: Tally, shape: tuple[int, int], **results: Callable
+    counted: DataFrame, tally: Tally, shape: tuple[int, int], **results: Callable
 ) -> dict[str, dict[int, bytes]]:
-    """Tally all texts into an array, and apply some functions to each row that is not blank.
+    """Tally all keys into an array, and apply some functions to each row that is not blank.
 
-    Every task tallies its own texts. The tallies are added up and handed to the functions row by
+    Every task tallies its own keys. The tallies are added up and handed to the functions row by
     row, so the corpus's counts never meet on one machine. The arrays that the functions return come
     back packed, by name and row.
     """
@@ -167,8 +178,8 @@ def _summed(
                 total += _unpacked(counts)
         yield _packed(key[0].as_py(), **{name: result(total) for name, result in results.items()})
 
-    tallies = texts.mapInArrow(partial(_tally, tally, shape), "piece int, counts binary")
-    by_piece = tallies.repartitionById(shuffle_partitions(texts), "piece").groupBy("piece")
+    tallies = counted.mapInArrow(partial(_tally, tally, shape), "piece int, counts binary")
+    by_piece = tallies.repartitionById(shuffle_partitions(counted), "piece").groupBy("piece")
     fields = ", ".join(["piece int", *(f"{name} binary" for name in results)])
     rows = by_piece.applyInArrow(finish, fields).collect()
     return {name: {row["piece"]: row[name] for row in rows} for name in results}
@@ -185,13 +196,13 @@ def _tally(
 
     _reuse_freed_memory()
     counts, tallied = np.zeros(shape, np.uint32), 0
-    for batch in filter(len, batches):
-        keys = np.concatenate([Symbols(texts).keys for texts in in_chunks(batch["text"])])
-        if tallied + len(keys) > _BYTES_PER_TALLY:
+    for keys, times in key_counts.keys_and_counts(batches):
+        size = int(times.sum())
+        if tallied + size > _BYTES_PER_TALLY:
             yield from handed_on()
             tallied = 0
-        tally(counts.ravel(), keys)
-        tallied += len(keys)
+        tally(counts.ravel(), keys, times)
+        tallied += size
     yield from handed_on()
 
 

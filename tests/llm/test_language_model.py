@@ -186,7 +186,8 @@ def test_base_scores_pass_clashing_columns_through(spark):
 
 
 def test_no_count_is_lost_when_a_task_hands_on_its_tally_early(monkeypatch):
-    batches = [pa.record_batch({"text": [prose(seed).encode()]}) for seed in range(3)]
+    texts = [pa.record_batch({"text": [prose(seed).encode()]}) for seed in range(3)]
+    batches = [batch for own in texts for batch in context_mixing._counted_keys([own])]
 
     def tallies() -> list[dict]:
         count, cells = partial(bit_models.add_counts, extra_bits=0), context_mixing._cell_count(0)
