@@ -231,6 +231,10 @@ class Mixer:
         against = self.gains.take(bins, mode="wrap")
         against *= np.negative(mixed, out=term)
         surprise = np.exp(against, out=against) + 1
+        nats = np.log(np.multiply(*surprise.reshape(2, -1)))
+        costs = np.add.reduceat(nats, 4 * offsets_of(sizes)[:-1])
+        if rate == 0:
+            return costs
 
         error = np.divide(against, surprise, out=against)
         error *= np.float32(rate)
@@ -243,6 +247,4 @@ class Mixer:
             slopes = np.multiply(error, odds, out=term).view(np.complex64).reshape(-1, 2)
             for pair, slope in zip(own.view(np.complex64).T, slopes.T):
                 np.add.at(pair, chosen, slope)
-
-        nats = np.log(np.multiply(*surprise.reshape(2, -1)))
-        return np.add.reduceat(nats, 4 * offsets_of(sizes)[:-1])
+        return costs

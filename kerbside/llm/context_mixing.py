@@ -143,14 +143,17 @@ def text_costs(table: np.ndarray, start: Mixer, symbols: Symbols, extra_bits: in
     lengths = np.diff(symbols.offsets)
     mixer, nats = start.copies(len(lengths)), np.zeros(len(lengths))
     done, stretch = 0, _FIRST_STRETCH
-    while len(active := np.flatnonzero(lengths > done)):
-        sizes = np.minimum(lengths[active] - done, stretch)
+    while (left := lengths - done).max(initial=0) > 0:
         rate = _LEARNING_RATE * min(1, _FULL_RATE_STRETCH / stretch)
-        for part in slices(sizes, _BYTES_AT_ONCE):
-            lanes, starts = active[part], symbols.offsets[active[part]] + done
-            keys = [symbols.keys[at : at + size] for at, size in zip(starts, sizes[part])]
-            predicted = table.take(cells_of(np.concatenate(keys), extra_bits), mode="clip")
-            nats[lanes] += mixer.code(predicted, lanes, sizes[part], rate)
+        going_on, ending = left > stretch, (0 < left) & (left <= stretch)
+        # A lane is discarded after its last stretch, so nothing would use what it learnt there.
+        for active, own_rate in ((np.flatnonzero(going_on), rate), (np.flatnonzero(ending), 0)):
+            sizes = np.minimum(left[active], stretch)
+            for part in slices(sizes, _BYTES_AT_ONCE):
+                lanes, starts = active[part], symbols.offsets[active[part]] + done
+                keys = [symbols.keys[at : at + size] for at, size in zip(starts, sizes[part])]
+                predicted = table.take(cells_of(np.concatenate(keys), extra_bits), mode="clip")
+                nats[lanes] += mixer.code(predicted, lanes, sizes[part], own_rate)
         done, stretch = done + stretch, min(stretch + _FIRST_STRETCH, _LONGEST_STRETCH)
     return nats
 
