@@ -92,7 +92,7 @@ class ContextMixingModel:
         count = partial(add_counts, extra_bits=extra_bits)
         pieces = _summed(counted, count, shape, odds=predictor_table, levels=held_out_levels)
 
-        levels = context.broadcast(_assembled(pieces["levels"], shape))
+        levels = context.broadcast(_CopiedOnArrival(_assembled(pieces["levels"], shape)))
         fitted = _summed(
             counted,
             lambda counts, keys, times: add_patterns(counts, keys, times, levels.value, extra_bits),
@@ -101,7 +101,7 @@ class ContextMixingModel:
         )
         levels.destroy()
         weights = {number: _unpacked(own, np.float64) for number, own in fitted["weights"].items()}
-        table = context.broadcast(_assembled(pieces["odds"], shape))
+        table = context.broadcast(_CopiedOnArrival(_assembled(pieces["odds"], shape)))
         return cls(table, Mixer.starting_from(weights), extra_bits)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -218,6 +218,16 @@ def _reuse_freed_memory() -> None:
     np.empty(31 * MEGABYTE, np.uint8)
 
 
+@dataclass(frozen=True)
+class _CopiedOnArrival:
+    """Unpickles as a copy of an array. NumPy puts copies on huge pages, which speed up lookups."""
+
+    cells: np.ndarray
+
+    def __reduce__(self) -> tuple:
+        return np.array, (self.cells,)
+
+
 def _assembled(pieces: dict[int, bytes], shape: tuple[int, int]) -> np.ndarray:
     table = np.zeros(shape, _CELL)
     for number, packed in pieces.items():
