@@ -33,6 +33,16 @@ def scanned_for_python(rows: DataFrame) -> DataFrame:
     return rows if len(rows.inputFiles()) >= cores else spread_if_small(rows)
 
 
+def release_memory() -> None:
+    """Give the system back what this worker has freed.
+
+    Arrow and NumPy have an allocator each, and neither reuses what the other keeps. A worker
+    outlives its tasks, so it would otherwise hold the peaks of both, from all its earlier jobs.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def runs_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
     """Consecutive batches in lists that end as soon as they hold ``size`` bytes."""
     run, held = [], 0

@@ -24,6 +24,7 @@ from kerbside.llm.batches import (
     for_python,
     gathered,
     offsets_of,
+    release_memory,
 )
 from kerbside.llm.frames import unpin
 from kerbside.llm.parcels import opened, parcels_by_block
@@ -119,6 +120,7 @@ def _whole_groups(
     """The same rows in batches that are cut only where a group of adjacent rows starts."""
     held = []
     for batch in gathered(batches, 4 * MEGABYTE):
+        release_memory()
         starts = starts_of(batch)
         if len(starts) and (held or starts[-1]):
             yield pa.concat_batches([*held, batch[: starts[-1]]])
@@ -126,6 +128,7 @@ def _whole_groups(
         held.append(batch)
     if held:
         yield pa.concat_batches(held)
+    release_memory()
 
 
 def _string_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

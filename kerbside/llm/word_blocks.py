@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbside.llm.batches import MEGABYTE, list_parts, lists_of, offsets_of, runs_of, slices
+from kerbside.llm.batches import (
+    MEGABYTE,
+    list_parts,
+    lists_of,
+    offsets_of,
+    release_memory,
+    runs_of,
+    slices,
+)
 from kerbside.llm.frames import unpin
 from kerbside.llm.storage import empty_folder, new_file, open_file
 from kerbside.operators.partitioning import shuffle_partitions
@@ -96,6 +104,7 @@ class WordBlocks:
 
         def unpack(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values = arrange(pa.concat_batches(list(batches)))
+            release_memory()
             turn, task = divmod(key[0].as_py(), len(attempts))
             with open_file(f"{folder}/{attempts[task]}-{turn}") as file:
                 block = pq.ParquetFile(file)
@@ -104,6 +113,8 @@ class WordBlocks:
                     columns = dict(zip(part.column_names, part.columns))
                     columns |= function(values, *list_parts(part["positions"]))
                     yield pa.record_batch(columns).select(schema.names).cast(arrow_schema)
+            del values
+            release_memory()
 
         # A block is far more work than its few bytes suggest, so its tasks must not be merged.
         by_block = found.repartitionById(shuffle_partitions(found), "block").groupBy("block")
@@ -125,8 +136,12 @@ def _pack(
 
     # Blocks are named after the attempt, so a retried task never mixes its files with old ones.
     attempt = TaskContext.get().taskAttemptId()
+    release_memory()
     for turn, run in enumerate(runs_of(map(coded, filter(len, batches)), block_bytes)):
+        release_memory()
         entries = _write_block(run, f"{folder}/{attempt}-{turn}")
+        run.clear()
+        release_memory()
         entries = entries.add_column(0, "attempt", [np.full(len(entries), attempt, np.int64)])
         entries = entries.add_column(1, "turn", [np.full(len(entries), turn, np.int32)])
         yield from entries.to_batches(max_chunksize=1 << 16)
@@ -136,6 +151,7 @@ def _write_block(run: list[pa.RecordBatch], uri: str) -> pa.Table:
     """Store batches under one dictionary, the frequent words first, and return its entries."""
     own_words = [batch["words"].values.dictionary.cast(pa.binary()) for batch in run]
     merged = pa.concat_arrays([*own_words, pa.array([b""])]).dictionary_encode()
+    release_memory()
     numbers = np.split(merged.indices.to_numpy(), np.cumsum(list(map(len, own_words))))
     uses, counts = np.zeros((2, len(merged.dictionary)), np.int64)
     for batch, number in zip(run, numbers):
@@ -149,6 +165,7 @@ def _write_block(run: list[pa.RecordBatch], uri: str) -> pa.Table:
     order = pc.sort_indices(entries, [("uses", "descending"), ("word", "ascending")]).to_numpy()
     position = np.empty(len(order), np.int32)
     position[order] = np.arange(len(order))
+    release_memory()
 
     carried = run[0].drop_columns(["words", "counted"]).schema
     schema = carried.append(pa.field("positions", pa.list_(pa.int32())))
