@@ -1,10 +1,14 @@
 """What every node can reach within a limit, by searching from all nodes at once.
 
-A search stops at the limit, so it stays near its origin and seldom leaves that block. Labels are
-held only for the pairs that are within reach, never in a table of all nodes by all nodes.
+A search stops at the limit, so it stays near its origin. Each block of the graph therefore first
+finds its *surroundings*, the edges within reach of any of its nodes, by one search from all of them
+together. A task that holds those can finish the searches of the block's nodes on its own, and hands
+the pairs on as it finds them: they are neither stored nor shuffled. Only where the surroundings are
+too many for a task do the single searches cross the borders step by step.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -13,26 +17,125 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.graph.adjacency import Adjacency
-from kerbside.operators.graph.blocks import BlockedGraph
+from kerbside.operators.graph.blocks import MIN_BLOCKS, BlockedGraph
+from kerbside.operators.joins import look_up
 from kerbside.session import group_limit
+from kerbside.sources.scratch import materialize
 
 _SEARCH = ["block", "batch"]
 _NO_PAIR = np.iinfo(np.int64).max
 _EDGES_AT_ONCE = 1 << 19
+_PAIRS_AT_ONCE = 1 << 22
+_ROWS_PER_BATCH = 1 << 16
+# Blocks are cut so that a task has room for surroundings of this many times their size.
+_ROOM = 4
 
 
 def within_reach(edges: DataFrame, limit: int) -> DataFrame:
     """Each ``origin`` and every other ``node`` whose least ``cost`` from it is within the limit.
 
-    ``edges`` are as for ``least_labels``, without its optional columns. The origins are dealt into
-    batches, each a task of its own per block: the more, the more there is within reach.
+    ``edges`` are as for ``least_labels``, without its optional columns.
     """
-    graph = BlockedGraph.cut(edges.select("src", "dst", "cost", "place"))
-    batches = _batches_for(graph, limit)
-    starts = graph.homes.select(
+    spark, edges = edges.sparkSession, edges.select("src", "dst", "cost", "place")
+    blocks, batches = _blocks_and_batches(edges, limit)
+    graph = BlockedGraph.cut(edges, blocks)
+    around = materialize(_surroundings(graph, edges, limit, batches))
+    too_many = F.when(F.col("count") > group_limit(spark), F.col("block"))
+    crowded = around.groupBy("block").count().agg(F.collect_set(too_many)).first()[0]
+
+    found = (
+        around.where(~F.col("block").isin(crowded))
+        .repartitionById(blocks, "block")
+        .mapInArrow(partial(_search_around, limit), "origin string, node string, cost long")
+    )
+    if not crowded:
+        return found
+    origins = graph.homes.where(F.col("block").isin(crowded)).withColumn("origin", F.col("node"))
+    labels = _spread(graph, origins, limit, _batches_for(graph, limit))
+    reached = labels.where(F.col("node") != F.col("origin"))
+    return found.union(reached.groupBy("origin", "node").agg(F.min("cost")))
+
+
+def _blocks_and_batches(edges: DataFrame, limit: int) -> tuple[int, int]:
+    """How many blocks to cut, and in how many batches to search for their surroundings."""
+    spark = edges.sparkSession
+    count, nodes, cost = edges.agg(
+        F.count("*"), F.approx_count_distinct("src"), F.greatest(F.avg("cost"), F.lit(1.0))
+    ).first()
+    most = group_limit(spark)
+    blocks = max(MIN_BLOCKS, spark.sparkContext.defaultParallelism, math.ceil(_ROOM * count / most))
+    width = math.sqrt(nodes / blocks) + 4 * limit / cost
+    return blocks, max(1, math.ceil(min(width**2, nodes) / most))
+
+
+def _surroundings(graph: BlockedGraph, edges: DataFrame, limit: int, batches: int) -> DataFrame:
+    """Per ``block``, the edges that its nodes can afford, and whether they leave its ``own``."""
+    together = graph.homes.withColumn("origin", F.col("block"))
+    nearest = (
+        _spread(graph, together, limit, batches)
+        .groupBy("origin", F.col("node").alias("src"))
+        .agg(F.min("cost").alias("spent"), F.min("block").alias("home"))
+    )
+    own = (F.col("home") == F.col("origin")).alias("own")
+    return (
+        look_up(edges, nearest, "src")
+        .where(F.col("spent") + F.col("cost") <= limit)
+        .select(F.col("origin").alias("block"), "src", "dst", "cost", own)
+    )
+
+
+def _search_around(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The least costs from a block's own nodes, found for a few origins at a time.
+
+    Pair (origin, node) is ``origin * n + node``, with those few origins numbered from 0.
+    """
+    if not (batches := list(batches)):
+        return
+    edges = pa.Table.from_batches(batches)
+    nodes = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
+    (src, dst), n = np.split(nodes.indices.to_numpy().astype(np.int64), 2), len(nodes.dictionary)
+    adjacency, stride, length = Adjacency(src, n), dst - src, edges["cost"].to_numpy()
+    own = np.unique(src[edges["own"].to_numpy()])
+    at_once = max(1, min(len(own), _PAIRS_AT_ONCE // n))
+    best = np.full(at_once * n, _NO_PAIR)
+
+    for first in range(0, len(own), at_once):
+        origins = own[first : first + at_once]
+        pairs, lowered = np.arange(len(origins)) * n + origins, []
+        best[pairs] = 0
+        while pairs.size:
+            ahead, at = [], pairs % n
+            for some in adjacency.portions(at, _EDGES_AT_ONCE):
+                edge, owner = adjacency.leaving(at[some])
+                tail = pairs[some][owner]
+                head, total = tail + stride[edge], best[tail] + length[edge]
+                (lower,) = np.nonzero((total <= limit) & (total < best[head]))
+                np.minimum.at(best, head[lower], total[lower])
+                ahead.append(head[lower])
+            lowered.append(pairs := _distinct(ahead))
+
+        pairs = _distinct(lowered)
+        for start in range(0, len(pairs), _ROWS_PER_BATCH):
+            some = pairs[start : start + _ROWS_PER_BATCH]
+            names = map(nodes.dictionary.take, (origins[some // n], some % n))
+            yield pa.record_batch([*names, pa.array(best[some])], ["origin", "node", "cost"])
+        best[pairs] = best[np.arange(len(origins)) * n + origins] = _NO_PAIR
+
+
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    pairs = np.sort(np.concatenate(parts))
+    return np.concatenate([pairs[:1], pairs[1:][pairs[1:] != pairs[:-1]]])
+
+
+def _spread(graph: BlockedGraph, origins: DataFrame, limit: int, batches: int) -> DataFrame:
+    """Search across the blocks from some ``homes``, each under the name of its ``origin``.
+
+    The origins are dealt into batches, each a task of its own per block.
+    """
+    starts = origins.select(
         "block",
-        F.pmod(F.hash("node"), F.lit(batches)).alias("batch"),
-        F.col("node").alias("origin"),
+        F.pmod(F.hash("origin"), F.lit(batches)).alias("batch"),
+        "origin",
         "node",
         F.lit(0).cast("long").alias("cost"),
         F.lit(True).alias("offer"),
@@ -44,8 +147,7 @@ def within_reach(edges: DataFrame, limit: int) -> DataFrame:
         pairs = per_batch.groupBy(*_SEARCH).cogroup(labels.groupBy(*_SEARCH))
         return pairs.applyInArrow(settle_block, labels.schema)
 
-    reached = graph.settle(starts, step).where(F.col("node") != F.col("origin"))
-    return reached.groupBy("origin", "node").agg(F.min("cost").alias("cost"))
+    return graph.settle(starts, step)
 
 
 def _batches_for(graph: BlockedGraph, limit: int) -> int:

@@ -168,3 +168,19 @@ def test_a_step_opens_only_the_blocks_with_work(spark, small_sample, set_conf, m
     monkeypatch.setattr(BlockedGraph, "settle", watched)
     query(spark, small_sample)
     assert len(set().union(*steps)) > 1
+
+
+def test_reach_stores_labels_per_block_and_not_per_origin(spark, monkeypatch):
+    settle, stored = BlockedGraph.settle, []
+
+    def watched(graph, offers, step):
+        state = settle(graph, offers, step)
+        stored.append(state.count())
+        return state
+
+    monkeypatch.setattr(BlockedGraph, "settle", watched)
+    ring = [(name(n), name((n + 1) % 2000), 1, n) for n in range(2000)]
+    edges = spark.createDataFrame(pd.DataFrame(ring, columns=["src", "dst", "cost", "place"]))
+    per_origin = within_reach(edges, 100).groupBy("origin").agg(F.count("*"), F.sum("cost"))
+    assert tuples(per_origin) == [(name(n), 100, 5050) for n in range(2000)]
+    assert sum(stored) < 2000 * 100 / 10
