@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pyarrow as pa
@@ -184,3 +185,47 @@ def test_reach_stores_labels_per_block_and_not_per_origin(spark, monkeypatch):
     per_origin = within_reach(edges, 100).groupBy("origin").agg(F.count("*"), F.sum("cost"))
     assert tuples(per_origin) == [(name(n), 100, 5050) for n in range(2000)]
     assert sum(stored) < 2000 * 100 / 10
+
+
+def dependencies(links: set[tuple[str, str]], pivots: list[str]) -> Counter:
+    """Brandes' sums over some pivots."""
+    onward, total = defaultdict(list), Counter()
+    for a, b in links:
+        onward[a].append(b)
+    for pivot in pivots:
+        order, depth, paths, own = [pivot], {pivot: 0}, Counter([pivot]), Counter()
+        for a in order:
+            for b in onward[a]:
+                if b not in depth:
+                    depth[b] = depth[a] + 1
+                    order.append(b)
+                paths[b] += paths[a] * (depth[b] == depth[a] + 1)
+        for a in reversed(order[1:]):
+            after = (b for b in onward[a] if depth[b] == depth[a] + 1)
+            own[a] = sum(paths[a] / paths[b] * (1 + own[b]) for b in after)
+        total.update(own)
+    return total
+
+
+def test_betweenness_steps_only_through_the_trunk_and_loses_no_path(spark, monkeypatch):
+    settle, stepped = BlockedGraph.settle, []
+
+    def watched(graph, offers, step):
+        stepped.append(graph.edges.count())
+        return settle(graph, offers, step)
+
+    monkeypatch.setattr(BlockedGraph, "settle", watched)
+    # Five towns of 300 stops, whose stations lie on a ring.
+    rng, stations = random.Random(3), range(0, 1500, 300)
+    streets = [(s + n, s + rng.randrange(n)) for s in stations for n in [*range(1, 300), 280, 290]]
+    streets += [(s, (s + 300) % 1500) for s in stations]
+    names, links, nodes, link_frame = graph_frames(spark, streets + [(b, a) for a, b in streets])
+    nodes = nodes.withColumn("place", F.when(~F.col("node").endswith("77"), F.col("place")))
+    found = dict(tuples(betweenness(nodes, link_frame, max_error=0.3)))
+
+    n, count = len(names), pivots_for(len(names), 0.3)
+    drawn = nodes.orderBy(F.xxhash64("node"), "node").limit(count)
+    sums = dependencies(links, [node for (node,) in tuples(drawn, "node")])
+    scale = n / (count * (n - 1) * (n - 2))
+    assert found == pytest.approx({node: sums[node] * scale for node in names}, abs=1e-9)
+    assert max(stepped) < len(links) / 2
