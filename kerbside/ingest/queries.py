@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.ingest import changes, flatten, fleet, legacy, loads
+from kerbside.operators.joins import join_few
 from kerbside.schemas import (
     AGENCIES,
     DIRECTIONS,
@@ -27,7 +28,7 @@ from kerbside.schemas import (
 from kerbside.settings import RETENTION_DAYS
 from kerbside.sources import export, feed
 from kerbside.sources.database import Database
-from kerbside.sources.scratch import scratch_path
+from kerbside.sources.scratch import materialize, scratch_path
 
 DEFAULT_AS_OF = date(2024, 1, 31)
 
@@ -224,8 +225,8 @@ def upsert(spark: SparkSession, data_dir: str, *, target: str | None = None) ->
 
     known = source.read(READINGS).select("reading_key", F.lit("updated").alias("outcome"))
     outcomes = applied.select("reading_key").join(known, "reading_key", "left")
-    outcomes = outcomes.fillna({"outcome": "inserted"})
-    return table.read().join(outcomes, "reading_key", "left").fillna({"outcome": "kept"})
+    outcomes = materialize(outcomes.fillna({"outcome": "inserted"}))
+    return join_few(table.read(), outcomes, READINGS.key, "left").fillna({"outcome": "kept"})
 
 
 def update_existing(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -237,7 +238,7 @@ def update_existing(spark: SparkSession, data_dir: str, *, target: str | None =
     table = source.copy([READINGS], target).table(READINGS)
     corrections = source.read(VALIDATION_READINGS).select("reading_key", "lat", "lon", "read_time")
     applied = table.update(corrections).select("reading_key", F.lit(True).alias("updated"))
-    return table.read().join(applied, "reading_key", "left").fillna({"updated": False})
+    return join_few(table.read(), applied, READINGS.key, "left").fillna({"updated": False})
 
 
 def import_legacy_readings(
