@@ -17,26 +17,22 @@ from kerbside.functions.times import (
     from_epoch,
     plus_seconds,
     start_of_last_days,
-    time_bucket,
     time_range,
     wall_clock,
 )
 from kerbside.ingest.loads import active_vehicle_polls
+from kerbside.operators.joins import join_few
 from kerbside.schemas import DIRECTIONS, DOUBLE, READINGS, STOPS, TEXT, TIME, TableSpec, columns
 from kerbside.session import concurrently
 from kerbside.settings import RETENTION_DAYS
 from kerbside.sources.database import Database
 from kerbside.sources.scratch import materialize
+from kerbside.sources.table import Table
 from kerbside.streaming.loads import store_latest_polls
 from kerbside.streaming.retention import DETAILED_TABLES, expire
 from kerbside.streaming.trips import DAILY_TRIPS
-from kerbside.trips.segmentation import (
-    OFFSET_HOURS,
-    TRIP_COLUMNS,
-    TRIP_ROW_ORDER,
-    label_trips,
-    vehicle_readings,
-)
+from kerbside.trips.hourly import by_hour, hourly_trips
+from kerbside.trips.segmentation import OFFSET_HOURS, TRIP_ROW_ORDER, vehicle_readings
 from kerbside.trips.tracks import Tracks
 from kerbside.trips.visits import STOP_TIMES, stop_times
 
@@ -120,20 +116,35 @@ class LiveSystem:
     def _offset(self) -> timedelta:
         return timedelta(hours=self.offset_hours)
 
-    def _by_hour(self, readings: DataFrame) -> DataFrame:
-        """The ``vehicle_readings``, each under every hour whose trips it can affect."""
-        reach = round(self._offset.total_seconds())
-        ends = (time_bucket(plus_seconds("read_time", F.lit(s)), 3600) for s in (-reach, reach))
-        repeated = vehicle_readings(readings).withColumn("hour", F.explode(F.sequence(*ends)))
-        start = F.timestamp_seconds(F.col("hour") * 3600)
-        return repeated.withColumn("interval_start", start).drop("hour")
+    @property
+    def _offset_s(self) -> int:
+        return round(self._offset.total_seconds())
 
     def _changed_hours(self, database: Database, polls: DataFrame) -> DataFrame:
         """The vehicles and hours of the polls, and of the stored readings that they may replace."""
         table = database.table(READINGS)
         stored = table.read(polls.agg(F.collect_set(table.partition)).first()[0])
-        replaced = stored.join(polls, "reading_key", "left_semi")
-        return self._by_hour(replaced.union(polls.select(*READINGS.columns))).select(*_VEHICLE_HOUR)
+        replaced = join_few(stored, polls.select(*READINGS.key), READINGS.key, "left_semi")
+        readings = vehicle_readings(replaced.union(polls.select(*READINGS.columns)))
+        return by_hour(readings, self._offset_s).select(*_VEHICLE_HOUR)
+
+    def _nearby(
+        self, rows: DataFrame, changed: DataFrame, start: datetime, end: datetime
+    ) -> DataFrame:
+        """The readings around the hours from ``start`` up to ``end``, and around changed ones."""
+
+        def around(first: Column, last: Column) -> Column:
+            opens = plus_seconds(first, F.lit(-self._offset_s))
+            closes = plus_seconds(last, F.lit(_HOUR.seconds + self._offset_s))
+            return (F.col("read_time") >= opens) & (F.col("read_time") < closes)
+
+        is_new = around(wall_clock(start), wall_clock(end - _HOUR)) & F.lit(start < end)
+        spans = changed.groupBy("vehicle_id").agg(
+            F.min("interval_start").alias("first"), F.max("interval_start").alias("last")
+        )
+        earlier = join_few(rows.where(~is_new), spans, ["vehicle_id"])
+        revisited = earlier.where(around(F.col("first"), F.col("last"))).select(*rows.columns)
+        return rows.where(is_new).union(materialize(revisited))
 
     def _emit(self, database: Database, changed: DataFrame, start: datetime, end: datetime) -> None:
         """Cut the hours from ``start`` up to ``end``, and the changed parts of earlier ones."""
@@ -144,29 +155,33 @@ class LiveSystem:
         if not hours:
             return
 
+        def due(rows: DataFrame) -> DataFrame:
+            earlier = join_few(rows, changed, _VEHICLE_HOUR, "left_semi")
+            return rows.where(_between(start, end)).unionByName(earlier)
+
         span = min(hours) - self._offset, max(hours) + _HOUR + self._offset
-        nearby = self._by_hour(database.read(READINGS, *span))
-        due = nearby.where(_between(start, end)).unionByName(
-            nearby.join(changed, _VEHICLE_HOUR, "left_semi")
+        nearby = self._nearby(vehicle_readings(database.read(READINGS, *span)), changed, start, end)
+        # The vehicles of an hour are treated as others than those of the next.
+        cut = (
+            hourly_trips(nearby, self._offset_s, due)
+            .withColumn("vehicle_id", F.struct(*_VEHICLE_HOUR))
+            .drop("interval_start")
         )
-        # Each hour is cut on its own, as if its vehicles were others than those of the next.
-        apart = materialize(due.withColumn("vehicle_id", F.struct(*_VEHICLE_HOUR)))
-        in_hour = F.date_trunc("hour", "trip_end") == F.col("interval_start")
-        cut = materialize(label_trips(apart).where(in_hour).select(*TRIP_COLUMNS).distinct())
         tracks = Tracks.from_trip_rows(TRIP_ROW_ORDER.prepare(cut))
         passed = stop_times(tracks, database.read(DIRECTIONS), database.read(STOPS))
 
         def replaced(rows: DataFrame, stored: DataFrame) -> DataFrame:
-            kept = stored.where(~_between(start, end)).join(changed, _VEHICLE_HOUR, "left_anti")
+            earlier = stored.where(~_between(start, end))
+            kept = join_few(earlier, changed, _VEHICLE_HOUR, "left_anti")
             return kept.unionByName(rows.select("vehicle_id.*", *rows.drop("vehicle_id").columns))
 
-        concurrently(
-            database.spark,
-            [
-                partial(table.rewrite, partial(replaced, rows), set(map(table.partition_at, hours)))
-                for table, rows in ((trips, cut), (times, passed))
-            ],
-        )
+        def store(table: Table, rows: DataFrame, count: int) -> None:
+            table.rewrite(partial(replaced, rows), set(map(table.partition_at, hours)), count)
+
+        # A trip has about as many stop times as readings.
+        count = cut.count()
+        jobs = [partial(store, trips, cut, count), partial(store, times, passed, count)]
+        concurrently(database.spark, jobs)
 
 
 def read_tables(database: Database) -> DataFrame:
