@@ -1,14 +1,17 @@
 """Batch handler that writes each trip under the calendar day on which it ends."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import plus_seconds
+from kerbside.operators.joins import join_few, split_by_keys
 from kerbside.operators.ordering import Ordering
 from kerbside.schemas import DOUBLE, TEXT, TIME, TableSpec, columns
 from kerbside.sources.database import Database
-from kerbside.sources.scratch import materialize, materialize_and_measure
+from kerbside.sources.scratch import materialize
 from kerbside.sources.table import Table
 from kerbside.trips.segmentation import OFFSET_HOURS, READING_ORDER, label_trips, vehicle_readings
 
@@ -51,12 +54,13 @@ def emit_trips(database: Database, readings: DataFrame) -> None:
         F.to_date(plus_seconds("read_time", F.lit(-_OFFSET_S))),
         F.to_date(plus_seconds("read_time", F.lit(_OFFSET_S))),
     )
-    timed, touched = materialize_and_measure(
-        readings.where(F.col("read_time").isNotNull()).select(*RECEIVED_READINGS.columns),
-        days=F.flatten(F.collect_set(reach.cast("array<string>"))),
-        partitions=F.collect_set(received.partition),
-    )
-    received.rewrite(lambda stored: stored.union(timed).distinct(), touched["partitions"])
+    timed = readings.where(F.col("read_time").isNotNull()).select(*RECEIVED_READINGS.columns)
+    touched = timed.agg(
+        F.count("*").alias("rows"),
+        F.flatten(F.collect_set(reach.cast("array<string>"))).alias("days"),
+        F.collect_set(received.partition).alias("partitions"),
+    ).first()
+    received.rewrite(partial(_with_new, timed), touched["partitions"], touched["rows"])
 
     written = set(trips.dated_partitions())
     newly_closed = _closed_days(received) - written
@@ -74,11 +78,22 @@ def emit_trips(database: Database, readings: DataFrame) -> None:
     nearby = by_day(received.read({p for p in received.dated_partitions() if _day(p) in adjacent}))
     changed = materialize(by_day(timed).select(*_VEHICLE_DAY).distinct())
     is_new = _is_among(newly_closed)
-    revisited = nearby.where(~is_new).join(changed, _VEHICLE_DAY, "left_semi")
-    due = materialize(nearby.where(is_new).unionByName(revisited))
+    revisited = join_few(nearby.where(~is_new), changed, _VEHICLE_DAY, "left_semi")
+    due = nearby.where(is_new).unionByName(revisited)
     ending = label_trips(due, _DAY_ORDER).where(F.to_date("trip_end") == F.col("date"))
     cut = ending.select(*DAILY_TRIPS.columns).distinct()
-    trips.rewrite(lambda old: old.join(changed, _VEHICLE_DAY, "left_anti").unionByName(cut), days)
+
+    def replaced(old: DataFrame) -> DataFrame:
+        return join_few(old, changed, _VEHICLE_DAY, "left_anti").unionByName(cut)
+
+    trips.rewrite(replaced, days, touched["rows"])
+
+
+def _with_new(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct readings of both. Only those of one vehicle and hour can be the same."""
+    hour = F.date_trunc("hour", "read_time").alias("hour")
+    rivals, rest = split_by_keys(stored.select("*", hour), batch.select("id", hour).distinct())
+    return rivals.drop("hour").union(batch).distinct().union(rest.drop("hour"))
 
 
 def _closed_days(received: Table) -> set[str]:

@@ -18,6 +18,7 @@ from kerbside.schemas import (
     WATCH_LIST,
 )
 from kerbside.session import concurrently
+from kerbside.session import GROUP_LIMIT_SETTING
 from kerbside.sources import feed
 from kerbside.sources.database import Database
 from kerbside.streaming import loads, monitors, trips
@@ -151,3 +152,30 @@ def test_a_later_poll_withdraws_an_alert(spark, tmp_path):
     assert arrive(*(("v", 60 * minute, 5, 9) for minute in range(5))) == alert
     assert arrive(("v", 0, 4, 14)) == alert
     assert arrive(("v", 0, 6, 14)) == []
+
+
+def test_a_batch_is_compared_only_with_the_readings_it_may_repeat(
+    spark, tmp_path, set_conf, monkeypatch
+):
+    def batch(vehicles):
+        rows = [
+            {"reading_key": f"{vehicle}_{n}", "id": vehicle, "read_time": at(60 * n)}
+            for vehicle in vehicles
+            for n in range(20)
+        ]
+        return frame(spark, READINGS, rows)
+
+    set_conf(GROUP_LIMIT_SETTING, 100)
+    database, first = Database(spark, str(tmp_path)), batch([None, *map(str, range(99))])
+    trips.emit_trips(database, first)
+    distinct, compared = type(first).distinct, []
+
+    def counted(rows):
+        compared.append(rows.count())
+        return distinct(rows)
+
+    monkeypatch.setattr(type(first), "distinct", counted)
+    trips.emit_trips(database, batch([None, "7", "new"]))
+    keys = tuples(database.read(trips.RECEIVED_READINGS), "reading_key")
+    assert len(keys) == len(set(keys)) == 2020
+    assert max(compared) < 400
