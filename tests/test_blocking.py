@@ -185,3 +185,19 @@ def test_chains_and_trees_lead_to_their_roots_and_a_cycle_is_refused(spark):
     assert tuples(found) == [(n, 0, min(n, 21)) for n in range(40)]
     with pytest.raises(ValueError, match="cycle"):
         chain_roots(spark.range(3).select(node, ((F.col("id") + 1) % 3).alias("parent")))
+
+
+def test_later_search_steps_leave_calm_areas_where_they_are(spark, monkeypatch):
+    by_tile, moved = blocking._by_tile, []
+
+    def counted(rows, *tasks):
+        if {"path", "later"} <= set(rows.columns):
+            moved.append(rows.count())
+        return by_tile(rows, *tasks)
+
+    monkeypatch.setattr(blocking, "_by_tile", counted)
+    trips = [trip(f"calm{n}", 0, 600, (10.0, float(n % 50))) for n in range(200)]
+    trips += [trip(name, s, s + 600, (43.0, 0.0)) for name, s in zip("abc", (0, 0, 900))]
+    blocks = vehicle_blocks(table(spark, trips), Deadhead())
+    assert checked_fleet(blocks, trips) == least_fleet(trips)
+    assert moved[0] == len(trips) and max(moved[1:]) < 10
