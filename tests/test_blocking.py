@@ -201,3 +201,20 @@ def test_later_search_steps_leave_calm_areas_where_they_are(spark, monkeypatch):
     blocks = vehicle_blocks(table(spark, trips), Deadhead())
     assert checked_fleet(blocks, trips) == least_fleet(trips)
     assert moved[0] == len(trips) and max(moved[1:]) < 10
+
+
+def test_tasks_follow_the_work_and_not_the_shuffle_setting(spark, set_conf, monkeypatch):
+    trips = [trip(name, s, s + 600, (43.0, 0.0)) for name, s in zip("abc", (0, 0, 900))]
+    rows, tasks = table(spark, trips), []
+    repartition = type(rows).repartition
+
+    def counted(own, count, *keys):
+        tasks.append(count)
+        return repartition(own, count, *keys)
+
+    monkeypatch.setattr(type(rows), "repartition", counted)
+    cores = spark.sparkContext.defaultParallelism
+    set_conf("spark.sql.shuffle.partitions", 4 * cores)
+    savings = blocking.fleet_savings(vehicle_blocks(rows, Deadhead()))
+    assert tuples(savings, "trips", "vehicles_needed", "longest_block") == [(3, 2, 2)]
+    assert max(tasks) <= max(cores, 2) and tasks[-1] == 2
