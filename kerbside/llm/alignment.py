@@ -27,6 +27,7 @@ from kerbside.llm.batches import (
     binary_parts,
     list_parts,
     lists_of,
+    release_memory,
     scanned_for_python,
     slices,
 )
@@ -37,6 +38,8 @@ from kerbside.llm.tokenizer import CachingEncoder, load_tokenizer, pieces, word_
 from kerbside.operators.joins import look_up
 from kerbside.sources.scratch import materialize
 
+# Encoding takes many times the size of the texts, so it does not get a whole batch.
+_BYTES_ENCODED_AT_ONCE = MEGABYTE
 # Texts are aligned in portions whose table of ends stays in the processor's cache.
 _BYTES_AT_ONCE = MEGABYTE // 8
 # A link is stored as one number, with the id of B in this many low bits.
@@ -128,6 +131,7 @@ class LinkedCorpus:
         shared = self._rows.sparkSession.sparkContext.broadcast((known, counts, best))
 
         def rate(links: pa.Array) -> pa.Array:
+            release_memory()
             (known, counts, best), (own, offsets) = shared.value, list_parts(links)
             found = known.get_indexer(own)
             sums = [span_sums(best[found], offsets), span_sums(counts[found], offsets)]
@@ -192,16 +196,21 @@ class TokenAligner:
             sizes = [pc.binary_length(own).to_numpy() for own in (a_pieces, model.pieces)]
             a_encoder = CachingEncoder(encode_a)
             b_encoder = CachingEncoder(model.encode_words, split=model.word_bounds)
-            for texts in batches:
-                a, b, found = a_encoder.encode(texts), b_encoder.encode(texts), []
-                for part in slices(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
+
+            def reports(texts: pa.Array) -> Iterator[pa.RecordBatch]:
+                a, b = a_encoder.encode(texts), b_encoder.encode(texts)
+                for part in _portions(texts, _BYTES_AT_ONCE):
                     spelt = pc.and_(
                         pc.equal(_joined(a_pieces, *list_parts(a[part])), texts[part]),
                         pc.equal(_joined(model.pieces, *list_parts(b[part])), texts[part]),
                     )
                     sides = (pc.if_else(spelt, ids[part], pa.scalar([], a.type)) for ids in (a, b))
-                    found.append(pa.record_batch(report(Alignment(*sides, *sizes))))
-                yield pa.concat_batches(found).to_struct_array()
+                    yield pa.record_batch(report(Alignment(*sides, *sizes)))
+
+            for texts in batches:
+                for part in _portions(texts, _BYTES_ENCODED_AT_ONCE):
+                    yield pa.concat_batches(list(reports(texts[part]))).to_struct_array()
+                release_memory()
 
         text = F.col("text")
         spaced = F.when((text != "") & ~text.contains(SPACE_MARK), F.concat(F.lit(" "), text))
@@ -209,6 +218,10 @@ class TokenAligner:
         return F.arrow_udf(apply, fields)(usable.cast("binary"))
 
 
+def _portions(texts: pa.Array, size: int) -> Iterator[slice]:
+    return slices(pc.binary_length(texts).to_numpy(), size)
+
+
 def _joined(strings: pa.Array, chosen: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """For each span of the chosen numbers, their strings one after the other."""
     data, starts = binary_parts(strings.take(chosen))
@@ -221,4 +234,5 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = pd.Series(list_parts(batch["links"])[0]).value_counts(sort=False)
         totals = pd.concat([totals, counts]).groupby(level=0, sort=False).sum()
+        release_memory()
     yield pa.record_batch({"link": totals.index.to_numpy(), "count": totals.to_numpy()})

@@ -6,10 +6,11 @@ from collections import Counter
 from collections.abc import Callable
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from kerbside.llm import queries
+from kerbside.llm import alignment, queries
 from kerbside.llm.alignment import TokenAligner
 from tests.llm.corpora import documents, read_rows, with_clashing_columns
 from tests.support import assert_same_rows, records, tuples
@@ -101,3 +102,19 @@ def test_pairs_that_tie_are_all_best_and_other_columns_pass_through(spark, plain
     found = tuples(linked.per_document(), "doc_id", "n_best", "count_sum", "links", "row")
     sums = [(0, 1), *[(1, 2)] * 4, (0, 0)]
     assert found == [(n, *own, None, "row") for n, own in enumerate(sums)]
+
+
+def test_a_large_batch_is_encoded_in_portions(spark, plain_groups, monkeypatch):
+    class Bounded(alignment.CachingEncoder):
+        def encode(self, texts):
+            if texts.nbytes > 1_100_000:
+                raise MemoryError("too much text at once")
+            return super().encode(texts)
+
+    monkeypatch.setattr(alignment, "CachingEncoder", Bounded)
+    monkeypatch.setattr(alignment, "scanned_for_python", lambda docs: docs)
+    text = F.repeat(F.lit("the long street "), (F.col("id") % 3 + 600).cast("int"))
+    docs = spark.range(0, 300, 1, 1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = TokenAligner().link(docs).per_document()
+    groups = [len(plain_groups("the long street " * (600 + n))) for n in range(3)]
+    assert tuples(found, "doc_id", "n_groups") == [(n, groups[n % 3]) for n in range(300)]
